@@ -1,0 +1,93 @@
+"""Which accounts the flow of money converges on, and which ones it has to pass through."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ledgerloom.graph.components import connected_groups
+from ledgerloom.graph.edges import account_edges, transfers, without_loops
+from ledgerloom.graph.traversal import Links, Network, repeat
+from ledgerloom.plans.scratch import Saved, save
+from ledgerloom.plans.skew import lookup_join
+
+# An extra id that stands for the combined rank of all accounts that send nothing.
+POOL = -1
+
+
+def account_pagerank(txn: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """PageRank over all transactions, with edges weighted by their number of transactions. Ranks add up to 1.
+
+    Accounts that send nothing spread their rank over everyone. Their combined rank is itself a weighted sum of
+    the previous ranks, so it is tracked as one more account, and an iteration needs no separate global sum.
+    """
+    network = Network.of(account_edges(txn))
+    accounts = network.accounts.rows
+    total = max(network.accounts.count, 1)
+    silent = accounts.where(F.col("sent") == 0).count()
+    even_share = F.when(F.col("id") == POOL, silent / total).otherwise(1 / total)
+    start = accounts.select("id").union(txn.sparkSession.range(POOL, POOL + 1, numPartitions=1))
+    start = start.withColumn("pagerank", even_share)
+
+    receivers = F.when(F.col("dst_sent") == 0, F.array("dst", F.lit(POOL))).otherwise(F.array("dst"))
+    shares = (
+        network.links.withColumn("dst", F.explode(receivers))
+        .groupBy("src", "dst")
+        .agg((F.sum("transaction_count") / F.max("src_sent")).alias("share"))
+        .union(start.select(F.lit(POOL), "id", "pagerank"))
+    )
+    with Links(shares) as links:
+
+        def pass_on(ranks: DataFrame) -> DataFrame:
+            passed = links.follow(ranks).groupBy("dst").agg(F.sum(F.col("pagerank") * F.col("share")))
+            rank = (1 - damping) * even_share + damping * F.col("passed")
+            return passed.toDF("id", "passed").select("id", rank.alias("pagerank"))
+
+        return network.named(repeat(pass_on, start, iterations))
+
+
+def broker_accounts(txn: DataFrame, sources: int = 64) -> DataFrame:
+    """Accounts that lie on shortest transfer routes between others, with their `betweenness`.
+
+    Betweenness is the number of ordered pairs of other accounts whose shortest route passes through the account,
+    with tied routes sharing a pair. It follows Brandes's algorithm from up to `sources` senders of every connected
+    component at once. That is `exact` for a component with no more senders than that; in a larger one the sources
+    are drawn at random and the result is scaled up to an unbiased estimate (Brandes and Pich, 2007).
+    """
+    network = Network.of(account_edges(without_loops(transfers(txn))))
+    links = save(network.links.select("src", "dst")).rows
+    members = connected_groups(links).withColumnRenamed("account", "id").join(network.accounts.rows, "id")
+    senders = save(members.where(F.col("sent") > 0)).rows
+    draw = F.row_number().over(Window.partitionBy("group").orderBy(F.xxhash64("account"), "account"))
+    origins = senders.select("id", draw.alias("source")).where(F.col("source") <= sources)
+
+    dependencies = _dependencies(links, _shortest_routes(links, origins))
+    sizes = save(senders.groupBy("group").count())
+    scale = F.greatest(F.col("count") / sources, F.lit(1.0))
+    return lookup_join(senders, sizes, ["group"]).join(dependencies, "id").select(
+        "account", (F.col("dependency") * scale).alias("betweenness"), (F.col("count") <= sources).alias("exact")
+    )
+
+
+def _shortest_routes(links: DataFrame, origins: DataFrame) -> list[Saved]:
+    """For each distance from 0 up: which `id` a `source` first reaches there, and by how many `routes`."""
+    levels = [save(origins.withColumn("routes", F.lit(1.0)))]
+    with Links(links) as onward:
+        while levels[-1].count:
+            arrivals = onward.follow(levels[-1].rows).groupBy("dst", "source").agg(F.sum("routes"))
+            reached = reduce(DataFrame.union, [level.rows for level in levels])
+            levels.append(save(arrivals.toDF("id", "source", "routes").join(reached, ["id", "source"], "anti")))
+    return levels
+
+
+def _dependencies(links: DataFrame, levels: list[Saved]) -> DataFrame:
+    """Walk back from the farthest level, and add up for each `id` the share of routes that depend on it."""
+    done = [levels[-1].rows.withColumn("dependency", F.lit(0.0))]
+    with Links(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) as backward:
+        for level in reversed(levels[1:-1]):
+            per_route = F.sum((1 + F.col("dependency")) / F.col("routes"))
+            beyond = backward.follow(done[-1]).groupBy("dst", "source").agg(per_route).toDF("id", "source", "beyond")
+            dependency = F.coalesce(F.col("routes") * F.col("beyond"), F.lit(0.0)).alias("dependency")
+            done.append(save(level.rows.join(beyond, ["id", "source"], "left").select(*level.rows.columns, dependency)).rows)
+    between = reduce(DataFrame.union, done).where(F.col("dependency") > 0)
+    return between.groupBy("id").agg(F.sum("dependency").alias("dependency"))

@@ -1,0 +1,48 @@
+"""The in-task step of finding components: collapsing a chunk of links into stars, much as a combiner would."""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# These functions travel with their tasks, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def collapse_into_stars(chunk_links: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each chunk of links, every account with the lowest-drawn account that the chunk connects it to."""
+    for chunk in _chunks(batches, chunk_links):
+        ends = pa.chunked_array(chunk["left"].chunks + chunk["right"].chunks).dictionary_encode().combine_chunks()
+        codes = ends.indices.to_numpy()
+        draws = np.empty(len(ends.dictionary), np.int64)
+        draws[codes] = np.concatenate([chunk["left_draw"].to_numpy(), chunk["right_draw"].to_numpy()])
+        by_draw = np.argsort(draws)
+        left, right = np.split(np.argsort(by_draw)[codes], 2)
+        accounts = ends.dictionary.take(by_draw)
+        yield pa.record_batch({"account": accounts, "centre": accounts.take(_roots(left, right, len(accounts)))})
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count >= rows:
+            yield pa.Table.from_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.Table.from_batches(held)
+
+
+def _roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """The smallest number connected to each of 0 to `size` - 1, by hooking and pointer jumping."""
+    root = np.arange(size)
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(jumped := root[root], root):
+            root = jumped
+        apart = root[left] != root[right]
+        left, right = root[left[apart]], root[right[apart]]
+    return root
