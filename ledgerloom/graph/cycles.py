@@ -78,7 +78,7 @@ def _least_ids(links: DataFrame) -> DataFrame:
         .where("passes")
     )
     seeds = passing.select(F.explode(F.array("value", mirror("value"))).alias("id"), "value")
-    least = settle(links.select(F.inline(with_mirror)), seeds, offer=F.col("value")).rows
+    least = settle(links.select(F.inline(with_mirror), F.lit(1).alias("leg")), seeds, offer=F.col("value"))
     return (
         least.groupBy(F.greatest("id", mirror("id")).alias("id"))
         .agg(

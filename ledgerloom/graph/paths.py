@@ -1,6 +1,6 @@
 """How close accounts are to known fraud, and where its money could have gone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.measures import is_fraud
@@ -17,12 +17,12 @@ def fraud_proximity(txn: DataFrame) -> DataFrame:
     edges = save(account_edges(transfers(txn)).select(*ENDS, "fraud_count")).rows
     suspects = edges.where(F.col("fraud_count") > 0).select(F.col("nameDest").alias("id")).distinct()
     nearest = settle(
-        both_directions(without_loops(edges).select(*ENDS).toDF("src", "dst")),
+        both_directions(without_loops(edges).select(*ENDS).toDF("src", "dst")).withColumn("leg", F.lit(1)),
         seeds=suspects.withColumn("value", F.struct(F.lit(0).alias("hops"), F.col("id").alias("nearest_suspect"))),
-        offer=F.struct((F.col("value.hops") + 1).alias("hops"), "value.nearest_suspect"),
+        offer=F.struct((F.col("value.hops") + F.col("leg")).alias("hops"), "value.nearest_suspect"),
     )
     accounts = edge_ends(edges).select("account").distinct()
-    return accounts.join(nearest.rows.select(F.col("id").alias("account"), "value.*"), "account", "left")
+    return accounts.join(nearest.select(F.col("id").alias("account"), "value.*"), "account", "left")
 
 
 def money_trail(txn: DataFrame) -> DataFrame:
@@ -38,8 +38,16 @@ def money_trail(txn: DataFrame) -> DataFrame:
         .agg(F.max(is_fraud()).alias("fraudulent"))
     ).rows
     receivers = timed.where("fraudulent").groupBy(F.col("dst").alias("id")).agg(F.min("step").alias("value"))
-    onward = F.when(F.col("step") >= F.col("value"), F.col("step"))
-    reached = settle(timed.drop("fraudulent"), seeds=receivers, offer=onward).rows
+    reached = settle(
+        timed.select("src", "dst", _timed_leg(F.col("step"), F.col("step")).alias("leg")),
+        seeds=receivers,
+        offer=F.when(F.col("value") <= F.col("leg.leaves"), F.col("leg.arrives")),
+        join_legs=lambda a, b: F.when(a["arrives"] <= b["leaves"], _timed_leg(a["leaves"], b["arrives"])),
+    )
     return reached.join(receivers.select("id", F.lit(True).alias("direct")), "id", "left").select(
         F.col("id").alias("account"), F.col("value").alias("reached_step"), F.col("direct").isNotNull().alias("direct")
     )
+
+
+def _timed_leg(leaves: Column, arrives: Column) -> Column:
+    return F.struct(leaves.alias("leaves"), arrives.alias("arrives"))

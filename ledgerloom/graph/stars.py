@@ -25,15 +25,14 @@ def collapse_into_stars(chunk_links: int, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    held, count = [], 0
+    held = None
     for batch in batches:
-        held.append(batch)
-        count += batch.num_rows
-        if count >= rows:
-            yield pa.Table.from_batches(held)
-            held, count = [], 0
-    if count:
-        yield pa.Table.from_batches(held)
+        held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
+        while held.num_rows >= rows:
+            yield held.slice(0, rows)
+            held = held.slice(rows)
+    if held:
+        yield held
 
 
 def _roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:

@@ -1,5 +1,7 @@
 """What the iterative algorithms share: numbered accounts, reusable links, and spreading values along them."""
 
+import math
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,11 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.graph.edges import ENDS, edge_ends
+from ledgerloom.graph.shortcuts import JoinLegs, with_shortcuts
 from ledgerloom.plans.scratch import Saved, save
 from ledgerloom.plans.skew import LANE, HotKeys, fits_broadcast, salted_join
 
 # Hops between two writes to shared storage: the most that the loss of an executor makes Spark redo.
 HOPS_PER_SAVE = 4
+# A search that is still going after this many hops has met a long chain of accounts.
+SHALLOW_HOPS = 32
 
 
 @dataclass(frozen=True)
@@ -95,20 +100,17 @@ def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int)
     return state
 
 
-def settle(links: DataFrame, seeds: DataFrame, offer: Column) -> Saved:
-    """The least `value` that can reach each `id`, starting from the `id` and `value` of `seeds`.
+def settle(links: DataFrame, seeds: DataFrame, offer: Column, join_legs: JoinLegs = operator.add) -> DataFrame:
+    """The least `value` that can reach each `id` over `links`, starting from the `id` and `value` of `seeds`.
 
-    `offer` is what a link passes on, given its own columns and the `value` of its source; null passes nothing.
-    Only ids whose value has just improved make offers, and the search ends when none has.
+    `offer` is what a link passes on, given its `leg` and the `value` of its source; null passes nothing. Only ids
+    whose value has just improved make offers, and the search ends when none has. A search that turns out to be
+    deep goes on with shortcuts, whose legs `join_legs` works out.
     """
-    state, stored = seeds.select("id", "value", F.lit(True).alias("improved")), None
-    with Links(links) as network:
-        while stored is None or stored.metrics["improved"]:
-            for _ in range(HOPS_PER_SAVE):
-                state = _relax(network, state, offer)
-            stored = _supersede(stored, save(state, improved=F.count_if("improved")))
-            state = stored.rows
-    return stored
+    state = _search(links, seeds.select("id", "value", F.lit(True).alias("improved")), offer, SHALLOW_HOPS)
+    if state.metrics["improved"]:
+        state = _supersede(state, _search(with_shortcuts(links, join_legs), state.rows, offer, math.inf))
+    return state.rows.drop("improved")
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -125,6 +127,17 @@ def name_groups(members: DataFrame, name: str, size: str) -> DataFrame:
     return salted_join(stored.rows, groups, ["group"], fact_count=stored.count).drop("group")
 
 
+def _search(links: DataFrame, state: DataFrame, offer: Column, max_hops: float) -> Saved:
+    stored, hops = None, 0
+    with Links(links) as network:
+        while stored is None or (stored.metrics["improved"] and hops < max_hops):
+            for _ in range(HOPS_PER_SAVE):
+                state = _relax(network, state, offer)
+            stored = _supersede(stored, save(state, improved=F.count_if("improved")))
+            state, hops = stored.rows, hops + HOPS_PER_SAVE
+    return stored
+
+
 def _relax(network: Links, state: DataFrame, offer: Column) -> DataFrame:
     """One hop. The state occurs once in its plan, so that chaining hops grows the plan only linearly."""
     kept = F.struct("id", F.col("value").alias("held"), "value")

@@ -12,7 +12,8 @@ from ledgerloom.operators.quality import missing_from_history
 from ledgerloom.plans.scratch import save
 from ledgerloom.plans.skew import lookup_join
 from ledgerloom.schema import FIELDS, TRANSACTION
-from ledgerloom.sources.catalog import read_table, register_table, unregister_table
+from ledgerloom.session import shuffle_partitions
+from ledgerloom.sources.catalog import read_table, register_table, table_exists, unregister_table
 from ledgerloom.sources.history import ROWS_PER_FILE, read_history, read_step_folders, write_history
 from ledgerloom.sources.messages import decode_transactions
 from ledgerloom.storage import Folder, OwnFolder
@@ -29,6 +30,10 @@ def register_history(spark: SparkSession, at: Locations, archive: str | None = N
     register_table(spark, at.table(HISTORY_TABLE), archive or at.history, TRANSACTION, "step", at.path("database"))
 
 
+def has_history_table(spark: SparkSession, at: Locations) -> bool:
+    return table_exists(spark, at.table(HISTORY_TABLE))
+
+
 def read_history_table(spark: SparkSession, at: Locations) -> DataFrame:
     return read_table(spark, at.table(HISTORY_TABLE)).select(*FIELDS)
 
@@ -64,7 +69,8 @@ def compact_history(spark: SparkSession, at: Locations, target: str, rows_per_fi
 
     The new archive is built under another name and takes the name `target` only when every step's row count has
     been verified. The history's catalog table, if there is one, then moves over. The old files are not touched,
-    so a stop at any point loses and doubles nothing; they can be retired once all readers have moved.
+    so a stop at any point loses and doubles nothing; they can be retired once all readers have moved. Writers
+    must pause for the run and then resume on the new archive.
     """
     if Folder(spark, target).exists():
         raise FileExistsError(f"{target} exists; compaction needs a new folder.")
@@ -80,9 +86,8 @@ def compact_history(spark: SparkSession, at: Locations, target: str, rows_per_fi
     # A row's place in its step follows from file sizes alone, so even a huge step is cut exactly and in parallel.
     part = F.floor((F.col("offset") + F.col("row_in_file")) / rows_per_file)
     pending = OwnFolder(spark, f"{target.rstrip('/')}.pending-{uuid.uuid4().hex}")
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = lookup_join(rows, files, ["file"]).select(*FIELDS, part.alias("part"))
-    writer = placed.repartition(width, "step", "part").drop("part").write
+    writer = placed.repartition(shuffle_partitions(spark), "step", "part").drop("part").write
     writer.option("maxRecordsPerFile", rows_per_file).parquet(pending.uri(), partitionBy="step")
 
     figures = save(
@@ -92,7 +97,7 @@ def compact_history(spark: SparkSession, at: Locations, target: str, rows_per_fi
     if figures.metrics["damaged"]:
         raise CompactionError(f"Row counts of {figures.metrics['damaged']} steps differ in {pending.uri()}.")
     pending.rename(target)
-    if spark.catalog.tableExists(at.table(HISTORY_TABLE)):
+    if has_history_table(spark, at):
         unregister_table(spark, at.table(HISTORY_TABLE))
         register_history(spark, at, target)
     log.info("Compacted %s into %s; the old archive can be retired.", at.history, target)

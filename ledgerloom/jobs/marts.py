@@ -22,7 +22,8 @@ def build_edge_table(spark: SparkSession, at: Locations) -> DataFrame:
     return replace_result(account_edges(read_history(spark, at.history)), at.path("account_edges"))
 
 
-def build_account_table(spark: SparkSession, at: Locations) -> DataFrame:
-    """Replace the graph's table of accounts."""
-    edges = account_edges(read_history(spark, at.history))
+def build_account_table(spark: SparkSession, at: Locations, edges: DataFrame | None = None) -> DataFrame:
+    """Replace the graph's table of accounts. Passing stored `edges` saves a scan of the history."""
+    if edges is None:
+        edges = account_edges(read_history(spark, at.history))
     return replace_result(account_degrees(edges), at.path("account_degrees"))

@@ -12,7 +12,7 @@ from ledgerloom.operators.periods import require_latest_step
 from ledgerloom.plans.scratch import save
 from ledgerloom.rules import RiskPolicy, ValuePolicy
 from ledgerloom.sources.batch_log import BatchLog, RunningTotals
-from ledgerloom.sources.catalog import register_table
+from ledgerloom.sources.catalog import read_table, register_table
 from ledgerloom.sources.history import read_history
 from ledgerloom.sources.messages import decode_transactions
 from ledgerloom.sources.results import replace_partitions, replace_result
@@ -56,7 +56,7 @@ def score_value(spark: SparkSession, at: Locations, policy: ValuePolicy = ValueP
     scores = replace_result(lifetime_value.clv_scores(txn, policy), at.path("clv_scores"))
     name = at.table(VALUE_TABLE)
     register_table(spark, name, at.path("clv_scores"), scores.schema, database_path=at.path("database"))
-    table = spark.table(name)
+    table = read_table(spark, name)
     log.info("Read %d rows back from %s.", len(table.take(VERIFIED_ROWS)), name)
     return table
 

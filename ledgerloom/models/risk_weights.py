@@ -1,12 +1,14 @@
 """Weights for the four risk factors, learned from fraud labels."""
 
 import math
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.scoring import weighted_sum
 from ledgerloom.operators.periods import trailing_window
 from ledgerloom.operators.risk import FACTOR_SCORES, account_factors, risk_activity, with_risk_scores
 from ledgerloom.plans.scratch import save
@@ -14,6 +16,7 @@ from ledgerloom.rules import RiskPolicy
 
 TERMS = (*FACTOR_SCORES.values(), "intercept")
 PENALISED = np.array([1.0, 1.0, 1.0, 1.0, 0.0])
+CELLS = tuple(combinations_with_replacement(range(len(TERMS)), 2))
 TOLERANCE = 1e-4
 
 
@@ -25,8 +28,8 @@ def fit_risk_weights(txn: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataF
     """
     factors = save(account_factors(risk_activity(trailing_window(txn, policy.window_steps))))
     label = (F.col("fraud_count") > 0).cast("double").alias("label")
-    inputs = F.array(*FACTOR_SCORES.values(), F.lit(1.0)).alias("inputs")
-    examples = save(with_risk_scores(factors.rows, policy).select(inputs, label), positive=F.avg("label"))
+    scored = with_risk_scores(factors.rows, policy).withColumn("intercept", F.lit(1.0))
+    examples = save(scored.select(*TERMS, label), positive=F.avg("label"))
     share = examples.metrics["positive"]
     weights = _minimise(examples.rows, math.log(share / (1 - share))) if share and share < 1 else []
     factors.discard()
@@ -43,10 +46,11 @@ def _minimise(examples: DataFrame, intercept: float) -> np.ndarray:
     One giant account squeezes the factors of all others towards 0. Gradient methods then stop far from the
     minimum or need hundreds of passes; with exact curvature a handful suffices.
     """
+    evaluate = partial(_loss_and_step, examples, _derivatives())
     weights = (1 - PENALISED) * intercept
-    loss, step = _loss_and_step(examples, weights)
+    loss, step = evaluate(weights)
     while np.abs(step).max() > TOLERANCE:
-        new_loss, new_step = _loss_and_step(examples, weights + step)
+        new_loss, new_step = evaluate(weights + step)
         if new_loss <= loss * (1 + 1e-12):
             weights, loss, step = weights + step, new_loss, new_step
         else:
@@ -54,23 +58,24 @@ def _minimise(examples: DataFrame, intercept: float) -> np.ndarray:
     return weights + step
 
 
-def _loss_and_step(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    size = len(weights)
-    inputs = [F.col("inputs")[i] for i in range(size)]
-    cells = list(combinations_with_replacement(range(size), 2))
-    margin, chance, label = F.col("margin"), F.col("chance"), F.col("label")
-    loss, gradient, curvature = (
-        examples.withColumn("margin", sum(value * float(weight) for value, weight in zip(inputs, weights)))
-        .withColumn("chance", 1 / (1 + F.exp(-margin)))
-        .agg(
-            F.sum(F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - label * margin),
-            F.array(*[F.sum((chance - label) * value) for value in inputs]),
-            F.array(*[F.sum(chance * (1 - chance) * inputs[i] * inputs[j]) for i, j in cells]),
-        )
-        .first()
-    )
-    hessian = np.zeros((size, size))
-    for (i, j), value in zip(cells, curvature):
+def _derivatives() -> list[Column]:
+    """Aggregates for the log loss, its gradient and the `CELLS` of its Hessian, given each example's `margin`."""
+    inputs = [F.col(term) for term in TERMS]
+    margin, label = F.col("margin"), F.col("label")
+    chance = 1 / (1 + F.exp(-margin))
+    error, spread = chance - label, chance * (1 - chance)
+    return [
+        F.sum(F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - label * margin),
+        F.array(*[F.sum(error * value) for value in inputs]),
+        F.array(*[F.sum(spread * inputs[i] * inputs[j]) for i, j in CELLS]),
+    ]
+
+
+def _loss_and_step(examples: DataFrame, derivatives: list[Column], weights: np.ndarray) -> tuple[float, np.ndarray]:
+    margin = weighted_sum(dict(zip(TERMS, weights.tolist())))
+    loss, gradient, curvature = examples.withColumn("margin", margin).agg(*derivatives).first()
+    hessian = np.zeros((len(TERMS), len(TERMS)))
+    for (i, j), value in zip(CELLS, curvature):
         hessian[i, j] = hessian[j, i] = value
     step = np.linalg.solve(hessian + np.diag(PENALISED), -(gradient + PENALISED * weights))
     return loss + (PENALISED * weights**2).sum() / 2, step

@@ -1,7 +1,5 @@
 """Churn signals per account and sliding window. The same code serves tables and streams."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ MEAN_TOLERANCE = 0.5e-9
 LEAD_SLIDES = 2_000_000
 
 
-def churn_features(txn: DataFrame, rule: ChurnRule = ChurnRule(), extra: Sequence[Column] = ()) -> DataFrame:
+def churn_features(txn: DataFrame, rule: ChurnRule = ChurnRule(), **extra: Column) -> DataFrame:
     """Six measures, any `extra` aggregates, the four signals and their count per account and window.
 
     On a stream, a window is closed and forgotten once event time is `rule.lateness_hours` past its end.
@@ -40,7 +38,7 @@ def churn_features(txn: DataFrame, rule: ChurnRule = ChurnRule(), extra: Sequenc
             F.avg("amount").alias("window_avg_amount"),
             *[F.count_if(is_type(name)).alias(f"{name.lower()}_count") for name in (CASH_OUT, PAYMENT, DEBIT)],
             F.count_if(F.col("newbalanceOrig") <= rule.low_balance_up_to).alias("low_balance_count"),
-            *extra,
+            *[aggregate.alias(name) for name, aggregate in extra.items()],
         )
     )
     signals = (
@@ -59,10 +57,10 @@ def churn_features(txn: DataFrame, rule: ChurnRule = ChurnRule(), extra: Sequenc
     )
 
 
-def churn_alerts(features: DataFrame, rule: ChurnRule = ChurnRule(), keep: Sequence[str] = ()) -> DataFrame:
-    """The windows that show enough signals, with the reasons spelled out after the `keep` columns."""
-    alerting = features.where(F.col("signal_count") >= rule.min_signals)
-    return alerting.withColumn("signals", _signal_labels()).select(*keep, *ALERT_COLUMNS)
+def churn_alerts(txn: DataFrame, rule: ChurnRule = ChurnRule(), **extra: Column) -> DataFrame:
+    """The account windows that show enough signals, with any `extra` aggregates and the reasons spelled out."""
+    alerting = churn_features(txn, rule, **extra).where(F.col("signal_count") >= rule.min_signals)
+    return alerting.withColumn("signals", _signal_labels()).select(*extra, *ALERT_COLUMNS)
 
 
 def churn_alert_backtest(txn: DataFrame, rule: ChurnRule = ChurnRule(), silence_steps: int = 72) -> DataFrame:

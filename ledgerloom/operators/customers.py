@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.clock import day_of
 from ledgerloom.functions.measures import is_customer, percent, sums
 from ledgerloom.functions.scoring import dormancy_severity
-from ledgerloom.operators.churn import churn_alerts, churn_features
+from ledgerloom.operators.churn import churn_alerts
 from ledgerloom.operators.lifetime_value import account_metrics, product_totals, with_value_scores
 from ledgerloom.operators.risk import risk_scores
 from ledgerloom.plans.scratch import save
@@ -54,7 +54,7 @@ def customer_360(
         "severity",
     )
     standing = save(account_standing(txn, policies).select("customerId", *findings)).rows
-    alerts = churn_alerts(churn_features(txn, policies.churn), policies.churn)
+    alerts = churn_alerts(txn, policies.churn)
     alerted = alerts.groupBy("customerId").agg(F.count("*").alias("churn_alert_windows"))
     return (
         profiles.select("customerId", *attributes)

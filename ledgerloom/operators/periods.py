@@ -1,12 +1,15 @@
 """Finding "now" in a history, and the period that ends there."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import wide_step
 
 SMALLEST_STEP = -(2**31)
 
+# Up to this many steps are named one by one in a scan filter; beyond it the filter is their range.
+MAX_LISTED_STEPS = 10_000
+
 
 class EmptyHistoryError(RuntimeError):
     """No transaction has a step, so there is no "now" to report on."""
@@ -33,3 +36,11 @@ def trailing_window(txn: DataFrame, steps: int, as_of: int | None = None) -> Dat
         return txn.where(F.col("step").between(max(as_of - steps + 1, SMALLEST_STEP), as_of))
     first = F.greatest(F.max(wide_step()) - (steps - 1), F.lit(SMALLEST_STEP)).cast("int")
     return txn.where(F.col("step") >= txn.agg(first).scalar())
+
+
+def in_steps_of(txn: DataFrame) -> Column:
+    """A literal filter that passes at least every step in `txn`, and lets a scan skip the others."""
+    steps = [str(step) for (step,) in txn.select("step").dropna().distinct().take(MAX_LISTED_STEPS + 1)]
+    if len(steps) > MAX_LISTED_STEPS:
+        return F.col("step").between(*txn.agg(F.min("step"), F.max("step")).first())
+    return F.expr(f"step IN ({', '.join(steps)})") if steps else F.lit(False)

@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import wide_step
 from ledgerloom.functions.measures import percent, sums
+from ledgerloom.operators.periods import in_steps_of
 from ledgerloom.plans.ordering import with_running_max, with_running_sum
 from ledgerloom.plans.scratch import save
 from ledgerloom.schema import FIELDS, MESSAGE_ID
 
-# Up to this many steps are named one by one in a scan filter; beyond it the filter is their range.
-MAX_LISTED_STEPS = 10_000
-
 
 def count_copies(txn: DataFrame) -> DataFrame:
     """Distinct transactions with their number of `copies`. Lacking an id, equal fields mean the same one."""
@@ -55,7 +53,7 @@ def reconcile_with_history(exported: DataFrame, history: DataFrame) -> DataFrame
     Each row matches at most once, so three copies against two are two matches.
     """
     sides = exported.select(*FIELDS, F.lit(1).alias("csv_rows"), F.lit(0).alias("history_rows")).union(
-        _near_steps_of(history, exported).select(*FIELDS, F.lit(0), F.lit(1))
+        history.where(in_steps_of(exported)).select(*FIELDS, F.lit(0), F.lit(1))
     )
     return (
         sides.groupBy(*FIELDS)
@@ -79,7 +77,7 @@ def missing_from_history(incoming: DataFrame, history: DataFrame) -> DataFrame:
     """
     incoming = incoming.where(F.col("step").isNotNull())
     sides = incoming.select(*FIELDS, F.lit(False).alias("held")).union(
-        _near_steps_of(history, incoming).select(*FIELDS, F.lit(True))
+        history.where(in_steps_of(incoming)).select(*FIELDS, F.lit(True))
     )
     return sides.groupBy(*FIELDS).agg(F.max("held").alias("held")).where(~F.col("held")).drop("held")
 
@@ -114,11 +112,3 @@ def _row_checks() -> dict[str, Column]:
         "odd_name": odd_name(F.col("nameOrig")) | odd_name(F.col("nameDest")),
         "odd_label": ~F.col("isFraud").isin(0, 1) | ~F.col("isFlaggedFraud").isin(0, 1),
     }
-
-
-def _near_steps_of(history: DataFrame, other: DataFrame) -> DataFrame:
-    """History rows of at least every step in `other`, by a literal filter that lets the scan skip the rest."""
-    steps = [step for (step,) in other.select("step").dropna().distinct().take(MAX_LISTED_STEPS + 1)]
-    if len(steps) <= MAX_LISTED_STEPS:
-        return history.where(F.col("step").isin(steps))
-    return history.where(F.col("step").between(*other.agg(F.min("step"), F.max("step")).first()))

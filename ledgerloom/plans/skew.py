@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.scratch import Saved
+from ledgerloom.session import shuffle_partitions
 
 LANE_ROWS_SETTING = "spark.ledgerloom.laneRows"
 BROADCAST_ROWS_SETTING = "spark.ledgerloom.broadcastRows"
@@ -72,7 +73,7 @@ class HotKeys:
             .orderBy(F.desc("count"), "key")
             .take(MAX_HOT_KEYS)
         )
-        most_lanes = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        most_lanes = 4 * shuffle_partitions(spark)
         return cls(tuple(keys), {key: min(math.ceil(seen / probes), most_lanes) for key, seen in hottest})
 
     @property

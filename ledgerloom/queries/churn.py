@@ -56,7 +56,7 @@ CHURN_FEATURES_SQL = _FEATURES_TEMPLATE.format(by="", windowed=_HISTORY_WINDOWS)
 
 def churn_alerts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn rule's final verdicts on the history."""
-    return churn.churn_alerts(churn_features(spark, data_dir))
+    return churn.churn_alerts(history(spark, data_dir))
 
 
 CHURN_ALERTS_BACKFILL_SQL = _ALERTS_TEMPLATE.format(by="", windowed=_HISTORY_WINDOWS)

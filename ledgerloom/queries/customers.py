@@ -64,7 +64,7 @@ GROUP BY ALL
 def retention_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that the history shows to be valuable and for which the topic's messages raise churn alerts."""
     scores = save(clv_scores(history(spark, data_dir))).rows
-    alerts = churn.churn_alerts(churn.churn_features(decode_transactions(messages(spark, data_dir))))
+    alerts = churn.churn_alerts(decode_transactions(messages(spark, data_dir)))
     return customers.retention_watchlist(scores, alerts, profiles(spark, data_dir))
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.locations import Locations
 from ledgerloom.plans.scratch import scratch_path
-from ledgerloom.schema import MESSAGE
 from ledgerloom.sources.history import read_history
 from ledgerloom.sources.profiles import read_profiles
+from ledgerloom.sources.topics import read_capture
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A capture of the raw topic."""
-    return spark.read.schema(MESSAGE).parquet(f"{data_dir}/txn_messages.parquet")
+    return read_capture(spark, f"{data_dir}/txn_messages.parquet")
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:

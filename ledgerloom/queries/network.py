@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.graph import centrality, communities, components, cycles, edges, paths, similarity
+from ledgerloom.graph import brokers, communities, components, cycles, edges, pagerank, paths, similarity
 from ledgerloom.jobs.marts import build_account_table, build_edge_table
 from ledgerloom.queries.dataset import history, locations, messages
 from ledgerloom.queries.intake import HISTORY_AND_MESSAGES_SQL
@@ -131,9 +131,9 @@ def account_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each account is in the flow of transactions."""
-    return centrality.account_pagerank(history(spark, data_dir))
+    return pagerank.account_pagerank(history(spark, data_dir))
 
 
 def broker_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go-between accounts, scored by how many shortest transfer routes pass through them."""
-    return centrality.broker_accounts(history(spark, data_dir))
+    return brokers.broker_accounts(history(spark, data_dir))

@@ -1,6 +1,7 @@
 """The bank's thresholds and weights. Jobs take these as arguments; the defaults are the house policy."""
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import dataclass, replace
 
 DAY_STEPS = 24
 WEEK_STEPS = 168
@@ -73,3 +74,10 @@ class Policies:
     risk: RiskPolicy = RiskPolicy()
     value: ValuePolicy = ValuePolicy()
     dormancy: DormancyRule = DormancyRule()
+
+    @classmethod
+    def from_toml(cls, path: str) -> "Policies":
+        """The defaults with the changes in a file such as `fraud.min_amount = 150000`. Unknown names are errors."""
+        with open(path, "rb") as file:
+            changes = tomllib.load(file)
+        return cls(**{name: replace(getattr(cls, name), **values) for name, values in changes.items()})

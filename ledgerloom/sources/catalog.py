@@ -49,9 +49,13 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(_identifier(name))
 
 
+def table_exists(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(_identifier(name))
+
+
 def unregister_table(spark: SparkSession, name: str) -> None:
     """Take an external table out of the catalog. Its files stay."""
-    if spark.catalog.tableExists(_identifier(name)):
+    if table_exists(spark, name):
         if spark.catalog.getTable(_identifier(name)).tableType != "EXTERNAL":
             raise ValueError(f"{name} is not an external table; dropping it could delete its data.")
         spark.sql(f"DROP TABLE {_identifier(name)}")

@@ -1,7 +1,10 @@
 """The transaction history: Parquet files, normally in one folder per step."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.schema import FIELDS, TRANSACTION
 from ledgerloom.session import using_settings
@@ -24,23 +27,24 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return _read_nested(spark, path)
 
 
-def read_step_folders(spark: SparkSession, path: str) -> DataFrame:
+def read_step_folders(spark: SparkSession, path: str, schema: StructType = TRANSACTION) -> DataFrame:
     """Read `step=N` folders as partitions, so that a filter on the step skips whole folders."""
     with using_settings(spark, listing_settings(spark)):
-        return spark.read.schema(TRANSACTION).parquet(path)
+        return spark.read.schema(schema).parquet(path)
 
 
-def write_history(txn: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write one folder per step; rows without a step share a folder.
+def write_history(txn: DataFrame, path: str, mode: str = "errorifexists", rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write one folder per step; rows without a step share a folder. An archive takes one writer at a time.
 
     Rebalancing gives an ordinary step one file and splits a large one over many tasks. Small shuffle partitions
     are not merged, because the cost here lies in the number of files rather than in their bytes.
     """
-    if Folder(txn.sparkSession, f"{path}/_spark_metadata").exists():
-        raise ValueError(
-            f"A stream lands in {path}, and readers see only the files that it commits. Write to a compacted copy."
-        )
-    writer = txn.select(*FIELDS).hint("rebalance", "step").write.option("maxRecordsPerFile", ROWS_PER_FILE)
+    options = {
+        "maxRecordsPerFile": rows_per_file,
+        # Under the default id, the commit would also publish finished tasks that a killed run has left behind.
+        "mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31,
+    }
+    writer = txn.hint("rebalance", "step").write.options(**options)
     with using_settings(txn.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         writer.parquet(path, mode=mode, partitionBy="step")
 

@@ -82,7 +82,7 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         Folder(spark, self.path).create()
-        return spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
+        return read_capture(spark, self.path)
 
     def subscribe(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
         Folder(spark, self.path).create()
@@ -119,6 +119,11 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
+def read_capture(spark: SparkSession, path: str) -> DataFrame:
+    """Messages that are stored as Parquet at or below `path`."""
+    return spark.read.schema(MESSAGE).parquet(path, recursiveFileLookup=True)
+
+
 def has_position(spark: SparkSession, checkpoint: str) -> bool:
     """Whether a stream has begun a batch on this checkpoint."""
     return Folder(spark, checkpoint).count("offsets/[0-9]*") > 0

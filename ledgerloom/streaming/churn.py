@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import utc_date
 from ledgerloom.locations import CHURN_TOPIC
-from ledgerloom.operators.churn import ALERT_COLUMNS, churn_alerts, churn_features
+from ledgerloom.operators.churn import ALERT_COLUMNS, churn_alerts
 from ledgerloom.sources.batch_log import BatchLog
 from ledgerloom.sources.messages import encode_rows
 from ledgerloom.sources.topics import LATEST
@@ -33,6 +33,7 @@ class ChurnStream(BatchwiseJob):
     name = "churn_alerts"
     starting = LATEST
     output_mode = "update"
+    stateful = True
     settings = {**PROMPT_CLOSING, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
     @cached_property
@@ -40,9 +41,7 @@ class ChurnStream(BatchwiseJob):
         return BatchLog(self.spark, self.path, f"batch_date date, {ALERT_SCHEMA}")
 
     def transform(self, txn: DataFrame) -> DataFrame:
-        arrival = utc_date(F.max("msg_time")).alias("batch_date")
-        features = churn_features(txn, self.policies.churn, extra=[arrival])
-        return churn_alerts(features, self.policies.churn, keep=["batch_date"])
+        return churn_alerts(txn, self.policies.churn, batch_date=utc_date(F.max("msg_time")))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -66,10 +65,11 @@ class ChurnVerdictStream(StreamJob):
 
     name = "churn_verdicts"
     starting = LATEST
+    stateful = True
     settings = {**PROMPT_CLOSING, "spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 
     def transform(self, txn: DataFrame) -> DataFrame:
-        return churn_alerts(churn_features(txn, self.policies.churn), self.policies.churn)
+        return churn_alerts(txn, self.policies.churn)
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(ALERT_SCHEMA).parquet(self.path)

@@ -1,5 +1,6 @@
 """What all streaming jobs have in common: subscribing, decoding, checkpointing and scheduling."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
@@ -14,6 +15,9 @@ from ledgerloom.sources.messages import decode_transactions
 from ledgerloom.sources.topics import EARLIEST, Subscription, has_position
 from ledgerloom.storage import Folder
 
+# A query copies the session's settings as it starts, so jobs with settings of their own start one at a time.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream from the raw topic into the folder that `Locations` gives for the job's `name`."""
@@ -22,6 +26,7 @@ class StreamJob(ABC):
     interval = "30 seconds"
     starting = EARLIEST
     output_mode = "append"
+    stateful = False
     settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, at: Locations, policies: Policies = Policies()):
@@ -30,20 +35,33 @@ class StreamJob(ABC):
         self.policies = policies
         self.path = at.path(self.name)
         self.checkpoint = at.checkpoint(self.name)
+        self._plans: dict[Subscription, DataFrame] = {}
 
     def start(
-        self, interval: str | None = None, starting: str | None = None, max_messages: int | None = None
+        self,
+        interval: str | None = None,
+        starting: str | None = None,
+        max_messages: int | None = None,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
-        """Keep running, with a batch every `interval` of at most `max_messages`."""
+        """Keep running, with a batch every `interval` of at most `max_messages`.
+
+        A stateful job spreads its state over `state_partitions`, by default the session's shuffle partitions.
+        That number and `starting` are fixed by the first start on a checkpoint.
+        """
         subscription = Subscription(self.checkpoint, starting or self.starting, max_messages)
-        return self._start(subscription, processingTime=interval or self.interval)
+        return self._start(subscription, state_partitions, processingTime=interval or self.interval)
 
-    def start_backlog(self, starting: str = EARLIEST, max_messages: int | None = None) -> StreamingQuery:
-        """Process the messages that are waiting, in one batch unless capped, and then stop."""
-        return self._start(Subscription(self.checkpoint, starting, max_messages), availableNow=True)
+    def start_backlog(
+        self, starting: str | None = None, max_messages: int | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process the waiting messages, by default from the earliest and in one batch, and then stop."""
+        subscription = Subscription(self.checkpoint, starting or EARLIEST, max_messages)
+        return self._start(subscription, state_partitions, availableNow=True)
 
     def prepare(self) -> None:
         """Store whatever the job needs before its first batch. Called at every start."""
+        Folder(self.spark, self.path).create()
 
     @abstractmethod
     def transform(self, txn: DataFrame) -> DataFrame:
@@ -57,14 +75,17 @@ class StreamJob(ABC):
         """By default, Spark's Parquet sink, whose commit log makes each row appear exactly once."""
         return writer.format("parquet").option("path", self.path)
 
-    def _start(self, subscription: Subscription, **trigger: object) -> StreamingQuery:
+    def _start(self, subscription: Subscription, state_partitions: int | None, **trigger: object) -> StreamingQuery:
         self._refuse_foreign_output()
         self.prepare()
-        messages = self.at.topic(RAW_TOPIC).subscribe(self.spark, subscription)
-        rows = self.transform(decode_transactions(messages, keep=[*MESSAGE_ID, "msg_time"]))
-        writer = rows.writeStream.outputMode(self.output_mode).trigger(**trigger)
-        # A query keeps the settings that it was started with.
-        with using_settings(self.spark, self.settings):
+        if subscription not in self._plans:
+            messages = self.at.topic(RAW_TOPIC).subscribe(self.spark, subscription)
+            self._plans[subscription] = self.transform(decode_transactions(messages, [*MESSAGE_ID, "msg_time"]))
+        writer = self._plans[subscription].writeStream.outputMode(self.output_mode).trigger(**trigger)
+        settings = dict(self.settings)
+        if self.stateful and state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with _STARTING, using_settings(self.spark, settings):
             return self.sink(writer.option("checkpointLocation", self.checkpoint)).start()
 
     def _refuse_foreign_output(self) -> None:

@@ -1,79 +1,49 @@
-"""Archiving the topic: as it is, or with resent transactions left out."""
+"""Archiving the topic as the transaction history."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from ledgerloom.locations import Locations
-from ledgerloom.rules import Policies
-from ledgerloom.schema import FIELDS, MONEY_FIELDS, TRANSACTION
-from ledgerloom.sources.history import read_history
-from ledgerloom.streaming.job import StreamJob
+from ledgerloom.operators.periods import in_steps_of
+from ledgerloom.schema import FIELDS, MESSAGE, MESSAGE_ID, TRANSACTION
+from ledgerloom.sources.history import read_history, read_step_folders, write_history
+from ledgerloom.storage import Folder, OwnFolder
+from ledgerloom.streaming.job import BatchwiseJob
 
 
-class LandingStream(StreamJob):
-    """Lands every message in the history, under its own step however late it is.
+class LandingStream(BatchwiseJob):
+    """Lands every message in the history exactly once, under its own step however late it is.
 
-    An unreadable message lands as a row of nulls, so the history has as many rows as the topic had messages.
+    An unreadable message lands as a row of nulls. Spark's file sink is not used, because its commit log would
+    hide whatever CSV loads, merges and compaction put in the same folders. Instead each landed row keeps its
+    partition and offset, and a batch that is attempted again adds only the messages that are still missing.
     """
 
     name = "history"
     interval = "5 minutes"
     rows_per_file = 10_000
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    _last_attempt: OwnFolder | None = None
 
     def transform(self, txn: DataFrame) -> DataFrame:
-        # Late rows of a step are gathered into one file, while the current step is split over many tasks.
-        return txn.select(*FIELDS).hint("rebalance", "step")
+        return txn.select(*FIELDS, *MESSAGE_ID)
 
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return super().sink(writer).partitionBy("step").option("maxRecordsPerFile", self.rows_per_file)
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        if not self._is_first_attempt(batch_id):
+            schema = StructType([TRANSACTION["step"], *(MESSAGE[name] for name in MESSAGE_ID)])
+            nearby = read_step_folders(self.spark, self.path, schema).where(in_steps_of(batch) | F.isnull("step"))
+            batch = batch.join(nearby, list(MESSAGE_ID), "anti").select(*batch.columns)
+        write_history(batch, self.path, mode="append", rows_per_file=self.rows_per_file)
 
     def result(self) -> DataFrame:
         return read_history(self.spark, self.path)
 
-
-class UniqueTransactionStream(StreamJob):
-    """Passes on each transaction that has a step when it is first seen, and drops its resent copies.
-
-    A transaction is remembered for `memory` after its arrival, or for good if that is None. Going by arrival
-    rather than by step means that neither a late row nor a wild step can make the stream lose transactions.
-    """
-
-    name = "unique_transactions"
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
-    def __init__(
-        self, spark: SparkSession, at: Locations, policies: Policies = Policies(), memory: str | None = "14 days"
-    ):
-        super().__init__(spark, at, policies)
-        self.memory = memory
-
-    def transform(self, txn: DataFrame) -> DataFrame:
-        # State compares bytes, in which 0.0 and -0.0 differ; adding zero makes them one.
-        rows = txn.where(F.col("step").isNotNull()).withColumns({name: F.col(name) + 0.0 for name in MONEY_FIELDS})
-        rows = _drop_nearby_copies(rows)
-        if self.memory is None:
-            return rows.select(*FIELDS).dropDuplicates()
-        return rows.withWatermark("msg_time", self.memory).dropDuplicatesWithinWatermark(FIELDS).select(*FIELDS)
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(TRANSACTION).parquet(self.path)
-
-
-def _drop_nearby_copies(txn: DataFrame) -> DataFrame:
-    """Collapse copies within each Arrow batch.
-
-    Streaming deduplication has no partial step of its own, so a retry storm would all go to one task.
-    """
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(FIELDS, use_threads=False).aggregate([("msg_time", "max")])
-            yield from distinct.rename_columns({"msg_time_max": "msg_time"}).select(batch.schema.names).to_batches()
-
-    rows = txn.select(*FIELDS, "msg_time")
-    return rows.mapInArrow(collapse, rows.schema)
+    def _is_first_attempt(self, batch_id: int) -> bool:
+        """Leave a mark for this batch with the checkpoint, and tell whether there was none."""
+        mark = f"{self.checkpoint}/attempts/{batch_id}"
+        if Folder(self.spark, mark).exists():
+            return False
+        if self._last_attempt:
+            self._last_attempt.remove()
+        self._last_attempt = OwnFolder(self.spark, mark)
+        self._last_attempt.create()
+        return True

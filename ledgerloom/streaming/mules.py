@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.functions.clock import day_of, wide_step
 from ledgerloom.functions.measures import is_type, present
@@ -31,6 +32,7 @@ class MuleStream(StreamJob):
     """
 
     name = "mule_pairs"
+    stateful = True
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
     def __init__(
@@ -65,7 +67,7 @@ class MuleStream(StreamJob):
             cash_outs = cash_outs.withWatermark("cash_out_time", self.memory)
             matches &= F.col("cash_out_time").between(F.col("transfer_time") - wait, F.col("transfer_time") + wait)
         pairs = transfers.join(cash_outs, [*PAIR_KEY, "day", "transfer_lane", "cash_out_lane"]).where(matches)
-        return pairs.select(*[column.split()[0] for column in PAIR_SCHEMA.split(", ")])
+        return pairs.select(*StructType.fromDDL(PAIR_SCHEMA).fieldNames())
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(PAIR_SCHEMA).parquet(self.path)

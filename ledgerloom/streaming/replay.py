@@ -3,14 +3,19 @@
 import math
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import utc_day
 from ledgerloom.locations import RAW_TOPIC
+from ledgerloom.session import shuffle_partitions
 from ledgerloom.sources.topics import FolderTopic
 from ledgerloom.storage import Folder, OwnFolder
 from ledgerloom.streaming.job import StreamJob
 
+# Every state partition costs a commit per batch, so a small capture does not get the session's full number.
+MESSAGES_PER_STATE_PARTITION = 25_000
+
 
 def replay(capture: DataFrame, job: StreamJob, batches: int | None = None) -> None:
     """Deliver captured messages to the job's folder topic in order of their UTC date of arrival.
@@ -22,14 +27,15 @@ def replay(capture: DataFrame, job: StreamJob, batches: int | None = None) -> No
     if not isinstance(topic, FolderTopic):
         raise ValueError("A replay needs locations without brokers, so that it cannot feed live consumers.")
     delivery = f"replay-{uuid.uuid4().hex}"
-    waiting = OwnFolder(spark, f"{topic.path}.{delivery}")
-    writer = capture.withColumn("day", utc_day(capture["msg_time"])).write
-    writer.option("maxRecordsPerFile", topic.messages_per_file).parquet(waiting.uri(), partitionBy="day")
+    waiting, captured = OwnFolder(spark, f"{topic.path}.{delivery}"), Observation()
+    dated = capture.withColumn("day", utc_day(F.col("msg_time"))).observe(captured, F.count("*").alias("messages"))
+    dated.write.option("maxRecordsPerFile", topic.messages_per_file).parquet(waiting.uri(), partitionBy="day")
+    state_partitions = min(1 + captured.get["messages"] // MESSAGES_PER_STATE_PARTITION, shuffle_partitions(spark))
 
     days = sorted(int(path.rpartition("=")[2]) for path in waiting.glob("day=*"))
     days_per_batch = math.ceil(len(days) / batches) if batches and days else 1
     for first in range(0, max(len(days), 1), days_per_batch):
         for day in days[first : first + days_per_batch]:
             Folder(spark, f"{waiting.uri()}/day={day}").rename(f"{topic.path}/{delivery}-{day}")
-        job.start_backlog().awaitTermination()
+        job.start_backlog(state_partitions=state_partitions).awaitTermination()
     waiting.remove()
