@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.measures import is_customer, is_type, log_size
-from ledgerloom.models.linear import feature_vector, fit_classifier, with_probability
+from ledgerloom.models.linear import feature_vector, fit_classifier, linear_score, with_probability
 from ledgerloom.plans.scratch import save
 from ledgerloom.rules import DAY_STEPS, WEEK_STEPS, ChurnRule
 from ledgerloom.schema import CASH_OUT
