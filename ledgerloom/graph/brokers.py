@@ -2,14 +2,16 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.graph.components import connected_groups
 from ledgerloom.graph.edges import account_edges, transfers, without_loops
+from ledgerloom.graph.parts import split_by_size
+from ledgerloom.graph.pieces import route_dependencies
 from ledgerloom.graph.traversal import Links, Network
 from ledgerloom.plans.scratch import save
-from ledgerloom.plans.skew import lookup_join
+from ledgerloom.plans.skew import lookup_join, salted_join
 
 # Searches that run side by side in a component. Which of them have reached an account fits in one 64-bit word.
 SOURCES = 64
@@ -25,15 +27,23 @@ def broker_accounts(txn: DataFrame) -> DataFrame:
     to an unbiased estimate (Brandes and Pich, 2007).
     """
     network = Network.of(account_edges(without_loops(transfers(txn))))
-    links = save(network.links.select("src", "dst")).rows
-    members = connected_groups(links).withColumnRenamed("account", "id").join(network.accounts.rows, "id")
-    senders = save(members.where(F.col("sent") > 0)).rows
-    draw = F.row_number().over(Window.partitionBy("group").orderBy(F.xxhash64("account"), "account"))
-    origins = senders.select("id", draw.alias("draw")).where(F.col("draw") <= SOURCES)
+    links = save(network.links.select("src", "dst"))
+    members = connected_groups(links.rows).toDF("id", "part").join(network.accounts.rows, "id")
+    senders = save(members.where(F.col("sent") > 0).select("id", "part", "account")).rows
+    draw = F.row_number().over(Window.partitionBy("part").orderBy(F.xxhash64("account"), "account"))
+    drawn = senders.select("id", draw.alias("draw")).where(F.col("draw") <= SOURCES)
+    roles = senders.join(drawn, "id", "left").select("id", "part", F.expr("1L << (draw - 1)"))
 
-    levels = _shortest_routes(links, origins.select("id", F.expr("1L << (draw - 1)").alias("source")))
-    sized = lookup_join(senders, save(senders.groupBy("group").count()), ["group"])
-    return sized.join(_dependencies(links, levels), "id").select(
+    parted = salted_join(links.rows, roles.toDF("src", "part", "source"), ["src"], fact_count=links.count)
+    small, large = split_by_size(parted)
+    dependencies = small.applyInArrow(route_dependencies, "id long, dependency double")
+    if large is not None:
+        origins = large.select(F.col("src").alias("id"), "source").dropna().distinct()
+        large = large.drop("source")
+        dependencies = dependencies.union(_dependencies(large, _shortest_routes(large, origins)))
+
+    sized = lookup_join(senders, save(senders.groupBy("part").count()), ["part"])
+    return sized.join(dependencies.where(F.col("dependency") > 0), "id").select(
         "account",
         (F.col("dependency") * F.greatest(F.col("count") / SOURCES, F.lit(1.0))).alias("betweenness"),
         (F.col("count") <= SOURCES).alias("exact"),
@@ -45,28 +55,22 @@ def _shortest_routes(links: DataFrame, origins: DataFrame) -> list[DataFrame]:
 
     The last level is empty.
     """
-
-    def is_new(arrival: Column) -> Column:
-        return arrival["source"].bitwiseAND(F.col("seen_before")) == 0
-
+    per_account = (
+        F.coalesce(F.max("seen"), F.lit(0)).alias("seen_before"),
+        F.bit_or(F.coalesce("seen", "source")).alias("seen"),
+        F.collect_list(F.struct("source", "routes")).alias("arrivals"),
+    )
+    first_arrivals = F.filter("arrivals", lambda arrival: arrival["source"].bitwiseAND(F.col("seen_before")) == 0)
     frontier = origins.withColumn("routes", F.lit(1.0))
     seen, levels = origins.withColumnRenamed("source", "seen"), []
     with Links(links) as onward:
         while True:
-            arrivals = onward.follow(frontier).groupBy("dst", "source").agg(F.sum("routes"))
-            accounts = (
-                arrivals.toDF("id", "source", "routes")
-                .unionByName(seen, allowMissingColumns=True)
-                .groupBy("id")
-                .agg(
-                    F.coalesce(F.max("seen"), F.lit(0)).alias("seen_before"),
-                    F.bit_or(F.coalesce("seen", "source")).alias("seen"),
-                    F.collect_list(F.struct("source", "routes")).alias("arrivals"),
-                )
-                .select("id", "seen", F.filter("arrivals", is_new).alias("arrivals"))
+            arrivals = onward.follow(frontier).groupBy("dst", "source").sum("routes").toDF("id", "source", "routes")
+            accounts = arrivals.unionByName(seen, allowMissingColumns=True).groupBy("id").agg(*per_account)
+            level = save(
+                accounts.select("id", "seen", first_arrivals.alias("arrivals")), reached=F.sum(F.size("arrivals"))
             )
-            level = save(accounts, reached=F.sum(F.size("arrivals")))
-            frontier, seen = level.rows.select("id", F.inline("arrivals")), level.rows.select("id", "seen")
+            frontier, seen = level.rows.select("id", F.inline("arrivals")), level.rows.drop("arrivals")
             levels.append(frontier)
             if not level.metrics["reached"]:
                 return levels
@@ -74,13 +78,14 @@ def _shortest_routes(links: DataFrame, origins: DataFrame) -> list[DataFrame]:
 
 def _dependencies(links: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """Walk back from the farthest level, and add up for each `id` the share of routes that depend on it."""
-    per_route = F.sum((1 + F.col("dependency")) / F.col("routes")).alias("beyond")
-    dependency = F.coalesce(F.col("routes") * F.col("beyond"), F.lit(0.0))
+    offer = (F.col("dst").alias("id"), "source", ((1 + F.col("dependency")) / F.col("routes")).alias("per_route"))
+    totals = (
+        F.max("routes").alias("routes"),
+        F.coalesce(F.max("routes") * F.sum("per_route"), F.lit(0.0)).alias("dependency"),
+    )
     done = [level.withColumn("dependency", F.lit(0.0)) for level in reversed(levels[-2:])]
     with Links(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) as backward:
         for level in reversed(levels[:-2]):
-            beyond = backward.follow(done[-1]).groupBy(F.col("dst").alias("id"), "source").agg(per_route)
-            joined = level.join(beyond, ["id", "source"], "left")
-            done.append(save(joined.withColumn("dependency", dependency).drop("beyond")).rows)
-    between = reduce(DataFrame.union, done).where(F.col("dependency") > 0)
-    return between.groupBy("id").agg(F.sum("dependency").alias("dependency"))
+            offered = backward.follow(done[-1]).select(*offer).unionByName(level, allowMissingColumns=True)
+            done.append(save(offered.groupBy("id", "source").agg(*totals).where("routes IS NOT NULL")).rows)
+    return reduce(DataFrame.union, done).groupBy("id").agg(F.sum("dependency").alias("dependency"))

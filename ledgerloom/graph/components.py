@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.measures import is_fraud, sums
 from ledgerloom.graph.edges import ENDS, transfers
-from ledgerloom.graph.stars import collapse_into_stars
+from ledgerloom.graph.pieces import collapse_into_stars
 from ledgerloom.graph.traversal import name_groups
 from ledgerloom.plans.scratch import Saved, save
 from ledgerloom.plans.skew import salted_join

@@ -5,7 +5,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.graph.components import connected_groups
 from ledgerloom.graph.edges import EDGE_TOTALS, ENDS, account_degrees, account_edges, transfers, without_loops
+from ledgerloom.graph.parts import split_by_size
+from ledgerloom.graph.pieces import strong_groups
 from ledgerloom.graph.traversal import Network, name_groups, settle
 from ledgerloom.plans.scratch import Saved, save
 from ledgerloom.plans.skew import HotKeys, salted_join
@@ -45,23 +48,31 @@ def transfer_cycles(txn: DataFrame) -> DataFrame:
 def circular_flow_groups(txn: DataFrame) -> DataFrame:
     """Groups of two or more accounts in which each can reach every other along transfers.
 
-    Each pass finds for every account the least id that reaches it and the least id that it reaches. Where the
-    two agree, the account is in the group of that id. Members of a group always share both, so every link between
-    accounts that differ in either is dropped, which splits the rest into many small graphs at once. Ids are in
-    random order, so the number of passes is logarithmic.
+    The network is divided into parts that no group spans, starting from its connected components, until every
+    part fits in a task. To divide a large part, each account learns the least id that reaches it and the least id
+    that it reaches. Where the two agree, it is in the group of that id; the others form one part per pair of ids.
+    Busy accounts have the least ids, so the first pass usually takes out the one giant group. Otherwise ids are
+    in random order, which keeps the number of passes logarithmic.
     """
-    network = Network.of(account_edges(without_loops(transfers(txn))), id_order=F.xxhash64("account"))
+    busy_first = -F.floor(F.log1p(F.least("sent", "received")))
+    network = Network.of(account_edges(without_loops(transfers(txn))), [busy_first, F.xxhash64("account")])
     links = save(network.links.select("src", "dst"))
+    components = connected_groups(links.rows).toDF("src", "part")
+    parted = salted_join(links.rows, components, ["src"], fact_count=links.count)
+    closed = F.col("upstream") == F.col("downstream")
     found = []
-    while not found or links.count:
+    while True:
+        small, large = split_by_size(parted)
+        found.append(small.applyInArrow(strong_groups, "id long, group long"))
+        if large is None:
+            members = network.named(reduce(DataFrame.union, found))
+            return name_groups(members, "flow_group", "group_size").where(F.col("group_size") > 1)
+        links = save(large)
         bounds = save(_least_ids(links.rows)).rows
-        closed = F.col("upstream") == F.col("downstream")
         found.append(bounds.where(closed).select("id", F.col("upstream").alias("group")))
-        rest = _with_end_values(links, ("src", "dst"), bounds.where(~closed).select("id", F.struct(*bounds.columns[1:])))
-        previous, links = links, save(rest.where(F.col("src_value") == F.col("dst_value")).select("src", "dst"))
-        previous.discard()
-    members = network.named(reduce(DataFrame.union, found))
-    return name_groups(members, "flow_group", "group_size").where(F.col("group_size") > 1)
+        parts = bounds.where(~closed).select("id", F.struct("upstream", "downstream"))
+        inside = _with_end_values(links, ("src", "dst"), parts).where(F.col("src_value") == F.col("dst_value"))
+        parted = inside.select("src", "dst", F.col("src_value").alias("part"))
 
 
 def _least_ids(links: DataFrame) -> DataFrame:

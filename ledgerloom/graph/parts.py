@@ -1,0 +1,23 @@
+"""Splitting work on a graph by the size of its independent parts.
+
+Searching with joins costs a shuffle per hop, however few accounts are left. A part that has been measured to fit
+in a task is therefore searched there, and only the larger ones go through joins.
+"""
+
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from ledgerloom.plans.scratch import save
+from ledgerloom.plans.skew import lane_rows, lookup_join
+from ledgerloom.session import shuffle_partitions
+
+
+def split_by_size(links: DataFrame) -> tuple[GroupedData, DataFrame | None]:
+    """Separate links by the size of their `part`: small parts in task-sized bundles, and large ones if any."""
+    spark, stored = links.sparkSession, save(links)
+    limit = lane_rows(spark)
+    large = save(stored.rows.groupBy("part").count().where(F.col("count") > limit))
+    bundles = max(stored.count // limit, shuffle_partitions(spark))
+    small = lookup_join(stored.rows, large, ["part"], "anti") if large.count else stored.rows
+    bundled = small.withColumn("bundle", F.pmod(F.xxhash64("part"), F.lit(bundles))).groupBy("bundle")
+    return bundled, lookup_join(stored.rows, large, ["part"], "semi").drop("part") if large.count else None

@@ -2,7 +2,7 @@
 
 import math
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,23 +23,24 @@ SHALLOW_HOPS = 32
 class Network:
     """A graph over 64-bit ids, which shuffle, compare and aggregate much faster than names.
 
-    `accounts` has `id`, `account` and the number of transactions `sent`. `links` has `src`, `dst`, the edge's
-    `transaction_count`, and `src_sent` and `dst_sent` of its ends.
+    `accounts` has `id`, `account` and the numbers of transactions `sent` and `received`. `links` has `src`, `dst`,
+    the edge's `transaction_count`, and `src_sent` and `dst_sent` of its ends.
     """
 
     accounts: Saved
     links: DataFrame
 
     @classmethod
-    def of(cls, edges: DataFrame, id_order: Column | str = "account") -> "Network":
+    def of(cls, edges: DataFrame, id_order: Sequence[Column | str] = ("account",)) -> "Network":
         """Number the ends of `account_edges` so that ids ascend, with gaps, in `id_order`."""
         stored = save(edges.select(*ENDS, "transaction_count"))
         sent = F.sum(F.when(F.col("outgoing"), F.col("transaction_count")).otherwise(0))
-        ordered = edge_ends(stored.rows).groupBy("account").agg(sent.alias("sent")).orderBy(id_order)
-        accounts = save(ordered.withColumn("id", F.monotonically_increasing_id()))
+        received = F.sum("transaction_count") - sent
+        totals = edge_ends(stored.rows).groupBy("account").agg(sent.alias("sent"), received.alias("received"))
+        accounts = save(totals.orderBy(*id_order).withColumn("id", F.monotonically_increasing_id()))
         links = stored.rows
         for name, end in zip(ENDS, ("src", "dst")):
-            numbered = accounts.rows.withColumnsRenamed({"account": name, "id": end, "sent": f"{end}_sent"})
+            numbered = accounts.rows.select("account", "id", "sent").toDF(name, end, f"{end}_sent")
             links = HotKeys.find(stored.rows, [name], stored.count).join(links, numbered)
         return cls(accounts, links.drop(*ENDS))
 

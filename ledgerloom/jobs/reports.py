@@ -5,12 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs.archive import read_history_table
-from ledgerloom.locations import Locations
+from ledgerloom.locations import HISTORY_TABLE, Locations
 from ledgerloom.operators.compliance import compliance_summary, customer_fraud_summary
 from ledgerloom.operators.dormancy import dormancy_report, longest_idle_first
 from ledgerloom.operators.periods import latest_step, require_latest_step
 from ledgerloom.rules import WEEK_STEPS, DormancyRule
 from ledgerloom.session import using_settings
+from ledgerloom.sources.catalog import largest_partition
 from ledgerloom.sources.history import listing_settings
 from ledgerloom.sources.results import export_csv, replace_result
 
@@ -27,13 +28,14 @@ def run_report(
         raise ValueError(f"The report mode must be one of {', '.join(MODES)}, not {mode!r}.")
     with using_settings(spark, listing_settings(spark)):
         txn = read_history_table(spark, at)
+        if mode == "customer_fraud":
+            return replace_result(customer_fraud_summary(txn), at.path("customer_fraud_summary"))
+        newest_folder = largest_partition(spark, at.table(HISTORY_TABLE))
         if mode == "compliance":
-            latest = require_latest_step(txn)
+            latest = require_latest_step(txn, newest_folder)
             log.info("Reporting compliance for steps %d to %d.", latest - WEEK_STEPS + 1, latest)
             return replace_result(compliance_summary(txn, as_of=latest), at.path("compliance_summary"))
-        if mode == "customer_fraud":
-            return replace_result(customer_fraud_summary(txn), at.path("customer_fraud_summary"))
-        dormant = dormancy_report(txn, rule, latest_step(txn)).orderBy(*longest_idle_first())
+        dormant = dormancy_report(txn, rule, latest_step(txn, newest_folder)).orderBy(*longest_idle_first())
         report = replace_result(dormant, at.path("dormancy_report"))
         export_csv(report, at.path("dormancy_csv"), longest_idle_first(), single_csv)
         return report

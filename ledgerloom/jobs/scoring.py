@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.locations import VALUE_TABLE, Locations
 from ledgerloom.operators import lifetime_value, risk
 from ledgerloom.operators.compliance import daily_summary
-from ledgerloom.operators.periods import require_latest_step
+from ledgerloom.operators.periods import latest_step, require_steps
 from ledgerloom.plans.scratch import save
 from ledgerloom.rules import RiskPolicy, ValuePolicy
 from ledgerloom.sources.batch_log import BatchLog, RunningTotals
@@ -27,20 +27,16 @@ PRODUCT_TOTALS = (
 
 
 def score_risk(spark: SparkSession, at: Locations, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
-    """Replace the risk scores and, from the same listing of the history, the daily summary."""
+    """Replace the daily summary and the risk scores. The summary tells the latest step, which saves a scan."""
     txn = read_history(spark, at.history)
-    latest = require_latest_step(txn)
+    latest = latest_step(_replace_summary(txn, at))
     log.info("Scoring risk over steps %d to %d.", latest - policy.window_steps + 1, latest)
-    scores = replace_result(risk.risk_scores(txn, policy, latest), at.path("risk_scores"))
-    replace_result(daily_summary(txn), at.path("daily_summary"))
-    return scores
+    return replace_result(risk.risk_scores(txn, policy, latest), at.path("risk_scores"))
 
 
 def summarize_history(spark: SparkSession, at: Locations) -> DataFrame:
     """Replace the daily summary alone."""
-    txn = read_history(spark, at.history)
-    require_latest_step(txn)
-    return replace_result(daily_summary(txn), at.path("daily_summary"))
+    return _replace_summary(read_history(spark, at.history), at)
 
 
 def backfill_risk(spark: SparkSession, at: Locations, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
@@ -52,7 +48,7 @@ def backfill_risk(spark: SparkSession, at: Locations, policy: RiskPolicy = RiskP
 def score_value(spark: SparkSession, at: Locations, policy: ValuePolicy = ValuePolicy()) -> DataFrame:
     """Replace the lifetime value scores, publish them as a catalog table and return that table."""
     txn = read_history(spark, at.history)
-    require_latest_step(txn)
+    require_steps(txn)
     scores = replace_result(lifetime_value.clv_scores(txn, policy), at.path("clv_scores"))
     name = at.table(VALUE_TABLE)
     register_table(spark, name, at.path("clv_scores"), scores.schema, database_path=at.path("database"))
@@ -89,6 +85,11 @@ def refresh_value(
     return replace_result(scores, at.path("clv_refreshed_scores"))
 
 
+def _replace_summary(txn: DataFrame, at: Locations) -> DataFrame:
+    require_steps(txn)
+    return replace_result(daily_summary(txn), at.path("daily_summary"))
+
+
 def _unapplied(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     """The messages whose bit is not set, with that `bit` and the number of its 64-bit `word`."""
     applied = ledger.groupBy("msg_partition", "word").agg(F.bit_or("bits").alias("bits"))

@@ -18,7 +18,8 @@ def customer_clusters(scores: DataFrame, k: int = 5, starts: int = 2) -> DataFra
     if not accounts.count:
         return accounts.rows.withColumn("cluster_id", F.lit(0))
     points = accounts.rows.withColumn("features", feature_vector([F.col(name) for name in COMPONENTS]))
-    fits = [KMeans(k=k, seed=seed, maxIter=200, tol=1e-6, predictionCol="cluster_id").fit(points) for seed in range(starts)]
+    k_means = KMeans(k=k, maxIter=200, tol=1e-6, predictionCol="cluster_id")
+    fits = [k_means.setSeed(seed).fit(points) for seed in range(starts)]
     return min(fits, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 

@@ -9,6 +9,9 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Every iteration of a fit is a pass over all examples, and those beyond this tolerance no longer change a ranking.
+TOLERANCE = 1e-4
+
 
 def feature_vector(inputs: Sequence[Column]) -> Column:
     """Numbers and conditions as a vector, with 0 for anything unknown."""
@@ -17,7 +20,8 @@ def feature_vector(inputs: Sequence[Column]) -> Column:
 
 def linear_score(model: LogisticRegressionModel | LinearRegressionModel, inputs: Sequence[Column]) -> Column:
     """The model's weighted sum as a plain expression, which needs no vectors and stays in generated code."""
-    terms = (_as_number(value) * weight for value, weight in zip(inputs, model.coefficients.toArray().tolist(), strict=True))
+    weights = model.coefficients.toArray().tolist()
+    terms = (_as_number(value) * weight for value, weight in zip(inputs, weights, strict=True))
     return sum(terms, F.lit(model.intercept))
 
 
@@ -29,7 +33,7 @@ def fit_classifier(rows: DataFrame, inputs: Sequence[Column], label: Column, pen
     examples = rows.select(feature_vector(inputs).alias("features"), label.cast("double").alias("label"))
     blank = feature_vector([F.lit(0.0)] * len(inputs))
     prior = rows.sparkSession.range(2, numPartitions=1).select(blank, F.col("id").cast("double"))
-    return LogisticRegression(regParam=penalty, family="binomial").fit(examples.union(prior))
+    return LogisticRegression(regParam=penalty, family="binomial", tol=TOLERANCE).fit(examples.union(prior))
 
 
 def with_probability(rows: DataFrame, model: LogisticRegressionModel, inputs: Sequence[Column], name: str) -> DataFrame:

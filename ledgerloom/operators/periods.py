@@ -15,15 +15,23 @@ class EmptyHistoryError(RuntimeError):
     """No transaction has a step, so there is no "now" to report on."""
 
 
-def latest_step(txn: DataFrame) -> int | None:
-    return txn.agg(F.max("step")).first()[0]
+def require_steps(txn: DataFrame) -> None:
+    """Jobs check this first, so that a missing load cannot wipe out yesterday's results."""
+    if txn.where(F.col("step").isNotNull()).isEmpty():
+        raise EmptyHistoryError("The history has no transaction with a step; no output was replaced.")
+
 
+def latest_step(txn: DataFrame, likely: int | None = None) -> int | None:
+    """The largest step. If there are rows at or after the `likely` one, earlier folders are not opened."""
+    recent = txn if likely is None else txn.where(F.col("step") >= likely)
+    latest = recent.agg(F.max("step")).first()[0]
+    return latest_step(txn) if latest is None and likely is not None else latest
 
-def require_latest_step(txn: DataFrame) -> int:
-    """The largest step. Jobs ask for it first, so that a missing load cannot wipe out yesterday's results."""
-    latest = latest_step(txn)
+
+def require_latest_step(txn: DataFrame, likely: int | None = None) -> int:
+    latest = latest_step(txn, likely)
     if latest is None:
-        raise EmptyHistoryError("The history has no transaction with a step; no output was replaced.")
+        require_steps(txn)
     return latest
 
 

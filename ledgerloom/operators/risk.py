@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import wide_step
@@ -47,13 +47,7 @@ def account_factors(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The exact distinct count shuffles by sender and receiver first, which spreads a busy sender over the cluster.
     """
-    return activity.groupBy(*by, "customerId").agg(
-        F.sum("row_count").alias("transaction_frequency"),
-        F.try_divide(F.sum("transfer_amount"), F.sum("transfer_count")).alias("average_transfer_amount"),
-        (F.sum("cash_out_count") / F.sum("row_count")).alias("cash_out_proportion"),
-        F.count_distinct("nameDest").alias("unique_destination_count"),
-        F.sum("fraud_count").alias("fraud_count"),
-    )
+    return activity.groupBy(*by, "customerId").agg(*_factors(F.count_distinct("nameDest")), *sums("fraud_count"))
 
 
 def with_risk_scores(factors: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
@@ -76,21 +70,47 @@ def top_risk(scores: DataFrame, k: int = 10) -> DataFrame:
 
 
 def risk_score_history(txn: DataFrame, policy: RiskPolicy = RiskPolicy(), every: int = DAY_STEPS) -> DataFrame:
-    """Scores as they stood at the latest step and at each `every` steps before it, as `as_of_step`."""
-    first, latest = (step or 0 for step in txn.agg(F.min("step"), F.max("step")).first())
-    return _scores_over_time(txn, policy, latest, every, times=(latest - first) // every + 1)
+    """Scores as they stood at the latest step and at each `every` steps before it, as `as_of_step`.
+
+    One scan serves all periods, although they overlap. Each payment to a receiver counts that receiver only for
+    the periods that no later payment covers. Every factor is then a sum, so rows are copied into their periods
+    only after they have been added up per sender, and the copies are never shuffled.
+    """
+    latest = latest_step(txn) or 0
+    age = latest - wide_step()
+    # Period n ends at latest - n * every, and a row lies in the periods from `newest` to `oldest`.
+    newest = F.greatest(F.ceil((age - (policy.window_steps - 1)) / every), F.lit(0)).alias("newest")
+    oldest = F.floor(age / every).alias("oldest")
+    covered = F.lag("oldest", default=-1).over(Window.partitionBy("customerId", "nameDest").orderBy("oldest", "newest"))
+    receivers = F.when(F.col("period") > F.col("covered"), F.col("receivers")).otherwise(0)
+    factors = (
+        risk_activity(txn)
+        .groupBy("customerId", "nameDest", newest, oldest)
+        .agg(*sums(*TALLIES))
+        .where(F.col("newest") <= F.col("oldest"))
+        .withColumn("covered", F.greatest(covered, F.col("newest") - 1))
+        .groupBy("customerId", "newest", "oldest", "covered")
+        .agg(*sums(*TALLIES), F.count("nameDest").alias("receivers"))
+        .repartition("customerId")
+        .withColumn("period", F.explode(F.sequence("newest", "oldest")))
+        .groupBy("period", "customerId")
+        .agg(*_factors(F.sum(receivers)))
+    )
+    as_of_step = (latest - F.col("period") * every).cast("int").alias("as_of_step")
+    return _score_periods(factors, policy).select(as_of_step, *SCORE_COLUMNS)
 
 
 def risk_tier_migration(txn: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
     """Number of accounts by their tier in the previous period and in the latest one."""
     latest = latest_step(txn) or 0
-    scores = _scores_over_time(txn, policy, latest, every=policy.window_steps, times=2)
-    is_latest = F.col("as_of_step").eqNullSafe(latest)
+    period = F.floor((latest - wide_step()) / policy.window_steps)
+    activity = risk_activity(trailing_window(txn, 2 * policy.window_steps, latest)).withColumn("period", period)
     return (
-        scores.groupBy("customerId")
+        _score_periods(account_factors(activity, by=["period"]), policy)
+        .groupBy("customerId")
         .agg(
-            F.max(F.when(~is_latest, F.col("risk_tier"))).alias("from_tier"),
-            F.max(F.when(is_latest, F.col("risk_tier"))).alias("to_tier"),
+            F.max(F.when(F.col("period") == 1, F.col("risk_tier"))).alias("from_tier"),
+            F.max(F.when(F.col("period") == 0, F.col("risk_tier"))).alias("to_tier"),
         )
         .fillna(UNSCORED, ["from_tier", "to_tier"])
         .groupBy("from_tier", "to_tier")
@@ -98,6 +118,16 @@ def risk_tier_migration(txn: DataFrame, policy: RiskPolicy = RiskPolicy()) -> Da
     )
 
 
+def _factors(receiver_count: Column) -> list[Column]:
+    """Aggregates that turn the `TALLIES` of an account into its four raw factors."""
+    return [
+        F.sum("row_count").alias("transaction_frequency"),
+        F.try_divide(F.sum("transfer_amount"), F.sum("transfer_count")).alias("average_transfer_amount"),
+        (F.sum("cash_out_count") / F.sum("row_count")).alias("cash_out_proportion"),
+        receiver_count.alias("unique_destination_count"),
+    ]
+
+
 def _scored_window(txn: DataFrame, policy: RiskPolicy, as_of: int | None) -> DataFrame:
     recent = trailing_window(txn, policy.window_steps, as_of)
     return with_risk_scores(account_factors(risk_activity(recent)), policy)
@@ -123,26 +153,8 @@ def _score(factors: DataFrame, policy: RiskPolicy) -> DataFrame:
     )
 
 
-def _scores_over_time(txn: DataFrame, policy: RiskPolicy, latest: int, every: int, times: int) -> DataFrame:
-    """Score `times` periods with one scan. Period n ends at `latest - n * every`.
-
-    Rows that fall in the same periods are added up before they are copied into each of them.
-    """
-    age = latest - wide_step()
-    covered = trailing_window(txn, (times - 1) * every + policy.window_steps, latest)
-    activity = (
-        risk_activity(covered)
-        .groupBy(
-            "customerId",
-            "nameDest",
-            F.greatest(F.ceil((age - (policy.window_steps - 1)) / every), F.lit(0)).alias("newest"),
-            F.least(F.floor(age / every), F.lit(times - 1)).alias("oldest"),
-        )
-        .agg(*sums(*TALLIES))
-        .where(F.col("newest") <= F.col("oldest"))
-        .withColumn("period", F.explode(F.sequence("newest", "oldest")))
-    )
-    factors = save(account_factors(activity, by=["period"]).drop("fraud_count")).rows
+def _score_periods(factors: DataFrame, policy: RiskPolicy) -> DataFrame:
+    """Score the factors of each `period` against the maxima of that period."""
+    stored = save(factors.select("period", "customerId", *FACTOR_SCORES)).rows
     largest = F.struct(*[F.max(factor).alias(factor) for factor in FACTOR_SCORES]).alias("largest")
-    scored = _score(lookup_join(factors, save(factors.groupBy("period").agg(largest)), ["period"]), policy)
-    return scored.select((latest - F.col("period") * every).try_cast("int").alias("as_of_step"), *SCORE_COLUMNS)
+    return _score(lookup_join(stored, save(stored.groupBy("period").agg(largest)), ["period"]), policy)

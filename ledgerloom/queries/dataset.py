@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.locations import Locations
 from ledgerloom.plans.scratch import scratch_path
+from ledgerloom.sources.csv_exports import read_export_lines
 from ledgerloom.sources.history import read_history
 from ledgerloom.sources.profiles import read_profiles
 from ledgerloom.sources.topics import read_capture
@@ -24,7 +25,7 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source system's CSV exports, one row per line."""
-    return spark.read.schema("file_id long, line_no long, line string").parquet(f"{data_dir}/txn_csv_lines.parquet")
+    return read_export_lines(spark, f"{data_dir}/txn_csv_lines.parquet")
 
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:

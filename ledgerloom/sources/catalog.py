@@ -1,6 +1,7 @@
 """External catalog tables over Parquet folders, so that analysts and reports can read by name."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.session import using_settings
@@ -37,7 +38,7 @@ def register_table(
 
 def refresh_table(spark: SparkSession, name: str) -> None:
     """Make the table show the files and partition folders that are in storage now."""
-    if "# Partition Information" in _details(spark, name):
+    if _is_partitioned(spark, name):
         with using_settings(spark, {"spark.sql.hive.gatherFastStats": "false"}):
             spark.catalog.recoverPartitions(_identifier(name))
     spark.catalog.refreshTable(_identifier(name))
@@ -49,6 +50,14 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(_identifier(name))
 
 
+def largest_partition(spark: SparkSession, name: str) -> int | None:
+    """The largest value of a table's integer partition column, going by the catalog alone."""
+    if not _is_partitioned(spark, name):
+        return None
+    value = F.substring_index("partition", "=", -1).try_cast("int")
+    return spark.sql(f"SHOW PARTITIONS {_identifier(name)}").agg(F.max(value)).first()[0]
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(_identifier(name))
 
@@ -61,6 +70,10 @@ def unregister_table(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP TABLE {_identifier(name)}")
 
 
+def _is_partitioned(spark: SparkSession, name: str) -> bool:
+    return "# Partition Information" in _details(spark, name)
+
+
 def _details(spark: SparkSession, name: str) -> dict[str, str]:
     return {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {_identifier(name)}").collect()}
 

@@ -5,17 +5,17 @@ offers neither, so files are read as text and cut into cells with built-in expre
 lines, which lets many tasks share one large file.
 """
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.scratch import Saved, save
 from ledgerloom.plans.skew import lookup_join
+from ledgerloom.plans.splits import spread_if_small
 from ledgerloom.schema import FIELDS, INTEGER_FIELDS, MONEY_FIELDS
 from ledgerloom.session import using_settings
+from ledgerloom.storage import Folder
 
 # A comma and the cell after it: quoted, with inner quotes doubled and perhaps cut off, or plain.
 CELL = r',("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
@@ -73,6 +73,12 @@ def check_export_files(spark: SparkSession, path: str) -> CheckedExports:
         return _check(lines.withColumns({"line_no": F.col("serial") + F.col("shift"), "header_no": F.lit(1)}))
 
 
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Exports that are stored as a Parquet table with one row per line."""
+    lines = spark.read.schema("file_id long, line_no long, line string").parquet(path)
+    return spread_if_small(lines, Folder(spark, path).size(), "file_id", "line_no")
+
+
 def check_export_lines(lines: DataFrame) -> CheckedExports:
     """Check files that are held as a table of `file_id`, `line_no` and `line`."""
     headers = lines.groupBy("file_id").agg(
@@ -85,7 +91,7 @@ def _with_layout(headers: DataFrame) -> DataFrame:
     """Replace `header` by its number of cells and the `positions` of the fields in it, 0 for a missing one."""
     positions = F.array(*[F.array_position("header", name).cast("int") for name in FIELDS])
     return (
-        headers.withColumn("header", F.transform(_cells(F.col("header")), _unquote))
+        headers.withColumn("header", _cells(F.col("header")))
         .withColumns({"width": F.size("header"), "positions": positions})
         .drop("header")
     )
@@ -99,19 +105,19 @@ def _check(lines: DataFrame) -> CheckedExports:
     reason = (
         F.when(lacks_field, "MISSING_COLUMN")
         .when(F.size("cells") < F.col("width"), "SHORT_LINE")
-        .when(reduce(operator.or_, [F.col(name).isNull() for name in numbers]), "BAD_NUMBER")
+        .when(F.col("first_bad").isNotNull(), "BAD_NUMBER")
     )
     first_missing = F.element_at(F.lit(list(FIELDS)), F.array_position("positions", 0).cast("int"))
     first_bad = F.coalesce(*[F.when(F.col(name).isNull(), name) for name in numbers])
-    field_name = F.when(lacks_field, first_missing).when(F.col("reason") == "BAD_NUMBER", first_bad)
+    field_name = F.when(lacks_field, first_missing).when(F.col("reason") == "BAD_NUMBER", F.col("first_bad"))
     checked = save(
         lines.where(F.when(lacks_field, is_header).otherwise(~is_header & (F.col("line") != "")))
         .withColumn("cells", _cells(F.col("line")))
         .withColumns({name: F.get("cells", F.col("positions")[i] - 1) for i, name in enumerate(FIELDS)})
-        .withColumns({name: _unquote(F.col(name)) for name in FIELDS})
         .withColumns({name: _integer(F.col(name)) for name in INTEGER_FIELDS})
         .withColumns({name: _decimal(F.col(name)) for name in MONEY_FIELDS})
         .withColumns({name: F.when(F.abs(name) < float("inf"), F.col(name)) for name in MONEY_FIELDS})
+        .withColumn("first_bad", first_bad)
         .withColumn("reason", reason)
         .select(
             "file_id",
@@ -132,9 +138,9 @@ def _check(lines: DataFrame) -> CheckedExports:
 
 
 def _cells(line: Column) -> Column:
-    """The cells of a line, still in their quotes. Most lines have none and need only a plain split."""
+    """The cells of a line, without their quotes. Most lines have none and need only a plain split."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
 def _unquote(cell: Column) -> Column:

@@ -18,14 +18,17 @@ WIRE_SCHEMA = {
 }
 ENVELOPE = StructType().add("payload", TRANSACTION)
 
+# What a usual message holds before its payload, in compact and in spaced JSON. It is two thirds of the bytes.
+COMPACT_OPENING = f'{{"schema":{json.dumps(WIRE_SCHEMA, separators=(",", ":"))},"payload":'
+SPACED_OPENING = f'{{"schema": {json.dumps(WIRE_SCHEMA)}, "payload":'
+
 # Spark would read a quoted "NaN" or "Infinity" as a number. Here it is text, like any other quoted value.
 QUOTED_NON_NUMBER = rf'("(?:{"|".join(MONEY_FIELDS)})"\s*:\s*)"(?:NaN|[+-]?INF|[+-]?Infinity)"'
 
 
 def encode_transactions(txn: DataFrame) -> DataFrame:
     """Unkeyed `key`/`value` records, each with the schema and one transaction as its payload."""
-    opening = '{"schema":' + json.dumps(WIRE_SCHEMA, separators=(",", ":")) + ',"payload":'
-    return _records(txn, F.lit(None), F.concat(F.lit(opening), _to_json(FIELDS), F.lit("}")))
+    return _records(txn, F.lit(None), F.concat(F.lit(COMPACT_OPENING), _to_json(FIELDS), F.lit("}")))
 
 
 def encode_rows(rows: DataFrame, key: str | None = None) -> DataFrame:
@@ -76,14 +79,26 @@ def _with_envelope(messages: DataFrame) -> DataFrame:
     Parsing the value as the first of two list items exposes both. The generator keeps later filters from being
     pushed into the parse, which would repeat it once per filtered field.
     """
-    text = F.col("value").cast("string")
+    text = F.col("envelope")
     suspect = text.contains('NaN"') | text.contains('INF"') | text.contains('Infinity"')
     text = F.when(suspect, F.regexp_replace(text, QUOTED_NON_NUMBER, "$1null")).otherwise(text)
     items = F.from_json(
         F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(ENVELOPE), {"allowSingleQuotes": "false"}
     )
-    parsed = messages.withColumn("envelope", F.explode(F.array(items)))
-    return parsed.withColumn("envelope", F.when(F.size("envelope") == 2, F.get("envelope", 0)))
+    return (
+        messages.withColumn("envelope", _without_usual_schema(F.col("value")).cast("string"))
+        .withColumn("envelope", F.explode(F.array(items)))
+        .withColumn("envelope", F.when(F.size("envelope") == 2, F.get("envelope", 0)))
+    )
+
+
+def _without_usual_schema(value: Column) -> Column:
+    """Cut the schema off a message that opens in a known way, which spares the parser from skipping it."""
+    shortened = [
+        F.when(value.startswith(F.lit(opening)), F.overlay(value, F.lit(b'{"payload":'), 1, len(opening)))
+        for opening in (COMPACT_OPENING.encode(), SPACED_OPENING.encode())
+    ]
+    return F.coalesce(*shortened, value)
 
 
 def _to_json(names: Sequence[str]) -> Column:

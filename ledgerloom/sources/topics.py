@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.schema import MESSAGE
+from ledgerloom.plans.splits import spread_if_small
+from ledgerloom.schema import MESSAGE, MESSAGE_ID
 from ledgerloom.storage import Folder
 
 EARLIEST = "earliest"
@@ -37,13 +38,21 @@ class Subscription:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. The session needs Spark's `spark-sql-kafka-0-10` package."""
+    """A Kafka topic. The session needs Spark's `spark-sql-kafka-0-10` package.
+
+    A busy topic partition is read by several tasks, each of which takes at most `messages_per_task`.
+    """
 
     brokers: str
     name: str
+    messages_per_task: int = 1_000_000
 
     def read_options(self, subscription: Subscription | None = None) -> dict[str, str]:
-        options = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name}
+        options = {
+            "kafka.bootstrap.servers": self.brokers,
+            "subscribe": self.name,
+            "maxRecordsPerPartition": str(self.messages_per_task),
+        }
         if subscription:
             options["startingOffsets"] = subscription.starting
             if subscription.max_messages:
@@ -82,7 +91,7 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         Folder(spark, self.path).create()
-        return read_capture(spark, self.path)
+        return spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
     def subscribe(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
         Folder(spark, self.path).create()
@@ -121,7 +130,8 @@ Topic = KafkaTopic | FolderTopic
 
 def read_capture(spark: SparkSession, path: str) -> DataFrame:
     """Messages that are stored as Parquet at or below `path`."""
-    return spark.read.schema(MESSAGE).parquet(path, recursiveFileLookup=True)
+    messages = spark.read.schema(MESSAGE).parquet(path, recursiveFileLookup=True)
+    return spread_if_small(messages, Folder(spark, path).size(), *MESSAGE_ID)
 
 
 def has_position(spark: SparkSession, checkpoint: str) -> bool:

@@ -5,12 +5,15 @@ from itertools import combinations
 
 import pytest
 
+from ledgerloom.graph.brokers import broker_accounts
 from ledgerloom.graph.components import connected_groups
 from ledgerloom.graph.cycles import circular_flow_groups
 from ledgerloom.graph.paths import fraud_proximity, money_trail
 from ledgerloom.graph.similarity import similar_accounts
 from ledgerloom.graph.traversal import name_groups
+from ledgerloom.plans.skew import LANE_ROWS_SETTING
 from ledgerloom.queries import network
+from ledgerloom.session import using_settings
 from tests import brute_force
 from tests.building import history, read_rows, transfer, txn, write_bank
 from tests.comparing import assert_rows
@@ -33,10 +36,8 @@ def tangle(tmp_path_factory):
     names = [f"C{n}" for n in range(50)] + ["", " C1", "c1", "C￮", "C\U0001f600"]
     pairs = [rng.choices(names, k=2) for _ in range(55)] + [("hub", name) for name in names[:25]]
     pairs += [("C3", "hub"), ("alone", "alone"), ("C1", None), (None, "C2"), ("x", "y"), ("y", "x"), ("y", "z")]
-    rows = [
-        transfer(*pair, rng.choice([None, -1, 1, 2, 3, 4]), rng.choice([None, 5.0]), isFraud=rng.choice([0] * 6 + [1, 2]))
-        for pair in pairs
-    ]
+    steps, amounts, labels = [None, -1, 1, 2, 3, 4], [None, 5.0], [0] * 6 + [1, 2]
+    rows = [transfer(*pair, rng.choice(steps), rng.choice(amounts), isFraud=rng.choice(labels)) for pair in pairs]
     rows += rows[:9] + [txn(1, "transfer", 5.0, "x", "C1", isFraud=1), transfer("alone", "alone", isFraud=1)]
     return write_bank(tmp_path_factory.mktemp("tangle"), txn_history=rows)
 
@@ -63,7 +64,14 @@ def test_searches_have_no_depth_limit(spark, search):
     rows = chain(500, closed=True)
     rows[400]["step"] = 0
     rows += [transfer(rows[n]["nameDest"], f"leaf{n}", 200) for n in (100, 450)]
-    assert_rows(search(history(spark, rows)), getattr(brute_force, search.__name__)(rows))
+    with using_settings(spark, {LANE_ROWS_SETTING: 100}):
+        assert_rows(search(history(spark, rows)), getattr(brute_force, search.__name__)(rows))
+
+
+def test_a_long_chain_that_fits_in_a_task_is_searched_there(spark):
+    rows = chain(5000, closed=True)
+    assert_rows(circular_flow_groups(history(spark, rows)).drop("account").distinct(), [("C0", 5000)])
+    assert broker_accounts(history(spark, rows)).count() == 5000
 
 
 def test_components_are_whole_when_no_task_sees_more_than_a_few_links(spark):
@@ -73,7 +81,7 @@ def test_components_are_whole_when_no_task_sees_more_than_a_few_links(spark):
     assert_rows(name_groups(groups, "component", "size"), brute_force.transfer_components(rows))
 
 
-def test_betweenness_is_exact_in_small_components(spark, crowded, tangle):
+def test_betweenness_is_exact_in_small_components(spark, any_size, tangle):
     expected = [(*broker, True) for broker in brute_force.betweenness(read_rows(tangle)).items()]
     assert_rows(network.broker_accounts(spark, tangle), expected)
 

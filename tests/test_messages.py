@@ -8,6 +8,7 @@ from ledgerloom.jobs.intake import quarantine_messages
 from ledgerloom.locations import RAW_TOPIC, Locations
 from ledgerloom.schema import FIELDS, MESSAGE, MESSAGE_ID, TRANSACTION
 from ledgerloom.sources.messages import (
+    WIRE_SCHEMA,
     decode_rows,
     decode_transactions,
     diagnose_messages,
@@ -19,6 +20,7 @@ from tests.building import envelope, history, messages, txn
 from tests.comparing import assert_rows
 
 SOUND = envelope(txn())
+DESCRIBED = json.dumps({"schema": WIRE_SCHEMA, "payload": txn()}).encode()
 # These messages are corrupted on purpose, and made up for the tests.
 UNREADABLE = {
     None: "EMPTY",
@@ -34,6 +36,9 @@ UNREADABLE = {
     SOUND + b"," + SOUND: "NOT_JSON",
     b"[" + SOUND + b"]": "NOT_JSON",
     SOUND.replace(b'"', b"'"): "NOT_JSON",
+    DESCRIBED[:-1]: "NOT_JSON",
+    DESCRIBED.partition(b'"payload"')[0] + b"}": "NOT_JSON",
+    DESCRIBED.partition(b'"payload"')[0] + b'"payload": 5}': "NO_PAYLOAD",
     json.dumps(txn()).encode(): "NO_PAYLOAD",
     SOUND.replace(b"payload", b"Payload"): "NO_PAYLOAD",
     envelope(None): "NO_PAYLOAD",
@@ -96,6 +101,7 @@ def test_kafka_options_and_columns(spark):
     assert topic.read_options(Subscription("/checkpoint", LATEST, max_messages=500)) == {
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "payments",
+        "maxRecordsPerPartition": "1000000",
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "500",
     }
