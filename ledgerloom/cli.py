@@ -15,7 +15,7 @@ from ledgerloom.rules import Policies
 from ledgerloom.session import build_session
 from ledgerloom.sources.topics import EARLIEST, LATEST, read_capture
 from ledgerloom.streaming.churn import ChurnStream, ChurnVerdictStream
-from ledgerloom.streaming.fraud import EnrichedFraudStream, FraudStream
+from ledgerloom.streaming.fraud import EnrichedFraudStream, FraudModelStream, FraudStream
 from ledgerloom.streaming.landing import LandingStream
 from ledgerloom.streaming.mules import MuleStream
 from ledgerloom.streaming.replay import replay
@@ -26,6 +26,7 @@ STREAMS = {
     "landing": LandingStream,
     "fraud": FraudStream,
     "fraud-enriched": EnrichedFraudStream,
+    "fraud-model": FraudModelStream,
     "churn": ChurnStream,
     "churn-verdicts": ChurnVerdictStream,
     "mules": MuleStream,
@@ -60,6 +61,10 @@ class Commands:
         """Send CSV exports to the raw topic."""
         intake.publish_csv(self.spark, self.at, self.options.exports)
 
+    def reconcile(self) -> DataFrame:
+        """Compare CSV exports with the history."""
+        return intake.reconcile_csv(self.spark, self.at, self.options.exports)
+
     def run_all(self) -> DataFrame:
         """Take CSV exports through the topic and the streams to every score and report."""
         return end_to_end.csv_to_reports(self.spark, self.at, self.options.exports, self.policies)
@@ -81,6 +86,10 @@ class Commands:
         replay(read_capture(self.spark, self.options.capture), job, self.options.batches)
         return job.result()
 
+    def alert_context(self) -> None:
+        """Refresh what the fraud-enriched stream knows about each account."""
+        EnrichedFraudStream(self.spark, self.at, self.policies).refresh_context()
+
     def quarantine(self) -> DataFrame:
         """Split the raw topic into complete transactions and faulty messages."""
         return intake.quarantine_messages(self.at, self._raw_messages())
@@ -130,7 +139,7 @@ class Commands:
         return marts.build_account_table(self.spark, self.at, marts.build_edge_table(self.spark, self.at))
 
     def analyze(self) -> DataFrame:
-        """Store one analysis of the history."""
+        """Store one analysis under its name."""
         return analyses.run_analysis(self.spark, self.at, self.options.name, self.policies)
 
     def train(self) -> DataFrame:
@@ -162,7 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(method=method)
         return command
 
-    for method in (Commands.ingest, Commands.publish, Commands.run_all):
+    for method in (Commands.ingest, Commands.publish, Commands.reconcile, Commands.run_all):
         add(method).add_argument("exports", help="CSV file, or folder of CSV files")
 
     stream = add(Commands.stream)
@@ -187,6 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.analyze).add_argument("name", choices=analyses.ANALYSES)
     add(Commands.train).add_argument("name", choices=MODELS)
     for method in (
+        Commands.alert_context,
         Commands.quarantine,
         Commands.merge,
         Commands.register,

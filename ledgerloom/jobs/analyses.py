@@ -1,41 +1,66 @@
-"""On-demand analyses of the history, each stored under its own name."""
+"""On-demand analyses, each stored under its own name."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.graph import brokers, communities, components, cycles, edges, pagerank, paths, similarity
-from ledgerloom.locations import Locations
+from ledgerloom.locations import RAW_TOPIC, Locations
 from ledgerloom.models.anomalies import anomaly_scores
 from ledgerloom.models.customers import forecast_value
 from ledgerloom.models.risk_weights import fit_risk_weights
 from ledgerloom.models.volume import forecast_volume
-from ledgerloom.operators import boards, churn, compliance, customers, dormancy, estimates, fraud, quality, risk
+from ledgerloom.operators import (
+    boards,
+    churn,
+    compliance,
+    customers,
+    dormancy,
+    estimates,
+    fraud,
+    laundering,
+    quality,
+    risk,
+)
 from ledgerloom.operators.lifetime_value import clv_percentile_ranks, clv_scores
 from ledgerloom.operators.periods import require_latest_step
 from ledgerloom.rules import Policies
+from ledgerloom.schema import MESSAGE_ID
 from ledgerloom.sources.history import read_history
+from ledgerloom.sources.messages import decode_transactions
 from ledgerloom.sources.profiles import read_profiles
 from ledgerloom.sources.results import replace_result
 
 
+@dataclass(frozen=True)
 class Inputs:
-    """What an analysis can draw on."""
+    """What an analysis can draw on. Only what it asks for is opened."""
 
-    def __init__(self, spark: SparkSession, at: Locations, policies: Policies):
-        self.txn = read_history(spark, at.history)
-        self.policies = policies
-        self._profiles = at.profiles
+    spark: SparkSession
+    at: Locations
+    policies: Policies
 
-    @property
+    @cached_property
+    def txn(self) -> DataFrame:
+        return read_history(self.spark, self.at.history)
+
+    @cached_property
     def profiles(self) -> DataFrame:
-        return read_profiles(self.txn.sparkSession, self._profiles)
+        return read_profiles(self.spark, self.at.profiles)
+
+    @cached_property
+    def live(self) -> DataFrame:
+        """The transactions that are on the raw topic now."""
+        return decode_transactions(self.at.topic(RAW_TOPIC).read(self.spark), keep=MESSAGE_ID)
 
 
 ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
     "account_communities": lambda on: communities.account_communities(on.txn),
     "account_pagerank": lambda on: pagerank.account_pagerank(on.txn),
     "active_accounts": lambda on: estimates.active_accounts(on.txn),
+    "amount_drift": lambda on: quality.amount_drift(on.txn),
     "amount_quantiles": lambda on: estimates.amount_quantiles(on.txn),
     "anomaly_scores": lambda on: anomaly_scores(on.txn),
     "balance_mismatches": lambda on: quality.balance_mismatches(on.txn),
@@ -49,18 +74,24 @@ ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
     "customer_segment_board": lambda on: boards.customer_segment_board(on.profiles, on.txn, on.policies),
     "customer_value_forecast": lambda on: forecast_value(on.txn, require_latest_step(on.txn)),
     "dormancy_reactivations": lambda on: dormancy.dormancy_reactivations(on.txn, on.policies.dormancy),
+    "dormancy_return_curve": lambda on: dormancy.dormancy_return_curve(on.txn, on.policies.dormancy),
     "flag_fraud": lambda on: fraud.flag_fraud(on.txn, on.policies.fraud),
     "fraud_alert_board": lambda on: boards.fraud_alert_board(on.txn, on.policies.fraud),
     "fraud_alert_context": lambda on: fraud.fraud_alert_context(on.txn, on.policies.fraud),
+    "fraud_cases": lambda on: fraud.fraud_cases(on.txn, on.policies.fraud),
     "fraud_proximity": lambda on: paths.fraud_proximity(on.txn),
     "fraud_rings": lambda on: components.fraud_rings(on.txn),
     "fraud_rule_evaluation": lambda on: fraud.fraud_rule_evaluation(on.txn, on.policies.fraud),
     "fraud_threshold_sweep": lambda on: fraud.fraud_threshold_sweep(on.txn, on.policies.fraud),
+    "funnel_alerts": lambda on: laundering.funnel_alerts(on.txn, on.policies.laundering),
     "heavy_receivers": lambda on: estimates.heavy_receivers(on.txn),
     "history_quality_report": lambda on: quality.history_quality_report(on.txn),
+    "message_lateness": lambda on: quality.message_lateness(on.live),
     "money_trail": lambda on: paths.money_trail(on.txn),
+    "pass_through_alerts": lambda on: laundering.pass_through_alerts(on.txn, on.policies.laundering),
     "profile_coverage_gaps": lambda on: customers.profile_coverage_gaps(on.profiles, on.txn),
     "repeated_transactions": lambda on: quality.repeated_transactions(on.txn),
+    "retention_watchlist": lambda on: customers.retention_watchlist(on.profiles, on.txn, on.live, on.policies),
     "risk_compliance_board": lambda on: boards.risk_compliance_board(on.txn, on.policies.risk),
     "risk_factors": lambda on: risk.risk_factors(on.txn, on.policies.risk),
     "risk_tier_migration": lambda on: risk.risk_tier_migration(on.txn, on.policies.risk),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.locations import RAW_TOPIC, Locations
+from ledgerloom.operators.quality import reconcile_with_history
 from ledgerloom.plans.scratch import save
 from ledgerloom.schema import FIELDS, MESSAGE_ID
 from ledgerloom.sources.csv_exports import CheckedExports, check_export_files
@@ -37,6 +38,12 @@ def publish_csv(spark: SparkSession, at: Locations, exports: str) -> int:
     return sent.get["messages"]
 
 
+def reconcile_csv(spark: SparkSession, at: Locations, exports: str) -> DataFrame:
+    """Replace the comparison, step by step, of the faultless CSV files under `exports` with the history."""
+    exported = check_export_files(spark, exports).transactions()
+    return replace_result(reconcile_with_history(exported, read_history(spark, at.history)), at.path("reconciliation"))
+
+
 def quarantine_exports(at: Locations, checked: CheckedExports) -> DataFrame:
     """Store each aborted file with its first fault and each faulty line with its text; return the lines."""
     aborted = replace_result(checked.aborted.rows, at.path("aborted_files"))

@@ -29,8 +29,7 @@ def train_fraud_model(spark: SparkSession, at: Locations, policies: Policies = P
     """Learn from all but the latest week, and return that week's transactions with their `fraud_probability`."""
     txn = read_history(spark, at.history)
     cutoff = (latest_step(txn) or 0) - WEEK_STEPS
-    model = fit_fraud_model(txn.where(F.col("step") <= cutoff))
-    model.write().overwrite().save(at.path("fraud_model"))
+    model = store_fraud_model(at, txn.where(F.col("step") <= cutoff))
 
     columns = ("step", "type", "amount", "nameOrig", "nameDest", "isFraud", "fraud_probability")
     week = with_fraud_probability(txn.where(F.col("step") > cutoff), model)
@@ -39,6 +38,13 @@ def train_fraud_model(spark: SparkSession, at: Locations, policies: Policies = P
     return scored.select(*columns)
 
 
+def store_fraud_model(at: Locations, labelled: DataFrame) -> LogisticRegressionModel:
+    """Replace the stored fraud model by one that is learned from the `labelled` transactions."""
+    model = fit_fraud_model(labelled)
+    model.write().overwrite().save(at.path("fraud_model"))
+    return model
+
+
 def apply_fraud_model(at: Locations, txn: DataFrame) -> DataFrame:
     """Score a table or a stream of transactions with the stored model."""
     return with_fraud_probability(txn, LogisticRegressionModel.load(at.path("fraud_model")))

@@ -9,7 +9,7 @@ from ledgerloom.functions.clock import day_of
 from ledgerloom.functions.measures import is_customer, percent, sums
 from ledgerloom.functions.scoring import dormancy_severity
 from ledgerloom.operators.churn import churn_alerts
-from ledgerloom.operators.lifetime_value import account_metrics, product_totals, with_value_scores
+from ledgerloom.operators.lifetime_value import account_metrics, clv_scores, product_totals, with_value_scores
 from ledgerloom.operators.risk import risk_scores
 from ledgerloom.plans.scratch import save
 from ledgerloom.rules import Policies
@@ -64,9 +64,13 @@ def customer_360(
     )
 
 
-def retention_watchlist(scores: DataFrame, alerts: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Accounts in the two upper lifetime value tiers that have churn alerts, with their latest alert."""
+def retention_watchlist(
+    profiles: DataFrame, history: DataFrame, recent: DataFrame, policies: Policies = Policies()
+) -> DataFrame:
+    """Accounts that the `history` puts in the upper lifetime value tiers and whose `recent` rows raise churn alerts."""
+    scores = save(clv_scores(history, policies.value).select("customerId", "clv_score", "clv_tier")).rows
     valuable = scores.where(F.col("clv_tier").isin("High Value", "Growth Potential"))
+    alerts = churn_alerts(recent, policies.churn)
     alerted = alerts.groupBy("customerId").agg(
         F.count("*").alias("alert_windows"),
         F.max("window_start").alias("last_window_start"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.clock import wide_step
+from ledgerloom.functions.clock import day_of, wide_step
 from ledgerloom.functions.measures import is_customer
 from ledgerloom.functions.scoring import dormancy_severity
 from ledgerloom.plans.ordering import top_rows
@@ -48,23 +48,10 @@ def most_dormant(report: DataFrame, k: int = 20) -> DataFrame:
 
 
 def dormancy_reactivations(txn: DataFrame, rule: DormancyRule = DormancyRule()) -> DataFrame:
-    """Every return of a customer who had become dormant, with the money moved in the hour of the return.
-
-    The window runs over hourly totals, so even the busiest account has no more rows than the history has hours.
-    """
-    in_time_order = Window.partitionBy("customerId").orderBy("return_step")
-    earlier = in_time_order.rowsBetween(Window.unboundedPreceding, -1)
+    """Every return of a customer who had become dormant, with the money moved in the hour of the return."""
     gap = F.col("return_step") - wide_step("last_active_step")
     return (
-        txn.where(is_customer() & F.col("step").isNotNull())
-        .groupBy(F.col("nameOrig").alias("customerId"), F.col("step").alias("return_step"))
-        .agg(F.count("*").alias("sent"), F.sum("amount").alias("return_amount"))
-        .withColumns(
-            {
-                "last_active_step": F.lag("return_step").over(in_time_order),
-                "sent_before": F.sum("sent").over(earlier),
-            }
-        )
+        _silences(txn)
         .select(
             "customerId",
             "last_active_step",
@@ -75,3 +62,44 @@ def dormancy_reactivations(txn: DataFrame, rule: DormancyRule = DormancyRule())
         )
         .where(F.col("severity").isNotNull())
     )
+
+
+def dormancy_return_curve(txn: DataFrame, rule: DormancyRule = DormancyRule()) -> DataFrame:
+    """How long established customers stay silent, by whole `idle_days`: evidence for where dormancy should begin.
+
+    Of the `reached_count` silences that lasted so long, `returned_count` ended within the next day and
+    `ongoing_count` are that old now. `silent_percent` is the Kaplan-Meier estimate of the share that outlasts that
+    day, in which an ongoing silence counts for as long as it has been seen. The windows run over one row per day.
+    """
+    end = F.coalesce("return_step", txn.agg(F.max("step")).scalar())
+    idle_days = day_of(end - wide_step("last_active_step")).alias("idle_days")
+    reached = F.sum(F.col("returned_count") + F.col("ongoing_count")).over(Window.orderBy(F.desc("idle_days")))
+    stayed = 1 - F.col("returned_count") / F.col("reached_count")
+    return (
+        _silences(txn)
+        .where(F.col("sent_before") >= rule.min_transactions)
+        .groupBy(idle_days)
+        .agg(F.count("return_step").alias("returned_count"), F.count_if(F.isnull("return_step")).alias("ongoing_count"))
+        .select("idle_days", reached.alias("reached_count"), "returned_count", "ongoing_count")
+        .withColumn("silent_percent", F.product(stayed).over(Window.orderBy("idle_days")) * 100)
+    )
+
+
+def _silences(txn: DataFrame) -> DataFrame:
+    """The time from each hour in which a customer sent to the next one, whose `return_step` is null for the last.
+
+    The window runs over hourly totals, so even the busiest account has no more rows than the history has hours.
+    """
+    in_time_order = Window.partitionBy("customerId").orderBy("last_active_step")
+    return (
+        txn.where(is_customer() & F.col("step").isNotNull())
+        .groupBy(F.col("nameOrig").alias("customerId"), F.col("step").alias("last_active_step"))
+        .agg(F.count("*").alias("sent"), F.sum("amount").alias("amount"))
+        .select(
+            "customerId",
+            "last_active_step",
+            F.sum("sent").over(in_time_order).alias("sent_before"),
+            F.lead("last_active_step").over(in_time_order).alias("return_step"),
+            F.lead("amount").over(in_time_order).alias("return_amount"),
+        )
+    )

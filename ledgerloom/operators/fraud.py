@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import wide_step
-from ledgerloom.functions.measures import holds, is_fraud, present, sums
+from ledgerloom.functions.measures import fraud_totals, holds, is_fraud, present, sums
 from ledgerloom.plans.scratch import save
 from ledgerloom.plans.skew import HotKeys, lookup_join
 from ledgerloom.rules import DAY_STEPS, WEEK_STEPS, FraudRule
@@ -58,6 +58,28 @@ def fraud_alert_context(txn: DataFrame, rule: FraudRule = FraudRule(), steps: in
     )
 
 
+def fraud_cases(txn: DataFrame, rule: FraudRule = FraudRule(), quiet_steps: int = DAY_STEPS) -> DataFrame:
+    """A sender's alerts bundled into cases, so that a burst is investigated once. Every alert is in one case.
+
+    A case ends when more than `quiet_steps` pass without an alert. A sender's alerts without a step form a case of
+    their own. The window runs over hourly totals, so a storm of alerts is a single row in it.
+    """
+    in_time_order = Window.partitionBy("customerId").orderBy("step")
+    continues = holds(wide_step() - F.lag("step").over(in_time_order) <= quiet_steps)
+    return (
+        flag_fraud(txn, rule)
+        .groupBy(F.col("nameOrig").alias("customerId"), "step")
+        .agg(*fraud_totals("alert_count"))
+        .withColumn("case_no", F.count_if(~continues).over(in_time_order))
+        .groupBy("customerId", "case_no")
+        .agg(
+            F.min("step").alias("first_step"),
+            F.max("step").alias("last_step"),
+            *sums("alert_count", "total_amount", "fraud_count"),
+        )
+    )
+
+
 def split_amount_alerts(txn: DataFrame, rule: FraudRule = FraudRule(), steps: int = DAY_STEPS) -> DataFrame:
     """Senders whose pieces each stay within the rule's limit, but exceed it together over `steps` steps."""
     is_piece = fits_pattern(rule) & (F.col("amount") > 0) & (F.col("amount") <= rule.min_amount)

@@ -1,15 +1,21 @@
 """Checks for the faults that would otherwise distort scores and reports in silence."""
 
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import wide_step
 from ledgerloom.functions.measures import percent, sums
-from ledgerloom.operators.periods import in_steps_of
+from ledgerloom.operators.periods import in_steps_of, latest_step, trailing_window
 from ledgerloom.plans.ordering import with_running_max, with_running_sum
 from ledgerloom.plans.scratch import save
+from ledgerloom.rules import WEEK_STEPS
 from ledgerloom.schema import FIELDS, MESSAGE_ID
 
+# Where each band of amounts begins. Negative amounts form a band of their own below these.
+AMOUNT_BANDS = (0, 10, 100, 1_000, 10_000, 100_000, 1_000_000)
+
 
 def count_copies(txn: DataFrame) -> DataFrame:
     """Distinct transactions with their number of `copies`. Lacking an id, equal fields mean the same one."""
@@ -47,6 +53,40 @@ def balance_mismatches(txn: DataFrame) -> DataFrame:
     )
 
 
+def amount_drift(txn: DataFrame, steps: int = WEEK_STEPS) -> DataFrame:
+    """Per type, how far the amounts of the latest period have moved from those of the period before.
+
+    `drift` is the population stability index over the `AMOUNT_BANDS`; above about 0.25, limits and models that
+    were set on the earlier period deserve a review. It is null unless both periods have amounts. Every band counts
+    half a row extra, which keeps the index finite where one is empty.
+    """
+    latest = latest_step(txn) or 0
+    is_latest = wide_step() > latest - steps
+    band = sum((F.col("amount") >= lowest).cast("int") for lowest in AMOUNT_BANDS)
+    bands = range(len(AMOUNT_BANDS) + 1)
+
+    def shares(period: str) -> Column:
+        total = F.col(f"{period}_count") + len(bands) / 2
+        return F.transform(period, lambda count: (count + 0.5) / total)
+
+    terms = F.zip_with(shares("previous"), shares("latest"), lambda old, new: (new - old) * F.log(new / old))
+    drift = F.aggregate(terms, F.lit(0.0), operator.add)
+    return (
+        trailing_window(txn, 2 * steps, latest)
+        .where(F.col("amount").isNotNull())
+        .select("type", is_latest.alias("is_latest"), band.alias("band"))
+        .groupBy("type")
+        .agg(
+            F.count_if(~F.col("is_latest")).alias("previous_count"),
+            F.count_if("is_latest").alias("latest_count"),
+            F.array(*[F.count_if(~F.col("is_latest") & (F.col("band") == n)) for n in bands]).alias("previous"),
+            F.array(*[F.count_if(F.col("is_latest") & (F.col("band") == n)) for n in bands]).alias("latest"),
+        )
+        .withColumn("drift", F.when(F.least("previous_count", "latest_count") > 0, drift))
+        .drop("previous", "latest")
+    )
+
+
 def reconcile_with_history(exported: DataFrame, history: DataFrame) -> DataFrame:
     """Per exported step, the rows that the history holds too and those on one side only.
 

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs.marts import build_customer_table
-from ledgerloom.operators import boards, churn, customers
-from ledgerloom.operators.lifetime_value import clv_scores
-from ledgerloom.plans.scratch import save
+from ledgerloom.operators import boards, customers
 from ledgerloom.queries.churn import CHURN_ALERTS_BACKFILL_SQL, CHURN_STREAM_SQL
 from ledgerloom.queries.dataset import history, locations, messages, profiles
 from ledgerloom.queries.reports import CUSTOMER_FRAUD_SUMMARY_SQL, DORMANCY_REPORT_SQL
@@ -63,9 +61,8 @@ GROUP BY ALL
 
 def retention_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that the history shows to be valuable and for which the topic's messages raise churn alerts."""
-    scores = save(clv_scores(history(spark, data_dir))).rows
-    alerts = churn.churn_alerts(decode_transactions(messages(spark, data_dir)))
-    return customers.retention_watchlist(scores, alerts, profiles(spark, data_dir))
+    recent = decode_transactions(messages(spark, data_dir))
+    return customers.retention_watchlist(profiles(spark, data_dir), history(spark, data_dir), recent)
 
 
 RETENTION_WATCHLIST_SQL = f"""

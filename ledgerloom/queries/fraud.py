@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import boards, fraud
+from ledgerloom.operators import boards, fraud, laundering
 from ledgerloom.queries.dataset import history, locations, messages
 from ledgerloom.queries.intake import DATED_MESSAGES_SQL, FIELD_LIST
 from ledgerloom.queries.scores import RISK_SCORES_SQL
@@ -110,6 +110,63 @@ FROM ({FLAG_FRAUD_SQL}) a JOIN LATERAL (
 """
 
 
+def fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sender's alerts bundled into cases, which end after a day without an alert."""
+    return fraud.fraud_cases(history(spark, data_dir))
+
+
+FRAUD_CASES_SQL = f"""
+WITH alerts AS ({FLAG_FRAUD_SQL}),
+openings AS (
+    SELECT DISTINCT nameOrig, step FROM alerts a WHERE NOT EXISTS (
+        SELECT 1 FROM alerts WHERE nameOrig IS NOT DISTINCT FROM a.nameOrig AND step BETWEEN a.step - 24 AND a.step - 1
+    )
+)
+SELECT nameOrig AS customerId,
+       (SELECT count(*) FROM openings
+        WHERE nameOrig IS NOT DISTINCT FROM alerts.nameOrig AND (step IS NULL OR step <= alerts.step)) AS case_no,
+       min(step) AS first_step, max(step) AS last_step, count(*) AS alert_count, sum(amount) AS total_amount,
+       count(*) FILTER (isFraud = 1) AS fraud_count
+FROM alerts GROUP BY customerId, case_no
+"""
+
+
+def pass_through_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that received a large sum and moved about the same sum out within a day, in any number of pieces."""
+    return laundering.pass_through_alerts(history(spark, data_dir))
+
+
+PASS_THROUGH_ALERTS_SQL = """
+WITH moves AS (
+    SELECT * FROM txn_history
+    WHERE amount > 0 AND (type = 'CASH_OUT' OR type = 'TRANSFER' AND nameOrig IS DISTINCT FROM nameDest)
+), arrivals AS (
+    SELECT nameDest AS account, step, round(sum(amount), 2) AS received_amount
+    FROM moves WHERE type = 'TRANSFER' GROUP BY ALL HAVING received_amount >= 10000
+)
+SELECT account, arrivals.step, received_amount, round(sum(amount), 2) AS forwarded_amount, count(*) AS forwarded_count
+FROM arrivals JOIN moves ON nameOrig = account AND moves.step BETWEEN arrivals.step AND arrivals.step + 24
+GROUP BY ALL HAVING abs(forwarded_amount - received_amount) <= received_amount * 0.1
+"""
+
+
+def funnel_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who got first-time transfers from five or more senders within a day."""
+    return laundering.funnel_alerts(history(spark, data_dir))
+
+
+FUNNEL_ALERTS_SQL = """
+WITH firsts AS (
+    SELECT nameDest AS account, min(step) AS step FROM txn_history
+    WHERE type = 'TRANSFER' AND nameDest LIKE 'C%' AND nameOrig <> nameDest GROUP BY nameOrig, nameDest
+)
+SELECT hours.account, hours.step, count(*) FILTER (firsts.step >= hours.step - 24) AS new_senders,
+       count(*) AS total_new_senders
+FROM (SELECT DISTINCT * FROM firsts) hours JOIN firsts ON firsts.account = hours.account AND firsts.step <= hours.step
+GROUP BY hours.account, hours.step HAVING new_senders >= 5
+"""
+
+
 def split_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Senders who stay under the rule's limit by splitting a large sum over 24 hours."""
     return fraud.split_amount_alerts(history(spark, data_dir))

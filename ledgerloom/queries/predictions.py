@@ -8,8 +8,10 @@ from ledgerloom.models.customers import forecast_value
 from ledgerloom.models.risk_weights import fit_risk_weights
 from ledgerloom.models.volume import forecast_volume
 from ledgerloom.operators.periods import latest_step
-from ledgerloom.queries.dataset import history, locations
+from ledgerloom.queries.dataset import history, locations, messages
 from ledgerloom.rules import DAY_STEPS, WEEK_STEPS
+from ledgerloom.streaming.fraud import FraudModelStream
+from ledgerloom.streaming.replay import replay
 
 
 def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +19,15 @@ def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_fraud_model(spark, locations(spark, data_dir))
 
 
+def fraud_model_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn fraud from the whole history, and log the topic's likely frauds as they arrive, across a restart."""
+    at = locations(spark, data_dir)
+    training.store_fraud_model(at, history(spark, data_dir))
+    job = FraudModelStream(spark, at)
+    replay(messages(spark, data_dir), job, batches=2)
+    return job.result()
+
+
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which customers are about to go quiet for more than 72 hours, and store the model."""
     return training.train_churn_model(spark, locations(spark, data_dir))

@@ -48,3 +48,28 @@ SELECT step, type, nameOrig, amount, oldbalanceOrg, newbalanceOrig,
        round(abs(newbalanceOrig - oldbalanceOrg) - abs(amount), 2) AS difference
 FROM txn_history WHERE difference <> 0
 """
+
+
+def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each type's amounts in the latest week have moved from those of the week before."""
+    return quality.amount_drift(history(spark, data_dir))
+
+
+AMOUNT_DRIFT_SQL = """
+WITH recent AS (
+    SELECT type, amount, ((SELECT max(step) FROM txn_history) - step) // 168 AS week FROM txn_history
+    WHERE amount IS NOT NULL AND week < 2
+), banded AS (
+    SELECT type, week, unnest(['-inf'::DOUBLE, 0, 10, 1e2, 1e3, 1e4, 1e5, 1e6]) AS low,
+           unnest([0, 10, 1e2, 1e3, 1e4, 1e5, 1e6, 'inf'::DOUBLE]) AS high, amount
+    FROM recent
+), shares AS (
+    SELECT type, count(*) FILTER (week = 1) AS previous_count, count(*) FILTER (week = 0) AS latest_count,
+           (count(*) FILTER (week = 1 AND amount >= low AND amount < high) + 0.5) / (previous_count + 4) AS earlier,
+           (count(*) FILTER (week = 0 AND amount >= low AND amount < high) + 0.5) / (latest_count + 4) AS later
+    FROM banded GROUP BY type, low
+)
+SELECT type, previous_count, latest_count,
+       CASE WHEN previous_count * latest_count > 0 THEN sum((later - earlier) * ln(later / earlier)) END AS drift
+FROM shares GROUP BY type, previous_count, latest_count
+"""

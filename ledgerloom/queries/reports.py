@@ -155,6 +155,27 @@ WHERE gap_steps > 72
 """
 
 
+def dormancy_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of established customers' silences that outlasts each number of days."""
+    return dormancy.dormancy_return_curve(history(spark, data_dir))
+
+
+DORMANCY_RETURN_CURVE_SQL = f"""
+WITH sent AS (SELECT nameOrig, step FROM txn_history WHERE nameOrig LIKE 'C%' AND step IS NOT NULL),
+silences AS (
+    SELECT min(sent.step) FILTER (sent.step > hours.step) AS return_step,
+           (coalesce(return_step, {_LATEST}) - hours.step) // 24 AS idle_days
+    FROM (SELECT DISTINCT * FROM sent) hours JOIN sent USING (nameOrig)
+    GROUP BY nameOrig, hours.step HAVING count(*) FILTER (sent.step <= hours.step) >= 5
+), days AS (
+    SELECT idle_days, (SELECT count(*) FROM silences WHERE idle_days >= s.idle_days) AS reached_count,
+           count(return_step) AS returned_count, count(*) - count(return_step) AS ongoing_count
+    FROM silences s GROUP BY idle_days
+)
+SELECT *, product(1 - returned_count / reached_count) OVER (ORDER BY idle_days) * 100 AS silent_percent FROM days
+"""
+
+
 def dormancy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of dormancy changes when the topic is streamed on top of the history, one day per batch."""
     job = DormancyStream(spark, locations(spark, data_dir))

@@ -15,6 +15,19 @@ class FraudRule:
     min_amount: float = 200_000
 
 
+@dataclass(frozen=True)
+class LaunderingRule:
+    """Worth a look: within `within_steps`, passing on a sum of `min_amount`, or gaining `min_new_senders`.
+
+    The sum passed on may differ from the sum received by the share `tolerance`.
+    """
+
+    within_steps: int = DAY_STEPS
+    min_amount: float = 10_000
+    tolerance: float = 0.1
+    min_new_senders: int = 5
+
+
 @dataclass(frozen=True)
 class ChurnRule:
     """An account may be leaving when it shows `min_signals` of the four signals in one sliding window."""
@@ -70,6 +83,7 @@ class Policies:
     """All rules together, for jobs that apply several."""
 
     fraud: FraudRule = FraudRule()
+    laundering: LaunderingRule = LaunderingRule()
     churn: ChurnRule = ChurnRule()
     risk: RiskPolicy = RiskPolicy()
     value: ValuePolicy = ValuePolicy()

@@ -1,4 +1,4 @@
-"""Live fraud alerts: bare ones for downstream systems, and enriched ones for triage."""
+"""Live fraud alerts: bare ones for downstream systems, enriched ones for triage, and those of the learned model."""
 
 import logging
 from functools import cached_property
@@ -6,7 +6,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.measures import is_fraud, percent
+from ledgerloom.functions.measures import holds, is_fraud, percent
+from ledgerloom.jobs.training import apply_fraud_model
 from ledgerloom.locations import FRAUD_TOPIC
 from ledgerloom.operators.fraud import flag_fraud, is_suspicious
 from ledgerloom.operators.risk import risk_scores
@@ -17,7 +18,7 @@ from ledgerloom.sources.batch_log import BatchLog
 from ledgerloom.sources.history import read_history
 from ledgerloom.sources.messages import decode_rows, encode_rows
 from ledgerloom.sources.profiles import read_profiles
-from ledgerloom.streaming.job import BatchwiseJob
+from ledgerloom.streaming.job import BatchwiseJob, StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -125,3 +126,23 @@ class EnrichedFraudStream(BatchwiseJob):
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("batch_id")
+
+
+class FraudModelStream(StreamJob):
+    """Logs each transaction that the stored fraud model finds likely enough, and whether the rule flags it too.
+
+    The model is read once per job object, so a newly trained one takes effect when the application restarts.
+    """
+
+    name = "fraud_model_alerts"
+    interval = "10 seconds"
+    min_probability = 0.5
+
+    def transform(self, txn: DataFrame) -> DataFrame:
+        scored = apply_fraud_model(self.at, txn).where(F.col("fraud_probability") >= self.min_probability)
+        flagged = holds(is_suspicious(self.policies.fraud))
+        return scored.select(*MESSAGE_ID, *FIELDS, "fraud_probability", flagged.alias("flagged_by_rule"))
+
+    def result(self) -> DataFrame:
+        schema = f"msg_partition long, msg_offset long, {TRANSACTION.toDDL()}, fraud_probability double"
+        return self.spark.read.schema(f"{schema}, flagged_by_rule boolean").parquet(self.path)

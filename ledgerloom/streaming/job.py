@@ -78,16 +78,20 @@ class StreamJob(ABC):
     def _start(self, subscription: Subscription, state_partitions: int | None, **trigger: object) -> StreamingQuery:
         self._refuse_foreign_output()
         self.prepare()
-        if subscription not in self._plans:
-            messages = self.at.topic(RAW_TOPIC).subscribe(self.spark, subscription)
-            self._plans[subscription] = self.transform(decode_transactions(messages, [*MESSAGE_ID, "msg_time"]))
-        writer = self._plans[subscription].writeStream.outputMode(self.output_mode).trigger(**trigger)
+        writer = self._plan(subscription).writeStream.outputMode(self.output_mode).trigger(**trigger)
         settings = dict(self.settings)
         if self.stateful and state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         with _STARTING, using_settings(self.spark, settings):
             return self.sink(writer.option("checkpointLocation", self.checkpoint)).start()
 
+    def _plan(self, subscription: Subscription) -> DataFrame:
+        """The streaming plan, which is built once however often this job is resumed."""
+        if subscription not in self._plans:
+            messages = self.at.topic(RAW_TOPIC).subscribe(self.spark, subscription)
+            self._plans[subscription] = self.transform(decode_transactions(messages, [*MESSAGE_ID, "msg_time"]))
+        return self._plans[subscription]
+
     def _refuse_foreign_output(self) -> None:
         """Batch numbers restart with a new checkpoint, so old batches would be taken for replays of new ones."""
         batches = "{batch_id=[0-9]*,*/batch_id=[0-9]*,_spark_metadata/[0-9]*}"
