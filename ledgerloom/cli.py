@@ -15,12 +15,13 @@ from ledgerloom.rules import Policies
 from ledgerloom.session import build_session
 from ledgerloom.sources.topics import EARLIEST, LATEST, read_capture
 from ledgerloom.streaming.churn import ChurnStream, ChurnVerdictStream
+from ledgerloom.streaming.dormancy import DormancyStream
 from ledgerloom.streaming.fraud import EnrichedFraudStream, FraudModelStream, FraudStream
 from ledgerloom.streaming.landing import LandingStream
 from ledgerloom.streaming.mules import MuleStream
 from ledgerloom.streaming.replay import replay
 from ledgerloom.streaming.resends import UniqueTransactionStream
-from ledgerloom.streaming.totals import DormancyStream, EdgeStream, RiskStream, SummaryStream
+from ledgerloom.streaming.totals import EdgeStream, RiskStream, SummaryStream
 
 STREAMS = {
     "landing": LandingStream,

@@ -9,7 +9,7 @@ from ledgerloom.graph.components import connected_groups
 from ledgerloom.graph.edges import account_edges, transfers, without_loops
 from ledgerloom.graph.parts import split_by_size
 from ledgerloom.graph.pieces import route_dependencies
-from ledgerloom.graph.traversal import Links, Network
+from ledgerloom.graph.traversal import Network, laid_out
 from ledgerloom.plans.scratch import save
 from ledgerloom.plans.skew import lookup_join, salted_join
 
@@ -63,7 +63,7 @@ def _shortest_routes(links: DataFrame, origins: DataFrame) -> list[DataFrame]:
     first_arrivals = F.filter("arrivals", lambda arrival: arrival["source"].bitwiseAND(F.col("seen_before")) == 0)
     frontier = origins.withColumn("routes", F.lit(1.0))
     seen, levels = origins.withColumnRenamed("source", "seen"), []
-    with Links(links) as onward:
+    with laid_out(links) as onward:
         while True:
             arrivals = onward.follow(frontier).groupBy("dst", "source").sum("routes").toDF("id", "source", "routes")
             accounts = arrivals.unionByName(seen, allowMissingColumns=True).groupBy("id").agg(*per_account)
@@ -84,7 +84,7 @@ def _dependencies(links: DataFrame, levels: list[DataFrame]) -> DataFrame:
         F.coalesce(F.max("routes") * F.sum("per_route"), F.lit(0.0)).alias("dependency"),
     )
     done = [level.withColumn("dependency", F.lit(0.0)) for level in reversed(levels[-2:])]
-    with Links(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) as backward:
+    with laid_out(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) as backward:
         for level in reversed(levels[:-2]):
             offered = backward.follow(done[-1]).select(*offer).unionByName(level, allowMissingColumns=True)
             done.append(save(offered.groupBy("id", "source").agg(*totals).where("routes IS NOT NULL")).rows)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.graph.edges import account_edges, transfers, without_loops
-from ledgerloom.graph.traversal import Links, Network, both_directions, repeat
+from ledgerloom.graph.traversal import Network, both_directions, laid_out, repeat
 from ledgerloom.plans.skew import HotKeys
 
 
@@ -17,7 +17,7 @@ def account_communities(txn: DataFrame, iterations: int = 10) -> DataFrame:
     network = Network.of(account_edges(without_loops(transfers(txn))))
     own_labels = network.accounts.rows.select("id", F.col("id").alias("label"))
 
-    with Links(both_directions(network.links).union(own_labels)) as neighbours:
+    with laid_out(both_directions(network.links).union(own_labels)) as neighbours:
 
         def vote(labels: DataFrame) -> DataFrame:
             votes = neighbours.follow(labels).groupBy("dst", "label").count()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.graph.edges import account_edges
-from ledgerloom.graph.traversal import Links, Network, repeat
+from ledgerloom.graph.traversal import Network, laid_out, repeat
 
 # An extra id that stands for the combined rank of all accounts that send nothing.
 POOL = -1
@@ -31,7 +31,7 @@ def account_pagerank(txn: DataFrame, iterations: int = 20, damping: float = 0.85
         .agg((F.sum("transaction_count") / F.max("src_sent")).alias("share"))
         .union(start.select(F.lit(POOL), "id", "pagerank"))
     )
-    with Links(shares) as links:
+    with laid_out(shares) as links:
 
         def pass_on(ranks: DataFrame) -> DataFrame:
             passed = links.follow(ranks).groupBy("dst").agg(F.sum(F.col("pagerank") * F.col("share")))

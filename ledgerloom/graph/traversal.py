@@ -2,7 +2,8 @@
 
 import math
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +13,14 @@ from ledgerloom.graph.edges import ENDS, edge_ends
 from ledgerloom.graph.shortcuts import JoinLegs, with_shortcuts
 from ledgerloom.plans.scratch import Saved, save
 from ledgerloom.plans.skew import LANE, HotKeys, fits_broadcast, salted_join
+from ledgerloom.session import shuffle_partitions, using_settings
 
 # Hops between two writes to shared storage: the most that the loss of an executor makes Spark redo.
-HOPS_PER_SAVE = 4
+HOPS_PER_SAVE = 5
 # A search that is still going after this many hops has met a long chain of accounts.
-SHALLOW_HOPS = 32
+SHALLOW_HOPS = 30
+# A small graph gets one task per this many links, rather than all of the session's shuffle partitions.
+LINKS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -49,30 +53,12 @@ class Network:
         return self.accounts.rows.select("id", "account").join(values, "id").drop("id")
 
 
+@dataclass(frozen=True)
 class Links:
-    """Directed links from `src` to `dst`, laid out once and then followed many times within a `with` block.
-
-    Links that are measured to be few are broadcast. Others are cached in join order, with the links of a hub
-    split into lanes, so that a hop shuffles only the values and never the links.
-    """
-
-    def __init__(self, links: DataFrame):
-        self.stored = save(links)
-        if fits_broadcast(self.stored):
-            self._hot = HotKeys(("src",), {})
-            self._rows = F.broadcast(self.stored.rows)
-        else:
-            self._hot = HotKeys.find(self.stored.rows, ["src"], self.stored.count)
-            keys = self._hot.join_keys
-            self._rows = self._hot.scatter(self.stored.rows).repartition(*keys).sortWithinPartitions(*keys).persist()
-            self._rows.count()
-
-    def __enter__(self) -> "Links":
-        return self
+    """Directed links from `src` to `dst`, as `laid_out` has prepared them for being followed many times."""
 
-    def __exit__(self, *_: object) -> None:
-        self._rows.unpersist()
-        self.stored.discard()
+    rows: DataFrame
+    hubs: HotKeys
 
     def follow(self, values: DataFrame) -> DataFrame:
         """Pair each row of `values` with every link that leaves its `id`."""
@@ -84,10 +70,39 @@ class Links:
 
     def _join(self, values: DataFrame, condition: Column, how: str) -> DataFrame:
         condition &= F.col("id") == F.col("src")
-        if self._hot.lanes:
-            values = values.withColumn("id_lane", F.explode(F.sequence(F.lit(0), self._hot.lane_count(["id"]) - 1)))
+        if self.hubs.lanes:
+            values = values.withColumn("id_lane", F.explode(F.sequence(F.lit(0), self.hubs.lane_count(["id"]) - 1)))
             condition &= F.col("id_lane") == F.col(LANE)
-        return values.join(self._rows, condition, how)
+        return values.join(self.rows, condition, how)
+
+
+@contextmanager
+def laid_out(links: DataFrame) -> Iterator[Links]:
+    """Prepare links once for all the hops that are saved within a `with` block.
+
+    Links that are measured to be few are broadcast. Others are cached in join order, with the links of a hub
+    split into lanes, so that a hop shuffles only the values and never the links. A lost cache is rebuilt from
+    shared storage. With size and skew known, adaptive execution would only stop to plan again after every hop,
+    so the block runs on fixed plans with as many tasks as the links call for.
+    """
+    spark, stored = links.sparkSession, save(links)
+    fixed_plans = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": min(1 + stored.count // LINKS_PER_TASK, shuffle_partitions(spark)),
+        # Lets all hops share one compiled class.
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    with ExitStack() as cleanup:
+        cleanup.callback(stored.discard)
+        few = fits_broadcast(stored)
+        hubs = HotKeys(("src",), {}) if few else HotKeys.find(stored.rows, ["src"], stored.count)
+        cleanup.enter_context(using_settings(spark, fixed_plans))
+        if few:
+            rows = F.broadcast(stored.rows)
+        else:
+            rows = hubs.scatter(stored.rows).repartition(*hubs.join_keys).sortWithinPartitions(*hubs.join_keys)
+            cleanup.callback(rows.persist().unpersist)
+        yield Links(rows, hubs)
 
 
 def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
@@ -130,7 +145,7 @@ def name_groups(members: DataFrame, name: str, size: str) -> DataFrame:
 
 def _search(links: DataFrame, state: DataFrame, offer: Column, max_hops: float) -> Saved:
     stored, hops = None, 0
-    with Links(links) as network:
+    with laid_out(links) as network:
         while stored is None or (stored.metrics["improved"] and hops < max_hops):
             for _ in range(HOPS_PER_SAVE):
                 state = _relax(network, state, offer)

@@ -10,7 +10,9 @@ from ledgerloom.jobs.intake import publish_csv
 from ledgerloom.jobs.reports import run_report
 from ledgerloom.jobs.scoring import score_risk, score_value
 from ledgerloom.locations import Locations
+from ledgerloom.operators.periods import require_steps
 from ledgerloom.rules import Policies
+from ledgerloom.session import side_by_side
 from ledgerloom.streaming.churn import ChurnStream
 from ledgerloom.streaming.fraud import FraudStream
 from ledgerloom.streaming.landing import LandingStream
@@ -20,30 +22,32 @@ def csv_to_reports(spark: SparkSession, at: Locations, exports: str, policies: P
     """Publish the exports, land and watch the topic, then score and report on the landed history.
 
     Returns a row count and a control total for each stored output, for reconciling one run against another.
-    Risk scoring comes first among the batch jobs and stops the run if nothing with a step has landed.
+    If nothing with a step has landed, the run stops before it replaces any score or report.
     """
     publish_csv(spark, at, exports)
-    streams = landing, fraud, churn = [job(spark, at, policies) for job in (LandingStream, FraudStream, ChurnStream)]
-    running = []
-    try:
-        running.extend(job.start_backlog() for job in streams)
-        for query in running:
-            query.awaitTermination()
-    finally:
-        for query in running:
-            query.stop()
+    landing, fraud, churn = (job(spark, at, policies) for job in (LandingStream, FraudStream, ChurnStream))
+    landed, fraud_alerts, churn_alerts = side_by_side(spark, landing.catch_up, fraud.catch_up, churn.catch_up)
+    require_steps(landed)
     register_history(spark, at)
+    risk, value, compliance, customer_fraud, dormancy = side_by_side(
+        spark,
+        lambda: score_risk(spark, at, policies.risk),
+        lambda: score_value(spark, at, policies.value),
+        lambda: run_report(spark, at, "compliance"),
+        lambda: run_report(spark, at, "customer_fraud"),
+        lambda: run_report(spark, at, "dormancy", policies.dormancy),
+    )
 
     outputs = {
-        "land_transactions": (landing.result(), "amount"),
-        "fraud_stream": (fraud.result(), "amount"),
-        "churn_stream": (churn.result(), "signal_count"),
-        "risk_scores": (score_risk(spark, at, policies.risk), "risk_score"),
+        "land_transactions": (landed, "amount"),
+        "fraud_stream": (fraud_alerts, "amount"),
+        "churn_stream": (churn_alerts, "signal_count"),
+        "risk_scores": (risk, "risk_score"),
         "daily_summary": (spark.read.parquet(at.path("daily_summary")), "fraud_count"),
-        "clv_scores": (score_value(spark, at, policies.value), "clv_score"),
-        "compliance_summary": (run_report(spark, at, "compliance"), "total_amount"),
-        "customer_fraud_summary": (run_report(spark, at, "customer_fraud"), "fraud_rate"),
-        "dormancy_report": (run_report(spark, at, "dormancy", policies.dormancy), "inactivity_steps"),
+        "clv_scores": (value, "clv_score"),
+        "compliance_summary": (compliance, "total_amount"),
+        "customer_fraud_summary": (customer_fraud, "fraud_rate"),
+        "dormancy_report": (dormancy, "inactivity_steps"),
     }
     totals = [_control_total(name, rows, column) for name, (rows, column) in outputs.items()]
     return reduce(DataFrame.unionByName, totals)

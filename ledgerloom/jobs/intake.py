@@ -2,13 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.locations import RAW_TOPIC, Locations
 from ledgerloom.operators.quality import reconcile_with_history
 from ledgerloom.plans.scratch import save
 from ledgerloom.schema import FIELDS, MESSAGE_ID
+from ledgerloom.session import side_by_side
 from ledgerloom.sources.csv_exports import CheckedExports, check_export_files
 from ledgerloom.sources.history import read_history, write_history
 from ledgerloom.sources.messages import diagnose_messages, encode_transactions
@@ -22,20 +23,24 @@ LOGGED_FILES = 20
 def ingest_csv(spark: SparkSession, at: Locations, exports: str) -> DataFrame:
     """Append the rows of every faultless CSV file under `exports` to the history, and return the history."""
     checked = check_export_files(spark, exports)
-    quarantine_exports(at, checked)
-    write_history(checked.transactions(), at.history, mode="append")
+    side_by_side(
+        spark,
+        lambda: write_history(checked.transactions(), at.history, mode="append"),
+        lambda: quarantine_exports(at, checked),
+    )
     return read_history(spark, at.history)
 
 
 def publish_csv(spark: SparkSession, at: Locations, exports: str) -> int:
     """Send the rows of every faultless CSV file to the raw topic, and return the number of messages."""
     checked = check_export_files(spark, exports)
-    quarantine_exports(at, checked)
-    sent = Observation()
-    messages = encode_transactions(checked.transactions())
-    at.topic(RAW_TOPIC).publish(messages.observe(sent, F.count("*").alias("messages")))
-    log.info("Sent %d messages to %s.", sent.get["messages"], at.topic(RAW_TOPIC))
-    return sent.get["messages"]
+    sent, _ = side_by_side(
+        spark,
+        lambda: at.topic(RAW_TOPIC).publish(encode_transactions(checked.transactions())),
+        lambda: quarantine_exports(at, checked),
+    )
+    log.info("Sent %d messages to %s.", sent, at.topic(RAW_TOPIC))
+    return sent
 
 
 def reconcile_csv(spark: SparkSession, at: Locations, exports: str) -> DataFrame:
@@ -50,7 +55,8 @@ def quarantine_exports(at: Locations, checked: CheckedExports) -> DataFrame:
     if checked.aborted.count:
         log.warning("Aborted %d files; all are listed in %s.", checked.aborted.count, at.path("aborted_files"))
         for file in aborted.orderBy("file_id").take(LOGGED_FILES):
-            log.warning("%s: %s in line %d, field %s.", file.file_id, file.reason, file.line_no, file.field_name)
+            field = f", field {file.field_name}" if file.field_name else ""
+            log.warning("%s: %s in line %d%s.", file.file_id, file.reason, file.line_no, field)
     return replace_result(checked.rejected_lines(), at.path("rejected_lines"))
 
 
@@ -62,7 +68,10 @@ def quarantine_messages(at: Locations, messages: DataFrame) -> DataFrame:
     faulty = F.col("reason").isNotNull()
     diagnosed = diagnose_messages(messages.select(*MESSAGE_ID, "value"))
     verdicts = save(diagnosed.withColumn("value", F.when(faulty, F.col("value"))))
-    replace_result(verdicts.rows.where(~faulty).select(*MESSAGE_ID, *FIELDS), at.path("accepted_messages"))
-    quarantine = replace_result(verdicts.rows.where(faulty).drop(*FIELDS), at.path("message_quarantine"))
+    quarantine, _ = side_by_side(
+        messages.sparkSession,
+        lambda: replace_result(verdicts.rows.where(faulty).drop(*FIELDS), at.path("message_quarantine")),
+        lambda: replace_result(verdicts.rows.where(~faulty).select(*MESSAGE_ID, *FIELDS), at.path("accepted_messages")),
+    )
     verdicts.discard()
     return quarantine

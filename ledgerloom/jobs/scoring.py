@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ledgerloom.locations import VALUE_TABLE, Locations
 from ledgerloom.operators import lifetime_value, risk
 from ledgerloom.operators.compliance import daily_summary
-from ledgerloom.operators.periods import latest_step, require_steps
+from ledgerloom.operators.periods import require_latest_step, require_steps
 from ledgerloom.plans.scratch import save
 from ledgerloom.rules import RiskPolicy, ValuePolicy
+from ledgerloom.session import side_by_side
 from ledgerloom.sources.batch_log import BatchLog, RunningTotals
 from ledgerloom.sources.catalog import read_table, register_table
 from ledgerloom.sources.history import read_history
@@ -27,16 +28,23 @@ PRODUCT_TOTALS = (
 
 
 def score_risk(spark: SparkSession, at: Locations, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
-    """Replace the daily summary and the risk scores. The summary tells the latest step, which saves a scan."""
+    """Replace the risk scores and the daily summary, and return the scores."""
     txn = read_history(spark, at.history)
-    latest = latest_step(_replace_summary(txn, at))
+    latest = require_latest_step(txn)
     log.info("Scoring risk over steps %d to %d.", latest - policy.window_steps + 1, latest)
-    return replace_result(risk.risk_scores(txn, policy, latest), at.path("risk_scores"))
+    scores, _ = side_by_side(
+        spark,
+        lambda: replace_result(risk.risk_scores(txn, policy, latest), at.path("risk_scores")),
+        lambda: _replace_summary(txn, at),
+    )
+    return scores
 
 
 def summarize_history(spark: SparkSession, at: Locations) -> DataFrame:
     """Replace the daily summary alone."""
-    return _replace_summary(read_history(spark, at.history), at)
+    txn = read_history(spark, at.history)
+    require_steps(txn)
+    return _replace_summary(txn, at)
 
 
 def backfill_risk(spark: SparkSession, at: Locations, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
@@ -86,7 +94,6 @@ def refresh_value(
 
 
 def _replace_summary(txn: DataFrame, at: Locations) -> DataFrame:
-    require_steps(txn)
     return replace_result(daily_summary(txn), at.path("daily_summary"))
 
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from ledgerloom.operators.lifetime_value import clv_scores
 from ledgerloom.operators.periods import latest_step
 from ledgerloom.plans.scratch import save
 from ledgerloom.rules import WEEK_STEPS, Policies
+from ledgerloom.session import side_by_side
 from ledgerloom.sources.history import read_history
 from ledgerloom.sources.profiles import read_profiles
 from ledgerloom.sources.results import replace_result
@@ -88,7 +90,8 @@ def cluster_customers(spark: SparkSession, at: Locations, policies: Policies = P
 
 def _report_quality(at: Locations, model: str, scored: DataFrame, label: Column, scores: Mapping[str, str]) -> None:
     """Log and store the area under the ROC curve of each named score column."""
-    areas = {f"{name}_auc": area_under_roc(scored, F.col(column), label) for name, column in scores.items()}
+    measures = [partial(area_under_roc, scored, F.col(column), label) for column in scores.values()]
+    areas = {f"{name}_auc": area for name, area in zip(scores, side_by_side(scored.sparkSession, *measures))}
     log.info("Quality of %s on held-out data: %s", model, areas)
     row = scored.sparkSession.range(1, numPartitions=1).select(*[F.lit(areas[name]).alias(name) for name in areas])
     replace_result(row, at.path(f"{model}_quality"))

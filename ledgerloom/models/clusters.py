@@ -1,5 +1,7 @@
 """Customer segments learned from the lifetime value components."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.models.linear import feature_vector
 from ledgerloom.operators.lifetime_value import COMPONENTS
 from ledgerloom.plans.scratch import save
+from ledgerloom.session import side_by_side
 
 
 def customer_clusters(scores: DataFrame, k: int = 5, starts: int = 2) -> DataFrame:
@@ -18,8 +21,8 @@ def customer_clusters(scores: DataFrame, k: int = 5, starts: int = 2) -> DataFra
     if not accounts.count:
         return accounts.rows.withColumn("cluster_id", F.lit(0))
     points = accounts.rows.withColumn("features", feature_vector([F.col(name) for name in COMPONENTS]))
-    k_means = KMeans(k=k, maxIter=200, tol=1e-6, predictionCol="cluster_id")
-    fits = [k_means.setSeed(seed).fit(points) for seed in range(starts)]
+    solvers = [KMeans(k=k, maxIter=200, tol=1e-6, predictionCol="cluster_id", seed=seed) for seed in range(starts)]
+    fits = side_by_side(points.sparkSession, *[partial(solver.fit, points) for solver in solvers])
     return min(fits, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 

@@ -11,6 +11,9 @@ from ledgerloom.operators.fraud import fits_pattern, is_suspicious
 from ledgerloom.rules import FraudRule
 from ledgerloom.schema import CASH_OUT, DEBIT, PAYMENT, TRANSFER
 
+# All sums beyond some forty billion share one band.
+TOP_BAND = 25.0
+
 
 def fit_fraud_model(txn: DataFrame, penalty: float = 1e-3) -> LogisticRegressionModel:
     return fit_classifier(txn, _inputs(), is_fraud(), penalty)
@@ -22,18 +25,23 @@ def with_fraud_probability(txn: DataFrame, model: LogisticRegressionModel) -> Da
 
 
 def _inputs() -> list[Column]:
-    """Each input comes from the transaction itself, never from its two labels, so scoring needs no join."""
+    """Each input comes from the transaction itself, never from its two labels, so scoring needs no join.
+
+    Sums of money count by their band and shares by the tenth. However long the history, its transactions
+    therefore collapse into a bounded number of distinct examples.
+    """
     rule = FraudRule()
-    amount, before, after = (log_size(F.col(name)) for name in ("amount", "oldbalanceOrg", "newbalanceOrig"))
+    amount, before, after = (_band(name) for name in ("amount", "oldbalanceOrg", "newbalanceOrig"))
     moves_out = F.col("type").isin(*rule.types)
     empties_account = (F.col("oldbalanceOrg") > 0) & (F.col("newbalanceOrig") == 0)
-    share_of_balance = F.exp(F.least(amount - before, F.lit(0.0)))
+    log_share = F.least(log_size(F.col("amount")) - log_size(F.col("oldbalanceOrg")), F.lit(0.0))
+    share_of_balance = F.rint(F.exp(log_share) * 10) / 10
     return [
         *[is_type(name) for name in (TRANSFER, CASH_OUT, PAYMENT, DEBIT)],
         amount,
         before,
         after,
-        log_size(F.col("oldbalanceDest")),
+        _band("oldbalanceDest"),
         share_of_balance,
         F.when(moves_out, amount),
         F.when(moves_out, share_of_balance),
@@ -43,3 +51,8 @@ def _inputs() -> list[Column]:
         is_customer("nameDest"),
         is_night(F.col("step")),
     ]
+
+
+def _band(money: str) -> Column:
+    """The natural logarithm of a sum, to the nearest whole number. As in the rule, NaN is above every sum."""
+    return F.least(F.rint(log_size(F.col(money))), F.lit(TOP_BAND))

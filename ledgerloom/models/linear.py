@@ -9,13 +9,15 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.plans.scratch import save
+
 # Every iteration of a fit is a pass over all examples, and those beyond this tolerance no longer change a ranking.
 TOLERANCE = 1e-4
 
 
 def feature_vector(inputs: Sequence[Column]) -> Column:
     """Numbers and conditions as a vector, with 0 for anything unknown."""
-    return array_to_vector(F.array(*map(_as_number, inputs)))
+    return array_to_vector(_numbers(inputs))
 
 
 def linear_score(model: LogisticRegressionModel | LinearRegressionModel, inputs: Sequence[Column]) -> Column:
@@ -28,12 +30,16 @@ def linear_score(model: LogisticRegressionModel | LinearRegressionModel, inputs:
 def fit_classifier(rows: DataFrame, inputs: Sequence[Column], label: Column, penalty: float) -> LogisticRegressionModel:
     """Fit with an L2 `penalty`, and with one blank example of each class as a prior.
 
-    The prior keeps the model defined, and modest, when the history has few examples or only one class.
+    The prior keeps the model defined, and modest, when the history has few examples or only one class. Equal
+    examples are merged into one with a weight, so the solver's many passes read the distinct ones only.
     """
-    examples = rows.select(feature_vector(inputs).alias("features"), label.cast("double").alias("label"))
-    blank = feature_vector([F.lit(0.0)] * len(inputs))
-    prior = rows.sparkSession.range(2, numPartitions=1).select(blank, F.col("id").cast("double"))
-    return LogisticRegression(regParam=penalty, family="binomial", tol=TOLERANCE).fit(examples.union(prior))
+    examples = rows.select(_numbers(inputs).alias("inputs"), label.cast("double").alias("label"))
+    prior = rows.sparkSession.range(2, numPartitions=1).select(F.array_repeat(F.lit(0.0), len(inputs)), "id")
+    distinct = save(examples.union(prior).groupBy("inputs", "label").count())
+    solver = LogisticRegression(regParam=penalty, family="binomial", tol=TOLERANCE, weightCol="count")
+    model = solver.fit(distinct.rows.withColumn("features", array_to_vector(F.col("inputs"))))
+    distinct.discard()
+    return model
 
 
 def with_probability(rows: DataFrame, model: LogisticRegressionModel, inputs: Sequence[Column], name: str) -> DataFrame:
@@ -46,5 +52,9 @@ def area_under_roc(rows: DataFrame, score: Column, label: Column) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(pairs)
 
 
+def _numbers(inputs: Sequence[Column]) -> Column:
+    return F.array(*map(_as_number, inputs))
+
+
 def _as_number(value: Column) -> Column:
     return F.coalesce(value.cast("double"), F.lit(0.0))

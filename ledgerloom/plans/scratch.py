@@ -48,13 +48,19 @@ class Saved:
         self.folder.remove()
 
 
+def measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that holds their `count` and the `metrics` once they have been written."""
+    observation = Observation()
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    return rows.observe(observation, F.count("*").alias("count"), *named), observation
+
+
 def save(rows: DataFrame, /, **metrics: Column) -> Saved:
     """Compute `rows` once into shared storage, evaluating the given aggregates in the same pass."""
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     folder = OwnFolder(spark, path)
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    rows.observe(observation, F.count("*").alias("_count"), *named).write.parquet(path)
+    rows, observation = measure(rows, **metrics)
+    rows.write.parquet(path)
     measured = dict(observation.get)
-    return Saved(spark.read.schema(rows.schema).parquet(path), measured.pop("_count"), measured, folder)
+    return Saved(spark.read.schema(rows.schema).parquet(path), measured.pop("count"), measured, folder)

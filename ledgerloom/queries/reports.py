@@ -11,8 +11,9 @@ from ledgerloom.queries.intake import DATED_MESSAGES_SQL, HISTORY_AND_MESSAGES_S
 from ledgerloom.queries.scores import RISK_SCORES_SQL
 from ledgerloom.schema import TRANSACTION
 from ledgerloom.sources.catalog import register_table
+from ledgerloom.streaming.dormancy import DormancyStream
 from ledgerloom.streaming.replay import replay
-from ledgerloom.streaming.totals import DormancyStream, SummaryStream
+from ledgerloom.streaming.totals import SummaryStream
 
 _TOTALS = "count(*) AS transaction_volume, sum(amount) AS total_amount, count(*) FILTER (isFraud = 1) AS fraud_count"
 _RATE = "count(*) FILTER (isFraud = 1) / count(*) * 100 AS fraud_rate"

@@ -1,19 +1,29 @@
-"""Spark sessions and scoped changes to their settings."""
+"""Spark sessions, scoped changes to their settings, and running several jobs in one session at once."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative jobs and streams come back to more generated classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site costs several JVM calls per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# Per session and setting: the value from before the first open block, then the value of each open block.
+_values: dict[tuple[SparkSession, str], dict[object, object]] = {}
+_changing = threading.Lock()
+
 
 def build_session(
     name: str = "ledgerloom", settings: Mapping[str, str] | None = None, hive: bool = False
@@ -29,15 +39,43 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings for the length of a `with` block, then restore what was there."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Apply SQL settings for the length of a `with` block, then restore what was there.
+
+    Blocks of different threads may end in any order; the last one to end restores the original value.
+    """
+    with ExitStack() as stack:
         for name, value in settings.items():
-            spark.conf.set(name, value)
+            stack.enter_context(_using_setting(spark, name, value))
+        yield
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent jobs at once, so that each fills the cores that the others leave idle.
+
+    Returns their results in order. If one fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
+
+
+@contextmanager
+def _using_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    block = object()
+    with _changing:
+        original = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        values = _values.setdefault((spark, name), {None: original})
+        values[block] = value
+    try:
         yield
     finally:
-        for name, value in previous.items():
-            if value is None:
+        with _changing:
+            del values[block]
+            restored = next(reversed(values.values()))
+            if len(values) == 1:
+                del _values[spark, name]
+            if restored is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, restored)

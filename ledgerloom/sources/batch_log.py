@@ -5,8 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ledgerloom.plans.scratch import measure
 from ledgerloom.storage import Folder, OwnFolder
 
+# The number under which a table holds what it had before its first batch.
+SEED = -1
+
 
 class BatchLog:
     """One `batch_id=N` folder per batch. A replayed batch replaces its own folder."""
@@ -25,6 +29,16 @@ class BatchLog:
         writer = rows.select(*self.schema.fieldNames()).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
 
+    def write_if_any(self, batch_id: int, rows: DataFrame) -> int:
+        """Store a batch and return its number of rows. A batch without rows leaves nothing behind."""
+        path = self._folder(batch_id)
+        folder = None if Folder(self.spark, path).exists() else OwnFolder(self.spark, path)
+        rows, measured = measure(rows)
+        self.write(batch_id, rows)
+        if folder and not measured.get["count"]:
+            folder.remove()
+        return measured.get["count"]
+
     def batch_ids(self) -> list[int]:
         """The batches that were written to the end, in order."""
         markers = Folder(self.spark, self.path).glob("batch_id=*/_SUCCESS")
@@ -56,8 +70,6 @@ class RunningTotals:
     `merge` turns rows that may share a key into one row per key.
     """
 
-    SEED = -1
-
     def __init__(
         self,
         spark: SparkSession,
@@ -76,7 +88,7 @@ class RunningTotals:
         return max(self._snapshots.batch_ids() + self._increments.batch_ids(), default=None)
 
     def seed(self, totals: DataFrame) -> None:
-        self._snapshots.write(self.SEED, totals)
+        self._snapshots.write(SEED, totals)
 
     def add(self, batch_id: int, increment: DataFrame) -> None:
         """Update known keys and insert new ones, unless the totals include this batch already."""

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.plans.scratch import measure
 from ledgerloom.plans.splits import spread_if_small
 from ledgerloom.schema import MESSAGE, MESSAGE_ID
-from ledgerloom.storage import Folder
+from ledgerloom.storage import Folder, OwnFolder
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -68,8 +69,11 @@ class KafkaTopic:
     def subscribe(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
         return self.as_messages(spark.readStream.load(format="kafka", **self.read_options(subscription)))
 
-    def publish(self, records: DataFrame) -> None:
-        records.select("key", "value").write.save(format="kafka", **self.write_options())
+    def publish(self, records: DataFrame) -> int:
+        """Send `key`/`value` records, and return their number."""
+        records, sent = measure(records.select("key", "value"))
+        records.write.save(format="kafka", **self.write_options())
+        return sent.get["count"]
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
@@ -89,6 +93,10 @@ class FolderTopic:
     path: str
     messages_per_file: int = 1_000_000
 
+    def file_options(self) -> dict[str, str]:
+        """Messages hardly ever repeat, so building a Parquet dictionary of them would be wasted work."""
+        return {"maxRecordsPerFile": str(self.messages_per_file), "parquet.enable.dictionary": "false"}
+
     def read(self, spark: SparkSession) -> DataFrame:
         Folder(spark, self.path).create()
         return spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
@@ -102,8 +110,12 @@ class FolderTopic:
         skipped = self._last_skipped_arrival(spark, subscription)
         return messages if skipped is None else messages.where(F.unix_micros("msg_time") > skipped)
 
-    def publish(self, records: DataFrame) -> None:
-        """Add the records as a new topic partition in a folder of its own, so that publishers never collide."""
+    def publish(self, records: DataFrame) -> int:
+        """Add `key`/`value` records as a new topic partition, and return their number.
+
+        The partition is a folder of its own, so publishers never collide. It is written beside the topic and
+        moved in when complete, and only if it holds a message.
+        """
         partition = uuid.uuid4().int >> 65
         messages = records.select(
             F.lit(partition).cast("long").alias("msg_partition"),
@@ -112,7 +124,14 @@ class FolderTopic:
             "key",
             "value",
         )
-        messages.write.option("maxRecordsPerFile", self.messages_per_file).parquet(f"{self.path}/{partition}")
+        pending = OwnFolder(records.sparkSession, f"{self.path}.pending-{partition}")
+        messages, sent = measure(messages)
+        messages.write.options(**self.file_options()).parquet(pending.uri())
+        if sent.get["count"]:
+            pending.rename(f"{self.path}/{partition}")
+        else:
+            pending.remove()
+        return sent.get["count"]
 
     def _last_skipped_arrival(self, spark: SparkSession, subscription: Subscription) -> int | None:
         """Where a subscriber that started at the latest message came in. Kept with its checkpoint."""

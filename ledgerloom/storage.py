@@ -7,7 +7,7 @@ class Folder:
     """A folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 

@@ -13,15 +13,12 @@ from ledgerloom.sources.batch_log import BatchLog
 from ledgerloom.sources.messages import encode_rows
 from ledgerloom.sources.topics import LATEST
 from ledgerloom.streaming.job import BatchwiseJob, StreamJob
+from ledgerloom.streaming.settings import NO_EMPTY_BATCHES, PROMPT_CLOSING
 
 log = logging.getLogger(__name__)
 
 ALERT_SCHEMA = "customerId string, window_start timestamp, window_end timestamp, signals string, signal_count int"
 
-# To allow chains of stateful operators, Spark judges lateness by the watermark of the batch before. With this
-# setting a window takes no more rows as soon as any earlier batch has moved the watermark past its end.
-PROMPT_CLOSING = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-
 
 class ChurnStream(BatchwiseJob):
     """Judges every open window that gained a row in a batch, and logs and publishes those that alert.
@@ -34,7 +31,7 @@ class ChurnStream(BatchwiseJob):
     starting = LATEST
     output_mode = "update"
     stateful = True
-    settings = {**PROMPT_CLOSING, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    settings = PROMPT_CLOSING | NO_EMPTY_BATCHES
 
     @cached_property
     def alerts(self) -> BatchLog:
@@ -44,16 +41,11 @@ class ChurnStream(BatchwiseJob):
         return churn_alerts(txn, self.policies.churn, batch_date=utc_date(F.max("msg_time")))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Counting also runs every partition to its end, which is what commits the window state.
-            raised = batch.count()
-            if raised:
-                self.alerts.write(batch_id, batch)
-                self.at.topic(CHURN_TOPIC).publish(encode_rows(batch.select(*ALERT_COLUMNS)))
-                log.info("Batch %d: %d churn alerts.", batch_id, raised)
-        finally:
-            batch.unpersist()
+        # The log is written first and the topic is fed from it, so the stateful plan runs only once.
+        if self.alerts.write_if_any(batch_id, batch):
+            logged = self.alerts.read_batches([batch_id]).select(*ALERT_COLUMNS)
+            raised = self.at.topic(CHURN_TOPIC).publish(encode_rows(logged))
+            log.info("Batch %d: %d churn alerts.", batch_id, raised)
 
     def result(self) -> DataFrame:
         """The log. `batch_date` is the UTC date on which the latest row of the window had arrived."""
@@ -66,7 +58,7 @@ class ChurnVerdictStream(StreamJob):
     name = "churn_verdicts"
     starting = LATEST
     stateful = True
-    settings = {**PROMPT_CLOSING, "spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+    settings = PROMPT_CLOSING
 
     def transform(self, txn: DataFrame) -> DataFrame:
         return churn_alerts(txn, self.policies.churn)

@@ -11,7 +11,7 @@ from ledgerloom.jobs.training import apply_fraud_model
 from ledgerloom.locations import FRAUD_TOPIC
 from ledgerloom.operators.fraud import flag_fraud, is_suspicious
 from ledgerloom.operators.risk import risk_scores
-from ledgerloom.plans.scratch import save
+from ledgerloom.plans.scratch import measure, save
 from ledgerloom.plans.skew import HotKeys, fits_broadcast
 from ledgerloom.schema import FIELDS, MESSAGE_ID, TRANSACTION
 from ledgerloom.sources.batch_log import BatchLog
@@ -38,18 +38,15 @@ class FraudStream(BatchwiseJob):
         return BatchLog(self.spark, self.path, "total_count long, flagged_count long, fraud_rate double")
 
     def transform(self, txn: DataFrame) -> DataFrame:
-        # Unflagged messages are needed only for their number, so the cached batch holds them as nulls.
+        # Unflagged messages are needed only for their number, so the batch holds them as nulls.
         return txn.select(F.when(is_suspicious(self.policies.fraud), F.struct(*FIELDS)).alias("alert"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            total, flagged = batch.agg(F.count("*"), F.count("alert")).first()
-            if flagged:
-                alerts = batch.where(F.col("alert").isNotNull()).select("alert.*")
-                self.at.topic(FRAUD_TOPIC).publish(encode_rows(alerts, key="nameOrig"))
-        finally:
-            batch.unpersist()
+        # The messages are counted on their way to the topic, so a batch is read once and never cached.
+        batch, received = measure(batch)
+        alerts = batch.where(F.col("alert").isNotNull()).select("alert.*")
+        flagged = self.at.topic(FRAUD_TOPIC).publish(encode_rows(alerts, key="nameOrig"))
+        total = received.get["count"]
         if total:
             counts = {"total_count": F.lit(total).cast("long"), "flagged_count": F.lit(flagged).cast("long")}
             row = self.spark.range(1, numPartitions=1).withColumns(counts)

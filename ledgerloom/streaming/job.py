@@ -14,6 +14,7 @@ from ledgerloom.session import using_settings
 from ledgerloom.sources.messages import decode_transactions
 from ledgerloom.sources.topics import EARLIEST, Subscription, has_position
 from ledgerloom.storage import Folder
+from ledgerloom.streaming.settings import MOUNTED_CHECKPOINT, STATE_ON_DISK
 
 # A query copies the session's settings as it starts, so jobs with settings of their own start one at a time.
 _STARTING = threading.Lock()
@@ -50,14 +51,30 @@ class StreamJob(ABC):
         That number and `starting` are fixed by the first start on a checkpoint.
         """
         subscription = Subscription(self.checkpoint, starting or self.starting, max_messages)
-        return self._start(subscription, state_partitions, processingTime=interval or self.interval)
+        return self._start(subscription, state_partitions, {}, processingTime=interval or self.interval)
 
     def start_backlog(
-        self, starting: str | None = None, max_messages: int | None = None, state_partitions: int | None = None
+        self,
+        starting: str | None = None,
+        max_messages: int | None = None,
+        state_partitions: int | None = None,
+        settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
-        """Process the waiting messages, by default from the earliest and in one batch, and then stop."""
+        """Process the waiting messages, by default from the earliest and in one batch, and then stop.
+
+        `settings` apply to this run alone, as far as the job does not depend on another value.
+        """
         subscription = Subscription(self.checkpoint, starting or EARLIEST, max_messages)
-        return self._start(subscription, state_partitions, availableNow=True)
+        return self._start(subscription, state_partitions, settings or {}, availableNow=True)
+
+    def catch_up(self) -> DataFrame:
+        """Work off the waiting messages, and return the `result`."""
+        query = self.start_backlog()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        return self.result()
 
     def prepare(self) -> None:
         """Store whatever the job needs before its first batch. Called at every start."""
@@ -75,16 +92,24 @@ class StreamJob(ABC):
         """By default, Spark's Parquet sink, whose commit log makes each row appear exactly once."""
         return writer.format("parquet").option("path", self.path)
 
-    def _start(self, subscription: Subscription, state_partitions: int | None, **trigger: object) -> StreamingQuery:
+    def _start(
+        self, subscription: Subscription, state_partitions: int | None, settings: Mapping[str, str], **trigger: object
+    ) -> StreamingQuery:
         self._refuse_foreign_output()
         self.prepare()
         writer = self._plan(subscription).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        settings = dict(self.settings)
-        if self.stateful and state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        settings = {**self._storage_settings(state_partitions), **settings, **self.settings}
         with _STARTING, using_settings(self.spark, settings):
             return self.sink(writer.option("checkpointLocation", self.checkpoint)).start()
 
+    def _storage_settings(self, state_partitions: int | None) -> dict[str, str]:
+        settings = dict(STATE_ON_DISK) if self.stateful else {}
+        if self.stateful and state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        if Folder(self.spark, self.checkpoint).uri().startswith("file:"):
+            settings |= MOUNTED_CHECKPOINT
+        return settings
+
     def _plan(self, subscription: Subscription) -> DataFrame:
         """The streaming plan, which is built once however often this job is resumed."""
         if subscription not in self._plans:

@@ -15,6 +15,7 @@ from ledgerloom.schema import CASH_OUT, MESSAGE_ID, TRANSFER
 from ledgerloom.sources.batch_log import BatchLog
 from ledgerloom.sources.messages import decode_transactions
 from ledgerloom.streaming.job import StreamJob
+from ledgerloom.streaming.settings import NO_EMPTY_BATCHES
 
 PAIR_SCHEMA = (
     "transfer_partition long, transfer_offset long, cash_out_partition long, cash_out_offset long, "
@@ -33,7 +34,7 @@ class MuleStream(StreamJob):
 
     name = "mule_pairs"
     stateful = True
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    settings = NO_EMPTY_BATCHES
 
     def __init__(
         self, spark: SparkSession, at: Locations, policies: Policies = Policies(), memory: str | None = "7 days"

@@ -3,18 +3,22 @@
 import math
 import uuid
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import utc_day
 from ledgerloom.locations import RAW_TOPIC
-from ledgerloom.session import shuffle_partitions
+from ledgerloom.plans.scratch import measure
+from ledgerloom.session import shuffle_partitions, side_by_side
 from ledgerloom.sources.topics import FolderTopic
 from ledgerloom.storage import Folder, OwnFolder
 from ledgerloom.streaming.job import StreamJob
+from ledgerloom.streaming.settings import NO_EMPTY_BATCHES, SHARED_CODE, STATE_IN_MEMORY
 
-# Every state partition costs a commit per batch, so a small capture does not get the session's full number.
+# Every state partition costs a commit per batch, so a small capture gets one per this many messages.
 MESSAGES_PER_STATE_PARTITION = 25_000
+# With no more messages than this per state partition, the state cannot outgrow an executor's memory.
+MESSAGES_IN_MEMORY = 250_000
 
 
 def replay(capture: DataFrame, job: StreamJob, batches: int | None = None) -> None:
@@ -27,15 +31,24 @@ def replay(capture: DataFrame, job: StreamJob, batches: int | None = None) -> No
     if not isinstance(topic, FolderTopic):
         raise ValueError("A replay needs locations without brokers, so that it cannot feed live consumers.")
     delivery = f"replay-{uuid.uuid4().hex}"
-    waiting, captured = OwnFolder(spark, f"{topic.path}.{delivery}"), Observation()
-    dated = capture.withColumn("day", utc_day(F.col("msg_time"))).observe(captured, F.count("*").alias("messages"))
-    dated.write.option("maxRecordsPerFile", topic.messages_per_file).parquet(waiting.uri(), partitionBy="day")
-    state_partitions = min(1 + captured.get["messages"] // MESSAGES_PER_STATE_PARTITION, shuffle_partitions(spark))
+    waiting = OwnFolder(spark, f"{topic.path}.{delivery}")
+    message_count, _ = side_by_side(spark, lambda: _store_by_day(capture, waiting, topic), job.prepare)
 
+    state_partitions = min(1 + message_count // MESSAGES_PER_STATE_PARTITION, shuffle_partitions(spark))
+    settings = SHARED_CODE | (STATE_IN_MEMORY if message_count <= state_partitions * MESSAGES_IN_MEMORY else {})
     days = sorted(int(path.rpartition("=")[2]) for path in waiting.glob("day=*"))
     days_per_batch = math.ceil(len(days) / batches) if batches and days else 1
     for first in range(0, max(len(days), 1), days_per_batch):
         for day in days[first : first + days_per_batch]:
             Folder(spark, f"{waiting.uri()}/day={day}").rename(f"{topic.path}/{delivery}-{day}")
-        job.start_backlog(state_partitions=state_partitions).awaitTermination()
+        # Where another batch follows at once, that one can close the windows that this one has ended.
+        closing = NO_EMPTY_BATCHES if first + days_per_batch < len(days) else {}
+        job.start_backlog(state_partitions=state_partitions, settings=settings | closing).awaitTermination()
     waiting.remove()
+
+
+def _store_by_day(capture: DataFrame, folder: Folder, topic: FolderTopic) -> int:
+    """Write the topic's message files to a `day=N` folder per date, and return the number of messages."""
+    dated, measured = measure(capture.withColumn("day", utc_day(F.col("msg_time"))))
+    dated.write.options(**topic.file_options()).parquet(folder.uri(), partitionBy="day")
+    return measured.get["count"]

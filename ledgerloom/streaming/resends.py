@@ -10,6 +10,7 @@ from ledgerloom.locations import Locations
 from ledgerloom.rules import Policies
 from ledgerloom.schema import FIELDS, MONEY_FIELDS, TRANSACTION
 from ledgerloom.streaming.job import StreamJob
+from ledgerloom.streaming.settings import NO_EMPTY_BATCHES
 
 
 class UniqueTransactionStream(StreamJob):
@@ -21,7 +22,7 @@ class UniqueTransactionStream(StreamJob):
 
     name = "unique_transactions"
     stateful = True
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    settings = NO_EMPTY_BATCHES
 
     def __init__(
         self, spark: SparkSession, at: Locations, policies: Policies = Policies(), memory: str | None = "14 days"

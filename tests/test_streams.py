@@ -17,12 +17,13 @@ from ledgerloom.sources.batch_log import RunningTotals
 from ledgerloom.sources.history import write_history
 from ledgerloom.sources.messages import encode_transactions
 from ledgerloom.streaming.churn import ChurnStream, ChurnVerdictStream
+from ledgerloom.streaming.dormancy import DormancyStream
 from ledgerloom.streaming.fraud import EnrichedFraudStream, FraudStream
 from ledgerloom.streaming.landing import LandingStream
 from ledgerloom.streaming.mules import MuleStream
 from ledgerloom.streaming.replay import replay
 from ledgerloom.streaming.resends import UniqueTransactionStream
-from ledgerloom.streaming.totals import DormancyStream, EdgeStream, RiskStream, SummaryStream
+from ledgerloom.streaming.totals import EdgeStream, RiskStream, SummaryStream
 from tests.building import history, messages, suspicious, transfer, txn
 from tests.comparing import assert_rows
 
