@@ -11,14 +11,17 @@ from ledgerloom.locations import RAW_TOPIC, Locations
 from ledgerloom.operators.dormancy import most_dormant
 from ledgerloom.operators.lifetime_value import top_clv
 from ledgerloom.operators.risk import top_risk
+from ledgerloom.plans.scratch import discarding_saved
 from ledgerloom.rules import Policies
 from ledgerloom.session import build_session
 from ledgerloom.sources.topics import EARLIEST, LATEST, read_capture
+from ledgerloom.streaming.cases import FraudCaseStream
 from ledgerloom.streaming.churn import ChurnStream, ChurnVerdictStream
 from ledgerloom.streaming.dormancy import DormancyStream
 from ledgerloom.streaming.fraud import EnrichedFraudStream, FraudModelStream, FraudStream
 from ledgerloom.streaming.landing import LandingStream
 from ledgerloom.streaming.mules import MuleStream
+from ledgerloom.streaming.progress import watch
 from ledgerloom.streaming.replay import replay
 from ledgerloom.streaming.resends import UniqueTransactionStream
 from ledgerloom.streaming.totals import EdgeStream, RiskStream, SummaryStream
@@ -28,6 +31,7 @@ STREAMS = {
     "fraud": FraudStream,
     "fraud-enriched": EnrichedFraudStream,
     "fraud-model": FraudModelStream,
+    "fraud-cases": FraudCaseStream,
     "churn": ChurnStream,
     "churn-verdicts": ChurnVerdictStream,
     "mules": MuleStream,
@@ -51,7 +55,7 @@ class Commands:
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
         self.spark = spark
         self.options = options
-        self.at = Locations(options.root, options.database, options.brokers, dict(options.at))
+        self.at = Locations(options.root, options.database, options.brokers, dict(options.at), dict(options.kafka))
         self.policies = Policies.from_toml(options.policies) if options.policies else Policies()
 
     def ingest(self) -> DataFrame:
@@ -75,11 +79,7 @@ class Commands:
         options = self.options
         job = STREAMS[options.name](self.spark, self.at, self.policies)
         reading = (options.starting, options.max_messages, options.state_partitions)
-        query = job.start_backlog(*reading) if options.backlog else job.start(options.interval, *reading)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        watch(job.start_backlog(*reading) if options.backlog else job.start(options.interval, *reading))
 
     def replay(self) -> DataFrame:
         """Run a streaming job over captured messages, one day per batch."""
@@ -160,9 +160,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--root", required=True, help="folder for the history, results and checkpoints")
     parser.add_argument("--database", default=Locations.database, help="catalog database of the tables")
     parser.add_argument("--brokers", help="Kafka bootstrap servers; without them, topics are folders")
-    parser.add_argument(
-        "--at", type=_override, action="append", default=[], metavar="NAME=PLACE", help="move a folder, topic or table"
-    )
+    pairs = {"type": _name_and_value, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    parser.add_argument("--kafka", help="a Kafka client setting, such as security.protocol=SSL", **pairs)
+    parser.add_argument("--at", help="move a folder, topic or table", **pairs)
+    parser.add_argument("--conf", help="a Spark setting", **pairs)
     parser.add_argument("--policies", metavar="FILE", help="TOML file with changed thresholds and weights")
     parser.add_argument("--hive", action="store_true", help="keep the catalog in the Hive metastore")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -217,13 +218,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
-    preview = options.method(Commands(build_session(hive=options.hive), options))
-    if preview is not None:
-        preview.show(truncate=40)
-
-
-def _override(text: str) -> tuple[str, str]:
-    name, _, place = text.partition("=")
-    if not (name and place):
-        raise argparse.ArgumentTypeError(f"expected NAME=PLACE, not {text!r}")
-    return name, place
+    spark = build_session(settings=dict(options.conf), hive=options.hive)
+    with discarding_saved():
+        preview = options.method(Commands(spark, options))
+        if preview is not None:
+            preview.show(truncate=40)
+
+
+def _name_and_value(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not (name and value):
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value

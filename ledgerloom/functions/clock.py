@@ -8,6 +8,10 @@ from ledgerloom.rules import DAY_STEPS
 STEP_SECONDS = 3600
 NIGHT_HOURS = 6
 
+# A stream's watermark starts at the epoch and would drop negative steps as late. Event time therefore runs ahead
+# by about this many steps.
+STREAM_LEAD_STEPS = 24_000_000
+
 
 def wide_step(name: str = "step") -> Column:
     """A step column as a 64-bit number, so that arithmetic on extreme steps cannot overflow."""

@@ -13,6 +13,7 @@ from ledgerloom.models.customers import forecast_value
 from ledgerloom.models.risk_weights import fit_risk_weights
 from ledgerloom.models.volume import forecast_volume
 from ledgerloom.operators import (
+    balances,
     boards,
     churn,
     compliance,
@@ -20,6 +21,7 @@ from ledgerloom.operators import (
     dormancy,
     estimates,
     fraud,
+    investigations,
     laundering,
     quality,
     risk,
@@ -59,11 +61,13 @@ class Inputs:
 ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
     "account_communities": lambda on: communities.account_communities(on.txn),
     "account_pagerank": lambda on: pagerank.account_pagerank(on.txn),
-    "active_accounts": lambda on: estimates.active_accounts(on.txn),
     "amount_drift": lambda on: quality.amount_drift(on.txn),
-    "amount_quantiles": lambda on: estimates.amount_quantiles(on.txn),
-    "anomaly_scores": lambda on: anomaly_scores(on.txn),
-    "balance_mismatches": lambda on: quality.balance_mismatches(on.txn),
+    "approx_active_accounts": lambda on: estimates.active_accounts(on.txn),
+    "approx_amount_quantiles": lambda on: estimates.amount_quantiles(on.txn),
+    "approx_heavy_receivers": lambda on: estimates.heavy_receivers(on.txn),
+    "average_balances": lambda on: balances.average_balances(on.txn, on.policies.churn),
+    "balance_chain_breaks": lambda on: balances.balance_chain_breaks(on.txn),
+    "balance_mismatches": lambda on: balances.balance_mismatches(on.txn),
     "broker_accounts": lambda on: brokers.broker_accounts(on.txn),
     "churn_alert_backtest": lambda on: churn.churn_alert_backtest(on.txn, on.policies.churn),
     "churn_alerts_backfill": lambda on: churn.churn_alerts(on.txn, on.policies.churn),
@@ -71,36 +75,40 @@ ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
     "circular_flow_groups": lambda on: cycles.circular_flow_groups(on.txn),
     "clv_percentile_ranks": lambda on: clv_percentile_ranks(clv_scores(on.txn, on.policies.value)),
     "cohort_retention": lambda on: customers.cohort_retention(on.txn),
+    "compromised_merchants": lambda on: investigations.compromised_merchants(on.txn),
     "customer_segment_board": lambda on: boards.customer_segment_board(on.profiles, on.txn, on.policies),
     "customer_value_forecast": lambda on: forecast_value(on.txn, require_latest_step(on.txn)),
     "dormancy_reactivations": lambda on: dormancy.dormancy_reactivations(on.txn, on.policies.dormancy),
     "dormancy_return_curve": lambda on: dormancy.dormancy_return_curve(on.txn, on.policies.dormancy),
     "flag_fraud": lambda on: fraud.flag_fraud(on.txn, on.policies.fraud),
     "fraud_alert_board": lambda on: boards.fraud_alert_board(on.txn, on.policies.fraud),
-    "fraud_alert_context": lambda on: fraud.fraud_alert_context(on.txn, on.policies.fraud),
-    "fraud_cases": lambda on: fraud.fraud_cases(on.txn, on.policies.fraud),
+    "fraud_alert_context": lambda on: investigations.fraud_alert_context(on.txn, on.policies.fraud),
+    "fraud_cases": lambda on: investigations.fraud_cases(on.txn, on.policies.fraud),
     "fraud_proximity": lambda on: paths.fraud_proximity(on.txn),
     "fraud_rings": lambda on: components.fraud_rings(on.txn),
     "fraud_rule_evaluation": lambda on: fraud.fraud_rule_evaluation(on.txn, on.policies.fraud),
     "fraud_threshold_sweep": lambda on: fraud.fraud_threshold_sweep(on.txn, on.policies.fraud),
     "funnel_alerts": lambda on: laundering.funnel_alerts(on.txn, on.policies.laundering),
-    "heavy_receivers": lambda on: estimates.heavy_receivers(on.txn),
     "history_quality_report": lambda on: quality.history_quality_report(on.txn),
     "message_lateness": lambda on: quality.message_lateness(on.live),
     "money_trail": lambda on: paths.money_trail(on.txn),
     "pass_through_alerts": lambda on: laundering.pass_through_alerts(on.txn, on.policies.laundering),
+    "peer_group_deviation": lambda on: customers.peer_group_deviation(on.profiles, on.txn),
     "profile_coverage_gaps": lambda on: customers.profile_coverage_gaps(on.profiles, on.txn),
     "repeated_transactions": lambda on: quality.repeated_transactions(on.txn),
     "retention_watchlist": lambda on: customers.retention_watchlist(on.profiles, on.txn, on.live, on.policies),
     "risk_compliance_board": lambda on: boards.risk_compliance_board(on.txn, on.policies.risk),
     "risk_factors": lambda on: risk.risk_factors(on.txn, on.policies.risk),
+    "risk_score_backtest": lambda on: risk.risk_score_backtest(on.txn, on.policies.risk),
     "risk_tier_migration": lambda on: risk.risk_tier_migration(on.txn, on.policies.risk),
+    "risk_tier_spells": lambda on: risk.risk_tier_spells(risk.risk_score_history(on.txn, on.policies.risk)),
     "risk_value_matrix": lambda on: boards.risk_value_matrix(on.txn, on.policies),
     "risk_weight_fit": lambda on: fit_risk_weights(on.txn, on.policies.risk),
     "rolling_compliance": lambda on: compliance.rolling_compliance(on.txn),
     "similar_accounts": lambda on: similarity.similar_accounts(on.txn),
     "split_amount_alerts": lambda on: fraud.split_amount_alerts(on.txn, on.policies.fraud),
     "top_counterparties": lambda on: edges.top_counterparties(on.txn),
+    "transaction_anomaly_scores": lambda on: anomaly_scores(on.txn),
     "transfer_components": lambda on: components.transfer_components(on.txn),
     "transfer_cycles": lambda on: cycles.transfer_cycles(on.txn),
     "volume_forecast": lambda on: forecast_volume(on.txn, require_latest_step(on.txn)),

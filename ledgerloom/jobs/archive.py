@@ -11,7 +11,7 @@ from ledgerloom.locations import HISTORY_TABLE, Locations
 from ledgerloom.operators.quality import missing_from_history
 from ledgerloom.plans.scratch import save
 from ledgerloom.plans.skew import lookup_join
-from ledgerloom.schema import FIELDS, TRANSACTION
+from ledgerloom.schema import ARCHIVED, FIELDS, TRANSACTION
 from ledgerloom.session import shuffle_partitions
 from ledgerloom.sources.catalog import read_table, register_table, table_exists, unregister_table
 from ledgerloom.sources.history import ROWS_PER_FILE, read_history, read_step_folders, write_history
@@ -74,7 +74,7 @@ def compact_history(spark: SparkSession, at: Locations, target: str, rows_per_fi
     """
     if Folder(spark, target).exists():
         raise FileExistsError(f"{target} exists; compaction needs a new folder.")
-    rows = _with_file(read_step_folders(spark, at.history))
+    rows = _with_file(read_step_folders(spark, at.history, ARCHIVED))
     earlier_files = Window.partitionBy("step").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = save(
         rows.groupBy("step", "file")
@@ -86,7 +86,7 @@ def compact_history(spark: SparkSession, at: Locations, target: str, rows_per_fi
     # A row's place in its step follows from file sizes alone, so even a huge step is cut exactly and in parallel.
     part = F.floor((F.col("offset") + F.col("row_in_file")) / rows_per_file)
     pending = OwnFolder(spark, f"{target.rstrip('/')}.pending-{uuid.uuid4().hex}")
-    placed = lookup_join(rows, files, ["file"]).select(*FIELDS, part.alias("part"))
+    placed = lookup_join(rows, files, ["file"]).select(*ARCHIVED.fieldNames(), part.alias("part"))
     writer = placed.repartition(shuffle_partitions(spark), "step", "part").drop("part").write
     writer.option("maxRecordsPerFile", rows_per_file).parquet(pending.uri(), partitionBy="step")
 

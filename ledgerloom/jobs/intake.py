@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.locations import RAW_TOPIC, Locations
+from ledgerloom.operators.periods import in_steps_of
 from ledgerloom.operators.quality import reconcile_with_history
 from ledgerloom.plans.scratch import save
-from ledgerloom.schema import FIELDS, MESSAGE_ID
+from ledgerloom.schema import ARCHIVED, FIELDS, MESSAGE_ID
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.csv_exports import CheckedExports, check_export_files
 from ledgerloom.sources.history import read_history, write_history
 from ledgerloom.sources.messages import diagnose_messages, encode_transactions
 from ledgerloom.sources.results import replace_result
+from ledgerloom.storage import Folder
 
 log = logging.getLogger(__name__)
 
@@ -21,13 +23,17 @@ LOGGED_FILES = 20
 
 
 def ingest_csv(spark: SparkSession, at: Locations, exports: str) -> DataFrame:
-    """Append the rows of every faultless CSV file under `exports` to the history, and return the history."""
+    """Append the rows of every faultless CSV file under `exports` to the history, and return the history.
+
+    A line that was loaded before, from the same place in the same file, is skipped. So a run that failed can be
+    repeated, and a folder can be loaded again after files were added to it or repaired.
+    """
     checked = check_export_files(spark, exports)
-    side_by_side(
-        spark,
-        lambda: write_history(checked.transactions(), at.history, mode="append"),
-        lambda: quarantine_exports(at, checked),
-    )
+    lines = checked.accepted_lines()
+    if Folder(spark, at.history).exists():
+        stored = read_history(spark, at.history, ARCHIVED).where(in_steps_of(lines))
+        lines = lines.join(stored, lines.columns, "anti")
+    side_by_side(spark, lambda: write_history(lines, at.history, "append"), lambda: quarantine_exports(at, checked))
     return read_history(spark, at.history)
 
 

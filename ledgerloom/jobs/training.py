@@ -22,20 +22,21 @@ from ledgerloom.rules import WEEK_STEPS, Policies
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.history import read_history
 from ledgerloom.sources.profiles import read_profiles
-from ledgerloom.sources.results import replace_result
+from ledgerloom.sources.results import replace_result, single_row
 
 log = logging.getLogger(__name__)
 
 
 def train_fraud_model(spark: SparkSession, at: Locations, policies: Policies = Policies()) -> DataFrame:
-    """Learn from all but the latest week, and return that week's transactions with their `fraud_probability`."""
+    """Learn from all but the latest week, and store that week's transactions with their `fraud_probability`."""
     txn = read_history(spark, at.history)
     cutoff = (latest_step(txn) or 0) - WEEK_STEPS
     model = store_fraud_model(at, txn.where(F.col("step") <= cutoff))
 
     columns = ("step", "type", "amount", "nameOrig", "nameDest", "isFraud", "fraud_probability")
     week = with_fraud_probability(txn.where(F.col("step") > cutoff), model)
-    scored = save(week.select(*columns, holds(is_suspicious(policies.fraud)).alias("flagged"))).rows
+    flagged = holds(is_suspicious(policies.fraud)).alias("flagged")
+    scored = replace_result(week.select(*columns, flagged), at.path("fraud_model_scores"))
     _report_quality(at, "fraud_model", scored, is_fraud(), {"model": "fraud_probability", "rule": "flagged"})
     return scored.select(*columns)
 
@@ -82,8 +83,9 @@ def apply_churn_model(spark: SparkSession, at: Locations, policies: Policies = P
 
 
 def cluster_customers(spark: SparkSession, at: Locations, policies: Policies = Policies()) -> DataFrame:
-    """Store the mean and size of each learned segment, and return every account's segment."""
-    clusters = customer_clusters(clv_scores(read_history(spark, at.history), policies.value))
+    """Store every account's learned segment, and the mean and size of each segment; return the accounts."""
+    scores = clv_scores(read_history(spark, at.history), policies.value)
+    clusters = replace_result(customer_clusters(scores), at.path("customer_clusters"))
     replace_result(cluster_profiles(clusters), at.path("cluster_profiles"))
     return clusters
 
@@ -93,5 +95,5 @@ def _report_quality(at: Locations, model: str, scored: DataFrame, label: Column,
     measures = [partial(area_under_roc, scored, F.col(column), label) for column in scores.values()]
     areas = {f"{name}_auc": area for name, area in zip(scores, side_by_side(scored.sparkSession, *measures))}
     log.info("Quality of %s on held-out data: %s", model, areas)
-    row = scored.sparkSession.range(1, numPartitions=1).select(*[F.lit(areas[name]).alias(name) for name in areas])
+    row = single_row(scored.sparkSession, **{name: F.lit(area) for name, area in areas.items()})
     replace_result(row, at.path(f"{model}_quality"))

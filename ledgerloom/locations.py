@@ -18,13 +18,14 @@ class Locations:
     """Everything lives under `root` by its name, unless `overrides` maps that name to something else.
 
     An override is a path for a folder, a topic name for a topic, and `database.table` for a table. Topics are on
-    Kafka if `brokers` is set and are folders otherwise.
+    Kafka if `brokers` is set, reached with any further `kafka_settings`, and are folders otherwise.
     """
 
     root: str
     database: str = "ledgerloom"
     brokers: str | None = None
     overrides: Mapping[str, str] = field(default_factory=dict)
+    kafka_settings: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @property
     def history(self) -> str:
@@ -45,4 +46,6 @@ class Locations:
 
     def topic(self, name: str) -> Topic:
         name = self.overrides.get(name, name)
-        return KafkaTopic(self.brokers, name) if self.brokers else FolderTopic(f"{self.path('topics')}/{name}")
+        if self.brokers:
+            return KafkaTopic(self.brokers, name, self.kafka_settings)
+        return FolderTopic(f"{self.path('topics')}/{name}")

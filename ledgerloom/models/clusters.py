@@ -21,8 +21,9 @@ def customer_clusters(scores: DataFrame, k: int = 5, starts: int = 2) -> DataFra
     if not accounts.count:
         return accounts.rows.withColumn("cluster_id", F.lit(0))
     points = accounts.rows.withColumn("features", feature_vector([F.col(name) for name in COMPONENTS]))
-    solvers = [KMeans(k=k, maxIter=200, tol=1e-6, predictionCol="cluster_id", seed=seed) for seed in range(starts)]
-    fits = side_by_side(points.sparkSession, *[partial(solver.fit, points) for solver in solvers])
+    # The block solver fails when there are fewer distinct points than clusters.
+    k_means = partial(KMeans, k=k, maxIter=200, tol=1e-6, solver="row", predictionCol="cluster_id")
+    fits = side_by_side(points.sparkSession, *[partial(k_means(seed=seed).fit, points) for seed in range(starts)])
     return min(fits, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 

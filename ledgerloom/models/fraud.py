@@ -1,5 +1,7 @@
 """A fraud classifier learned from the investigators' labels."""
 
+import math
+
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.clock import is_night
 from ledgerloom.functions.measures import is_customer, is_fraud, is_type, log_size
 from ledgerloom.models.linear import fit_classifier, with_probability
+from ledgerloom.operators.balances import balances_disagree
 from ledgerloom.operators.fraud import fits_pattern, is_suspicious
 from ledgerloom.rules import FraudRule
 from ledgerloom.schema import CASH_OUT, DEBIT, PAYMENT, TRANSFER
@@ -34,6 +37,8 @@ def _inputs() -> list[Column]:
     amount, before, after = (_band(name) for name in ("amount", "oldbalanceOrg", "newbalanceOrig"))
     moves_out = F.col("type").isin(*rule.types)
     empties_account = (F.col("oldbalanceOrg") > 0) & (F.col("newbalanceOrig") == 0)
+    to_empty_account = (F.col("oldbalanceDest") == 0) & (F.col("newbalanceDest") > 0)
+    is_round_sum = F.col("amount") % 10 == 0
     log_share = F.least(log_size(F.col("amount")) - log_size(F.col("oldbalanceOrg")), F.lit(0.0))
     share_of_balance = F.rint(F.exp(log_share) * 10) / 10
     return [
@@ -44,12 +49,17 @@ def _inputs() -> list[Column]:
         _band("oldbalanceDest"),
         share_of_balance,
         F.when(moves_out, amount),
+        F.when(moves_out, (amount - math.log(rule.min_amount)) ** 2),
         F.when(moves_out, share_of_balance),
         moves_out & empties_account,
         fits_pattern(rule),
         is_suspicious(rule),
         is_customer("nameDest"),
         is_night(F.col("step")),
+        balances_disagree(),
+        is_round_sum,
+        is_round_sum & is_type(CASH_OUT),
+        to_empty_account,
     ]
 
 

@@ -43,7 +43,8 @@ def fit_classifier(rows: DataFrame, inputs: Sequence[Column], label: Column, pen
 
 
 def with_probability(rows: DataFrame, model: LogisticRegressionModel, inputs: Sequence[Column], name: str) -> DataFrame:
-    return rows.withColumn(name, 1 / (1 + F.exp(-linear_score(model, inputs))))
+    """Add the model's probability. The generator keeps a later filter on it from repeating the whole formula."""
+    return rows.withColumn(name, F.explode(F.array(1 / (1 + F.exp(-linear_score(model, inputs))))))
 
 
 def area_under_roc(rows: DataFrame, score: Column, label: Column) -> float:

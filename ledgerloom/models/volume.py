@@ -1,10 +1,12 @@
 """The expected number of transactions per type and hour, to monitor the hourly summary against."""
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.clock import hour_of
+from ledgerloom.functions.clock import day_of, hour_of
 from ledgerloom.plans.scratch import save
 from ledgerloom.rules import DAY_STEPS, WEEK_STEPS
 
@@ -13,47 +15,55 @@ TYPE_PRIOR = 2000
 WEEKDAY_PRIOR = 30
 
 
+class Rhythm(NamedTuple):
+    """The pattern of all types together, by hour of the day and by day of the week."""
+
+    times_seen: list[int]
+    hour_shares: list[float]
+    weekday_factors: list[float]
+
+
 def forecast_volume(txn: DataFrame, cutoff: int, horizon: int = DAY_STEPS) -> DataFrame:
     """`predicted_volume` of each known type in each of the `horizon` steps after `cutoff`, beside the actual one.
 
     The forecast is the type's mean volume at that hour of the day, times a factor for the day of the week. A
-    rare type borrows the daily rhythm of all types together. Only rows up to the cutoff are learned from.
+    rare type borrows the daily rhythm of all types together. Only rows up to the cutoff are learned from, and an
+    hour of the day that they do not cover gets the type's plain mean.
     """
-    counts = txn.where(F.col("step") <= cutoff + horizon).groupBy("type", "step").count()
-    hourly = save(counts, first=F.min("step"))
+    step = F.col("step")
+    hourly = save(txn.where(step <= cutoff + horizon).groupBy("type", "step").count(), first=F.min("step"))
     first = cutoff if hourly.metrics["first"] is None else min(hourly.metrics["first"], cutoff)
-    is_past = F.col("step") <= cutoff
-    hours_seen, rhythm, weekday_factors = _common_pattern(hourly.rows.where(is_past), first, cutoff)
-
-    def volume(condition):
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    def expected(step: int):
-        total, hour = volume(is_past), step % DAY_STEPS
-        if not hours_seen[hour]:
-            return total / (cutoff - first + 1)
-        share = (volume(is_past & (hour_of(F.col("step")) == hour)) + TYPE_PRIOR * rhythm[hour]) / (total + TYPE_PRIOR)
-        return total * share * (weekday_factors[step % WEEK_STEPS // DAY_STEPS] / hours_seen[hour])
-
-    forecasts = [
-        F.struct(
-            F.lit(step).alias("step"),
-            volume(F.col("step") == step).alias("actual_volume"),
-            expected(step).alias("predicted_volume"),
+    past = hourly.rows.where(step <= cutoff)
+    rhythm = _common_rhythm(past, first, cutoff)
+    types = (
+        past.where(F.col("type").isNotNull())
+        .groupBy("type", hour_of(step).alias("hour"))
+        .agg(F.sum("count").alias("volume"))
+        .groupBy("type")
+        .agg(
+            F.sum("volume").alias("total"),
+            F.map_from_entries(F.array_agg(F.struct("hour", "volume"))).alias("by_hour"),
         )
-        for step in range(cutoff + 1, cutoff + horizon + 1)
-    ]
+    )
+
+    total, hour, weekday = F.col("total"), hour_of(step), day_of(F.pmod(step, F.lit(WEEK_STEPS)))
+    own = F.coalesce(F.col("by_hour")[hour], F.lit(0))
+    share = (own + TYPE_PRIOR * F.lit(rhythm.hour_shares)[hour]) / (total + TYPE_PRIOR)
+    seasonal = F.try_divide(total * share * F.lit(rhythm.weekday_factors)[weekday], F.lit(rhythm.times_seen)[hour])
     return (
-        hourly.rows.where(F.col("type").isNotNull())
-        .groupBy("type")
-        .agg(F.max(is_past).alias("known"), F.array(*forecasts).alias("forecasts"))
-        .where("known")
-        .select("type", F.inline("forecasts"))
+        types.withColumn("step", F.explode(F.sequence(F.lit(cutoff + 1), F.lit(cutoff + horizon))))
+        .join(hourly.rows.where(step > cutoff), ["type", "step"], "left")
+        .select(
+            "type",
+            "step",
+            F.coalesce("count", F.lit(0)).alias("actual_volume"),
+            F.coalesce(seasonal, total / (cutoff - first + 1)).alias("predicted_volume"),
+        )
     )
 
 
-def _common_pattern(past: DataFrame, first: int, last: int) -> tuple[list[int], list[float], list[float]]:
-    """Over all types: how often each hour of the day occurred, its share of the volume, and weekday factors."""
+def _common_rhythm(past: DataFrame, first: int, last: int) -> Rhythm:
+    """Derive the rhythm from 168 totals, one for each hour of the week."""
     slots = np.arange(WEEK_STEPS)
     seen = ((last - slots) // WEEK_STEPS - (first - 1 - slots) // WEEK_STEPS).reshape(-1, DAY_STEPS)
     volumes = np.zeros(WEEK_STEPS)
@@ -63,4 +73,4 @@ def _common_pattern(past: DataFrame, first: int, last: int) -> tuple[list[int],
     by_hour = volumes.sum(axis=0)
     usual = seen @ (by_hour / np.maximum(seen.sum(axis=0), 1))
     factors = (volumes.sum(axis=1) + WEEKDAY_PRIOR) / (usual + WEEKDAY_PRIOR)
-    return seen.sum(axis=0).tolist(), (by_hour / max(by_hour.sum(), 1)).tolist(), factors.tolist()
+    return Rhythm(seen.sum(axis=0).tolist(), (by_hour / max(by_hour.sum(), 1)).tolist(), factors.tolist())

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.clock import step_to_time, time_to_step, wide_step
+from ledgerloom.functions.clock import STREAM_LEAD_STEPS, step_to_time, time_to_step, wide_step
 from ledgerloom.functions.measures import is_type, percent
 from ledgerloom.rules import ChurnRule
 from ledgerloom.schema import CASH_OUT, DEBIT, PAYMENT
@@ -15,10 +15,6 @@ ALERT_COLUMNS = ("customerId", "window_start", "window_end", "signals", "signal_
 # Means are compared as if rounded to nine decimals, so that the order of a sum cannot flip a signal.
 MEAN_TOLERANCE = 0.5e-9
 
-# A stream's watermark starts at the epoch and would drop negative steps as late. Event time therefore runs
-# ahead by this many slides, and the window bounds are set back afterwards.
-LEAD_SLIDES = 2_000_000
-
 
 def churn_features(txn: DataFrame, rule: ChurnRule = ChurnRule(), **extra: Column) -> DataFrame:
     """Six measures, any `extra` aggregates, the four signals and their count per account and window.
@@ -26,7 +22,8 @@ def churn_features(txn: DataFrame, rule: ChurnRule = ChurnRule(), **extra: Colum
     On a stream, a window is closed and forgotten once event time is `rule.lateness_hours` past its end.
     A window without any amount has no mean, hence no signal count, and never alerts.
     """
-    lead = LEAD_SLIDES * rule.slide_hours
+    # A lead of whole slides leaves the windows where they are, and is taken off their bounds again.
+    lead = STREAM_LEAD_STEPS - STREAM_LEAD_STEPS % rule.slide_hours
     window = F.window("event_time", f"{rule.window_hours} hours", f"{rule.slide_hours} hours")
     measured = (
         txn.where(F.col("step").isNotNull())

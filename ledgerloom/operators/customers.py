@@ -10,9 +10,11 @@ from ledgerloom.functions.measures import is_customer, percent, sums
 from ledgerloom.functions.scoring import dormancy_severity
 from ledgerloom.operators.churn import churn_alerts
 from ledgerloom.operators.lifetime_value import account_metrics, clv_scores, product_totals, with_value_scores
+from ledgerloom.operators.periods import trailing_window
 from ledgerloom.operators.risk import risk_scores
 from ledgerloom.plans.scratch import save
-from ledgerloom.rules import Policies
+from ledgerloom.plans.skew import lookup_join
+from ledgerloom.rules import WEEK_STEPS, Policies
 
 
 def account_standing(txn: DataFrame, policies: Policies = Policies()) -> DataFrame:
@@ -100,6 +102,30 @@ def profile_coverage_gaps(profiles: DataFrame, txn: DataFrame) -> DataFrame:
     )
 
 
+def peer_group_deviation(profiles: DataFrame, txn: DataFrame, steps: int = WEEK_STEPS) -> DataFrame:
+    """How the money that each customer sent in the latest period compares with that of its segment and region.
+
+    Peers are the profiles that sent a positive sum. `deviation` is in standard deviations of the sums' logarithms,
+    and null where they do not vary. `typical_amount` is the peers' geometric mean.
+    """
+    sent = trailing_window(txn, steps).groupBy(F.col("nameOrig").alias("customerId"))
+    active = sent.agg(F.round(F.sum("amount"), 2).alias("total_amount")).where(F.col("total_amount") > 0)
+    # Under a struct key, a missing segment or region is a group like any other.
+    groups = profiles.select("customerId", F.struct("segment", "address.region").alias("peers"))
+    customers, size = save(active.join(groups, "customerId")).rows, F.log("total_amount")
+    norms = customers.groupBy("peers").agg(
+        F.count("*").alias("peer_count"), F.avg(size).alias("mean"), F.stddev(size).alias("spread")
+    )
+    return lookup_join(customers, save(norms), ["peers"]).select(
+        "customerId",
+        "peers.*",
+        "total_amount",
+        "peer_count",
+        F.exp("mean").alias("typical_amount"),
+        F.try_divide(size - F.col("mean"), "spread").alias("deviation"),
+    )
+
+
 def cohort_retention(txn: DataFrame) -> DataFrame:
     """For the customers who first sent on the same day, the share that is active on each later day.
 

@@ -1,13 +1,11 @@
-"""The fraud rule, the context that investigators need, and how well the rule agrees with their labels."""
+"""The fraud rule, the sums that slip under its limit, and how well it agrees with the investigators' labels."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import wide_step
-from ledgerloom.functions.measures import fraud_totals, holds, is_fraud, present, sums
-from ledgerloom.plans.scratch import save
-from ledgerloom.plans.skew import HotKeys, lookup_join
-from ledgerloom.rules import DAY_STEPS, WEEK_STEPS, FraudRule
+from ledgerloom.functions.measures import holds, is_fraud, present, sums
+from ledgerloom.rules import DAY_STEPS, FraudRule
 
 
 def fits_pattern(rule: FraudRule) -> Column:
@@ -24,62 +22,6 @@ def flag_fraud(txn: DataFrame, rule: FraudRule = FraudRule()) -> DataFrame:
     return txn.where(is_suspicious(rule))
 
 
-def fraud_alert_context(txn: DataFrame, rule: FraudRule = FraudRule(), steps: int = WEEK_STEPS) -> DataFrame:
-    """Each alert with its sender's activity in the `steps` before it, and whether the receiver was known.
-
-    Only hourly totals of alerted senders pass through the window, so a sender never has more rows there than
-    the history has hours, and no alert is ever paired with single transactions.
-    """
-    alerts = save(flag_fraud(txn, rule).select("step", "type", "amount", "nameOrig", "nameDest"))
-    senders = save(alerts.rows.select("nameOrig").distinct())
-    sent = txn.where(present("nameOrig", "step")).select("nameOrig", "nameDest", "step", "amount")
-    sent = lookup_join(sent, senders, ["nameOrig"], "semi")
-
-    before = Window.partitionBy("nameOrig").orderBy(wide_step()).rangeBetween(-steps, -1)
-    prior = (
-        sent.groupBy("nameOrig", "step")
-        .agg(F.count("*").alias("sent"), F.count("amount").alias("priced"), F.sum("amount").alias("total"))
-        .select(
-            "nameOrig",
-            "step",
-            F.sum("sent").over(before).alias("prior_count"),
-            F.try_divide(F.sum("total").over(before), F.sum("priced").over(before)).alias("prior_avg_amount"),
-        )
-    )
-    contacts = sent.groupBy("nameOrig", "nameDest").agg(F.min("step").alias("first_contact"))
-
-    by_hour = HotKeys.find(alerts.rows, ["nameOrig", "step"], alerts.count)
-    by_receiver = HotKeys.find(alerts.rows, ["nameOrig", "nameDest"], alerts.count)
-    return by_receiver.join(by_hour.join(alerts.rows, prior, "left"), contacts, "left").select(
-        *alerts.rows.columns,
-        F.coalesce("prior_count", F.lit(0)).alias("prior_count"),
-        "prior_avg_amount",
-        holds(F.col("first_contact") < F.col("step")).alias("known_receiver"),
-    )
-
-
-def fraud_cases(txn: DataFrame, rule: FraudRule = FraudRule(), quiet_steps: int = DAY_STEPS) -> DataFrame:
-    """A sender's alerts bundled into cases, so that a burst is investigated once. Every alert is in one case.
-
-    A case ends when more than `quiet_steps` pass without an alert. A sender's alerts without a step form a case of
-    their own. The window runs over hourly totals, so a storm of alerts is a single row in it.
-    """
-    in_time_order = Window.partitionBy("customerId").orderBy("step")
-    continues = holds(wide_step() - F.lag("step").over(in_time_order) <= quiet_steps)
-    return (
-        flag_fraud(txn, rule)
-        .groupBy(F.col("nameOrig").alias("customerId"), "step")
-        .agg(*fraud_totals("alert_count"))
-        .withColumn("case_no", F.count_if(~continues).over(in_time_order))
-        .groupBy("customerId", "case_no")
-        .agg(
-            F.min("step").alias("first_step"),
-            F.max("step").alias("last_step"),
-            *sums("alert_count", "total_amount", "fraud_count"),
-        )
-    )
-
-
 def split_amount_alerts(txn: DataFrame, rule: FraudRule = FraudRule(), steps: int = DAY_STEPS) -> DataFrame:
     """Senders whose pieces each stay within the rule's limit, but exceed it together over `steps` steps."""
     is_piece = fits_pattern(rule) & (F.col("amount") > 0) & (F.col("amount") <= rule.min_amount)

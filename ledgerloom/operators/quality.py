@@ -39,20 +39,6 @@ def history_quality_report(txn: DataFrame) -> DataFrame:
     )
 
 
-def balance_mismatches(txn: DataFrame) -> DataFrame:
-    """Transactions whose amount differs, to the cent, from the change in the sender's balance."""
-    difference = F.abs(F.col("newbalanceOrig") - F.col("oldbalanceOrg")) - F.abs("amount")
-    return txn.where(F.abs(difference) >= 0.005).select(
-        "step",
-        "type",
-        "nameOrig",
-        "amount",
-        "oldbalanceOrg",
-        "newbalanceOrig",
-        F.round(difference, 2).alias("difference"),
-    )
-
-
 def amount_drift(txn: DataFrame, steps: int = WEEK_STEPS) -> DataFrame:
     """Per type, how far the amounts of the latest period have moved from those of the period before.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import wide_step
-from ledgerloom.functions.measures import is_fraud, is_type, sums
+from ledgerloom.functions.measures import is_fraud, is_type, percent, sums
 from ledgerloom.functions.scoring import relative_to, risk_tier, weighted_sum
 from ledgerloom.operators.periods import latest_step, trailing_window
 from ledgerloom.plans.ordering import top_rows, with_maxima
@@ -118,6 +118,43 @@ def risk_tier_migration(txn: DataFrame, policy: RiskPolicy = RiskPolicy()) -> Da
     )
 
 
+def risk_tier_spells(score_history: DataFrame, every: int = DAY_STEPS) -> DataFrame:
+    """The audit trail of `risk_score_history`: one row per unbroken run of scoring times in the same tier."""
+    position = F.row_number().over(Window.partitionBy("customerId", "risk_tier").orderBy("as_of_step"))
+    return (
+        score_history.withColumn("spell", wide_step("as_of_step") - position * every)
+        .groupBy("customerId", "risk_tier", "spell")
+        .agg(
+            F.min("as_of_step").alias("first_step"),
+            F.max("as_of_step").alias("last_step"),
+            F.max("risk_score").alias("peak_score"),
+        )
+        .drop("spell")
+    )
+
+
+def risk_score_backtest(txn: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
+    """Whether the tiers of the previous period foretold which accounts would send labelled fraud in the latest one.
+
+    An account that is active in the latest period only counts as unscored. `lift` is a tier's share of accounts
+    with fraud over that of all accounts, so a useful score has it rise with the tier.
+    """
+    latest = latest_step(txn) or 0
+    recent = trailing_window(txn, policy.window_steps, latest)
+    outcomes = recent.groupBy("nameOrig").agg(F.max(is_fraud()).alias("fraud"))
+    all_tiers = Window.partitionBy()
+    overall_percent = percent(F.sum("fraud_account_count").over(all_tiers), F.sum("account_count").over(all_tiers))
+    return (
+        risk_scores(txn, policy, latest - policy.window_steps)
+        .join(outcomes, F.col("customerId").eqNullSafe(F.col("nameOrig")), "full")
+        .fillna(UNSCORED, ["risk_tier"])
+        .groupBy("risk_tier")
+        .agg(F.count("*").alias("account_count"), F.count_if("fraud").alias("fraud_account_count"))
+        .withColumn("fraud_percent", percent("fraud_account_count", "account_count"))
+        .withColumn("lift", F.try_divide("fraud_percent", overall_percent))
+    )
+
+
 def _factors(receiver_count: Column) -> list[Column]:
     """Aggregates that turn the `TALLIES` of an account into its four raw factors."""
     return [

@@ -6,6 +6,8 @@ later joins can rely on.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -16,6 +18,9 @@ from ledgerloom.storage import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For each open `discarding_saved` block, the folders that have been written in it and are still there.
+_open_blocks: list[set[OwnFolder]] = []
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may do without the setting."""
@@ -46,6 +51,8 @@ class Saved:
     def discard(self) -> None:
         """Free the storage. `rows`, and every plan built on it, must not be used afterwards."""
         self.folder.remove()
+        for folders in _open_blocks:
+            folders.discard(self.folder)
 
 
 def measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
@@ -60,7 +67,20 @@ def save(rows: DataFrame, /, **metrics: Column) -> Saved:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     folder = OwnFolder(spark, path)
+    if _open_blocks:
+        _open_blocks[-1].add(folder)
     rows, observation = measure(rows, **metrics)
     rows.write.parquet(path)
     measured = dict(observation.get)
     return Saved(spark.read.schema(rows.schema).parquet(path), measured.pop("count"), measured, folder)
+
+
+@contextmanager
+def discarding_saved() -> Iterator[None]:
+    """Free every table that any thread saves during a `with` block, at its end. Store what is to outlast it."""
+    _open_blocks.append(set())
+    try:
+        yield
+    finally:
+        for folder in _open_blocks.pop():
+            folder.remove()

@@ -10,6 +10,8 @@ BYTES_PER_TASK = 2**19
 
 
 def spread_if_small(rows: DataFrame, stored_bytes: int, *identity: str) -> DataFrame:
-    """Deal the rows of a small table out over the cores. A large one has splits enough and is not shuffled."""
+    """Deal a small table's rows out over the cores. One that is large or in many files is not shuffled."""
     tasks = min(math.ceil(stored_bytes / BYTES_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *identity) if tasks > 1 and stored_bytes <= SMALL_TABLE_BYTES else rows
+    if stored_bytes > SMALL_TABLE_BYTES or len(rows.inputFiles()) >= tasks:
+        return rows
+    return rows.repartition(tasks, *identity)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs.marts import build_customer_table
-from ledgerloom.operators import boards, customers
+from ledgerloom.operators import balances, boards, customers
 from ledgerloom.queries.churn import CHURN_ALERTS_BACKFILL_SQL, CHURN_STREAM_SQL
 from ledgerloom.queries.dataset import history, locations, messages, profiles
 from ledgerloom.queries.reports import CUSTOMER_FRAUD_SUMMARY_SQL, DORMANCY_REPORT_SQL
@@ -107,3 +107,39 @@ SELECT cohort_day, day - cohort_day AS day_offset, count(DISTINCT nameOrig) AS a
        active_accounts / cohort_size * 100 AS retained_percent
 FROM days JOIN cohorts USING (nameOrig) GROUP BY cohort_day, day_offset, cohort_size
 """
+
+
+def peer_group_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each customer's spending of the last seven days lies from that of its segment and region."""
+    return customers.peer_group_deviation(profiles(spark, data_dir), history(spark, data_dir))
+
+
+PEER_GROUP_DEVIATION_SQL = """
+WITH sent AS (
+    SELECT customerId, segment, address.region AS region, round(sum(amount), 2) AS total_amount
+    FROM customer_profiles JOIN txn_history ON nameOrig = customerId
+    WHERE step > (SELECT max(step) FROM txn_history) - 168 GROUP BY ALL HAVING total_amount > 0
+)
+SELECT *, count(*) OVER peers AS peer_count, exp(avg(ln(total_amount)) OVER peers) AS typical_amount,
+       ln(total_amount / typical_amount) / nullif(stddev(ln(total_amount)) OVER peers, 0) AS deviation
+FROM sent WINDOW peers AS (PARTITION BY segment, region)
+"""
+
+
+def average_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's hour-weighted balance over the last seven days, and the hours for which it was low."""
+    return balances.average_balances(history(spark, data_dir))
+
+
+AVERAGE_BALANCES_SQL = """
+WITH reported AS (
+    SELECT nameOrig AS customerId, step, min(newbalanceOrig) AS balance FROM txn_history
+    WHERE nameOrig LIKE 'C%' AND step IS NOT NULL AND newbalanceOrig IS NOT NULL GROUP BY ALL
+), hours AS (
+    SELECT customerId, (SELECT max(step) FROM txn_history) - unnest(range(168)) AS step
+    FROM (SELECT DISTINCT customerId FROM reported)
+)
+SELECT customerId, avg(balance) AS average_balance, min(balance) AS lowest_balance, count(*) AS known_hours,
+       count(*) FILTER (balance <= 500) AS low_hours
+FROM hours ASOF JOIN reported USING (customerId, step) GROUP BY customerId
+"""

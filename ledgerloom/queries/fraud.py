@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import boards, fraud, laundering
+from ledgerloom.operators import boards, fraud, investigations, laundering
 from ledgerloom.queries.dataset import history, locations, messages
 from ledgerloom.queries.intake import DATED_MESSAGES_SQL, FIELD_LIST
 from ledgerloom.queries.scores import RISK_SCORES_SQL
+from ledgerloom.streaming.cases import FraudCaseStream
 from ledgerloom.streaming.fraud import EnrichedFraudStream, FraudStream
 from ledgerloom.streaming.mules import MuleStream
 from ledgerloom.streaming.replay import replay
@@ -63,8 +64,9 @@ FROM alerts LEFT JOIN customer_profiles USING (customerId) LEFT JOIN ({RISK_SCOR
 
 def transfer_cash_out_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers cashed out in full within a day, across a restart. A capture is finite, so nothing expires."""
-    job = MuleStream(spark, locations(spark, data_dir), memory=None)
-    replay(messages(spark, data_dir), job, batches=2)
+    capture = messages(spark, data_dir)
+    job = MuleStream(spark, locations(spark, data_dir), memory=None, traffic=capture)
+    replay(capture, job, batches=2)
     return job.result()
 
 
@@ -96,7 +98,7 @@ FROM txn_history WHERE type IN ('TRANSFER', 'CASH_OUT') GROUP BY day_no, type
 
 def fraud_alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert with the sender's previous week, and whether the receiver was known."""
-    return fraud.fraud_alert_context(history(spark, data_dir))
+    return investigations.fraud_alert_context(history(spark, data_dir))
 
 
 FRAUD_ALERT_CONTEXT_SQL = f"""
@@ -112,7 +114,7 @@ FROM ({FLAG_FRAUD_SQL}) a JOIN LATERAL (
 
 def fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's alerts bundled into cases, which end after a day without an alert."""
-    return fraud.fraud_cases(history(spark, data_dir))
+    return investigations.fraud_cases(history(spark, data_dir))
 
 
 FRAUD_CASES_SQL = f"""
@@ -131,6 +133,40 @@ FROM alerts GROUP BY customerId, case_no
 """
 
 
+def fraud_case_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cases that the stream has closed after reading all messages as one backlog."""
+    job = FraudCaseStream(spark, locations(spark, data_dir))
+    replay(messages(spark, data_dir), job, batches=1)
+    return job.result()
+
+
+FRAUD_CASE_STREAM_SQL = f"""
+WITH txn_history AS ({DATED_MESSAGES_SQL})
+SELECT * EXCLUDE (case_no) FROM ({FRAUD_CASES_SQL}) QUALIFY last_step + 48 <= max(last_step) OVER ()
+"""
+
+
+def compromised_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants that fraud victims paid in the week before the fraud, and whether chance explains their number."""
+    return investigations.compromised_merchants(history(spark, data_dir))
+
+
+COMPROMISED_MERCHANTS_SQL = """
+WITH purchases AS (
+    SELECT *, (SELECT min(step) FROM txn_history WHERE isFraud = 1 AND nameOrig = p.nameOrig) - step AS lead
+    FROM txn_history p
+    WHERE type IN ('PAYMENT', 'DEBIT') AND nameOrig IS NOT NULL AND nameDest IS NOT NULL AND step IS NOT NULL
+), merchants AS (
+    SELECT nameDest AS merchant, count(DISTINCT nameOrig) AS payer_count,
+           count(DISTINCT nameOrig) FILTER (lead BETWEEN 1 AND 168) AS victim_count
+    FROM purchases GROUP BY nameDest
+)
+SELECT *, payer_count * sum(victim_count) OVER () / sum(payer_count) OVER () AS expected_victims,
+       (victim_count - expected_victims) / sqrt(expected_victims) AS excess_score
+FROM merchants QUALIFY victim_count > 0
+"""
+
+
 def pass_through_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that received a large sum and moved about the same sum out within a day, in any number of pieces."""
     return laundering.pass_through_alerts(history(spark, data_dir))

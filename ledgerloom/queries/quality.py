@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import quality
+from ledgerloom.operators import balances, quality
 from ledgerloom.queries.dataset import history
 from ledgerloom.schema import FIELDS
 
@@ -40,7 +40,7 @@ REPEATED_TRANSACTIONS_SQL = "SELECT *, count(*) AS copies FROM txn_history GROUP
 
 def balance_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions whose amount does not match the change in the sender's balance."""
-    return quality.balance_mismatches(history(spark, data_dir))
+    return balances.balance_mismatches(history(spark, data_dir))
 
 
 BALANCE_MISMATCHES_SQL = """
@@ -50,6 +50,23 @@ FROM txn_history WHERE difference <> 0
 """
 
 
+def balance_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose balances do not follow on from one another, a sign of lost or doubled transactions."""
+    return balances.balance_chain_breaks(history(spark, data_dir))
+
+
+BALANCE_CHAIN_BREAKS_SQL = """
+WITH entries AS (
+    SELECT nameOrig AS account, oldbalanceOrg AS opening, newbalanceOrig AS closing FROM txn_history
+    UNION ALL SELECT nameDest, oldbalanceDest, newbalanceDest FROM txn_history
+), changes AS (SELECT * FROM entries WHERE account IS NOT NULL AND opening <> closing),
+unexplained AS (SELECT account, opening FROM changes EXCEPT ALL SELECT account, closing FROM changes)
+SELECT account, (SELECT count(*) FROM changes WHERE account = unexplained.account) AS entry_count,
+       count(*) - 1 AS break_count
+FROM unexplained GROUP BY account HAVING break_count > 0
+"""
+
+
 def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each type's amounts in the latest week have moved from those of the week before."""
     return quality.amount_drift(history(spark, data_dir))

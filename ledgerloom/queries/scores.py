@@ -122,6 +122,38 @@ GROUP BY ALL
 """
 
 
+def risk_tier_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each account stayed in each risk tier, as a compact trail for auditors."""
+    return risk.risk_tier_spells(risk.risk_score_history(history(spark, data_dir)))
+
+
+RISK_TIER_SPELLS_SQL = f"""
+WITH days AS (
+    SELECT *, lag((risk_tier, as_of_step + 24)) OVER account IS DISTINCT FROM (risk_tier, as_of_step) AS begins
+    FROM ({RISK_SCORE_BACKFILL_SQL}) WINDOW account AS (PARTITION BY customerId ORDER BY as_of_step)
+), numbered AS (SELECT *, sum(begins::INT) OVER (PARTITION BY customerId ORDER BY as_of_step) AS spell FROM days)
+SELECT customerId, risk_tier, min(as_of_step) AS first_step, max(as_of_step) AS last_step,
+       max(risk_score) AS peak_score
+FROM numbered GROUP BY customerId, risk_tier, spell
+"""
+
+
+def risk_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether last week's risk tiers foretold which accounts sent labelled fraud this week."""
+    return risk.risk_score_backtest(history(spark, data_dir))
+
+
+RISK_SCORE_BACKTEST_SQL = f"""
+WITH tiers AS ({_RISK_TEMPLATE.format(txn=_HISTORY, times="SELECT max(step) - 168 AS as_of_step FROM txn")}),
+aged AS (SELECT *, (SELECT max(step) FROM txn_history) - step AS age FROM txn_history),
+outcomes AS (SELECT nameOrig, bool_or(age < 168 AND isFraud = 1) AS fraud FROM aged WHERE age < 336 GROUP BY ALL)
+SELECT coalesce(risk_tier, 'Unscored') AS risk_tier, count(*) AS account_count,
+       count(*) FILTER (fraud) AS fraud_account_count, fraud_account_count / account_count * 100 AS fraud_percent,
+       fraud_percent / (SELECT nullif(count(*) FILTER (fraud), 0) / count(*) * 100 FROM outcomes) AS lift
+FROM outcomes LEFT JOIN tiers ON nameOrig IS NOT DISTINCT FROM customerId GROUP BY 1
+"""
+
+
 def risk_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk scores after the topic has been streamed on top of the history, with a restart halfway."""
     job = RiskStream(spark, locations(spark, data_dir))

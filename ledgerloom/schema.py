@@ -33,6 +33,11 @@ MESSAGE = (
 )
 MESSAGE_ID = ("msg_partition", "msg_offset")
 
+# A row of the history can also tell which message or which line of a CSV export it came from. That lets a load
+# which is run again skip what it has stored already.
+CSV_LINE_ID = "csv_line_id"
+ARCHIVED = StructType([*TRANSACTION, *(MESSAGE[name] for name in MESSAGE_ID)]).add(CSV_LINE_ID, LongType())
+
 # Values of `type` that the rules name. Other values occur and are treated as types of their own.
 TRANSFER = "TRANSFER"
 CASH_OUT = "CASH_OUT"

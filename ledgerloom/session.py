@@ -37,6 +37,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy, even if dynamic allocation has granted only a few executors so far."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings for the length of a `with` block, then restore what was there.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerloom.plans.scratch import Saved, save
 from ledgerloom.plans.skew import lookup_join
 from ledgerloom.plans.splits import spread_if_small
-from ledgerloom.schema import FIELDS, INTEGER_FIELDS, MONEY_FIELDS
+from ledgerloom.schema import CSV_LINE_ID, FIELDS, INTEGER_FIELDS, MONEY_FIELDS
 from ledgerloom.session import using_settings
 from ledgerloom.storage import Folder
 
@@ -32,8 +32,13 @@ class CheckedExports:
 
     def transactions(self) -> DataFrame:
         """One row per data line of the accepted files. No value is null."""
+        return self.accepted_lines().select(*FIELDS)
+
+    def accepted_lines(self) -> DataFrame:
+        """The `transactions`, each with an id that is a hash of its file and its line number."""
         sound = self.lines.rows.where(F.col("reason").isNull())
-        return lookup_join(sound, self.aborted, ["file_id"], "anti").select(*FIELDS)
+        accepted = lookup_join(sound, self.aborted, ["file_id"], "anti")
+        return accepted.select(*FIELDS, F.xxhash64("file_id", "line_no").alias(CSV_LINE_ID))
 
     def rejected_lines(self) -> DataFrame:
         """Every faulty line with its text, the `reason` and the first missing or bad field."""

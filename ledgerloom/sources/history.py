@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.schema import FIELDS, TRANSACTION
+from ledgerloom.schema import TRANSACTION
 from ledgerloom.session import using_settings
 from ledgerloom.storage import Folder
 
@@ -18,13 +18,13 @@ def listing_settings(spark: SparkSession) -> dict[str, int]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The eleven fields of an archive, in declared order and types, whatever its folder layout."""
+def read_history(spark: SparkSession, path: str, schema: StructType = TRANSACTION) -> DataFrame:
+    """The fields of an archive, in declared order and types, whatever its folder layout."""
     root = Folder(spark, path)
     entries = root.count("[^_.]*")
     if entries == root.count("step=*"):
-        return read_step_folders(spark, path).select(*FIELDS)
-    return _read_nested(spark, path)
+        return read_step_folders(spark, path, schema).select(*schema.fieldNames())
+    return _read_nested(spark, path, schema)
 
 
 def read_step_folders(spark: SparkSession, path: str, schema: StructType = TRANSACTION) -> DataFrame:
@@ -49,10 +49,10 @@ def write_history(txn: DataFrame, path: str, mode: str = "errorifexists", rows_p
         writer.parquet(path, mode=mode, partitionBy="step")
 
 
-def _read_nested(spark: SparkSession, path: str) -> DataFrame:
+def _read_nested(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read files at any depth. That turns partition discovery off, so steps in folder names are recovered."""
     with using_settings(spark, listing_settings(spark)):
-        rows = spark.read.schema(TRANSACTION).parquet(path, recursiveFileLookup=True)
+        rows = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
     file = F.col("_metadata.file_path")
     if rows.where(file.contains("/step=")).isEmpty():
         return rows

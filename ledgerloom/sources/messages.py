@@ -1,7 +1,10 @@
 """The JSON envelope in which transactions travel, and the bare JSON in which alerts do."""
 
 import json
+import math
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +26,7 @@ COMPACT_OPENING = f'{{"schema":{json.dumps(WIRE_SCHEMA, separators=(",", ":"))},
 SPACED_OPENING = f'{{"schema": {json.dumps(WIRE_SCHEMA)}, "payload":'
 
 # Spark would read a quoted "NaN" or "Infinity" as a number. Here it is text, like any other quoted value.
-QUOTED_NON_NUMBER = rf'("(?:{"|".join(MONEY_FIELDS)})"\s*:\s*)"(?:NaN|[+-]?INF|[+-]?Infinity)"'
+QUOTED_NON_NUMBER = r'\s*:\s*"(?:NaN|[+-]?INF|[+-]?Infinity)"'
 
 
 def encode_transactions(txn: DataFrame) -> DataFrame:
@@ -43,12 +46,14 @@ def decode_rows(records: DataFrame, schema: StructType | str, key: str = "key")
     )
 
 
-def decode_transactions(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def decode_transactions(messages: DataFrame, keep: Sequence[str] = (), types: Sequence[str] = ()) -> DataFrame:
     """One row per message, from a table or a stream: the `keep` columns and the eleven fields.
 
     Decoding never fails. An unreadable message gives eleven nulls and an unreadable field gives one.
+    A caller that looks at some `types` only can name them. Messages whose text shows that they are of another
+    type then give nulls as well, which saves parsing them.
     """
-    return _with_envelope(messages).select(*keep, "envelope.payload.*")
+    return _parse(messages, types).select(*keep, *FIELDS)
 
 
 def diagnose_messages(messages: DataFrame) -> DataFrame:
@@ -56,42 +61,48 @@ def diagnose_messages(messages: DataFrame) -> DataFrame:
 
     For an INCOMPLETE message, `null_fields` lists the fields that it lacks.
     """
-    payload = F.col("envelope.payload")
-    lacking = F.concat_ws(",", *[F.when(payload[name].isNull(), name) for name in FIELDS])
+    lacking = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in FIELDS])
     reason = (
         F.when(F.col("value").isNull() | (F.length("value") == 0), "EMPTY")
         .when(F.col("envelope").isNull(), "NOT_JSON")
-        .when(payload.isNull(), "NO_PAYLOAD")
+        .when(F.col("envelope.payload").isNull(), "NO_PAYLOAD")
         .when(lacking != "", "INCOMPLETE")
     )
-    return _with_envelope(messages).select(
+    return _parse(messages).select(
         *messages.columns,
-        "envelope.payload.*",
+        *FIELDS,
         reason.alias("reason"),
         F.when(reason == "INCOMPLETE", lacking).alias("null_fields"),
     )
 
 
-def _with_envelope(messages: DataFrame) -> DataFrame:
-    """Add the parsed `envelope`, which is null unless the value is exactly one well-formed JSON object.
+def _parse(messages: DataFrame, types: Sequence[str] = ()) -> DataFrame:
+    """Add the eleven fields and the `envelope`, which is null unless the value is one well-formed JSON object.
 
     On its own, `from_json` ignores what follows an object and cannot tell broken JSON from a missing member.
     Parsing the value as the first of two list items exposes both. The generator keeps later filters from being
     pushed into the parse, which would repeat it once per filtered field.
     """
-    text = F.col("envelope")
-    suspect = text.contains('NaN"') | text.contains('INF"') | text.contains('Infinity"')
-    text = F.when(suspect, F.regexp_replace(text, QUOTED_NON_NUMBER, "$1null")).otherwise(text)
-    items = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(ENVELOPE), {"allowSingleQuotes": "false"}
-    )
+    listed = F.concat(F.lit("["), "text", F.lit(",null]"))
+    if types:
+        # A type is either spelled out in the text or written with escapes.
+        listed = F.when(reduce(operator.or_, map(F.col("text").contains, (*types, "\\"))), listed)
+    items = F.from_json(listed, ArrayType(ENVELOPE), {"allowSingleQuotes": "false"})
     return (
-        messages.withColumn("envelope", _without_usual_schema(F.col("value")).cast("string"))
-        .withColumn("envelope", F.explode(F.array(items)))
-        .withColumn("envelope", F.when(F.size("envelope") == 2, F.get("envelope", 0)))
+        messages.withColumn("text", _without_usual_schema(F.col("value")).cast("string"))
+        .withColumn("items", F.explode(F.array(items)))
+        .withColumn("envelope", F.when(F.size("items") == 2, F.get("items", 0)))
+        .select("*", "envelope.payload.*")
+        .withColumns({name: _unless_quoted(name) for name in MONEY_FIELDS})
     )
 
 
+def _unless_quoted(name: str) -> Column:
+    """A parsed sum of money, or null if it is not finite and the `text` has it in quotes."""
+    quoted = F.col("text").rlike(f'"{name}"{QUOTED_NON_NUMBER}')
+    return F.when((F.abs(name) < math.inf) | F.isnull(name) | ~quoted, F.col(name))
+
+
 def _without_usual_schema(value: Column) -> Column:
     """Cut the schema off a message that opens in a known way, which spares the parser from skipping it."""
     shortened = [

@@ -2,12 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # Standard CSV with text kept as it is: inner quotes are doubled and outer spaces survive.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def single_row(spark: SparkSession, **values: Column) -> DataFrame:
+    """A table of one row. Unlike one made from Python objects, it is written without starting Python workers."""
+    return spark.range(1, numPartitions=1).select(*[value.alias(name) for name, value in values.items()])
+
+
 def replace_result(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path`, and return the stored rows."""
     rows.write.parquet(path, mode="overwrite")

@@ -1,7 +1,8 @@
 """Topics: on Kafka, or as a folder of message files where there is no broker. Both give `MESSAGE` rows."""
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,11 +47,13 @@ class KafkaTopic:
 
     brokers: str
     name: str
+    # Can hold credentials, so it is left out when the topic is logged.
+    client_settings: Mapping[str, str] = field(default_factory=dict, repr=False)
     messages_per_task: int = 1_000_000
 
     def read_options(self, subscription: Subscription | None = None) -> dict[str, str]:
         options = {
-            "kafka.bootstrap.servers": self.brokers,
+            **self._client_options(),
             "subscribe": self.name,
             "maxRecordsPerPartition": str(self.messages_per_task),
         }
@@ -61,7 +64,7 @@ class KafkaTopic:
         return options
 
     def write_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **PRODUCER_OPTIONS}
+        return {"topic": self.name, **PRODUCER_OPTIONS, **self._client_options()}
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.as_messages(spark.read.load(format="kafka", **self.read_options()))
@@ -85,6 +88,10 @@ class KafkaTopic:
             "value",
         )
 
+    def _client_options(self) -> dict[str, str]:
+        settings = {"bootstrap.servers": self.brokers, **self.client_settings}
+        return {f"kafka.{name}": value for name, value in settings.items()}
+
 
 @dataclass(frozen=True)
 class FolderTopic:

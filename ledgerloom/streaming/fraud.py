@@ -1,6 +1,7 @@
 """Live fraud alerts: bare ones for downstream systems, enriched ones for triage, and those of the learned model."""
 
 import logging
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from ledgerloom.sources.batch_log import BatchLog
 from ledgerloom.sources.history import read_history
 from ledgerloom.sources.messages import decode_rows, encode_rows
 from ledgerloom.sources.profiles import read_profiles
+from ledgerloom.sources.results import single_row
 from ledgerloom.streaming.job import BatchwiseJob, StreamJob
 
 log = logging.getLogger(__name__)
@@ -37,6 +39,9 @@ class FraudStream(BatchwiseJob):
         """Messages, rule hits and hits per hundred messages, for each batch that had messages."""
         return BatchLog(self.spark, self.path, "total_count long, flagged_count long, fraud_rate double")
 
+    def watched_types(self) -> Sequence[str]:
+        return self.policies.fraud.types
+
     def transform(self, txn: DataFrame) -> DataFrame:
         # Unflagged messages are needed only for their number, so the batch holds them as nulls.
         return txn.select(F.when(is_suspicious(self.policies.fraud), F.struct(*FIELDS)).alias("alert"))
@@ -48,9 +53,9 @@ class FraudStream(BatchwiseJob):
         flagged = self.at.topic(FRAUD_TOPIC).publish(encode_rows(alerts, key="nameOrig"))
         total = received.get["count"]
         if total:
-            counts = {"total_count": F.lit(total).cast("long"), "flagged_count": F.lit(flagged).cast("long")}
-            row = self.spark.range(1, numPartitions=1).withColumns(counts)
-            self.metrics.write(batch_id, row.withColumn("fraud_rate", percent("flagged_count", "total_count")))
+            messages, hits = F.lit(total).cast("long"), F.lit(flagged).cast("long")
+            row = single_row(self.spark, total_count=messages, flagged_count=hits, fraud_rate=percent(hits, messages))
+            self.metrics.write(batch_id, row)
             log.info("Batch %d: flagged %d of %d messages.", batch_id, flagged, total)
 
     def result(self) -> DataFrame:
@@ -99,6 +104,9 @@ class EnrichedFraudStream(BatchwiseJob):
         self.context.write(current + 1, known.withColumnRenamed("customerId", "account"), temporary=True)
         self.context.expire(before=current)
 
+    def watched_types(self) -> Sequence[str]:
+        return self.policies.fraud.types
+
     def transform(self, txn: DataFrame) -> DataFrame:
         alerts = flag_fraud(txn, self.policies.fraud)
         return alerts.select(*MESSAGE_ID, "step", "amount", F.col("nameOrig").alias("customerId"), "nameDest")

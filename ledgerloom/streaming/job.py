@@ -2,7 +2,7 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,6 +14,7 @@ from ledgerloom.session import using_settings
 from ledgerloom.sources.messages import decode_transactions
 from ledgerloom.sources.topics import EARLIEST, Subscription, has_position
 from ledgerloom.storage import Folder
+from ledgerloom.streaming.progress import watch
 from ledgerloom.streaming.settings import MOUNTED_CHECKPOINT, STATE_ON_DISK
 
 # A query copies the session's settings as it starts, so jobs with settings of their own start one at a time.
@@ -69,17 +70,17 @@ class StreamJob(ABC):
 
     def catch_up(self) -> DataFrame:
         """Work off the waiting messages, and return the `result`."""
-        query = self.start_backlog()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        watch(self.start_backlog())
         return self.result()
 
     def prepare(self) -> None:
         """Store whatever the job needs before its first batch. Called at every start."""
         Folder(self.spark, self.path).create()
 
+    def watched_types(self) -> Sequence[str]:
+        """The only transaction types that the job looks at, if there are such. Others may reach it as nulls."""
+        return ()
+
     @abstractmethod
     def transform(self, txn: DataFrame) -> DataFrame:
         """The streaming plan over decoded messages, which still have their partition, offset and `msg_time`."""
@@ -114,7 +115,8 @@ class StreamJob(ABC):
         """The streaming plan, which is built once however often this job is resumed."""
         if subscription not in self._plans:
             messages = self.at.topic(RAW_TOPIC).subscribe(self.spark, subscription)
-            self._plans[subscription] = self.transform(decode_transactions(messages, [*MESSAGE_ID, "msg_time"]))
+            txn = decode_transactions(messages, [*MESSAGE_ID, "msg_time"], self.watched_types())
+            self._plans[subscription] = self.transform(txn)
         return self._plans[subscription]
 
     def _refuse_foreign_output(self) -> None:

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerloom.operators.periods import in_steps_of
-from ledgerloom.schema import FIELDS, MESSAGE, MESSAGE_ID, TRANSACTION
+from ledgerloom.schema import ARCHIVED, FIELDS, MESSAGE_ID
 from ledgerloom.sources.history import read_history, read_step_folders, write_history
 from ledgerloom.storage import Folder, OwnFolder
 from ledgerloom.streaming.job import BatchwiseJob
@@ -29,8 +28,7 @@ class LandingStream(BatchwiseJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if not self._is_first_attempt(batch_id):
-            schema = StructType([TRANSACTION["step"], *(MESSAGE[name] for name in MESSAGE_ID)])
-            nearby = read_step_folders(self.spark, self.path, schema).where(in_steps_of(batch) | F.isnull("step"))
+            nearby = read_step_folders(self.spark, self.path, ARCHIVED).where(in_steps_of(batch) | F.isnull("step"))
             batch = batch.join(nearby, list(MESSAGE_ID), "anti").select(*batch.columns)
         write_history(batch, self.path, mode="append", rows_per_file=self.rows_per_file)
 

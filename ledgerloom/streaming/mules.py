@@ -1,5 +1,6 @@
 """Money mules: a transfer into an account, soon followed by a cash-out of the same amount from it."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from ledgerloom.rules import DAY_STEPS, Policies
 from ledgerloom.schema import CASH_OUT, MESSAGE_ID, TRANSFER
 from ledgerloom.sources.batch_log import BatchLog
 from ledgerloom.sources.messages import decode_transactions
+from ledgerloom.sources.results import single_row
 from ledgerloom.streaming.job import StreamJob
 from ledgerloom.streaming.settings import NO_EMPTY_BATCHES
 
@@ -28,8 +30,9 @@ class MuleStream(StreamJob):
     """Logs each pair of a transfer and a matching cash-out 0 to 24 steps later, whichever arrives first.
 
     A message waits for partners for `memory` after its arrival, or for good if that is None. The join key is
-    account, amount and day, so a busy account spreads over its amounts. Keys that are hot even so, going by the
-    messages on the topic at the first start, are split over a grid of lanes in which each pair meets once.
+    account, amount and day, so a busy account spreads over its amounts. Keys that are hot even so are split over
+    a grid of lanes in which each pair meets once. They are found in `traffic`, a table of typical messages, which
+    by default is what the topic holds at the first start.
     """
 
     name = "mule_pairs"
@@ -37,10 +40,16 @@ class MuleStream(StreamJob):
     settings = NO_EMPTY_BATCHES
 
     def __init__(
-        self, spark: SparkSession, at: Locations, policies: Policies = Policies(), memory: str | None = "7 days"
+        self,
+        spark: SparkSession,
+        at: Locations,
+        policies: Policies = Policies(),
+        memory: str | None = "7 days",
+        traffic: DataFrame | None = None,
     ):
         super().__init__(spark, at, policies)
         self.memory = memory
+        self.traffic = traffic
 
     @cached_property
     def hot_keys(self) -> HotKeys:
@@ -50,13 +59,15 @@ class MuleStream(StreamJob):
         if stored.batch_ids():
             hashes, lanes = stored.read_batches([0]).first()
             return HotKeys(keys, dict(zip(hashes, lanes)))
-        waiting = self.at.topic(RAW_TOPIC).read(self.spark)
-        hot = HotKeys.find(waiting, keys, derive=lambda messages: _legs(decode_transactions(messages)))
+        traffic = self.at.topic(RAW_TOPIC).read(self.spark) if self.traffic is None else self.traffic
+        hot = HotKeys.find(traffic, keys, derive=lambda messages: _legs(decode_transactions(messages)))
         hashes, lanes = F.lit(list(hot.lanes)), F.lit(list(hot.lanes.values()))
-        columns = {"hashes": hashes.cast("array<long>"), "lanes": lanes.cast("array<int>")}
-        stored.write(0, self.spark.range(1, numPartitions=1).withColumns(columns))
+        stored.write(0, single_row(self.spark, hashes=hashes.cast("array<long>"), lanes=lanes.cast("array<int>")))
         return hot
 
+    def watched_types(self) -> Sequence[str]:
+        return TRANSFER, CASH_OUT
+
     def transform(self, txn: DataFrame) -> DataFrame:
         day = day_of(F.col("step"))
         transfers = self._side(txn, TRANSFER, days=F.array(day, day + 1)).withColumnRenamed("sender", "source_account")

@@ -8,13 +8,18 @@ from ledgerloom.plans.skew import BROADCAST_ROWS_SETTING, LANE_ROWS_SETTING
 from ledgerloom.session import build_session, using_settings
 from tests.building import unruly_bank, write_bank
 
+# The tests run many tiny plans, for which the optimising compiler costs more than it saves.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         "ledgerloom-tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[*,2]",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -1,10 +1,12 @@
 """Checking and loading CSV files."""
 
 import csv
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
+from ledgerloom.jobs.archive import compact_history
 from ledgerloom.jobs.intake import ingest_csv, publish_csv
 from ledgerloom.locations import RAW_TOPIC
 from ledgerloom.schema import FIELDS
@@ -79,6 +81,17 @@ def test_ingest_writes_step_folders_and_reports_aborted_files(spark, at, exports
     assert spark.read.parquet(at.path("rejected_lines")).first().line.startswith("3,PAYMENT,?,")
 
 
+def test_ingest_loads_each_line_once_even_across_a_compaction(spark, at, exports):
+    folder = Path(exports(first=csv_text([txn(1), txn(1)]), second=csv_text([txn(1), txn(2, amount="?")])))
+    ingest_csv(spark, at, str(folder))
+    compact_history(spark, at, at.path("compacted"))
+    (folder / "first").write_text(csv_text([txn(1), txn(1), txn(3)]))
+    (folder / "second").write_text(csv_text([txn(1), txn(2)]))
+    moved = replace(at, overrides={"history": at.path("compacted")})
+    for _ in range(2):
+        assert_rows(ingest_csv(spark, moved, str(folder)).groupBy("step").count(), [(1, 3), (2, 1), (3, 1)])
+
+
 def test_publish_reports_how_many_messages_it_sent(spark, at, exports):
     assert publish_csv(spark, at, exports(sound=csv_text([txn()] * 3), faulty="step\n1\n")) == 3
     assert_rows(decode_transactions(at.topic(RAW_TOPIC).read(spark), ["key"]), [(None, *txn().values())] * 3)

@@ -70,6 +70,12 @@ def test_fields_are_found_by_exact_name_in_any_order(spark):
     assert_rows(decoded, [txn(amount=7.0).values(), txn(amount=float("nan"), sender=None).values()])
 
 
+def test_naming_types_skips_only_messages_that_cannot_be_of_one(spark):
+    escaped = envelope(txn(1, "TRANSFER")).replace(b"TRANSFER", rb"\u0054RANSFER")
+    decoded = decode_transactions(messages(spark, [escaped, txn(2, "TRANSFER"), txn(3), None]), types=["TRANSFER"])
+    assert_rows(decoded.select("step", "type"), [(1, "TRANSFER"), (2, "TRANSFER"), (None, None), (None, None)])
+
+
 def test_transactions_survive_a_trip_over_a_topic(spark, at):
     rows, topic = history(spark, AWKWARD_ROWS), at.topic(RAW_TOPIC)
     topic.publish(encode_transactions(rows))
@@ -110,6 +116,14 @@ def test_kafka_options_and_columns(spark):
     assert KafkaTopic.as_messages(records).schema.simpleString() == MESSAGE.simpleString()
 
 
+def test_kafka_client_settings_are_passed_on_but_never_printed():
+    # The password is made up for the test.
+    at = Locations("/site", brokers="broker:9092", kafka_settings={"ssl.key.password": "made-up", "acks": "1"})
+    topic = at.topic(RAW_TOPIC)
+    assert topic.read_options()["kafka.ssl.key.password"] == "made-up" and topic.write_options()["kafka.acks"] == "1"
+    assert "made-up" not in f"{at} {topic}"
+
+
 def test_an_unknown_starting_point_is_refused():
     with pytest.raises(ValueError, match="starting"):
         Subscription("/checkpoint", "yesterday")

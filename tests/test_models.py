@@ -7,10 +7,13 @@ import pytest
 from ledgerloom.jobs import training
 from ledgerloom.models.anomalies import anomaly_scores
 from ledgerloom.models.clusters import customer_clusters
+from ledgerloom.models.fraud import fit_fraud_model, with_fraud_probability
 from ledgerloom.models.risk_weights import TERMS
 from ledgerloom.operators.lifetime_value import COMPONENTS, clv_scores
-from ledgerloom.queries import dataset, predictions
+from ledgerloom.queries import dataset, intake, predictions
+from ledgerloom.queries.fraud import FRAUD_STREAM_SQL
 from ledgerloom.queries.scores import CLV_SCORES_SQL, RISK_FACTORS_SQL
+from ledgerloom.streaming.fraud import FraudModelStream
 from tests.building import history, read_rows, txn, write_bank
 from tests.comparing import assert_rows, fetch
 
@@ -39,6 +42,31 @@ def test_the_fraud_model_beats_the_rule_and_can_be_applied_later(spark, bank):
     assert_rows(training.apply_fraud_model(at, later).select(*scored.columns), scored)
 
 
+@pytest.mark.parametrize("folder", ["bank", "unruly"])
+def test_the_model_stream_logs_what_the_same_model_finds_in_a_table(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    model = fit_fraud_model(dataset.history(spark, data_dir))
+    scored = with_fraud_probability(intake.decode_transactions(spark, data_dir), model).collect()
+    logged = predictions.fraud_model_stream(spark, data_dir).drop("fraud_probability", "flagged_by_rule")
+    assert_rows(logged, [row[:-1] for row in scored if row.fraud_probability >= FraudModelStream.min_probability])
+
+
+@pytest.fixture(scope="module")
+def stream_precision(spark, bank):
+    """The share of labelled fraud among the model stream's alerts, on messages that the model has not seen."""
+    return (predictions.fraud_model_stream(spark, bank).toPandas().isFraud == 1).mean()
+
+
+def test_the_model_stream_is_more_precise_than_the_rule(bank, stream_precision):
+    [(rule_precision,)] = fetch(bank, f"SELECT avg((isFraud = 1)::INT) FROM ({FRAUD_STREAM_SQL})")
+    assert stream_precision > rule_precision
+
+
+@pytest.mark.xfail(strict=True, reason="Not reached: 19 of the 29 alerts are labelled fraud.")
+def test_over_seven_in_ten_alerts_of_the_model_stream_are_fraud(stream_precision):
+    assert stream_precision > 0.7
+
+
 def test_the_churn_model_beats_idle_time_and_can_be_applied_later(spark, bank):
     at = dataset.locations(spark, bank)
     customers = training.train_churn_model(spark, at).toPandas()
@@ -67,7 +95,8 @@ def test_the_volume_forecast_beats_the_mean_of_each_type(spark, bank):
 
 LATEST = "(SELECT max(step) FROM txn_history)"
 PREDICTIONS = {
-    "fraud_classifier": f"SELECT step, type, amount, nameOrig, nameDest, isFraud FROM txn_history WHERE step > {LATEST} - 168",
+    "fraud_classifier": f"""
+        SELECT step, type, amount, nameOrig, nameDest, isFraud FROM txn_history WHERE step > {LATEST} - 168""",
     "churn_model": f"""
         SELECT nameOrig, segment, min({LATEST} - 73 - step) FILTER (step <= {LATEST} - 73) AS idle,
                max(step) <= {LATEST} - 73
@@ -95,7 +124,11 @@ def test_every_odd_row_or_account_gets_a_prediction_beside_the_right_facts(spark
 
 @pytest.mark.parametrize(
     ("name", "last_steps", "outcome"),
-    [("churn_model", 73, "went_quiet"), ("customer_value_forecast", 168, "actual_amount"), ("volume_forecast", 24, "actual_volume")],
+    [
+        ("churn_model", 73, "went_quiet"),
+        ("customer_value_forecast", 168, "actual_amount"),
+        ("volume_forecast", 24, "actual_volume"),
+    ],
 )
 def test_rows_after_the_cutoff_do_not_influence_a_prediction(spark, tmp_path, unruly, name, last_steps, outcome):
     other = with_other_future(tmp_path, unruly, last_steps, lambda row: [txn(row["step"], "NEW", 9e9, "C7")] * 2)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.fraud import flag_fraud
 from ledgerloom.operators.periods import trailing_window
 from ledgerloom.plans.ordering import with_running_max, with_running_sum
-from ledgerloom.plans.scratch import CHECKPOINT_SETTING, save, shared_root
+from ledgerloom.plans.scratch import CHECKPOINT_SETTING, discarding_saved, save, shared_root
 from ledgerloom.plans.skew import LANE, HotKeys, lookup_join
 from ledgerloom.queries import dataset, fraud, intake, network, scores
 from ledgerloom.session import using_settings
@@ -93,8 +93,17 @@ def test_running_aggregates_carry_across_blocks_and_gaps(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_root(cluster({CHECKPOINT_SETTING: "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_root(cluster({}))
+
+
+def test_only_tables_saved_within_a_block_are_discarded_with_it(spark):
+    earlier = save(spark.range(1))
+    with discarding_saved():
+        within = save(earlier.rows)
+        save(within.rows).discard()
+    assert earlier.folder.exists() and not within.folder.exists()

@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.scoring import risk_tier, value_tier
+from ledgerloom.operators.balances import balance_mismatches
 from ledgerloom.operators.churn import churn_alert_backtest, churn_alerts
 from ledgerloom.operators.compliance import compliance_summary
 from ledgerloom.operators.dormancy import dormancy_report
 from ledgerloom.operators.fraud import flag_fraud, fraud_threshold_sweep
 from ledgerloom.operators.lifetime_value import clv_scores
-from ledgerloom.operators.quality import balance_mismatches, history_quality_report
+from ledgerloom.operators.quality import history_quality_report
 from ledgerloom.operators.risk import risk_score_history, risk_scores
 from ledgerloom.rules import ChurnRule, FraudRule, Policies, RiskPolicy, ValuePolicy
 from tests.building import history, suspicious, txn

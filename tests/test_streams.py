@@ -1,6 +1,7 @@
 """Streaming behaviour that a final result does not show: crashes, replays, lateness, memory and scheduling."""
 
 import json
+import logging
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -16,6 +17,8 @@ from ledgerloom.operators.compliance import daily_summary, merge_summaries
 from ledgerloom.sources.batch_log import RunningTotals
 from ledgerloom.sources.history import write_history
 from ledgerloom.sources.messages import encode_transactions
+from ledgerloom.sources.topics import has_position
+from ledgerloom.streaming.cases import FraudCaseStream
 from ledgerloom.streaming.churn import ChurnStream, ChurnVerdictStream
 from ledgerloom.streaming.dormancy import DormancyStream
 from ledgerloom.streaming.fraud import EnrichedFraudStream, FraudStream
@@ -54,7 +57,10 @@ def crash_in(job, crashing_batch, done=lambda batch: batch):
     "kind", [LandingStream, EnrichedFraudStream, ChurnStream, SummaryStream, EdgeStream, RiskStream, DormancyStream]
 )
 def test_a_batch_replayed_after_a_crash_changes_nothing(spark, at, kind):
-    days = [[suspicious(step=80), txn(80, "CASH_OUT", sender="C3")], [suspicious(step=130), txn(130, "CASH_OUT", 5.0, "C2")]]
+    days = [
+        [suspicious(step=80), txn(80, "CASH_OUT", sender="C3")],
+        [suspicious(step=130), txn(130, "CASH_OUT", 5.0, "C2")],
+    ]
     unbroken, broken = (replace(at, root=at.path(name)) for name in ("unbroken", "broken"))
     for site in (unbroken, broken):
         write_history(history(spark, [txn(1, sender="C2"), txn(1, sender="C4")] * 5), site.history)
@@ -117,6 +123,16 @@ def test_a_running_fraud_stream_publishes_only_hits_and_logs_only_batches_with_m
     assert_rows(job.result(), [("C1", *suspicious().values())])
 
 
+def test_a_batch_without_messages_or_without_alerts_leaves_nothing_behind(spark, at):
+    fraud, churn = FraudStream(spark, at), ChurnStream(spark, at)
+    messages(spark).write.parquet(at.topic(RAW_TOPIC).path)
+    fraud.catch_up()
+    assert has_position(spark, fraud.checkpoint) and not list(Path(fraud.path).iterdir())
+    publish(spark, at, [txn()])
+    assert churn.catch_up().isEmpty() and not list(Path(churn.path).iterdir())
+    assert sorted(path.name for path in Path(at.path("topics")).iterdir()) == [FRAUD_TOPIC, RAW_TOPIC]
+
+
 def test_a_cap_splits_the_backlog_into_batches(spark, at):
     for _ in range(2):
         publish(spark, at, [txn()])
@@ -179,6 +195,28 @@ def test_a_window_closes_one_hour_after_its_end_and_is_forgotten(spark, at):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 4
 
 
+def test_live_state_is_kept_on_disk_and_late_rows_are_reported(spark, at, caplog):
+    caplog.set_level(logging.INFO, "ledgerloom")
+    job = ChurnStream(spark, at)
+    for step in (100, 13):
+        publish(spark, at, [txn(step)])
+        job.catch_up()
+    assert list(Path(job.checkpoint).glob("state/**/*.changelog"))
+    assert "Batch 0: 1 messages" in caplog.text and "Batch 1: dropped 2 updates" in caplog.text
+
+
+def test_a_late_alert_joins_two_open_cases_and_a_case_is_logged_once(spark, at):
+    days = [
+        [suspicious(step=-20), suspicious(step=10), suspicious(step=10, sender=None), txn(5000)],
+        [suspicious(step=4, isFraud=1), suspicious(step=35), suspicious(step=None)],
+        [suspicious(step=58, sender="C-clock")],
+        [suspicious(step=5), suspicious(step=83, sender="C-clock")],
+    ]
+    job = FraudCaseStream(spark, at)
+    replay(messages(spark, *days), job)
+    assert_rows(job.result().drop("total_amount"), [("C1", -20, 10, 3, 1), (None, 10, 10, 1, 0), ("C1", 35, 35, 1, 0)])
+
+
 def test_copies_are_dropped_within_the_memory_however_old_their_step(spark, at):
     job = UniqueTransactionStream(spark, at, memory="3 days")
     first, wild, late = txn(amount=0.0, sender=None), txn(10**6), txn(-5)
@@ -193,9 +231,11 @@ def test_mule_legs_pair_in_either_order_within_the_memory(spark, at):
         return txn(step, "CASH_OUT", sender="C-mule")
 
     job = MuleStream(spark, at, memory="3 days")
-    replay(messages(spark, [cash_out(47), cash_out(48)], [transfer(None, "C-mule", 23), cash_out(22), cash_out(23)]), job)
+    days = [cash_out(47), cash_out(48)], [transfer(None, "C-mule", 23), cash_out(22), cash_out(23)]
+    replay(messages(spark, *days), job)
     replay(messages(spark, [cash_out(30)], first_day=30), job)
-    assert_rows(job.result().select("source_account", "transfer_step", "cash_out_step"), [(None, 23, 23), (None, 23, 47)])
+    pairs = job.result().select("source_account", "transfer_step", "cash_out_step")
+    assert_rows(pairs, [(None, 23, 23), (None, 23, 47)])
 
 
 def test_refreshed_context_reaches_later_alerts_only(spark, at):
