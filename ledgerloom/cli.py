@@ -2,16 +2,18 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs import analyses, archive, end_to_end, intake, marts, reports, scoring, training
 from ledgerloom.locations import RAW_TOPIC, Locations
+from ledgerloom.operators.compliance import summary_head
 from ledgerloom.operators.dormancy import most_dormant
 from ledgerloom.operators.lifetime_value import top_clv
 from ledgerloom.operators.risk import top_risk
 from ledgerloom.plans.scratch import discarding_saved
+from ledgerloom.queries.catalog import QUERIES
 from ledgerloom.rules import Policies
 from ledgerloom.session import build_session
 from ledgerloom.sources.topics import EARLIEST, LATEST, read_capture
@@ -117,7 +119,9 @@ class Commands:
 
     def risk(self) -> DataFrame:
         """Replace the risk scores and the daily summary."""
-        return top_risk(scoring.score_risk(self.spark, self.at, self.policies.risk))
+        scores = scoring.score_risk(self.spark, self.at, self.policies.risk)
+        summary_head(self.spark.read.parquet(self.at.path("daily_summary"))).show()
+        return top_risk(scores)
 
     def risk_backfill(self) -> DataFrame:
         """Store the risk scores of every day of the history."""
@@ -170,14 +174,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     def add(method: Callable[[Commands], DataFrame | None]) -> argparse.ArgumentParser:
         command = commands.add_parser(method.__name__.replace("_", "-"), help=method.__doc__)
+        command.description = method.__doc__
         command.set_defaults(method=method)
         return command
 
     for method in (Commands.ingest, Commands.publish, Commands.reconcile, Commands.run_all):
         add(method).add_argument("exports", help="CSV file, or folder of CSV files")
 
-    stream = add(Commands.stream)
-    stream.add_argument("name", choices=STREAMS)
+    stream = _with_choice(add(Commands.stream), STREAMS)
     pace = stream.add_mutually_exclusive_group()
     pace.add_argument("--interval", help='time between batches, such as "10 seconds"')
     pace.add_argument("--backlog", action="store_true", help="process the waiting messages and stop")
@@ -185,8 +189,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-messages", type=int, nargs="?", const=DEFAULT_MESSAGE_CAP, help="cap per batch")
     stream.add_argument("--state-partitions", type=int, help="partitions of a new checkpoint's state")
 
-    rerun = add(Commands.replay)
-    rerun.add_argument("name", choices=STREAMS)
+    rerun = _with_choice(add(Commands.replay), STREAMS)
     rerun.add_argument("capture", help="Parquet table of messages")
     rerun.add_argument("--batches", type=int, help="share the days out over this many batches")
 
@@ -195,8 +198,8 @@ def build_parser() -> argparse.ArgumentParser:
     report.add_argument("--csv-parts", action="store_true", help="export in parallel, as several sorted files")
 
     add(Commands.compact).add_argument("target", help="new folder for the compacted history")
-    add(Commands.analyze).add_argument("name", choices=analyses.ANALYSES)
-    add(Commands.train).add_argument("name", choices=MODELS)
+    _with_choice(add(Commands.analyze), {name: QUERIES[name] for name in analyses.ANALYSES})
+    _with_choice(add(Commands.train), MODELS)
     for method in (
         Commands.alert_context,
         Commands.quarantine,
@@ -225,6 +228,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
             preview.show(truncate=40)
 
 
+def _with_choice(command: argparse.ArgumentParser, choices: Mapping[str, object]) -> argparse.ArgumentParser:
+    """Make the command take a `name`, and explain each one in its help by the first line of its docstring."""
+    command.add_argument("name", choices=choices, metavar="NAME", help="one of the names below")
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}\n    {choice.__doc__.splitlines()[0]}" for name, choice in choices.items())
+    return command
+
+
 def _name_and_value(text: str) -> tuple[str, str]:
     name, _, value = text.partition("=")
     if not (name and value):

@@ -44,13 +44,13 @@ def risk_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each customer was expected to send in the latest week."""
+    """How much money each customer is expected to send in a week, forecast from the weeks before."""
     txn = history(spark, data_dir)
     return forecast_value(txn, cutoff=(latest_step(txn) or 0) - WEEK_STEPS)
 
 
 def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many transactions of each type were expected in each of the latest 24 hours."""
+    """How many transactions of each type are expected in each of 24 hours, forecast from the hours before."""
     txn = history(spark, data_dir)
     return forecast_volume(txn, cutoff=(latest_step(txn) or 0) - DAY_STEPS)
 

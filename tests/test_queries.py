@@ -2,14 +2,13 @@
 
 import pytest
 
-from ledgerloom.queries import churn, customers, fraud, intake, network, quality, reports, scores
+from ledgerloom.queries.catalog import QUERIES
 from tests.comparing import assert_matches_sql
 
 STATED = [
-    pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
-    for module in (churn, customers, fraud, intake, network, quality, reports, scores)
-    for name, query in vars(module).items()
-    if getattr(query, "__module__", None) == module.__name__ and hasattr(module, f"{name.upper()}_SQL")
+    pytest.param(query, sql, id=name)
+    for name, query in QUERIES.items()
+    if (sql := query.__globals__.get(f"{name.upper()}_SQL"))
 ]
 
 
