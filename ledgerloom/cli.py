@@ -81,7 +81,7 @@ class Commands:
         options = self.options
         job = STREAMS[options.name](self.spark, self.at, self.policies)
         reading = (options.starting, options.max_messages, options.state_partitions)
-        watch(job.start_backlog(*reading) if options.backlog else job.start(options.interval, *reading))
+        watch(job.start_backlog(*reading) if options.backlog else job.start(options.interval, *reading), job.name)
 
     def replay(self) -> DataFrame:
         """Run a streaming job over captured messages, one day per batch."""

@@ -14,7 +14,7 @@ from ledgerloom.plans.skew import lookup_join
 from ledgerloom.schema import ARCHIVED, FIELDS, TRANSACTION
 from ledgerloom.session import shuffle_partitions
 from ledgerloom.sources.catalog import read_table, register_table, table_exists, unregister_table
-from ledgerloom.sources.history import ROWS_PER_FILE, read_history, read_step_folders, write_history
+from ledgerloom.sources.history import ROWS_PER_FILE, file_options, read_history, read_step_folders, write_history
 from ledgerloom.sources.messages import decode_transactions
 from ledgerloom.storage import Folder, OwnFolder
 
@@ -88,7 +88,7 @@ def compact_history(spark: SparkSession, at: Locations, target: str, rows_per_fi
     pending = OwnFolder(spark, f"{target.rstrip('/')}.pending-{uuid.uuid4().hex}")
     placed = lookup_join(rows, files, ["file"]).select(*ARCHIVED.fieldNames(), part.alias("part"))
     writer = placed.repartition(shuffle_partitions(spark), "step", "part").drop("part").write
-    writer.option("maxRecordsPerFile", rows_per_file).parquet(pending.uri(), partitionBy="step")
+    writer.options(**file_options(spark, target, rows_per_file)).parquet(pending.uri(), partitionBy="step")
 
     figures = save(
         _step_figures(files.rows, _with_file(read_step_folders(spark, pending.uri()))),

@@ -12,6 +12,9 @@ from ledgerloom.storage import Folder
 
 ROWS_PER_FILE = 1_000_000
 
+# On a mounted disk Hadoop would double the number of files with checksum files. Parquet pages carry checksums.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def listing_settings(spark: SparkSession) -> dict[str, int]:
     """List step folders with one task per core; by default Spark starts a task for every folder."""
@@ -39,14 +42,19 @@ def write_history(txn: DataFrame, path: str, mode: str = "errorifexists", rows_p
     Rebalancing gives an ordinary step one file and splits a large one over many tasks. Small shuffle partitions
     are not merged, because the cost here lies in the number of files rather than in their bytes.
     """
+    writer = txn.hint("rebalance", "step").write.options(**file_options(txn.sparkSession, path, rows_per_file))
+    with using_settings(txn.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        writer.parquet(path, mode=mode, partitionBy="step")
+
+
+def file_options(spark: SparkSession, path: str, rows_per_file: int) -> dict[str, object]:
+    """Writer options for the step folders at `path`."""
     options = {
         "maxRecordsPerFile": rows_per_file,
         # Under the default id, the commit would also publish finished tasks that a killed run has left behind.
         "mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31,
     }
-    writer = txn.hint("rebalance", "step").write.options(**options)
-    with using_settings(txn.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        writer.parquet(path, mode=mode, partitionBy="step")
+    return options | NO_CHECKSUM_FILES if Folder(spark, path).is_mounted() else options
 
 
 def _read_nested(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

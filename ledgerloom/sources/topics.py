@@ -95,10 +95,14 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A tree of Parquet message files. A batch takes whole files, so a cap is as fine as `messages_per_file`."""
+    """A tree of Parquet message files. A batch takes whole files, so a cap is as fine as `messages_per_file`.
+
+    Spark shares files out by their bytes. Small files keep a storm of copies, which compresses to almost nothing,
+    from being parsed by a single task.
+    """
 
     path: str
-    messages_per_file: int = 1_000_000
+    messages_per_file: int = 100_000
 
     def file_options(self) -> dict[str, str]:
         """Messages hardly ever repeat, so building a Parquet dictionary of them would be wasted work."""

@@ -15,6 +15,10 @@ class Folder:
         """The path with its scheme and authority spelled out."""
         return self._fs.makeQualified(self._path).toString()
 
+    def is_mounted(self) -> bool:
+        """Whether the folder is reached through the operating system, as a local or network disk is."""
+        return self.uri().startswith("file:")
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

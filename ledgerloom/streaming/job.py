@@ -70,7 +70,7 @@ class StreamJob(ABC):
 
     def catch_up(self) -> DataFrame:
         """Work off the waiting messages, and return the `result`."""
-        watch(self.start_backlog())
+        watch(self.start_backlog(), self.name)
         return self.result()
 
     def prepare(self) -> None:
@@ -107,7 +107,7 @@ class StreamJob(ABC):
         settings = dict(STATE_ON_DISK) if self.stateful else {}
         if self.stateful and state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        if Folder(self.spark, self.checkpoint).uri().startswith("file:"):
+        if Folder(self.spark, self.checkpoint).is_mounted():
             settings |= MOUNTED_CHECKPOINT
         return settings
 

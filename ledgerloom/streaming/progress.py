@@ -10,23 +10,23 @@ log = logging.getLogger(__name__)
 POLL_SECONDS = 10
 
 
-def watch(query: StreamingQuery) -> None:
-    """Log every batch until the query ends. An error or an interruption stops the query and is raised."""
+def watch(query: StreamingQuery, name: str) -> None:
+    """Log every batch under `name` until the query ends. An error or an interruption stops it and is raised."""
     logged, ended = set(), False
     try:
         while not ended:
             ended = query.awaitTermination(POLL_SECONDS)
             batches = {batch.batchId: batch for batch in query.recentProgress if batch.numInputRows}
             for batch_id in sorted(batches.keys() - logged):
-                _log_batch(batches[batch_id])
+                _log_batch(name, batches[batch_id])
             logged = set(batches)
     finally:
         query.stop()
 
 
-def _log_batch(batch: StreamingQueryProgress) -> None:
+def _log_batch(name: str, batch: StreamingQueryProgress) -> None:
+    heading = f"[{name}] Batch {batch.batchId}"
     held = sum(state.numRowsTotal for state in batch.stateOperators)
-    seconds = batch.batchDuration / 1000
-    log.info("Batch %d: %d messages in %.1f s, %d rows of state.", batch.batchId, batch.numInputRows, seconds, held)
+    log.info("%s: %d messages in %d ms, %d rows of state.", heading, batch.numInputRows, batch.batchDuration, held)
     if dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-        log.warning("Batch %d: dropped %d updates that came too late.", batch.batchId, dropped)
+        log.warning("%s: dropped %d updates that came too late.", heading, dropped)
