@@ -74,7 +74,8 @@ class Commands:
 
     def run_all(self) -> DataFrame:
         """Take CSV exports through the topic and the streams to every score and report."""
-        return end_to_end.csv_to_reports(self.spark, self.at, self.options.exports, self.policies)
+        options = self.options
+        return end_to_end.csv_to_reports(self.spark, self.at, options.exports, self.policies, options.state_partitions)
 
     def stream(self) -> None:
         """Run a streaming job on the raw topic."""
@@ -178,8 +179,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(method=method)
         return command
 
-    for method in (Commands.ingest, Commands.publish, Commands.reconcile, Commands.run_all):
-        add(method).add_argument("exports", help="CSV file, or folder of CSV files")
+    run_all = add(Commands.run_all)
+    for command in (run_all, add(Commands.ingest), add(Commands.publish), add(Commands.reconcile)):
+        command.add_argument("exports", help="CSV file, or folder of CSV files")
 
     stream = _with_choice(add(Commands.stream), STREAMS)
     pace = stream.add_mutually_exclusive_group()
@@ -187,7 +189,8 @@ def build_parser() -> argparse.ArgumentParser:
     pace.add_argument("--backlog", action="store_true", help="process the waiting messages and stop")
     stream.add_argument("--starting", choices=(EARLIEST, LATEST), help="where a new checkpoint begins")
     stream.add_argument("--max-messages", type=int, nargs="?", const=DEFAULT_MESSAGE_CAP, help="cap per batch")
-    stream.add_argument("--state-partitions", type=int, help="partitions of a new checkpoint's state")
+    for command in (run_all, stream):
+        command.add_argument("--state-partitions", type=int, help="partitions of a new checkpoint's state")
 
     rerun = _with_choice(add(Commands.replay), STREAMS)
     rerun.add_argument("capture", help="Parquet table of messages")

@@ -14,7 +14,15 @@ from ledgerloom.plans.skew import lookup_join
 from ledgerloom.schema import ARCHIVED, FIELDS, TRANSACTION
 from ledgerloom.session import shuffle_partitions
 from ledgerloom.sources.catalog import read_table, register_table, table_exists, unregister_table
-from ledgerloom.sources.history import ROWS_PER_FILE, file_options, read_history, read_step_folders, write_history
+from ledgerloom.sources.history import (
+    ROWS_PER_FILE,
+    file_options,
+    files_hold_steps,
+    has_step_folders,
+    read_history,
+    read_step_folders,
+    write_history,
+)
 from ledgerloom.sources.messages import decode_transactions
 from ledgerloom.storage import Folder, OwnFolder
 
@@ -26,8 +34,12 @@ class CompactionError(RuntimeError):
 
 
 def register_history(spark: SparkSession, at: Locations, archive: str | None = None) -> None:
-    """Expose the step folders of the history, or of another `archive`, as the table that reports read."""
-    register_table(spark, at.table(HISTORY_TABLE), archive or at.history, TRANSACTION, "step", at.path("database"))
+    """Expose the history, or another `archive`, as the table that reports read. Step folders become partitions."""
+    path = archive or at.history
+    partition_column = "step" if has_step_folders(spark, path) else None
+    if not (partition_column or Folder(spark, path).is_file() or files_hold_steps(spark, path)):
+        raise ValueError(f"A table would lose the steps in the nested folder names of {path}; compact it first.")
+    register_table(spark, at.table(HISTORY_TABLE), path, TRANSACTION, partition_column, at.path("database"))
 
 
 def has_history_table(spark: SparkSession, at: Locations) -> bool:
@@ -65,7 +77,7 @@ def merge_messages(spark: SparkSession, at: Locations, messages: DataFrame) -> D
 
 
 def compact_history(spark: SparkSession, at: Locations, target: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Rewrite the history to `target` with the fewest files per step, and return the figures of each step.
+    """Rewrite a history of any layout to `target` with the fewest files per step, and return each step's figures.
 
     The new archive is built under another name and takes the name `target` only when every step's row count has
     been verified. The history's catalog table, if there is one, then moves over. The old files are not touched,
@@ -74,7 +86,7 @@ def compact_history(spark: SparkSession, at: Locations, target: str, rows_per_fi
     """
     if Folder(spark, target).exists():
         raise FileExistsError(f"{target} exists; compaction needs a new folder.")
-    rows = _with_file(read_step_folders(spark, at.history, ARCHIVED))
+    rows = _with_file(read_history(spark, at.history, ARCHIVED))
     earlier_files = Window.partitionBy("step").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = save(
         rows.groupBy("step", "file")

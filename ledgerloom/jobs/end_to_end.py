@@ -18,15 +18,25 @@ from ledgerloom.streaming.fraud import FraudStream
 from ledgerloom.streaming.landing import LandingStream
 
 
-def csv_to_reports(spark: SparkSession, at: Locations, exports: str, policies: Policies = Policies()) -> DataFrame:
+def csv_to_reports(
+    spark: SparkSession,
+    at: Locations,
+    exports: str,
+    policies: Policies = Policies(),
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Publish the exports, land and watch the topic, then score and report on the landed history.
 
     Returns a row count and a control total for each stored output, for reconciling one run against another.
     If nothing with a step has landed, the run stops before it replaces any score or report.
     """
     publish_csv(spark, at, exports)
-    landing, fraud, churn = (job(spark, at, policies) for job in (LandingStream, FraudStream, ChurnStream))
-    landed, fraud_alerts, churn_alerts = side_by_side(spark, landing.catch_up, fraud.catch_up, churn.catch_up)
+    landed, fraud_alerts, churn_alerts = side_by_side(
+        spark,
+        lambda: LandingStream(spark, at, policies).catch_up(),
+        lambda: FraudStream(spark, at, policies).catch_up(),
+        lambda: ChurnStream(spark, at, policies).catch_up(state_partitions),
+    )
     require_steps(landed)
     register_history(spark, at)
     risk, value, compliance, customer_fraud, dormancy = side_by_side(

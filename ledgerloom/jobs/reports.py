@@ -10,9 +10,8 @@ from ledgerloom.operators.compliance import compliance_summary, customer_fraud_s
 from ledgerloom.operators.dormancy import dormancy_report, longest_idle_first
 from ledgerloom.operators.periods import latest_step, require_latest_step
 from ledgerloom.rules import WEEK_STEPS, DormancyRule
-from ledgerloom.session import using_settings
+from ledgerloom.session import listing_settings, using_settings
 from ledgerloom.sources.catalog import largest_partition
-from ledgerloom.sources.history import listing_settings
 from ledgerloom.sources.results import export_csv, replace_result
 
 log = logging.getLogger(__name__)

@@ -3,7 +3,7 @@
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import day_of, hour_of
@@ -14,6 +14,10 @@ from ledgerloom.rules import DAY_STEPS, WEEK_STEPS
 TYPE_PRIOR = 2000
 WEEKDAY_PRIOR = 30
 
+# An hour is a burst if it exceeds twice the volume that one hour in `BUSY_ONE_IN` reaches by more than `BURST_SLACK`.
+BUSY_ONE_IN = 48
+BURST_SLACK = 3
+
 
 class Rhythm(NamedTuple):
     """The pattern of all types together, by hour of the day and by day of the week."""
@@ -33,7 +37,7 @@ def forecast_volume(txn: DataFrame, cutoff: int, horizon: int = DAY_STEPS) -> Da
     step = F.col("step")
     hourly = save(txn.where(step <= cutoff + horizon).groupBy("type", "step").count(), first=F.min("step"))
     first = cutoff if hourly.metrics["first"] is None else min(hourly.metrics["first"], cutoff)
-    past = hourly.rows.where(step <= cutoff)
+    past = _without_bursts(hourly.rows.where(step <= cutoff), hours=cutoff - first + 1)
     rhythm = _common_rhythm(past, first, cutoff)
     types = (
         past.where(F.col("type").isNotNull())
@@ -62,6 +66,14 @@ def forecast_volume(txn: DataFrame, cutoff: int, horizon: int = DAY_STEPS) -> Da
     )
 
 
+def _without_bursts(past: DataFrame, hours: int) -> DataFrame:
+    """Level off one-time bursts, such as a storm of resent rows, which would otherwise be expected every day."""
+    busiest_first = Window.partitionBy("type").orderBy(F.desc("count"))
+    all_hours = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    busy = F.coalesce(F.nth_value("count", 1 + hours // BUSY_ONE_IN).over(all_hours), F.lit(0))
+    return past.withColumn("count", F.least("count", 2 * busy + BURST_SLACK))
+
+
 def _common_rhythm(past: DataFrame, first: int, last: int) -> Rhythm:
     """Derive the rhythm from 168 totals, one for each hour of the week."""
     slots = np.arange(WEEK_STEPS)

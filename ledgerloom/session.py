@@ -42,6 +42,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
 
+def listing_settings(spark: SparkSession) -> dict[str, int]:
+    """List many folders with one task per core; by default Spark starts a task for every folder."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings for the length of a `with` block, then restore what was there.

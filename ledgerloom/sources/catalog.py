@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 from ledgerloom.session import using_settings
 from ledgerloom.storage import Folder
 
+ANY_DEPTH = "OPTIONS (recursiveFileLookup 'true')"
+
 
 def register_table(
     spark: SparkSession,
@@ -18,16 +20,17 @@ def register_table(
 ) -> None:
     """Create the database and the external table `database.table` if absent, and bring the table up to date.
 
-    A table of that name over another folder is an error, since readers would get other data without noticing.
+    Without a `partition_column`, the table reads files at any depth. A table of that name over another folder is an
+    error, since readers would get other data without noticing.
     """
     database = name.rpartition(".")[0]
     if database:
         location = f"LOCATION {_location(spark, database_path)}" if database_path else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} {location}")
     columns = ", ".join(f"{_identifier(field.name)} {field.dataType.simpleString()}" for field in schema)
-    partitioning = f"PARTITIONED BY ({_identifier(partition_column)})" if partition_column else ""
+    layout = f"PARTITIONED BY ({_identifier(partition_column)})" if partition_column else ANY_DEPTH
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_identifier(name)} ({columns}) USING parquet {partitioning} "
+        f"CREATE TABLE IF NOT EXISTS {_identifier(name)} ({columns}) USING parquet {layout} "
         f"LOCATION {_location(spark, path)}"
     )
     registered = _details(spark, name)["Location"]

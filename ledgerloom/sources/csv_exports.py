@@ -14,7 +14,7 @@ from ledgerloom.plans.scratch import Saved, save
 from ledgerloom.plans.skew import lookup_join
 from ledgerloom.plans.splits import spread_if_small
 from ledgerloom.schema import CSV_LINE_ID, FIELDS, INTEGER_FIELDS, MONEY_FIELDS
-from ledgerloom.session import using_settings
+from ledgerloom.session import listing_settings, using_settings
 from ledgerloom.storage import Folder
 
 # A comma and the cell after it: quoted, with inner quotes doubled and perhaps cut off, or plain.
@@ -52,7 +52,9 @@ def check_export_files(spark: SparkSession, path: str) -> CheckedExports:
     A first scan takes the headers and counts the lines of each file split, from which the second one knows
     every line's number. The split size is pinned so that both scans cut the files in the same places.
     """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+    with using_settings(spark, listing_settings(spark)):
+        files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    text = files.select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),

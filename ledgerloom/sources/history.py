@@ -2,12 +2,12 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.schema import TRANSACTION
-from ledgerloom.session import using_settings
+from ledgerloom.session import listing_settings, using_settings
 from ledgerloom.storage import Folder
 
 ROWS_PER_FILE = 1_000_000
@@ -16,18 +16,26 @@ ROWS_PER_FILE = 1_000_000
 NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
-def listing_settings(spark: SparkSession) -> dict[str, int]:
-    """List step folders with one task per core; by default Spark starts a task for every folder."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-
-
 def read_history(spark: SparkSession, path: str, schema: StructType = TRANSACTION) -> DataFrame:
     """The fields of an archive, in declared order and types, whatever its folder layout."""
-    root = Folder(spark, path)
-    entries = root.count("[^_.]*")
-    if entries == root.count("step=*"):
+    if has_step_folders(spark, path):
         return read_step_folders(spark, path, schema).select(*schema.fieldNames())
-    return _read_nested(spark, path, schema)
+    # Reading files at any depth turns partition discovery off, so steps in folder names have to be recovered.
+    rows = _read_nested(spark, path, schema)
+    if Folder(spark, path).is_file() or rows.where(_folder_step().isNotNull()).isEmpty():
+        return rows
+    return rows.withColumn("step", F.coalesce("step", _folder_step()))
+
+
+def has_step_folders(spark: SparkSession, path: str) -> bool:
+    """Whether the archive is a folder with nothing but `step=N` folders in it, as `write_history` leaves it."""
+    root = Folder(spark, path)
+    return not root.is_file() and root.count("[^_.]*") == root.count("step=*")
+
+
+def files_hold_steps(spark: SparkSession, path: str) -> bool:
+    """Whether the archive's files give every step by themselves, without the names of their folders."""
+    return _read_nested(spark, path, TRANSACTION).where(_folder_step().isNotNull() & F.isnull("step")).isEmpty()
 
 
 def read_step_folders(spark: SparkSession, path: str, schema: StructType = TRANSACTION) -> DataFrame:
@@ -58,10 +66,9 @@ def file_options(spark: SparkSession, path: str, rows_per_file: int) -> dict[str
 
 
 def _read_nested(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files at any depth. That turns partition discovery off, so steps in folder names are recovered."""
     with using_settings(spark, listing_settings(spark)):
-        rows = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
-    file = F.col("_metadata.file_path")
-    if rows.where(file.contains("/step=")).isEmpty():
-        return rows
-    return rows.withColumn("step", F.coalesce("step", F.regexp_extract(file, r"/step=(-?\d+)/", 1).try_cast("int")))
+        return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+
+
+def _folder_step() -> Column:
+    return F.regexp_extract("_metadata.file_path", r"/step=(-?\d+)/", 1).try_cast("int")

@@ -22,6 +22,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
     def size(self) -> int:
         """Bytes in all files below."""
         return self._fs.getContentSummary(self._path).getLength()

@@ -12,7 +12,7 @@ from ledgerloom.jobs.training import apply_fraud_model
 from ledgerloom.locations import FRAUD_TOPIC
 from ledgerloom.operators.fraud import flag_fraud, is_suspicious
 from ledgerloom.operators.risk import risk_scores
-from ledgerloom.plans.scratch import measure, save
+from ledgerloom.plans.scratch import Saved, measure, save
 from ledgerloom.plans.skew import HotKeys, fits_broadcast
 from ledgerloom.schema import FIELDS, MESSAGE_ID, TRANSACTION
 from ledgerloom.sources.batch_log import BatchLog
@@ -115,18 +115,7 @@ class EnrichedFraudStream(BatchwiseJob):
         alerts = save(batch)
         if alerts.count:
             context = self.context.read_batches(self.context.batch_ids()[-1:])
-            lookups = {
-                "customerId": context.drop("receiver_fraud_count"),
-                "nameDest": context.select("account", "receiver_fraud_count").dropna(),
-            }
-            enriched = alerts.rows
-            for key, lookup in lookups.items():
-                lookup = lookup.withColumnRenamed("account", key)
-                if fits_broadcast(alerts):
-                    # An ordinary batch picks out its few accounts, so the context is scanned but not shuffled.
-                    lookup = lookup.join(F.broadcast(alerts.rows.select(key)), key, "semi")
-                enriched = HotKeys.find(alerts.rows, [key], alerts.count).join(enriched, lookup, "left")
-            self.alerts.write(batch_id, enriched.fillna(0, ["receiver_fraud_count"]))
+            self.alerts.write(batch_id, _enrich(alerts, context))
         alerts.discard()
 
     def result(self) -> DataFrame:
@@ -151,3 +140,19 @@ class FraudModelStream(StreamJob):
     def result(self) -> DataFrame:
         schema = f"msg_partition long, msg_offset long, {TRANSACTION.toDDL()}, fraud_probability double"
         return self.spark.read.schema(f"{schema}, flagged_by_rule boolean").parquet(self.path)
+
+
+def _enrich(alerts: Saved, context: DataFrame) -> DataFrame:
+    """Add what the context knows about each alert's sender and about its receiver."""
+    lookups = {
+        "customerId": context.drop("receiver_fraud_count"),
+        "nameDest": context.select("account", "receiver_fraud_count").dropna(),
+    }
+    enriched, few = alerts.rows, fits_broadcast(alerts)
+    for key, lookup in lookups.items():
+        lookup = lookup.withColumnRenamed("account", key)
+        if few:
+            # An ordinary batch picks out its few accounts, so the context is scanned but not shuffled.
+            lookup = lookup.join(F.broadcast(alerts.rows.select(key)), key, "semi")
+        enriched = HotKeys.find(alerts.rows, [key], alerts.count).join(enriched, lookup, "left")
+    return enriched.fillna(0, ["receiver_fraud_count"])

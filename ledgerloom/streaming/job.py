@@ -68,9 +68,9 @@ class StreamJob(ABC):
         subscription = Subscription(self.checkpoint, starting or EARLIEST, max_messages)
         return self._start(subscription, state_partitions, settings or {}, availableNow=True)
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Work off the waiting messages, and return the `result`."""
-        watch(self.start_backlog(), self.name)
+        watch(self.start_backlog(state_partitions=state_partitions), self.name)
         return self.result()
 
     def prepare(self) -> None:

@@ -49,6 +49,23 @@ def test_the_table_shows_folders_that_land_after_registration(spark, at):
     assert archive.read_history_table(spark, at).count() == len(ROWS)
 
 
+def test_the_table_reads_a_nested_history_at_every_depth(spark, at):
+    for folder in ("a", "b/c"):
+        history(spark, ROWS).write.parquet(f"{at.history}/{folder}")
+        archive.register_history(spark, at)
+    assert_rows(archive.read_history_table(spark, at), [row.values() for row in ROWS * 2])
+
+
+def test_a_history_with_nested_step_folders_is_compacted_before_it_becomes_a_table(spark, at):
+    write_history(history(spark, ROWS), f"{at.history}/topic")
+    history(spark, ROWS).write.parquet(f"{at.history}/a/b")
+    with pytest.raises(ValueError, match="compact it first"):
+        archive.register_history(spark, at)
+    archive.compact_history(spark, at, at.path("compacted"))
+    archive.register_history(spark, at, at.path("compacted"))
+    assert_rows(archive.read_history_table(spark, at), [row.values() for row in ROWS * 2])
+
+
 def test_a_table_name_cannot_be_registered_over_two_folders(spark, at):
     for folder in (at.history, at.path("it's elsewhere")):
         write_history(history(spark, ROWS[:1]), folder)

@@ -9,6 +9,7 @@ from ledgerloom.models.anomalies import anomaly_scores
 from ledgerloom.models.clusters import customer_clusters
 from ledgerloom.models.fraud import fit_fraud_model, with_fraud_probability
 from ledgerloom.models.risk_weights import TERMS
+from ledgerloom.models.volume import forecast_volume
 from ledgerloom.operators.lifetime_value import COMPONENTS, clv_scores
 from ledgerloom.queries import dataset, intake, predictions
 from ledgerloom.queries.fraud import FRAUD_STREAM_SQL
@@ -93,6 +94,14 @@ def test_the_volume_forecast_beats_the_mean_of_each_type(spark, bank):
     assert error <= 0.8 * (baseline - forecast.actual_volume).abs().mean()
 
 
+@pytest.mark.parametrize("kind", ["PAYMENT", "NEVER_SEEN"])
+def test_a_storm_of_copies_in_one_hour_hardly_moves_the_volume_forecast(spark, kind):
+    usual = [txn(step) for step in range(28 * 24) if step % 24 >= 12] * 5
+    forecast = forecast_volume(history(spark, usual + [txn(3, kind)] * 5000), cutoff=28 * 24 - 1).collect()
+    for hour in forecast:
+        assert hour.predicted_volume == pytest.approx(5 * (hour.type == "PAYMENT" and hour.step % 24 >= 12), abs=0.5)
+
+
 LATEST = "(SELECT max(step) FROM txn_history)"
 PREDICTIONS = {
     "fraud_classifier": f"""
