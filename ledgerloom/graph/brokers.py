@@ -9,7 +9,7 @@ from ledgerloom.graph.components import connected_groups
 from ledgerloom.graph.edges import account_edges, transfers, without_loops
 from ledgerloom.graph.parts import split_by_size
 from ledgerloom.graph.pieces import route_dependencies
-from ledgerloom.graph.traversal import Network, laid_out
+from ledgerloom.graph.traversal import Network, laid_out, mirror, with_mirror_image
 from ledgerloom.plans.scratch import save
 from ledgerloom.plans.skew import lookup_join, salted_join
 
@@ -21,32 +21,49 @@ def broker_accounts(txn: DataFrame) -> DataFrame:
     """Accounts that lie on shortest transfer routes between others, with their `betweenness`.
 
     Betweenness is the number of ordered pairs of other accounts whose shortest route passes through the account,
-    with tied routes sharing a pair. Brandes's algorithm runs over the whole network from 64 senders of every
-    connected component at once. That is `exact` for a component with no more senders. In a larger one, where
-    exactness would take time quadratic in its size, the sources are drawn at random and the result is scaled up
-    to an unbiased estimate (Brandes and Pich, 2007).
+    with tied routes sharing a pair. Brandes's algorithm runs over the whole network at once: forwards from 64
+    senders of every connected component, and backwards from 64 of its receivers. That is `exact` for a component
+    with no more of either. In a larger one, where exactness would take time quadratic in its size, the sources are
+    drawn at random and the result is an estimate that ranks accounts well but errs on the low side.
     """
     network = Network.of(account_edges(without_loops(transfers(txn))))
-    links = save(network.links.select("src", "dst"))
-    members = connected_groups(links.rows).toDF("id", "part").join(network.accounts.rows, "id")
-    senders = save(members.where(F.col("sent") > 0).select("id", "part", "account")).rows
+    links = save(with_mirror_image(network.links))
+    senders = save(_senders(network, links.rows)).rows
     draw = F.row_number().over(Window.partitionBy("part").orderBy(F.xxhash64("account"), "account"))
     drawn = senders.select("id", draw.alias("draw")).where(F.col("draw") <= SOURCES)
     roles = senders.join(drawn, "id", "left").select("id", "part", F.expr("1L << (draw - 1)"))
 
     parted = salted_join(links.rows, roles.toDF("src", "part", "source"), ["src"], fact_count=links.count)
     small, large = split_by_size(parted)
-    dependencies = small.applyInArrow(route_dependencies, "id long, dependency double")
+    dependencies = small.applyInArrow(route_dependencies, "id long, total double, largest double")
     if large is not None:
         origins = large.select(F.col("src").alias("id"), "source").dropna().distinct()
         large = large.drop("source")
         dependencies = dependencies.union(_dependencies(large, _shortest_routes(large, origins)))
 
-    sized = lookup_join(senders, save(senders.groupBy("part").count()), ["part"])
-    return sized.join(dependencies.where(F.col("dependency") > 0), "id").select(
-        "account",
-        (F.col("dependency") * F.greatest(F.col("count") / SOURCES, F.lit(1.0))).alias("betweenness"),
-        (F.col("count") <= SOURCES).alias("exact"),
+    sizes = save(senders.groupBy("part").agg(F.count("*").alias("sender_count")))
+    return _scale_up(lookup_join(senders, sizes, ["part"]).join(dependencies.where(F.col("total") > 0), "id"))
+
+
+def _senders(network: Network, links: DataFrame) -> DataFrame:
+    """The `id`, `account` and connected `part` of every sender. Those of the mirror image are the receivers."""
+    members = connected_groups(links.where(F.col("src") >= 0)).toDF("id", "part").join(network.accounts.rows, "id")
+    sides = F.stack(F.lit(2), "id", "part", "sent", mirror("id"), mirror("part"), "received")
+    return members.select(sides.alias("id", "part", "sent"), "account").where(F.col("sent") > 0).drop("sent")
+
+
+def _scale_up(dependencies: DataFrame) -> DataFrame:
+    """Turn what the drawn sources found into `betweenness`, as the mean of the two directions.
+
+    An account that happens to lie next to a source carries all of that source's routes, and would pass for a
+    leading broker if these were scaled up. So the `largest` contribution of any one source counts only once.
+    """
+    exact = F.col("sender_count") <= SOURCES
+    scale = (F.col("sender_count") - 1) / (SOURCES - 1)
+    estimate = F.col("largest") + (F.col("total") - F.col("largest")) * scale
+    return dependencies.groupBy("account").agg(
+        F.coalesce(F.max(F.when(exact, F.col("total"))), F.sum(estimate) / 2).alias("betweenness"),
+        F.max(exact).alias("exact"),
     )
 
 
@@ -88,4 +105,5 @@ def _dependencies(links: DataFrame, levels: list[DataFrame]) -> DataFrame:
         for level in reversed(levels[:-2]):
             offered = backward.follow(done[-1]).select(*offer).unionByName(level, allowMissingColumns=True)
             done.append(save(offered.groupBy("id", "source").agg(*totals).where("routes IS NOT NULL")).rows)
-    return reduce(DataFrame.union, done).groupBy("id").agg(F.sum("dependency").alias("dependency"))
+    per_source = reduce(DataFrame.union, done)
+    return per_source.groupBy("id").agg(F.sum("dependency").alias("total"), F.max("dependency").alias("largest"))

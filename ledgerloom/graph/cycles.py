@@ -9,7 +9,7 @@ from ledgerloom.graph.components import connected_groups
 from ledgerloom.graph.edges import EDGE_TOTALS, ENDS, account_degrees, account_edges, transfers, without_loops
 from ledgerloom.graph.parts import split_by_size
 from ledgerloom.graph.pieces import strong_groups
-from ledgerloom.graph.traversal import Network, name_groups, settle
+from ledgerloom.graph.traversal import Network, mirror, name_groups, settle, with_mirror_image
 from ledgerloom.plans.scratch import Saved, save
 from ledgerloom.plans.skew import HotKeys, salted_join
 
@@ -76,12 +76,7 @@ def circular_flow_groups(txn: DataFrame) -> DataFrame:
 
 
 def _least_ids(links: DataFrame) -> DataFrame:
-    """The least id `upstream` and `downstream` of each account that both sends and receives, itself included.
-
-    Both searches run as one, the backward one on a mirror image of the graph that has negative ids.
-    """
-    mirror = F.bitwise_not
-    with_mirror = F.array(F.struct("src", "dst"), F.struct(mirror("dst").alias("src"), mirror("src").alias("dst")))
+    """The least id `upstream` and `downstream` of each account that both sends and receives, itself included."""
     passing = (
         links.select(F.posexplode(F.array("src", "dst")).alias("end", "value"))
         .groupBy("value")
@@ -89,7 +84,7 @@ def _least_ids(links: DataFrame) -> DataFrame:
         .where("passes")
     )
     seeds = passing.select(F.explode(F.array("value", mirror("value"))).alias("id"), "value")
-    least = settle(links.select(F.inline(with_mirror), F.lit(1).alias("leg")), seeds, offer=F.col("value"))
+    least = settle(with_mirror_image(links).withColumn("leg", F.lit(1)), seeds, offer=F.col("value"))
     return (
         least.groupBy(F.greatest("id", mirror("id")).alias("id"))
         .agg(

@@ -19,5 +19,7 @@ def split_by_size(links: DataFrame) -> tuple[GroupedData, DataFrame | None]:
     large = save(stored.rows.groupBy("part").count().where(F.col("count") > limit))
     bundles = max(stored.count // limit, shuffle_partitions(spark))
     small = lookup_join(stored.rows, large, ["part"], "anti") if large.count else stored.rows
-    bundled = small.withColumn("bundle", F.pmod(F.xxhash64("part"), F.lit(bundles))).groupBy("bundle")
+    bundled = small.withColumn("bundle", F.pmod(F.xxhash64("part"), F.lit(bundles)))
+    # The links are few bytes but much work, so their partitions are not left to be merged by size.
+    bundled = bundled.repartition(bundles, "bundle").groupBy("bundle")
     return bundled, lookup_join(stored.rows, large, ["part"], "semi").drop("part") if large.count else None

@@ -11,6 +11,8 @@ from pyspark import cloudpickle
 # These functions travel with their tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+DEPENDENCIES = pa.schema({"id": pa.int64(), "total": pa.float64(), "largest": pa.float64()})
+
 
 def collapse_into_stars(chunk_links: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each chunk of links, every account with the lowest-drawn account that the chunk connects it to."""
@@ -34,8 +36,8 @@ def strong_groups(links: pa.Table) -> pa.Table:
 
 
 def route_dependencies(links: pa.Table) -> pa.Table:
-    """For each `id`, the shares of shortest routes that lead through it from every `src` that has a `source`."""
-    onward, totals = _neighbours(links["src"], links["dst"]), defaultdict(float)
+    """For each `id`, the `total` and `largest` share of shortest routes through it from a `src` with a `source`."""
+    onward, totals, largest = _neighbours(links["src"], links["dst"]), defaultdict(float), defaultdict(float)
     for origin in links.filter(links["source"].is_valid())["src"].unique().to_pylist():
         reached, distance, routes = [origin], {origin: 0}, defaultdict(float, {origin: 1.0})
         for node in reached:
@@ -50,7 +52,8 @@ def route_dependencies(links: pa.Table) -> pa.Table:
             beyond = sum(per_route[other] for other in onward[node] if distance[other] > distance[node])
             per_route[node] = beyond + 1 / routes[node]
             totals[node] += beyond * routes[node]
-    return pa.table({"id": pa.array(totals, pa.int64()), "dependency": pa.array(totals.values(), pa.float64())})
+            largest[node] = max(largest[node], beyond * routes[node])
+    return pa.table([list(totals), list(totals.values()), list(largest.values())], schema=DEPENDENCIES)
 
 
 def _neighbours(starts: pa.ChunkedArray, ends: pa.ChunkedArray) -> Mapping[int, list[int]]:

@@ -136,6 +136,17 @@ def both_directions(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(forward, backward))).distinct()
 
 
+def mirror(account_id: Column | str) -> Column:
+    """The negative id that stands for an account in the mirror image of a graph, and back."""
+    return F.bitwise_not(account_id)
+
+
+def with_mirror_image(links: DataFrame) -> DataFrame:
+    """The links, and beside them a reversed copy over `mirror` ids, so that one search runs in both directions."""
+    reversed_link = F.struct(mirror("dst").alias("src"), mirror("src").alias("dst"))
+    return links.select(F.inline(F.array(F.struct("src", "dst"), reversed_link)))
+
+
 def name_groups(members: DataFrame, name: str, size: str) -> DataFrame:
     """Replace each `account`'s `group` by the group's smallest account as `name` and its head count as `size`."""
     stored = save(members.select("account", "group"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import day_of
-from ledgerloom.functions.measures import is_customer, percent, sums
+from ledgerloom.functions.measures import is_customer, percent, present, sums
 from ledgerloom.functions.scoring import dormancy_severity
 from ledgerloom.operators.churn import churn_alerts
 from ledgerloom.operators.lifetime_value import account_metrics, clv_scores, product_totals, with_value_scores
@@ -20,18 +20,15 @@ from ledgerloom.rules import WEEK_STEPS, Policies
 def account_standing(txn: DataFrame, policies: Policies = Policies()) -> DataFrame:
     """One row per sender with its totals, both scores and tiers, and its dormancy `severity`.
 
-    A single pass over the history feeds lifetime value, fraud totals and dormancy, and also yields the latest
-    step, so the pass for risk reads the last period only.
+    A single pass over the history feeds lifetime value, fraud totals and dormancy. The pass for risk reads the
+    last period only.
     """
-    metrics = save(account_metrics(product_totals(txn)), latest=F.max("last_active_step"))
+    value = with_value_scores(account_metrics(product_totals(txn), *sums("fraud_count")), policies.value)
     severity = dormancy_severity(F.col("transaction_count"), F.col("idle_steps"), policies.dormancy)
-    value = with_value_scores(metrics.rows, policies.value)
-    risk = risk_scores(txn, policies.risk, metrics.metrics["latest"]).withColumnRenamed("customerId", "scored")
     return (
-        value.join(risk, F.col("customerId").eqNullSafe(F.col("scored")), "left")
+        _join_accounts(value, risk_scores(txn, policies.risk))
         .withColumn("severity", F.when(is_customer("customerId"), severity))
         .withColumnRenamed("total_transaction_amount", "total_amount")
-        .drop("scored")
     )
 
 
@@ -55,31 +52,25 @@ def customer_360(
         "fraud_count",
         "severity",
     )
-    standing = save(account_standing(txn, policies).select("customerId", *findings)).rows
-    alerts = churn_alerts(txn, policies.churn)
-    alerted = alerts.groupBy("customerId").agg(F.count("*").alias("churn_alert_windows"))
-    return (
-        profiles.select("customerId", *attributes)
-        .join(standing, "customerId", "left")
-        .join(alerted, "customerId", "left")
-        .fillna(0, ["transaction_count", "fraud_count", "churn_alert_windows"])
-    )
+    standing = account_standing(txn, policies).select("customerId", *findings)
+    alerted = churn_alerts(txn, policies.churn).groupBy("customerId").agg(F.count("*").alias("churn_alert_windows"))
+    customers = _join_accounts(_join_accounts(profiles.select("customerId", *attributes), standing), alerted)
+    return customers.fillna(0, ["transaction_count", "fraud_count", "churn_alert_windows"])
 
 
 def retention_watchlist(
     profiles: DataFrame, history: DataFrame, recent: DataFrame, policies: Policies = Policies()
 ) -> DataFrame:
     """Accounts that the `history` puts in the upper lifetime value tiers and whose `recent` rows raise churn alerts."""
-    scores = save(clv_scores(history, policies.value).select("customerId", "clv_score", "clv_tier")).rows
-    valuable = scores.where(F.col("clv_tier").isin("High Value", "Growth Potential"))
-    alerts = churn_alerts(recent, policies.churn)
+    valuable = clv_scores(history, policies.value).where(F.col("clv_tier").isin("High Value", "Growth Potential"))
+    alerts = churn_alerts(recent.where(present("nameOrig")), policies.churn)
     alerted = alerts.groupBy("customerId").agg(
         F.count("*").alias("alert_windows"),
         F.max("window_start").alias("last_window_start"),
         F.max_by("signals", "window_start").alias("last_signals"),
     )
     return (
-        valuable.join(alerted, "customerId")
+        _join_accounts(valuable, alerted, "inner")
         .join(profiles, "customerId", "left")
         .select("customerId", "name", "segment", "clv_score", "clv_tier", *alerted.columns[1:])
     )
@@ -142,3 +133,13 @@ def cohort_retention(txn: DataFrame) -> DataFrame:
         .withColumn("cohort_size", F.max("active_accounts").over(Window.partitionBy("cohort_day")))
         .withColumn("retained_percent", percent("active_accounts", "cohort_size"))
     )
+
+
+def _join_accounts(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
+    """Join two tables with one row per `customerId`, in which the unnamed account matches itself.
+
+    A plain join would also push a filter for named accounts into scores, whose scan could then no longer be shared
+    with that of their maxima.
+    """
+    same_account = F.col("customerId").eqNullSafe(F.col("matched"))
+    return left.join(right.withColumnRenamed("customerId", "matched"), same_account, how).drop("matched")

@@ -1,6 +1,6 @@
 """Customer lifetime value (CLV): a weighted index of an account's whole history, not a sum of money."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import wide_step
@@ -33,14 +33,14 @@ def merge_product_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def account_metrics(totals: DataFrame) -> DataFrame:
-    """The four raw metrics, and the labelled fraud count, of each account in `product_totals`."""
+def account_metrics(totals: DataFrame, *extra: Column) -> DataFrame:
+    """The four raw metrics, and any `extra` aggregates, of each account in `product_totals`."""
     return totals.groupBy("customerId").agg(
         F.sum("total_amount").alias("total_transaction_amount"),
         F.sum("transaction_count").alias("transaction_count"),
         F.count("type").alias("distinct_transaction_types"),
         F.max("last_active_step").alias("last_active_step"),
-        F.sum("fraud_count").alias("fraud_count"),
+        *extra,
     )
 
 
@@ -59,7 +59,7 @@ def with_value_scores(metrics: DataFrame, policy: ValuePolicy = ValuePolicy()) -
     )
     weights = (policy.volume_weight, policy.frequency_weight, policy.diversity_weight, policy.recency_weight)
     return (
-        with_maxima(metrics, METRICS)
+        with_maxima(metrics, metrics.drop("customerId").columns)
         .withColumns({"idle_steps": idle_steps, **dict(zip(COMPONENTS, components))})
         .withColumn("clv_score", weighted_sum(dict(zip(COMPONENTS, weights))))
         .withColumn("clv_tier", value_tier(F.col("clv_score"), policy))

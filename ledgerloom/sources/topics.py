@@ -1,5 +1,6 @@
 """Topics: on Kafka, or as a folder of message files where there is no broker. Both give `MESSAGE` rows."""
 
+import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -12,6 +13,8 @@ from ledgerloom.plans.splits import spread_if_small
 from ledgerloom.schema import MESSAGE, MESSAGE_ID
 from ledgerloom.storage import Folder, OwnFolder
 
+log = logging.getLogger(__name__)
+
 EARLIEST = "earliest"
 LATEST = "latest"
 
@@ -116,6 +119,8 @@ class FolderTopic:
         Folder(spark, self.path).create()
         reader = spark.readStream.schema(MESSAGE).option("recursiveFileLookup", True)
         if subscription.max_messages:
+            if subscription.max_messages < self.messages_per_file:
+                log.warning("Despite the cap, a batch takes a whole file of up to %d messages.", self.messages_per_file)
             reader = reader.option("maxFilesPerTrigger", max(1, subscription.max_messages // self.messages_per_file))
         messages = reader.parquet(self.path)
         skipped = self._last_skipped_arrival(spark, subscription)

@@ -94,6 +94,18 @@ def test_estimated_betweenness_finds_the_leading_brokers(spark, bank):
     assert all(row.betweenness == pytest.approx(truth[row.account]) for row in found if row.exact)
 
 
+def test_lying_next_to_a_drawn_source_does_not_make_a_leading_broker(spark):
+    def ring(*accounts):
+        return [transfer(*pair) for pair in zip(accounts, accounts[1:] + accounts[:1])]
+
+    # Every helper carries the routes of one account, and the agent those of forty.
+    rows = [row for n in range(150) for row in ring("hub", f"C{n}", f"helper{n}")] + ring("hub", "agent")
+    rows += [row for n in range(40) for row in ring("agent", f"client{n}")]
+    hub, agent, third = broker_accounts(history(spark, rows)).orderBy("betweenness", ascending=False).take(3)
+    assert (hub.account, agent.account) == ("hub", "agent") and not agent.exact
+    assert third.betweenness <= 2 * brute_force.betweenness(rows)[third.account]
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 1.0])
 def test_similar_accounts_misses_no_pair(spark, crowded, threshold):
     rng = random.Random(5)

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.customers import customer_360
 from ledgerloom.operators.fraud import flag_fraud
 from ledgerloom.operators.periods import trailing_window
 from ledgerloom.plans.ordering import with_running_max, with_running_sum
@@ -39,6 +40,11 @@ def test_scoring_reads_the_transactions_once(spark, bank, final_plan, query):
     assert "Join" not in plan and "balance" not in plan
 
 
+def test_the_customer_table_reads_the_transactions_once_each_for_value_risk_and_churn(spark, bank, final_plan):
+    plan = final_plan(customer_360(dataset.profiles(spark, bank), dataset.history(spark, bank)))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*nameOrig", plan)) == 3
+
+
 def test_the_fraud_rule_reaches_the_scan(spark, bank, final_plan):
     with using_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         assert "GreaterThan(amount,200000.0)" in final_plan(fraud.flag_fraud(spark, bank))
