@@ -83,7 +83,7 @@ ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
     "flag_fraud": lambda on: fraud.flag_fraud(on.txn, on.policies.fraud),
     "fraud_alert_board": lambda on: boards.fraud_alert_board(on.txn, on.policies.fraud),
     "fraud_alert_context": lambda on: investigations.fraud_alert_context(on.txn, on.policies.fraud),
-    "fraud_cases": lambda on: investigations.fraud_cases(on.txn, on.policies.fraud),
+    "fraud_cases": lambda on: investigations.fraud_cases(on.txn, on.policies.fraud, on.policies.triage),
     "fraud_proximity": lambda on: paths.fraud_proximity(on.txn),
     "fraud_rings": lambda on: components.fraud_rings(on.txn),
     "fraud_rule_evaluation": lambda on: fraud.fraud_rule_evaluation(on.txn, on.policies.fraud),

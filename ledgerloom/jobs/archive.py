@@ -56,6 +56,7 @@ def merge_messages(spark: SparkSession, at: Locations, messages: DataFrame) -> D
     Existing files are never rewritten. What a run has inserted is no longer missing, so a second run inserts
     nothing and a run that stopped midway can simply be repeated.
     """
+    # The files are listed here, so `history` keeps standing for the rows from before the merge.
     history = read_history(spark, at.history)
     incoming = save(decode_transactions(messages))
     missing = save(missing_from_history(incoming.rows, history))

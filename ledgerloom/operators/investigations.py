@@ -8,7 +8,7 @@ from ledgerloom.functions.measures import fraud_totals, holds, is_fraud, present
 from ledgerloom.operators.fraud import flag_fraud
 from ledgerloom.plans.scratch import save
 from ledgerloom.plans.skew import HotKeys, lookup_join
-from ledgerloom.rules import DAY_STEPS, WEEK_STEPS, FraudRule
+from ledgerloom.rules import WEEK_STEPS, FraudRule, TriagePolicy
 from ledgerloom.schema import DEBIT, PAYMENT
 
 
@@ -46,14 +46,14 @@ def fraud_alert_context(txn: DataFrame, rule: FraudRule = FraudRule(), steps: in
     )
 
 
-def fraud_cases(txn: DataFrame, rule: FraudRule = FraudRule(), quiet_steps: int = DAY_STEPS) -> DataFrame:
+def fraud_cases(txn: DataFrame, rule: FraudRule = FraudRule(), triage: TriagePolicy = TriagePolicy()) -> DataFrame:
     """A sender's alerts bundled into cases, so that a burst is investigated once. Every alert is in one case.
 
-    A case ends when more than `quiet_steps` pass without an alert. A sender's alerts without a step form a case of
-    their own. The window runs over hourly totals, so a storm of alerts is a single row in it.
+    A sender's alerts without a step form a case of their own. The window runs over hourly totals, so a storm of
+    alerts is a single row in it.
     """
     in_time_order = Window.partitionBy("customerId").orderBy("step")
-    continues = holds(wide_step() - F.lag("step").over(in_time_order) <= quiet_steps)
+    continues = holds(wide_step() - F.lag("step").over(in_time_order) <= triage.case_quiet_steps)
     return (
         flag_fraud(txn, rule)
         .groupBy(F.col("nameOrig").alias("customerId"), "step")

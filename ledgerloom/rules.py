@@ -15,6 +15,18 @@ class FraudRule:
     min_amount: float = 200_000
 
 
+@dataclass(frozen=True)
+class TriagePolicy:
+    """What reaches investigators: the model's alerts from `min_probability`, and a sender's alerts as one case.
+
+    A case ends after more than `case_quiet_steps` without an alert. Live, it waits `case_lateness_steps` longer.
+    """
+
+    min_probability: float = 0.5
+    case_quiet_steps: int = DAY_STEPS
+    case_lateness_steps: int = DAY_STEPS
+
+
 @dataclass(frozen=True)
 class LaunderingRule:
     """Worth a look: within `within_steps`, passing on a sum of `min_amount`, or gaining `min_new_senders`.
@@ -83,6 +95,7 @@ class Policies:
     """All rules together, for jobs that apply several."""
 
     fraud: FraudRule = FraudRule()
+    triage: TriagePolicy = TriagePolicy()
     laundering: LaunderingRule = LaunderingRule()
     churn: ChurnRule = ChurnRule()
     risk: RiskPolicy = RiskPolicy()

@@ -22,6 +22,10 @@ CELL = r',("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
 INTEGER = r"\A *[+-]?[0-9]+ *\z"
 DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 
+# Opening a file costs about as much as parsing this much text. At Spark's default of 4 MB, many small files would
+# push the split size up until the one large file among them falls to a single task.
+OPEN_COST_BYTES = 2**16
+
 
 @dataclass(frozen=True)
 class CheckedExports:
@@ -54,11 +58,12 @@ def check_export_files(spark: SparkSession, path: str) -> CheckedExports:
     """
     with using_settings(spark, listing_settings(spark)):
         files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    line = F.col("value")
     text = files.select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
-        F.rtrim("value", F.lit("\r")).alias("line"),
+        F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line).alias("line"),
     )
     in_file_order = Window.partitionBy("file_id").orderBy("split")
     splits = (
@@ -75,7 +80,11 @@ def check_export_files(spark: SparkSession, path: str) -> CheckedExports:
             F.first("header").over(in_file_order).alias("header"),
         )
     )
-    with using_settings(spark, {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism}):
+    same_splits = {
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": OPEN_COST_BYTES,
+    }
+    with using_settings(spark, same_splits):
         lines = lookup_join(text, save(_with_layout(splits)), ["file_id", "split"])
         return _check(lines.withColumns({"line_no": F.col("serial") + F.col("shift"), "header_no": F.lit(1)}))
 

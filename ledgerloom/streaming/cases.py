@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.clock import STREAM_LEAD_STEPS, step_to_time, wide_step
 from ledgerloom.functions.measures import fraud_totals, present
 from ledgerloom.operators.fraud import flag_fraud
-from ledgerloom.rules import DAY_STEPS
 from ledgerloom.streaming.job import StreamJob
 from ledgerloom.streaming.settings import PROMPT_CLOSING
 
@@ -18,27 +17,26 @@ CASE_SCHEMA = (
 
 
 class FraudCaseStream(StreamJob):
-    """Logs a sender's case once, when it is over: after more than `quiet_steps` without another alert.
+    """Logs a sender's case once, when the triage policy says that it is over.
 
-    The clock is the latest step of any alert. A case waits `lateness_steps` longer for late alerts, which can
-    extend it or join two cases. Alerts of one hour are added up before the shuffle, so a storm makes no key hot.
+    The clock is the latest step of any alert. While a case is open, a late alert can extend it or join it to
+    another. Alerts of one hour are added up before the shuffle, so a storm makes no key hot.
     """
 
     name = "closed_fraud_cases"
     stateful = True
     settings = PROMPT_CLOSING
-    quiet_steps = DAY_STEPS
-    lateness_steps = DAY_STEPS
 
     def watched_types(self) -> Sequence[str]:
         return self.policies.fraud.types
 
     def transform(self, txn: DataFrame) -> DataFrame:
+        triage = self.policies.triage
         return (
             flag_fraud(txn.where(present("step")), self.policies.fraud)
             .withColumn("event_time", step_to_time(wide_step() + STREAM_LEAD_STEPS))
-            .withWatermark("event_time", f"{self.lateness_steps} hours")
-            .groupBy("nameOrig", F.session_window("event_time", f"{self.quiet_steps} hours"))
+            .withWatermark("event_time", f"{triage.case_lateness_steps} hours")
+            .groupBy("nameOrig", F.session_window("event_time", f"{triage.case_quiet_steps} hours"))
             .agg(F.min("step").alias("first_step"), F.max("step").alias("last_step"), *fraud_totals("alert_count"))
             .withColumnRenamed("nameOrig", "customerId")
             .drop("session_window")

@@ -130,10 +130,10 @@ class FraudModelStream(StreamJob):
 
     name = "fraud_model_alerts"
     interval = "10 seconds"
-    min_probability = 0.5
 
     def transform(self, txn: DataFrame) -> DataFrame:
-        scored = apply_fraud_model(self.at, txn).where(F.col("fraud_probability") >= self.min_probability)
+        likely = F.col("fraud_probability") >= self.policies.triage.min_probability
+        scored = apply_fraud_model(self.at, txn).where(likely)
         flagged = holds(is_suspicious(self.policies.fraud))
         return scored.select(*MESSAGE_ID, *FIELDS, "fraud_probability", flagged.alias("flagged_by_rule"))
 

@@ -14,7 +14,7 @@ from ledgerloom.operators.lifetime_value import COMPONENTS, clv_scores
 from ledgerloom.queries import dataset, intake, predictions
 from ledgerloom.queries.fraud import FRAUD_STREAM_SQL
 from ledgerloom.queries.scores import CLV_SCORES_SQL, RISK_FACTORS_SQL
-from ledgerloom.streaming.fraud import FraudModelStream
+from ledgerloom.rules import TriagePolicy
 from tests.building import history, read_rows, txn, write_bank
 from tests.comparing import assert_rows, fetch
 
@@ -49,7 +49,7 @@ def test_the_model_stream_logs_what_the_same_model_finds_in_a_table(spark, reque
     model = fit_fraud_model(dataset.history(spark, data_dir))
     scored = with_fraud_probability(intake.decode_transactions(spark, data_dir), model).collect()
     logged = predictions.fraud_model_stream(spark, data_dir).drop("fraud_probability", "flagged_by_rule")
-    assert_rows(logged, [row[:-1] for row in scored if row.fraud_probability >= FraudModelStream.min_probability])
+    assert_rows(logged, [row[:-1] for row in scored if row.fraud_probability >= TriagePolicy().min_probability])
 
 
 @pytest.fixture(scope="module")
