@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.support.arrays import Forest, dense_codes, offsets_of, owners, ranges, slices
-from ledgerloom.llm.support.components import link_buckets, with_component_minima
+from ledgerloom.llm.support.components import link_buckets, over_components
 from ledgerloom.llm.support.frames import Carried, row_hash, stage
 from ledgerloom.llm.support.words import map_texts, to_list
 from ledgerloom.plans.scratch import Saved
@@ -111,7 +111,7 @@ def routes(max_distance: int) -> list[Route]:
 def _smallest_reachable(printed: DataFrame, value: Column, policy: SimHashPolicy) -> DataFrame:
     """Per fingerprint, the `smallest` value in its component. Copies have become one row before the search."""
     distinct = stage(printed.groupBy("node").agg(F.min(value).alias("smallest"))).rows
-    return with_component_minima(distinct, close_links(distinct, policy), "smallest")
+    return over_components(distinct, close_links(distinct, policy), smallest=F.min)
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:

@@ -54,15 +54,16 @@ def link_buckets(
     return stage(links.rows.union(across).distinct())
 
 
-def with_component_minima(nodes: DataFrame, links: Saved, *values: str) -> DataFrame:
-    """Replace each of `values` by its minimum over all that `links` connect. `nodes` has one row per `node`."""
+def over_components(nodes: DataFrame, links: Saved, **aggregates: Callable[[str], Column]) -> DataFrame:
+    """Replace each named column by its minimum or maximum over all that `links` connect. One row per `node`."""
     if not links.count:
         return nodes
-    linked = stage(nodes.select("node", *values).join(_groups(links), "node"))
-    minima = linked.rows.groupBy("group").agg(F.struct(*[F.min(name).alias(name) for name in values]).alias("least"))
-    labelled = salted_join(linked.rows.select("node", "group"), minima, ["group"], fact_count=linked.count)
-    merged = nodes.join(labelled.select("node", "least"), "node", "left")
-    return merged.withColumns({name: F.coalesce(f"least.{name}", name) for name in values}).drop("least")
+    linked = stage(nodes.select("node", *aggregates).join(_groups(links), "node"))
+    whole = F.struct(*[aggregate(name).alias(name) for name, aggregate in aggregates.items()]).alias("whole")
+    totals = linked.rows.groupBy("group").agg(whole)
+    labelled = salted_join(linked.rows.select("node", "group"), totals, ["group"], fact_count=linked.count)
+    merged = nodes.join(labelled.select("node", "whole"), "node", "left")
+    return merged.withColumns({name: F.coalesce(f"whole.{name}", name) for name in aggregates}).drop("whole")
 
 
 def _groups(links: Saved) -> DataFrame:
