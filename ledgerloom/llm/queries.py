@@ -1,11 +1,17 @@
 """Each operator with its production settings, as one call over a folder of `<table>.parquet`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.dedup.embeddings import embedding_groups
+from ledgerloom.llm.dedup.lines import drop_template_lines
 from ledgerloom.llm.dedup.simhash import near_duplicate_groups
+from ledgerloom.llm.dedup.substrings import drop_repeated_substrings
 from ledgerloom.llm.mixing import plan_mix
-from ledgerloom.llm.recipe import MIX, SHARDS, packing_encoding, store_encoding
+from ledgerloom.llm.pii.candidates import RULES
+from ledgerloom.llm.pii.detector import find_personal_data
+from ledgerloom.llm.quality.fertility import assess_quality
+from ledgerloom.llm.recipe import MIX, SHARDS, detector_for, packing_encoding, quality_vocabularies, store_encoding
 from ledgerloom.llm.sharding import assign_shards
 from ledgerloom.llm.support.frames import stage
 from ledgerloom.llm.support.words import word_count
@@ -38,6 +44,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(_documents(spark, data_dir), packing_encoding(), with_ids=False)
 
 
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the paragraphs and passages that an earlier one has, and what was cut from it."""
+    return drop_repeated_substrings(_documents(spark, data_dir).select("doc_id", "text"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, beside its source's size and target."""
     sized = stage(_documents(spark, data_dir).select("doc_id", "source", word_count("text").alias("size")))
@@ -51,5 +62,41 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.fetch(store.keys(spark)).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and verdict, and then the token measures behind it."""
+    assessed = assess_quality(_documents(spark, data_dir), quality_vocabularies())
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return assessed.select(*first, *assessed.drop(*first).columns)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates, its group, and whether it is the one that stays."""
+    return embedding_groups(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the counts and a digest of what the fixed rules find, and all spans with the learned ones."""
+    docs = _documents(spark, data_dir)
+    found = find_personal_data(docs, detector_for(docs))
+    by_rule = F.filter("pii", lambda span: span["by_rule"])
+    counts = [(F.size(by_rule) - F.size(F.array_remove(by_rule["kind"], kind))).cast("long") for kind in RULES]
+    return found.select(
+        "doc_id",
+        *[count.alias(f"n_{kind}") for kind, count in zip(RULES, counts)],
+        F.sha2(_spelled_out(by_rule), 256).alias("base_sha256"),
+        _spelled_out(F.col("pii")).alias("spans"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines of recurring templates, and which and how many these were."""
+    cut = drop_template_lines(_documents(spark, data_dir).select("doc_id", "text"))
+    return cut.withColumn("n_dropped_lines", F.size("dropped_lines").cast("long"))
+
+
+def _spelled_out(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")

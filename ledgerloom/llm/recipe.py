@@ -1,11 +1,20 @@
 """The production settings that the queries, the command line and the pipeline share."""
 
+from pyspark.sql import DataFrame
+
 from ledgerloom.llm.mixing import Mix
+from ledgerloom.llm.pii.detector import Detector, Training
+from ledgerloom.llm.pii.examples import planted_examples
 from ledgerloom.llm.tokens.encoding import Encoding, vocabulary_path
 
 SHARDS = 40
 MIX = Mix(weights=(5, 2, 1), budget=1.5, max_repeats=2)
 MODEL_VOCABULARY = "word_bpe_49k.json"
+QUALITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
+
+
+def quality_vocabularies(folder: str | None = None) -> list[str]:
+    return [vocabulary_path(name, folder) for name in QUALITY_VOCABULARIES]
 
 
 def packing_encoding(folder: str | None = None) -> Encoding:
@@ -14,3 +23,9 @@ def packing_encoding(folder: str | None = None) -> Encoding:
 
 def store_encoding(folder: str | None = None) -> Encoding:
     return Encoding(vocabulary_path(MODEL_VOCABULARY, folder), end_id=2)
+
+
+def detector_for(docs: DataFrame) -> Detector:
+    """A detector of personal data for a corpus without labels, learned from values planted among its own words."""
+    training = Training()
+    return Detector.fit(planted_examples(docs, training.max_examples), training)
