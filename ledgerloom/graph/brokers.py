@@ -5,105 +5,125 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.graph.components import connected_groups
 from ledgerloom.graph.edges import account_edges, transfers, without_loops
-from ledgerloom.graph.parts import split_by_size
-from ledgerloom.graph.pieces import route_dependencies
-from ledgerloom.graph.traversal import Network, laid_out, mirror, with_mirror_image
-from ledgerloom.plans.scratch import save
-from ledgerloom.plans.skew import lookup_join, salted_join
+from ledgerloom.graph.traversal import Links, Network, laid_out, mirror, with_end_values, with_mirror_image
+from ledgerloom.plans.scratch import Saved, save
+from ledgerloom.rules import BrokerPolicy
 
-# Searches that run side by side in a component. Which of them have reached an account fits in one 64-bit word.
-SOURCES = 64
+DRAW_RANGE = 2.0**63
 
 
-def broker_accounts(txn: DataFrame) -> DataFrame:
-    """Accounts that lie on shortest transfer routes between others, with their `betweenness`.
+def broker_accounts(txn: DataFrame, policy: BrokerPolicy = BrokerPolicy()) -> DataFrame:
+    """Every account that lies on a shortest transfer route between others, with its `betweenness`.
+
+    The list is exact: such an account has `bridged_pairs` of a sender and a receiver with no link of their own.
 
     Betweenness is the number of ordered pairs of other accounts whose shortest route passes through the account,
-    with tied routes sharing a pair. Brandes's algorithm runs over the whole network at once: forwards from 64
-    senders of every connected component, and backwards from 64 of its receivers. That is `exact` for a component
-    with no more of either. In a larger one, where exactness would take time quadratic in its size, the sources are
-    drawn at random and the result is an estimate that ranks accounts well but errs on the low side.
+    with tied routes sharing a pair. All accounts search at once, as in all-distances sketches (Cohen, 2015), and
+    Brandes's algorithm walks the routes back. Wherever more searches meet than the policy's `sketch_size`, those
+    with the lowest draws go on and stand for the others. Below that size the figure is exact. Above it, it is an
+    estimate from both directions that ranks accounts well and errs on the low side.
     """
     network = Network.of(account_edges(without_loops(transfers(txn))))
-    links = save(with_mirror_image(network.links))
-    senders = save(_senders(network, links.rows)).rows
-    draw = F.row_number().over(Window.partitionBy("part").orderBy(F.xxhash64("account"), "account"))
-    drawn = senders.select("id", draw.alias("draw")).where(F.col("draw") <= SOURCES)
-    roles = senders.join(drawn, "id", "left").select("id", "part", F.expr("1L << (draw - 1)"))
-
-    parted = salted_join(links.rows, roles.toDF("src", "part", "source"), ["src"], fact_count=links.count)
-    small, large = split_by_size(parted)
-    dependencies = small.applyInArrow(route_dependencies, "id long, total double, largest double")
-    if large is not None:
-        origins = large.select(F.col("src").alias("id"), "source").dropna().distinct()
-        large = large.drop("source")
-        dependencies = dependencies.union(_dependencies(large, _shortest_routes(large, origins)))
-
-    sizes = save(senders.groupBy("part").agg(F.count("*").alias("sender_count")))
-    return _scale_up(lookup_join(senders, sizes, ["part"]).join(dependencies.where(F.col("total") > 0), "id"))
+    links = save(network.links.select("src", "dst"))
+    both_ways = with_mirror_image(links.rows)
+    ends = network.accounts.rows.select("account", F.posexplode(F.array("id", mirror("id"))).alias("side", "id"))
+    origins = ends.select("id", F.shiftrightunsigned(F.xxhash64("account", "side"), 1).alias("draw"))
+    estimates = _betweenness(both_ways, _shortest_routes(both_ways, origins, policy))
+    brokers = network.named(_bridged_pairs(links).join(estimates, "id", "left"))
+    betweenness = F.when(F.col("betweenness") > 0, F.col("betweenness")).otherwise(F.col("bridged_pairs"))
+    return brokers.select("account", betweenness.alias("betweenness"), "bridged_pairs")
+
+
+def _bridged_pairs(links: Saved) -> DataFrame:
+    """Senders times receivers, less the pairs that are one account and those that a triangle short-circuits."""
+    ends = links.rows.select(F.posexplode(F.array("src", "dst")).alias("receives", "id"))
+    degrees = save(ends.groupBy("id").agg(F.count("*").alias("degree"), F.sum("receives").alias("senders"))).rows
+    graded = with_end_values(links, ("src", "dst"), degrees.select("id", "degree"))
+    upward = F.struct("src_value", "src") < F.struct("dst_value", "dst")
+    low, high = (F.when(upward, F.col(one)).otherwise(F.col(other)) for one, other in (("src", "dst"), ("dst", "src")))
+    ways = (F.count_if(upward).alias("up"), F.count_if(~upward).alias("down"))
+    ties = save(graded.groupBy(low.alias("low"), high.alias("high")).agg(*ways)).rows
+
+    # Each triangle is found at its least connected corner `a`, so a hub never pairs its neighbours.
+    corners = ties.toDF("a", "b", "ab", "ba").join(ties.toDF("a", "c", "ac", "ca"), "a")
+    triangles = corners.join(ties.toDF("b", "c", "bc", "cb"), ["b", "c"])
+    bypassed = [
+        F.struct(F.col(m).alias("id"), F.expr(f"{x}{m} * {m}{y} * {x}{y} + {y}{m} * {m}{x} * {y}{x}").alias("pairs"))
+        for m, x, y in ("abc", "bca", "cab")
+    ]
+    mutual = ties.where(F.col("up") == F.col("down")).select(F.explode(F.array("low", "high")), F.lit(1))
+    needless = triangles.select(F.inline(F.array(*bypassed))).union(mutual).select("id", -F.col("pairs"))
+    return (
+        degrees.select("id", (F.col("senders") * (F.col("degree") - F.col("senders"))).alias("pairs"))
+        .union(needless)
+        .groupBy("id")
+        .agg(F.sum("pairs").alias("bridged_pairs"))
+        .where(F.col("bridged_pairs") > 0)
+    )
 
 
-def _senders(network: Network, links: DataFrame) -> DataFrame:
-    """The `id`, `account` and connected `part` of every sender. Those of the mirror image are the receivers."""
-    members = connected_groups(links.where(F.col("src") >= 0)).toDF("id", "part").join(network.accounts.rows, "id")
-    sides = F.stack(F.lit(2), "id", "part", "sent", mirror("id"), mirror("part"), "received")
-    return members.select(sides.alias("id", "part", "sent"), "account").where(F.col("sent") > 0).drop("sent")
+def _shortest_routes(links: DataFrame, origins: DataFrame, policy: BrokerPolicy) -> Saved:
+    """Which `id` each `draw` reaches, in how many `hops` and by how many `routes`, and its `weight` there."""
+    start = origins.withColumns({"hops": F.lit(0), "routes": F.lit(1.0), "weight": F.lit(1.0)})
+    found = save(start, farthest=F.coalesce(F.max("hops"), F.lit(0)))
+    with laid_out(links) as onward:
+        for hops in range(1, policy.max_route_links + 1):
+            earlier, arrivals = found, _arrivals(onward, found.rows, hops, policy.sketch_size)
+            found = save(earlier.rows.unionByName(arrivals), farthest=F.coalesce(F.max("hops"), F.lit(0)))
+            earlier.discard()
+            if found.metrics["farthest"] < hops:
+                break
+    return found
 
 
-def _scale_up(dependencies: DataFrame) -> DataFrame:
-    """Turn what the drawn sources found into `betweenness`, as the mean of the two directions.
+def _arrivals(onward: Links, found: DataFrame, hops: int, size: int) -> DataFrame:
+    """The searches that are new to an account and among its lowest draws so far.
 
-    An account that happens to lie next to a source carries all of that source's routes, and would pass for a
-    leading broker if these were scaled up. So the `largest` contribution of any one source counts only once.
+    The next draw after those tells what share of all searches they are, and the weight makes up for the rest.
+    Spark applies the rank limit before the window's shuffle, so a hub gets a bounded number of rows per task.
     """
-    exact = F.col("sender_count") <= SOURCES
-    scale = (F.col("sender_count") - 1) / (SOURCES - 1)
-    estimate = F.col("largest") + (F.col("total") - F.col("largest")) * scale
-    return dependencies.groupBy("account").agg(
-        F.coalesce(F.max(F.when(exact, F.col("total"))), F.sum(estimate) / 2).alias("betweenness"),
-        F.max(exact).alias("exact"),
+    followed = onward.follow(found.where(F.col("hops") == hops - 1))
+    offers = followed.select(F.col("dst").alias("id"), "draw", (F.col("hops") + 1).alias("hops"), "routes")
+    by_draw = Window.partitionBy("id").orderBy("draw")
+    cut = F.nth_value("draw", size + 1).over(by_draw.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    weight = F.when(F.col("place") > size, 0.0).otherwise(DRAW_RANGE / F.coalesce(cut, F.lit(DRAW_RANGE)))
+    return (
+        offers.unionByName(found.drop("weight"))
+        .groupBy("id", "draw")
+        .agg(F.min("hops").alias("hops"), F.sum("routes").alias("routes"))
+        .withColumn("place", F.row_number().over(by_draw))
+        .where(F.col("place") <= size + 1)
+        .withColumn("weight", weight)
+        .where(F.col("hops") == hops)
+        .drop("place")
     )
 
 
-def _shortest_routes(links: DataFrame, origins: DataFrame) -> list[DataFrame]:
-    """For each distance from 1 up: which `id` a `source` bit first reaches there, and by how many `routes`.
+def _betweenness(links: DataFrame, found: Saved) -> DataFrame:
+    """Walk back from the farthest arrivals, and add up for each `id` the shares of routes that depend on it.
 
-    The last level is empty.
+    An account that happens to lie next to a far-reaching search carries all of its routes, and would pass for a
+    leading broker if these stood for many others. So the search that its weights inflate most counts unweighted.
     """
-    per_account = (
-        F.coalesce(F.max("seen"), F.lit(0)).alias("seen_before"),
-        F.bit_or(F.coalesce("seen", "source")).alias("seen"),
-        F.collect_list(F.struct("source", "routes")).alias("arrivals"),
-    )
-    first_arrivals = F.filter("arrivals", lambda arrival: arrival["source"].bitwiseAND(F.col("seen_before")) == 0)
-    frontier = origins.withColumn("routes", F.lit(1.0))
-    seen, levels = origins.withColumnRenamed("source", "seen"), []
-    with laid_out(links) as onward:
-        while True:
-            arrivals = onward.follow(frontier).groupBy("dst", "source").sum("routes").toDF("id", "source", "routes")
-            accounts = arrivals.unionByName(seen, allowMissingColumns=True).groupBy("id").agg(*per_account)
-            level = save(
-                accounts.select("id", "seen", first_arrivals.alias("arrivals")), reached=F.sum(F.size("arrivals"))
-            )
-            frontier, seen = level.rows.select("id", F.inline("arrivals")), level.rows.drop("arrivals")
-            levels.append(frontier)
-            if not level.metrics["reached"]:
-                return levels
-
-
-def _dependencies(links: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Walk back from the farthest level, and add up for each `id` the share of routes that depend on it."""
-    offer = (F.col("dst").alias("id"), "source", ((1 + F.col("dependency")) / F.col("routes")).alias("per_route"))
-    totals = (
-        F.max("routes").alias("routes"),
-        F.coalesce(F.max("routes") * F.sum("per_route"), F.lit(0.0)).alias("dependency"),
-    )
-    done = [level.withColumn("dependency", F.lit(0.0)) for level in reversed(levels[-2:])]
+    shares = {"weighted": F.col("weight"), "plain": F.signum("weight")}
+    per_route = [((own + F.col(name)) / F.col("routes")).alias(name) for name, own in shares.items()]
+    totals = [F.coalesce(F.max("routes") * F.sum(name), F.lit(0.0)).alias(name) for name in shares]
+    own_values = [F.max(name).alias(name) for name in ("routes", "weight")]
+
+    def level(hops: int) -> DataFrame:
+        return found.rows.where(F.col("hops") == hops).drop("hops")
+
+    done = [level(found.metrics["farthest"]).withColumns(dict.fromkeys(shares, F.lit(0.0)))]
     with laid_out(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) as backward:
-        for level in reversed(levels[:-2]):
-            offered = backward.follow(done[-1]).select(*offer).unionByName(level, allowMissingColumns=True)
-            done.append(save(offered.groupBy("id", "source").agg(*totals).where("routes IS NOT NULL")).rows)
-    per_source = reduce(DataFrame.union, done)
-    return per_source.groupBy("id").agg(F.sum("dependency").alias("total"), F.max("dependency").alias("largest"))
+        for hops in range(found.metrics["farthest"] - 1, 0, -1):
+            offers = backward.follow(done[-1]).select(F.col("dst").alias("id"), "draw", *per_route)
+            merged = offers.unionByName(level(hops), allowMissingColumns=True).groupBy("id", "draw")
+            done.append(save(merged.agg(*own_values, *totals).where(F.isnotnull("routes"))).rows)
+    return (
+        reduce(DataFrame.unionByName, done)
+        .groupBy("id")
+        .agg((F.sum("weighted") - F.max(F.col("weighted") - F.col("plain"))).alias("one_way"))
+        .groupBy(F.greatest("id", mirror("id")).alias("id"))
+        .agg((F.sum("one_way") / 2).alias("betweenness"))
+    )

@@ -5,13 +5,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.graph.components import connected_groups
 from ledgerloom.graph.edges import EDGE_TOTALS, ENDS, account_degrees, account_edges, transfers, without_loops
-from ledgerloom.graph.parts import split_by_size
-from ledgerloom.graph.pieces import strong_groups
-from ledgerloom.graph.traversal import Network, mirror, name_groups, settle, with_mirror_image
+from ledgerloom.graph.traversal import Network, mirror, name_groups, settle, with_end_values, with_mirror_image
 from ledgerloom.plans.scratch import Saved, save
-from ledgerloom.plans.skew import HotKeys, salted_join
 
 
 def transfer_cycles(txn: DataFrame) -> DataFrame:
@@ -24,13 +20,14 @@ def transfer_cycles(txn: DataFrame) -> DataFrame:
     passing = account_degrees(edges.rows.select(*ENDS, "leg.*")).where(F.least("in_degree", "out_degree") > 0)
     degrees = passing.select("account", (F.col("in_degree") + F.col("out_degree")).alias("degree"))
     upward = F.struct("nameOrig_value", "nameOrig") < F.struct("nameDest_value", "nameDest")
-    legs = save(_with_end_values(edges, ENDS, degrees).select(*ENDS, "leg", upward.alias("upward"))).rows
+    legs = save(with_end_values(edges, ENDS, degrees).select(*ENDS, "leg", upward.alias("upward"))).rows
 
     def as_leg(rows: DataFrame, *names: str) -> DataFrame:
         return rows.select(*ENDS, "leg").toDF(*names)
 
     corners = as_leg(legs.where("upward"), "x", "y", "xy").join(as_leg(legs.where("NOT upward"), "z", "x", "zx"), "x")
-    circles = salted_join(corners, as_leg(legs, "y", "z", "yz"), ["y", "z"])
+    # Both sides come straight from a shuffle, so adaptive execution splits a hot pair without a probing pass.
+    circles = corners.join(as_leg(legs, "y", "z", "yz"), ["y", "z"])
     rotation = F.least(F.array("x", "y", "z"), F.array("y", "z", "x"), F.array("z", "x", "y"))
 
     def total(measure: str) -> Column:
@@ -48,56 +45,46 @@ def transfer_cycles(txn: DataFrame) -> DataFrame:
 def circular_flow_groups(txn: DataFrame) -> DataFrame:
     """Groups of two or more accounts in which each can reach every other along transfers.
 
-    The network is divided into parts that no group spans, starting from its connected components, until every
-    part fits in a task. To divide a large part, each account learns the least id that reaches it and the least id
-    that it reaches. Where the two agree, it is in the group of that id; the others form one part per pair of ids.
-    Busy accounts have the least ids, so the first pass usually takes out the one giant group. Otherwise ids are
-    in random order, which keeps the number of passes logarithmic.
+    Each pass trims the accounts that only send or only receive. Every other account learns the least id that
+    reaches it and the least id that it reaches. Where the two agree, it is in the group of that id. Of the rest,
+    only links between accounts with the same two ids can lie within a group, and go on to the next pass. Busy
+    accounts have the least ids, so the first pass usually takes out the one giant group. Otherwise ids are in
+    random order, which keeps the number of passes logarithmic.
     """
     busy_first = -F.floor(F.log1p(F.least("sent", "received")))
     network = Network.of(account_edges(without_loops(transfers(txn))), [busy_first, F.xxhash64("account")])
-    links = save(network.links.select("src", "dst"))
-    components = connected_groups(links.rows).toDF("src", "part")
-    parted = salted_join(links.rows, components, ["src"], fact_count=links.count)
     closed = F.col("upstream") == F.col("downstream")
-    found = []
-    while True:
-        small, large = split_by_size(parted)
-        found.append(small.applyInArrow(strong_groups, "id long, group long"))
-        if large is None:
-            members = network.named(reduce(DataFrame.union, found))
-            return name_groups(members, "flow_group", "group_size").where(F.col("group_size") > 1)
-        links = save(large)
+    links, found = _trimmed(network.links.select("src", "dst")), []
+    while links.count or not found:
         bounds = save(_least_ids(links.rows)).rows
         found.append(bounds.where(closed).select("id", F.col("upstream").alias("group")))
         parts = bounds.where(~closed).select("id", F.struct("upstream", "downstream"))
-        inside = _with_end_values(links, ("src", "dst"), parts).where(F.col("src_value") == F.col("dst_value"))
-        parted = inside.select("src", "dst", F.col("src_value").alias("part"))
+        inside = with_end_values(links, ("src", "dst"), parts).where(F.col("src_value") == F.col("dst_value"))
+        links = _trimmed(inside.select("src", "dst"))
+    members = network.named(reduce(DataFrame.union, found))
+    return name_groups(members, "flow_group", "group_size").where(F.col("group_size") > 1)
 
 
-def _least_ids(links: DataFrame) -> DataFrame:
-    """The least id `upstream` and `downstream` of each account that both sends and receives, itself included."""
+def _trimmed(links: DataFrame) -> Saved:
+    """The links between accounts that both send and receive."""
+    stored = save(links)
     passing = (
-        links.select(F.posexplode(F.array("src", "dst")).alias("end", "value"))
-        .groupBy("value")
+        stored.rows.select(F.posexplode(F.array("src", "dst")).alias("end", "id"))
+        .groupBy("id")
         .agg((F.min("end") < F.max("end")).alias("passes"))
         .where("passes")
     )
-    seeds = passing.select(F.explode(F.array("value", mirror("value"))).alias("id"), "value")
-    least = settle(with_mirror_image(links).withColumn("leg", F.lit(1)), seeds, offer=F.col("value"))
-    return (
-        least.groupBy(F.greatest("id", mirror("id")).alias("id"))
-        .agg(
-            F.min(F.when(F.col("id") >= 0, F.col("value"))).alias("upstream"),
-            F.min(F.when(F.col("id") < 0, F.col("value"))).alias("downstream"),
-        )
-        .join(passing.select(F.col("value").alias("id")), "id", "semi")
-    )
+    trimmed = save(with_end_values(stored, ("src", "dst"), passing).select("src", "dst"))
+    stored.discard()
+    return trimmed
 
 
-def _with_end_values(edges: Saved, ends: tuple[str, str], values: DataFrame) -> DataFrame:
-    """Edges whose two ends are both in the two-column `values`, with each end's value as `<end>_value`."""
-    rows = edges.rows
-    for end in ends:
-        rows = HotKeys.find(edges.rows, [end], edges.count).join(rows, values.toDF(end, f"{end}_value"))
-    return rows
+def _least_ids(links: DataFrame) -> DataFrame:
+    """The least id `upstream` and `downstream` of each account, itself included."""
+    accounts = links.select(F.explode(F.array("src", "dst")).alias("value")).distinct()
+    seeds = accounts.select(F.explode(F.array("value", mirror("value"))).alias("id"), "value")
+    least = settle(with_mirror_image(links).withColumn("leg", F.lit(1)), seeds, offer=F.col("value"))
+    return least.groupBy(F.greatest("id", mirror("id")).alias("id")).agg(
+        F.min(F.when(F.col("id") >= 0, F.col("value"))).alias("upstream"),
+        F.min(F.when(F.col("id") < 0, F.col("value"))).alias("downstream"),
+    )

@@ -1,8 +1,7 @@
-"""The steps of the graph algorithms that run inside a task, each on a piece of bounded size."""
+"""The step of the component search that runs inside a task, on chunks of links of bounded size."""
 
 import sys
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +10,6 @@ from pyspark import cloudpickle
 # These functions travel with their tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DEPENDENCIES = pa.schema({"id": pa.int64(), "total": pa.float64(), "largest": pa.float64()})
-
 
 def collapse_into_stars(chunk_links: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each chunk of links, every account with the lowest-drawn account that the chunk connects it to."""
@@ -27,57 +24,6 @@ def collapse_into_stars(chunk_links: int, batches: Iterator[pa.RecordBatch]) ->
         yield pa.record_batch({"account": accounts, "centre": accounts.take(_roots(left, right, len(accounts)))})
 
 
-def strong_groups(links: pa.Table) -> pa.Table:
-    """Each `id` of the links with the `group` of ids that it reaches and is reached by (Kosaraju's algorithm)."""
-    onward, backward = _neighbours(links["src"], links["dst"]), _neighbours(links["dst"], links["src"])
-    finished = [node for node, _ in _depth_first(list(onward), onward)]
-    ids, groups = zip(*_depth_first(reversed(finished), backward))
-    return pa.table({"id": ids, "group": groups})
-
-
-def route_dependencies(links: pa.Table) -> pa.Table:
-    """For each `id`, the `total` and `largest` share of shortest routes through it from a `src` with a `source`."""
-    onward, totals, largest = _neighbours(links["src"], links["dst"]), defaultdict(float), defaultdict(float)
-    for origin in links.filter(links["source"].is_valid())["src"].unique().to_pylist():
-        reached, distance, routes = [origin], {origin: 0}, defaultdict(float, {origin: 1.0})
-        for node in reached:
-            for following in onward[node]:
-                if following not in distance:
-                    distance[following] = distance[node] + 1
-                    reached.append(following)
-                if distance[following] > distance[node]:
-                    routes[following] += routes[node]
-        per_route = {}
-        for node in reversed(reached[1:]):
-            beyond = sum(per_route[other] for other in onward[node] if distance[other] > distance[node])
-            per_route[node] = beyond + 1 / routes[node]
-            totals[node] += beyond * routes[node]
-            largest[node] = max(largest[node], beyond * routes[node])
-    return pa.table([list(totals), list(totals.values()), list(largest.values())], schema=DEPENDENCIES)
-
-
-def _neighbours(starts: pa.ChunkedArray, ends: pa.ChunkedArray) -> Mapping[int, list[int]]:
-    neighbours = defaultdict(list)
-    for start, end in zip(starts.to_pylist(), ends.to_pylist()):
-        neighbours[start].append(end)
-    return neighbours
-
-
-def _depth_first(roots: Iterable[int], neighbours: Mapping[int, list[int]]) -> Iterator[tuple[int, int]]:
-    """Each node as the search finishes with it, and the root from which it was found."""
-    seen = set()
-    for root in roots:
-        path = [] if root in seen else [(root, iter(neighbours[root]))]
-        seen.add(root)
-        while path:
-            following = next((node for node in path[-1][1] if node not in seen), None)
-            if following is None:
-                yield path.pop()[0], root
-            else:
-                seen.add(following)
-                path.append((following, iter(neighbours[following])))
-
-
 def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     held = None
     for batch in batches:

@@ -8,42 +8,40 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.measures import present
 from ledgerloom.graph.edges import ENDS
 from ledgerloom.plans.scratch import Saved, save
-from ledgerloom.plans.skew import HotKeys, salted_join
+from ledgerloom.plans.skew import HotKeys, lane_rows, salted_join
 
 # Receivers are ordered by a grade: four per doubling of their popularity, each cut into 256 by name.
 GRADES_PER_DOUBLING = 4
 GRADE_SLICES = 256
+# A sender with more receivers than this has too many pairs of them, and is looked up by single ones.
+PAIRED_RECEIVERS = 40
+# Comparing so many pairs of senders takes about as long as shuffling one row.
+COMPARISONS_PER_ROW = 100
 
 
 def similar_accounts(txn: DataFrame, min_similarity: float = 0.6, min_receivers: int = 5) -> DataFrame:
     """All pairs of senders with `min_receivers` each whose receivers have a Jaccard index of `min_similarity`.
 
     The search is exact, by prefix filtering (Xiao and others, 2008). With receivers ordered from rare to popular,
-    two similar senders must share one that comes early for both. Only such receivers bring senders together, so a
-    merchant that everybody pays brings none. The few candidates that remain are then counted out in full.
+    two similar senders must share two that come early for both. Only such a pair brings senders together, so
+    neither a merchant that everybody pays nor one shop in common does. The candidates are then counted out in full.
     """
     threshold = Fraction(str(min_similarity))
-
-    def enough(shared: Column, size: Column, other_size: Column) -> Column:
-        """shared / union >= threshold, in whole numbers."""
-        return shared * threshold.denominator >= (size + other_size - shared) * threshold.numerator
-
     paid = save(txn.where(present(*ENDS)).select(*ENDS).distinct().toDF("sender", "receiver"))
-    size, remaining = F.col("size"), F.col("remaining")
-    smallest_partner = F.greatest(remaining, F.lit(min_receivers))
-    early = save(_with_position(paid).where((size >= min_receivers) & enough(remaining, size, smallest_partner)))
+    signed = save(signatures(paid, threshold, min_receivers)).rows
+    meetings = signed.groupBy("signature").agg((F.count("*") * F.count_if("indexed")).alias("pairs"))
+    hot = HotKeys.of_loads(meetings, ["signature"], F.col("pairs") / COMPARISONS_PER_ROW / lane_rows(txn.sparkSession))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("receiver", F.struct("size", "sender", "remaining", "bitmap").alias(name))
+        return rows.select("signature", F.struct("size", "sender", "remaining", "bitmap").alias(name))
 
-    small, large = F.col("small"), F.col("large")
+    small, large, size = F.col("small"), F.col("large"), F.col("size")
     # Every bit in which the bitmaps differ stands for at least one receiver that only one of the two pays.
     unshared = F.bit_count(small["bitmap"].bitwiseXOR(large["bitmap"]))
     at_most = F.least(small["remaining"], large["remaining"], F.floor((small["size"] + large["size"] - unshared) / 2))
-    earliest = early.rows.where(enough(remaining, size, size))
     candidates = (
-        salted_join(side(early.rows, "large"), side(earliest, "small"), ["receiver"], fact_count=early.count)
-        .where((small < large) & enough(at_most, small["size"], large["size"]))
+        hot.join(side(signed, "large"), side(signed.where("indexed"), "small"))
+        .where((small < large) & _enough(threshold, at_most, small["size"], large["size"]))
         .select(small["sender"], small["size"], large["sender"], large["size"])
         .toDF("sender", "size", "partner", "partner_size")
         .distinct()
@@ -55,7 +53,7 @@ def similar_accounts(txn: DataFrame, min_similarity: float = 0.6, min_receivers:
         .join(paid.rows.toDF("partner", "receiver"), ["partner", "receiver"])
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared_receivers"))
-        .where(enough(shared, size, F.col("partner_size")))
+        .where(_enough(threshold, shared, size, F.col("partner_size")))
         .select(
             F.least("sender", "partner").alias("account_a"),
             F.greatest("sender", "partner").alias("account_b"),
@@ -65,6 +63,36 @@ def similar_accounts(txn: DataFrame, min_similarity: float = 0.6, min_receivers:
     )
 
 
+def signatures(paid: Saved, threshold: Fraction, min_receivers: int) -> DataFrame:
+    """Each `signature` under which a sender looks for smaller ones, and whether it is `indexed` for larger ones.
+
+    `remaining` is the most that two senders can share if the signature holds the first receivers they have in common.
+    """
+    size, remaining = F.col("size"), F.col("remaining")
+    paired_up_to = PAIRED_RECEIVERS if threshold * min_receivers > 1 else 0
+    is_early = _enough(threshold, remaining, size, F.greatest(remaining, F.lit(min_receivers)))
+    is_indexed = _enough(threshold, remaining, size, size)
+    ordered = save(_with_position(paid).where(size >= min_receivers)).rows
+    columns = ["sender", "size", "bitmap", "remaining"]
+    singles = ordered.where((size > paired_up_to) & is_early).select(*columns, F.xxhash64("receiver"), is_indexed)
+    pairs = (
+        ordered.where(size <= paired_up_to // threshold)
+        .groupBy("sender", "size", "bitmap")
+        .agg(F.sort_array(F.collect_list(F.struct("grade", "receiver")))["receiver"].alias("receivers"))
+        .select("*", F.posexplode("receivers").alias("earlier", "second"))
+        .withColumn("remaining", size - F.col("earlier") + 1)
+        .where(is_early)
+        .withColumn("first", F.explode(F.slice("receivers", 1, F.col("earlier"))))
+        .select(*columns, F.xxhash64("first", "second"), is_indexed & (size <= paired_up_to))
+    )
+    return singles.union(pairs).toDF(*columns, "signature", "indexed")
+
+
+def _enough(threshold: Fraction, shared: Column, size: Column, other_size: Column) -> Column:
+    """shared / union >= threshold, in whole numbers."""
+    return shared * threshold.denominator >= (size + other_size - shared) * threshold.numerator
+
+
 def _with_position(paid: Saved) -> DataFrame:
     """Add the sender's `size` and `bitmap`, and how many of its receivers are `remaining` from this one on.
 
@@ -87,4 +115,4 @@ def _with_position(paid: Saved) -> DataFrame:
             F.bit_xor("bits").over(sender).alias("bitmap"),
         )
     )
-    return graded.join(positions, ["sender", "grade"]).drop("grade")
+    return graded.join(positions, ["sender", "grade"])

@@ -147,6 +147,14 @@ def with_mirror_image(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(F.struct("src", "dst"), reversed_link)))
 
 
+def with_end_values(edges: Saved, ends: tuple[str, str], values: DataFrame) -> DataFrame:
+    """Edges whose two ends are both in the two-column `values`, with each end's value as `<end>_value`."""
+    rows = edges.rows
+    for end in ends:
+        rows = HotKeys.find(edges.rows, [end], edges.count).join(rows, values.toDF(end, f"{end}_value"))
+    return rows
+
+
 def name_groups(members: DataFrame, name: str, size: str) -> DataFrame:
     """Replace each `account`'s `group` by the group's smallest account as `name` and its head count as `size`."""
     stored = save(members.select("account", "group"))

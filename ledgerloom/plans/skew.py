@@ -6,7 +6,7 @@ are scattered over lanes, and its one partner row is copied into each lane. Othe
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,32 +49,22 @@ class HotKeys:
     lanes: Mapping[int, int]
 
     @classmethod
-    def find(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        row_count: int | None = None,
-        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> "HotKeys":
-        """Estimate key frequencies by probing one scan, unless `row_count` shows that no key can be hot.
-
-        Keys that are costly to compute can be left to `derive`, which sees the probed rows only.
-        """
-        spark = rows.sparkSession
-        limit = lane_rows(spark)
+    def find(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> "HotKeys":
+        """Estimate key frequencies by probing one scan, unless `row_count` shows that no key can be hot."""
+        limit = lane_rows(rows.sparkSession)
         if row_count is not None and row_count <= limit:
             return cls(tuple(keys), {})
         probes = min(PROBES_PER_LANE, limit)
-        hottest = (
-            derive(rows.sample(probes / limit, seed=0))
-            .groupBy(F.xxhash64(*keys).alias("key"))
-            .count()
-            .where(F.col("count") > probes)
-            .orderBy(F.desc("count"), "key")
-            .take(MAX_HOT_KEYS)
-        )
-        most_lanes = 4 * shuffle_partitions(spark)
-        return cls(tuple(keys), {key: min(math.ceil(seen / probes), most_lanes) for key, seen in hottest})
+        seen = rows.sample(probes / limit, seed=0).groupBy(*keys).agg(F.count("*").alias("_seen"))
+        return cls.of_loads(seen, keys, F.col("_seen") / probes)
+
+    @classmethod
+    def of_loads(cls, totals: DataFrame, keys: Sequence[str], load: Column) -> "HotKeys":
+        """Take the lanes from a table with one row per key, whose `load` is the work it makes, in tasks."""
+        loads = totals.select(F.xxhash64(*keys).alias("key"), load.alias("load")).where(F.col("load") > 1)
+        hottest = loads.orderBy(F.desc("load"), "key").take(MAX_HOT_KEYS)
+        most_lanes = 4 * shuffle_partitions(totals.sparkSession)
+        return cls(tuple(keys), {key: min(math.ceil(tasks), most_lanes) for key, tasks in hottest})
 
     @property
     def join_keys(self) -> list[str]:
@@ -118,8 +108,16 @@ def salted_join(
     return HotKeys.find(facts, keys, fact_count).join(facts, lookup, how)
 
 
-def lookup_join(facts: DataFrame, lookup: Saved, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Broadcast the lookup if it has been measured to be small, and use a salted shuffle otherwise."""
+def lookup_join(
+    facts: DataFrame, lookup: Saved, keys: Sequence[str], how: str = "inner", fact_counts: Column | None = None
+) -> DataFrame:
+    """Broadcast the lookup if it has been measured to be small, and use a salted shuffle otherwise.
+
+    If the lookup holds the `fact_counts` of its keys, the facts need not be probed for the hot ones.
+    """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup.rows), list(keys), how)
-    return salted_join(facts, lookup.rows, keys, how)
+    if fact_counts is None:
+        return salted_join(facts, lookup.rows, keys, how)
+    hot = HotKeys.of_loads(lookup.rows, keys, fact_counts / lane_rows(facts.sparkSession))
+    return hot.join(facts, lookup.rows, how)

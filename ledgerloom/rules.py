@@ -17,21 +17,25 @@ class FraudRule:
 
 @dataclass(frozen=True)
 class TriagePolicy:
-    """What reaches investigators: the model's alerts from `min_probability`, and a sender's alerts as one case.
+    """What reaches investigators: the model's likeliest frauds, and a sender's alerts as one case.
 
-    A case ends after more than `case_quiet_steps` without an alert. Live, it waits `case_lateness_steps` longer.
+    The model alerts from `min_probability`, or from a higher one if held-out history needs that for `min_precision`.
+    A case ends after more than `case_quiet_steps` without an alert. Live, it waits `case_lateness_steps` longer, and
+    a step more than `max_lead_steps` ahead of the other messages does not count as time gone by.
     """
 
     min_probability: float = 0.5
+    min_precision: float = 0.7
     case_quiet_steps: int = DAY_STEPS
     case_lateness_steps: int = DAY_STEPS
+    max_lead_steps: int = 30 * DAY_STEPS
 
 
 @dataclass(frozen=True)
 class LaunderingRule:
     """Worth a look: within `within_steps`, passing on a sum of `min_amount`, or gaining `min_new_senders`.
 
-    The sum passed on may differ from the sum received by the share `tolerance`.
+    The sum passed on may fall short of the sum received by the share `tolerance`.
     """
 
     within_steps: int = DAY_STEPS
@@ -40,6 +44,17 @@ class LaunderingRule:
     min_new_senders: int = 5
 
 
+@dataclass(frozen=True)
+class BrokerPolicy:
+    """Go-betweens are ranked by shortest routes of up to `max_route_links`, more exactly with a larger `sketch_size`.
+
+    Neither changes which accounts are listed.
+    """
+
+    max_route_links: int = 30
+    sketch_size: int = 32
+
+
 @dataclass(frozen=True)
 class ChurnRule:
     """An account may be leaving when it shows `min_signals` of the four signals in one sliding window."""
@@ -97,6 +112,7 @@ class Policies:
     fraud: FraudRule = FraudRule()
     triage: TriagePolicy = TriagePolicy()
     laundering: LaunderingRule = LaunderingRule()
+    brokers: BrokerPolicy = BrokerPolicy()
     churn: ChurnRule = ChurnRule()
     risk: RiskPolicy = RiskPolicy()
     value: ValuePolicy = ValuePolicy()

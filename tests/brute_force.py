@@ -116,3 +116,8 @@ def betweenness(rows):
                 if distance[via] + rest[end] == distance[end]:
                     shares[via] += routes[via] * onward_routes[end] / routes[end]
     return dict(shares)
+
+
+def bridged_pairs(rows):
+    graph = neighbours(transfers(rows, loops=False), directed=True)
+    return Counter(via for start in graph for via in graph[start] for _ in graph[via] - graph[start] - {start})

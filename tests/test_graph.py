@@ -1,18 +1,23 @@
 """The graph algorithms against brute force."""
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.graph.brokers import broker_accounts
 from ledgerloom.graph.components import connected_groups
 from ledgerloom.graph.cycles import circular_flow_groups
 from ledgerloom.graph.paths import fraud_proximity, money_trail
-from ledgerloom.graph.similarity import similar_accounts
+from ledgerloom.graph.similarity import signatures, similar_accounts
 from ledgerloom.graph.traversal import name_groups
+from ledgerloom.plans.scratch import save
 from ledgerloom.plans.skew import LANE_ROWS_SETTING
 from ledgerloom.queries import network
+from ledgerloom.rules import BrokerPolicy
 from ledgerloom.session import using_settings
 from tests import brute_force
 from tests.building import history, read_rows, transfer, txn, write_bank
@@ -68,7 +73,7 @@ def test_searches_have_no_depth_limit(spark, search):
         assert_rows(search(history(spark, rows)), getattr(brute_force, search.__name__)(rows))
 
 
-def test_a_long_chain_that_fits_in_a_task_is_searched_there(spark):
+def test_a_very_long_ring_is_one_group_of_brokers(spark):
     rows = chain(5000, closed=True)
     assert_rows(circular_flow_groups(history(spark, rows)).drop("account").distinct(), [("C0", 5000)])
     assert broker_accounts(history(spark, rows)).count() == 5000
@@ -81,17 +86,20 @@ def test_components_are_whole_when_no_task_sees_more_than_a_few_links(spark):
     assert_rows(name_groups(groups, "component", "size"), brute_force.transfer_components(rows))
 
 
-def test_betweenness_is_exact_in_small_components(spark, any_size, tangle):
-    expected = [(*broker, True) for broker in brute_force.betweenness(read_rows(tangle)).items()]
-    assert_rows(network.broker_accounts(spark, tangle), expected)
+def test_betweenness_is_exact_while_the_sketches_hold_every_search(spark, any_size, tangle):
+    rows = read_rows(tangle)
+    bridged = brute_force.bridged_pairs(rows)
+    expected = [(account, share, bridged[account]) for account, share in brute_force.betweenness(rows).items()]
+    assert_rows(broker_accounts(history(spark, rows), BrokerPolicy(sketch_size=64)), expected)
 
 
-def test_estimated_betweenness_finds_the_leading_brokers(spark, bank):
-    truth = brute_force.betweenness(read_rows(bank))
-    found = network.broker_accounts(spark, bank).orderBy("betweenness", ascending=False).collect()
-    leaders = sorted(truth, key=truth.get, reverse=True)[:10]
-    assert not found[0].exact and len({row.account for row in found[:10]}.intersection(leaders)) >= 7
-    assert all(row.betweenness == pytest.approx(truth[row.account]) for row in found if row.exact)
+def test_every_broker_is_listed_and_the_ranking_agrees_with_brute_force(spark, bank):
+    truth = pd.Series(brute_force.betweenness(read_rows(bank)))
+    found = network.broker_accounts(spark, bank).toPandas().set_index("account").betweenness
+    assert sorted(found.index) == sorted(truth.index)
+    assert found.rank().corr(truth.rank()) >= 0.95
+    for leaders, agreed in ((10, 7), (50, 40)):
+        assert len(found.nlargest(leaders).index.intersection(truth.nlargest(leaders).index)) >= agreed
 
 
 def test_lying_next_to_a_drawn_source_does_not_make_a_leading_broker(spark):
@@ -102,7 +110,7 @@ def test_lying_next_to_a_drawn_source_does_not_make_a_leading_broker(spark):
     rows = [row for n in range(150) for row in ring("hub", f"C{n}", f"helper{n}")] + ring("hub", "agent")
     rows += [row for n in range(40) for row in ring("agent", f"client{n}")]
     hub, agent, third = broker_accounts(history(spark, rows)).orderBy("betweenness", ascending=False).take(3)
-    assert (hub.account, agent.account) == ("hub", "agent") and not agent.exact
+    assert (hub.account, agent.account) == ("hub", "agent")
     assert third.betweenness <= 2 * brute_force.betweenness(rows)[third.account]
 
 
@@ -111,7 +119,7 @@ def test_similar_accounts_misses_no_pair(spark, crowded, threshold):
     rng = random.Random(5)
     paid = {}
     for family in range(12):
-        receivers = rng.sample(range(400), rng.choice([4, 5, 7, 12, 150]))
+        receivers = rng.sample(range(400), rng.choice([4, 5, 7, 12, 46, 150]))
         for member in range(6):
             kept = [receiver for receiver in receivers if rng.random() < 0.85]
             paid[f"C{member}-{family}"] = {"everybody's", *map(str, kept + rng.sample(range(400), member % 3))}
@@ -121,3 +129,11 @@ def test_similar_accounts_misses_no_pair(spark, crowded, threshold):
     ]
     rows = history(spark, [txn(sender=name, receiver=receiver) for name in paid for receiver in paid[name]] * 2)
     assert_rows(similar_accounts(rows, threshold), [pair for pair in expected if pair[3] >= threshold])
+
+
+def test_a_crowd_that_shares_a_few_hundred_shops_is_hardly_compared(spark):
+    payments = spark.range(8 * 40_000).selectExpr("id div 8 AS sender", "string(pmod(xxhash64(id), 500)) AS receiver")
+    meetings = signatures(save(payments.distinct()), Fraction(3, 5), 5).groupBy("signature")
+    compared = meetings.agg((F.count("*") * F.count_if("indexed")).alias("pairs")).agg(F.sum("pairs")).first()[0]
+    # Single shops as signatures would bring 65 million pairs together.
+    assert compared < 65_000_000 / 20
