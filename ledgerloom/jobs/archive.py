@@ -1,15 +1,15 @@
 """Looking after the history: its catalog table, catching up from the topic, and compaction."""
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.measures import sums
 from ledgerloom.locations import HISTORY_TABLE, Locations
+from ledgerloom.operators.periods import in_steps_of
 from ledgerloom.operators.quality import missing_from_history
-from ledgerloom.plans.scratch import save
+from ledgerloom.plans.scratch import Saved, save
 from ledgerloom.plans.skew import lookup_join
 from ledgerloom.schema import ARCHIVED, FIELDS, TRANSACTION
 from ledgerloom.session import shuffle_partitions
@@ -20,22 +20,23 @@ from ledgerloom.sources.history import (
     files_hold_steps,
     has_step_folders,
     read_history,
-    read_step_folders,
     write_history,
 )
 from ledgerloom.sources.messages import decode_transactions
-from ledgerloom.storage import Folder, OwnFolder
+from ledgerloom.sources.swaps import Swap, complete_swaps
+from ledgerloom.storage import Folder
 
 log = logging.getLogger(__name__)
 
 
 class CompactionError(RuntimeError):
-    """The rewritten archive does not hold the rows of the original, and was not put in its place."""
+    """The rewritten steps do not hold the rows of the original ones, and were not put in their place."""
 
 
-def register_history(spark: SparkSession, at: Locations, archive: str | None = None) -> None:
-    """Expose the history, or another `archive`, as the table that reports read. Step folders become partitions."""
-    path = archive or at.history
+def register_history(spark: SparkSession, at: Locations) -> None:
+    """Expose the history as the table that reports read. Step folders become partitions."""
+    path = at.history
+    complete_swaps(spark, path)
     partition_column = "step" if has_step_folders(spark, path) else None
     if not (partition_column or Folder(spark, path).is_file() or files_hold_steps(spark, path)):
         raise ValueError(f"A table would lose the steps in the nested folder names of {path}; compact it first.")
@@ -47,6 +48,7 @@ def has_history_table(spark: SparkSession, at: Locations) -> bool:
 
 
 def read_history_table(spark: SparkSession, at: Locations) -> DataFrame:
+    complete_swaps(spark, at.history)
     return read_table(spark, at.table(HISTORY_TABLE)).select(*FIELDS)
 
 
@@ -77,44 +79,52 @@ def merge_messages(spark: SparkSession, at: Locations, messages: DataFrame) -> D
     )
 
 
-def compact_history(spark: SparkSession, at: Locations, target: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Rewrite a history of any layout to `target` with the fewest files per step, and return each step's figures.
+def compact_history(spark: SparkSession, at: Locations, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Rewrite, in place, the steps that have more files than their rows need, and return each step's figures.
 
-    The new archive is built under another name and takes the name `target` only when every step's row count has
-    been verified. The history's catalog table, if there is one, then moves over. The old files are not touched,
-    so a stop at any point loses and doubles nothing; they can be retired once all readers have moved. Writers
-    must pause for the run and then resume on the new archive.
+    The new files take the place of the old ones only when every step's row count has been verified, and a stop
+    at any point loses and doubles nothing. Files that land meanwhile stay, so writers need not pause. The old
+    files are set aside in a hidden folder, which is logged. A history of another layout is converted as a whole.
     """
-    if Folder(spark, target).exists():
-        raise FileExistsError(f"{target} exists; compaction needs a new folder.")
+    if Folder(spark, at.history).is_file():
+        raise ValueError(f"{at.history} is a single file; only a folder can be compacted in place.")
+    swap = Swap(spark, at.history)
     rows = _with_file(read_history(spark, at.history, ARCHIVED))
-    earlier_files = Window.partitionBy("step").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    files = save(
-        rows.groupBy("step", "file")
-        .agg(F.count("*").alias("rows_before"))
-        .withColumn("offset", F.coalesce(F.sum("rows_before").over(earlier_files), F.lit(0)))
-        .withColumnRenamed("step", "file_step")
-    )
+    converting = not has_step_folders(spark, at.history)
+    files = save(rows.groupBy("step", "file").agg(F.count("*").alias("rows")))
+    step = Window.partitionBy("step")
+    is_fragmented = F.count("*").over(step) != F.ceil(F.sum("rows").over(step) / rows_per_file)
+    offset = F.sum("rows").over(step.orderBy("file")) - F.col("rows")
+    chosen = save(files.rows.withColumns({"chosen": is_fragmented | converting, "offset": offset}).where("chosen"))
+
+    if chosen.count:
+        _rewrite(rows, chosen, swap, rows_per_file)
+        if converting:
+            replaced = spark.createDataFrame(zip(Folder(spark, at.history).names("[^_.]*")), "path string")
+        else:
+            replaced = chosen.rows.select(F.url_decode(F.substring_index("file", "/", -2)))
+        log.info("Compacted %d files; the old ones are in %s and can be removed.", chosen.count, swap.commit(replaced))
+    if converting and has_history_table(spark, at):
+        unregister_table(spark, at.table(HISTORY_TABLE))
+        register_history(spark, at)
+    return _step_figures(files.rows, _with_file(read_history(spark, at.history)))
+
 
+def _rewrite(rows: DataFrame, files: Saved, swap: Swap, rows_per_file: int) -> None:
+    """Write the rows of the `files` as the swap's new files, and verify them."""
+    spark = rows.sparkSession
     # A row's place in its step follows from file sizes alone, so even a huge step is cut exactly and in parallel.
     part = F.floor((F.col("offset") + F.col("row_in_file")) / rows_per_file)
-    pending = OwnFolder(spark, f"{target.rstrip('/')}.pending-{uuid.uuid4().hex}")
-    placed = lookup_join(rows, files, ["file"]).select(*ARCHIVED.fieldNames(), part.alias("part"))
+    nearby = rows.where(in_steps_of(files.rows) | F.isnull("step")).drop("step")
+    placed = lookup_join(nearby, files, ["file"]).select(*ARCHIVED.fieldNames(), part.alias("part"))
     writer = placed.repartition(shuffle_partitions(spark), "step", "part").drop("part").write
-    writer.options(**file_options(spark, target, rows_per_file)).parquet(pending.uri(), partitionBy="step")
+    writer.options(**file_options(spark, swap.new_files, rows_per_file)).parquet(swap.new_files, partitionBy="step")
 
-    figures = save(
-        _step_figures(files.rows, _with_file(read_step_folders(spark, pending.uri()))),
-        damaged=F.count_if(~F.col("row_count").eqNullSafe(F.col("rows_before"))),
-    )
-    if figures.metrics["damaged"]:
-        raise CompactionError(f"Row counts of {figures.metrics['damaged']} steps differ in {pending.uri()}.")
-    pending.rename(target)
-    if has_history_table(spark, at):
-        unregister_table(spark, at.table(HISTORY_TABLE))
-        register_history(spark, at, target)
-    log.info("Compacted %s into %s; the old archive can be retired.", at.history, target)
-    return figures.rows.drop("rows_before")
+    written = read_history(spark, swap.new_files).groupBy("step").agg(-F.count("*"))
+    balances = files.rows.select("step", "rows").union(written).groupBy("step").agg(*sums("rows"))
+    if damaged := balances.where(F.col("rows") != 0).count():
+        swap.abandon()
+        raise CompactionError(f"The row counts of {damaged} steps differ after rewriting.")
 
 
 def _with_file(rows: DataFrame) -> DataFrame:
@@ -122,12 +132,12 @@ def _with_file(rows: DataFrame) -> DataFrame:
 
 
 def _step_figures(old_files: DataFrame, new_rows: DataFrame) -> DataFrame:
-    before = old_files.select(F.col("file_step").alias("step"), "rows_before", F.lit(1).alias("files_before"))
     after = new_rows.groupBy("step", "file").agg(
         F.count("*").alias("row_count"), F.sum("amount").alias("total_amount"), F.lit(1).alias("files_after")
     )
     return (
-        before.unionByName(after, allowMissingColumns=True)
+        old_files.select("step", F.lit(1).alias("files_before"))
+        .unionByName(after, allowMissingColumns=True)
         .groupBy("step")
-        .agg(*sums("rows_before", "row_count", "total_amount", "files_before", "files_after"))
+        .agg(*sums("row_count", "total_amount", "files_before", "files_after"))
     )

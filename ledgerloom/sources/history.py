@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.schema import TRANSACTION
 from ledgerloom.session import listing_settings, using_settings
-from ledgerloom.storage import Folder
+from ledgerloom.sources.swaps import complete_swaps
+from ledgerloom.storage import Folder, OwnFolder
 
 ROWS_PER_FILE = 1_000_000
 
@@ -18,8 +19,9 @@ NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 
 def read_history(spark: SparkSession, path: str, schema: StructType = TRANSACTION) -> DataFrame:
     """The fields of an archive, in declared order and types, whatever its folder layout."""
+    complete_swaps(spark, path)
     if has_step_folders(spark, path):
-        return read_step_folders(spark, path, schema).select(*schema.fieldNames())
+        return _read_step_folders(spark, path, schema).select(*schema.fieldNames())
     # Reading files at any depth turns partition discovery off, so steps in folder names have to be recovered.
     rows = _read_nested(spark, path, schema)
     if Folder(spark, path).is_file() or rows.where(_folder_step().isNotNull()).isEmpty():
@@ -38,18 +40,23 @@ def files_hold_steps(spark: SparkSession, path: str) -> bool:
     return _read_nested(spark, path, TRANSACTION).where(_folder_step().isNotNull() & F.isnull("step")).isEmpty()
 
 
-def read_step_folders(spark: SparkSession, path: str, schema: StructType = TRANSACTION) -> DataFrame:
-    """Read `step=N` folders as partitions, so that a filter on the step skips whole folders."""
-    with using_settings(spark, listing_settings(spark)):
-        return spark.read.schema(schema).parquet(path)
-
-
 def write_history(txn: DataFrame, path: str, mode: str = "errorifexists", rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write one folder per step; rows without a step share a folder. An archive takes one writer at a time.
+    """Write one folder per step; rows without a step share a folder.
 
     Rebalancing gives an ordinary step one file and splits a large one over many tasks. Small shuffle partitions
     are not merged, because the cost here lies in the number of files rather than in their bytes.
+
+    Spark's own appends share one working folder, which the first to finish removes. Here each is written to a
+    hidden folder of its own and then moved in, so any number of them can run at once.
     """
+    if mode == "append":
+        pending = OwnFolder(txn.sparkSession, f"{path}/_pending-{uuid.uuid4().hex}")
+        try:
+            write_history(txn, pending.uri(), rows_per_file=rows_per_file)
+            pending.merge_into(path)
+        finally:
+            pending.remove()
+        return
     writer = txn.hint("rebalance", "step").write.options(**file_options(txn.sparkSession, path, rows_per_file))
     with using_settings(txn.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         writer.parquet(path, mode=mode, partitionBy="step")
@@ -57,14 +64,16 @@ def write_history(txn: DataFrame, path: str, mode: str = "errorifexists", rows_p
 
 def file_options(spark: SparkSession, path: str, rows_per_file: int) -> dict[str, object]:
     """Writer options for the step folders at `path`."""
-    options = {
-        "maxRecordsPerFile": rows_per_file,
-        # Under the default id, the commit would also publish finished tasks that a killed run has left behind.
-        "mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31,
-    }
+    options = {"maxRecordsPerFile": rows_per_file}
     return options | NO_CHECKSUM_FILES if Folder(spark, path).is_mounted() else options
 
 
+def _read_step_folders(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read `step=N` folders as partitions, so that a filter on the step skips whole folders."""
+    with using_settings(spark, listing_settings(spark)):
+        return spark.read.schema(schema).parquet(path)
+
+
 def _read_nested(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     with using_settings(spark, listing_settings(spark)):
         return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)

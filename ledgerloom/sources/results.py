@@ -3,6 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from ledgerloom.storage import Folder
+
+# Up to this many folders are looked up by name; beyond it, reading them all is quicker.
+MAX_NAMED_FOLDERS = 10_000
 
 # Standard CSV with text kept as it is: inner quotes are doubled and outer spaces survive.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -19,13 +25,27 @@ def replace_result(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Replace the folders of those values of the `columns` that `rows` has."""
+    writer = rows.hint("rebalance", *columns).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=list(columns))
+
+
 def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """Replace the folders of those values of `column` that `rows` has, and return the whole stored table."""
-    writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=column)
+    """Like `write_partitions`, but return the whole stored table."""
+    write_partitions(rows, path, column)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def read_partitions(path: str, schema: StructType, values: DataFrame) -> DataFrame:
+    """At least the rows in the folders that the one column of `values` names. Other folders are not even listed."""
+    spark, column = values.sparkSession, values.columns[0]
+    wanted = [str(value) for (value,) in values.dropna().distinct().take(MAX_NAMED_FOLDERS + 1)]
+    pattern = "*" if len(wanted) > MAX_NAMED_FOLDERS else "{" + ",".join(wanted) + "}"
+    folders = Folder(spark, path).glob(f"{column}={pattern}")
+    return spark.read.schema(schema).options(**({"basePath": path} if folders else {})).parquet(*folders)
+
+
 def export_csv(rows: DataFrame, path: str, order: Sequence[Column], single_file: bool = True) -> None:
     """Replace the folder at `path` with the rows as sorted CSV.
 

@@ -1,7 +1,13 @@
 """The few folder operations that jobs need, on whichever file system Spark itself uses for a path."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Moving a file is mostly waiting for the file system.
+PARALLEL_MOVES = 8
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk."""
@@ -37,6 +43,13 @@ class Folder:
         """Paths that match a glob pattern relative to this folder."""
         return [status.getPath().toString() for status in self._matches(pattern)]
 
+    def names(self, pattern: str) -> list[str]:
+        """The last part of each path that `glob` finds."""
+        return [path.rpartition("/")[2] for path in self.glob(pattern)]
+
+    def set_modified(self, milliseconds: int) -> None:
+        self._fs.setTimes(self._path, milliseconds, -1)
+
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -49,6 +62,30 @@ class Folder:
         if not self._fs.rename(self._path, destination):
             raise OSError(f"could not rename {self.uri()} to {target}")
 
+    def rename_once(self, target: str) -> None:
+        """Like `rename`, but content if an earlier or a concurrent caller has made the same move."""
+        try:
+            self.rename(target)
+        except (OSError, Py4JJavaError):
+            if not self._fs.exists(self._path_class(target)):
+                raise
+
+    def merge_into(self, target: str) -> None:
+        """Move the Parquet files of each subfolder to the subfolder of that name in `target`.
+
+        Files move one by one, since of two callers that move a whole folder to one place, the second would nest it.
+        """
+
+        def move(name: str) -> None:
+            destination = self._path_class(target, name)
+            self._fs.mkdirs(destination)
+            for file in (status.getPath() for status in self._matches(f"{name}/*.parquet")):
+                if not self._fs.rename(file, self._path_class(destination, file.getName())):
+                    raise OSError(f"could not move {file.toString()} to {target}/{name}")
+
+        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+            list(pool.map(move, self.names("[^_.]*")))
+
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._path_class(self._path, pattern)) or ()
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.periods import in_steps_of
 from ledgerloom.schema import ARCHIVED, FIELDS, MESSAGE_ID
-from ledgerloom.sources.history import read_history, read_step_folders, write_history
+from ledgerloom.sources.history import read_history, write_history
 from ledgerloom.storage import Folder, OwnFolder
 from ledgerloom.streaming.job import BatchwiseJob
 
@@ -28,7 +28,7 @@ class LandingStream(BatchwiseJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if not self._is_first_attempt(batch_id):
-            nearby = read_step_folders(self.spark, self.path, ARCHIVED).where(in_steps_of(batch) | F.isnull("step"))
+            nearby = read_history(self.spark, self.path, ARCHIVED).where(in_steps_of(batch) | F.isnull("step"))
             batch = batch.join(nearby, list(MESSAGE_ID), "anti").select(*batch.columns)
         write_history(batch, self.path, mode="append", rows_per_file=self.rows_per_file)
 

@@ -1,7 +1,9 @@
 """The stored history: layouts, its catalog table, merging and compaction."""
 
 import shutil
+import time
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,8 +11,9 @@ import pytest
 
 from ledgerloom.jobs import archive
 from ledgerloom.schema import FIELDS, TRANSACTION
+from ledgerloom.session import side_by_side
 from ledgerloom.sources.history import read_history, write_history
-from ledgerloom.storage import OwnFolder
+from ledgerloom.storage import Folder, OwnFolder
 from tests.building import history, messages, txn
 from tests.comparing import assert_rows
 
@@ -39,6 +42,17 @@ def test_an_append_does_not_publish_what_a_killed_run_left_behind(spark, at):
     assert_rows(read_history(spark, at.history).select("step"), [(1,), (2,)])
 
 
+def test_appends_that_overlap_store_every_row(spark, at, bank):
+    def append(pause):
+        time.sleep(pause)
+        write_history(rows, at.history, mode="append")
+
+    rows = read_history(spark, f"{bank}/txn_history.parquet").where("step < 300")
+    side_by_side(spark, lambda: append(0), lambda: append(0), lambda: append(0.5))
+    assert_rows(read_history(spark, at.history), rows.collect() * 3)
+    assert not list(Path(at.history).glob("_*"))
+
+
 def test_the_table_shows_folders_that_land_after_registration(spark, at):
     write_history(history(spark, ROWS[:2]), at.history)
     archive.register_history(spark, at)
@@ -61,15 +75,15 @@ def test_a_history_with_nested_step_folders_is_compacted_before_it_becomes_a_tab
     history(spark, ROWS).write.parquet(f"{at.history}/a/b")
     with pytest.raises(ValueError, match="compact it first"):
         archive.register_history(spark, at)
-    archive.compact_history(spark, at, at.path("compacted"))
-    archive.register_history(spark, at, at.path("compacted"))
+    archive.compact_history(spark, at)
+    archive.register_history(spark, at)
     assert_rows(archive.read_history_table(spark, at), [row.values() for row in ROWS * 2])
 
 
 def test_a_table_name_cannot_be_registered_over_two_folders(spark, at):
     for folder in (at.history, at.path("it's elsewhere")):
         write_history(history(spark, ROWS[:1]), folder)
-    archive.register_history(spark, at, at.path("it's elsewhere"))
+    archive.register_history(spark, replace(at, overrides={"history": at.path("it's elsewhere")}))
     with pytest.raises(ValueError, match="already exists"):
         archive.register_history(spark, at)
 
@@ -105,24 +119,60 @@ def fragmented(spark, at):
     return read_history(spark, at.history).collect()
 
 
-def test_compaction_leaves_the_fewest_files_and_moves_the_table(spark, any_size, at, fragmented):
-    target = at.path("compacted")
-    figures = archive.compact_history(spark, at, target, rows_per_file=6)
-    assert_rows(figures, [(-1, 3, 300.0, 3, 1), (2, 6, 600.0, 3, 1), (5, 33, 3300.0, 3, 6), (None, 6, 300.0, 3, 1)])
-    assert Counter(pq.read_metadata(file).num_rows for file in files_of(target)) == {6: 7, 3: 2}
-    table = archive.read_history_table(spark, at)
-    assert_rows(table, fragmented)
-    assert all("/compacted/" in file for file in table.inputFiles())
+def test_compaction_leaves_the_fewest_files_and_touches_no_compact_step(spark, any_size, at, fragmented):
+    write_history(history(spark, [txn(7)]), at.history, mode="append")
+    [compact] = Path(at.history).glob("step=7/*.parquet")
+    figures = archive.compact_history(spark, at, rows_per_file=6)
+    expected = [(-1, 3, 300.0, 3, 1), (2, 6, 600.0, 3, 1), (5, 33, 3300.0, 3, 6), (None, 6, 300.0, 3, 1)]
+    assert_rows(figures, [*expected, (7, 1, 100.0, 1, 1)])
+    files = files_of(at.history)
+    assert Counter(pq.read_metadata(file).num_rows for file in files) == {6: 7, 3: 2, 1: 1} and compact in files
+    archive.compact_history(spark, at, rows_per_file=6)
+    assert files_of(at.history) == files
+
+    write_history(history(spark, [txn(5, sender="C-later")]), at.history, mode="append")
+    for stored in (archive.read_history_table(spark, at), read_history(spark, at.history)):
+        assert_rows(stored, [*fragmented, txn(7).values(), txn(5, sender="C-later").values()])
+
+
+@pytest.mark.parametrize("moves", [0, 1, 3, 14])
+def test_a_compaction_that_stops_midway_loses_and_doubles_nothing(spark, at, fragmented, monkeypatch, moves):
+    def rename_or_stop(folder, target):
+        if next(allowed, None) is None:
+            raise OSError("stopped on purpose")
+        rename(folder, target)
+
+    rename, allowed = Folder.rename, iter(range(moves))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(Folder, "rename", rename_or_stop)
+        archive.compact_history(spark, at, rows_per_file=6)
+    assert_rows(archive.read_history_table(spark, at), fragmented)
+    archive.compact_history(spark, at, rows_per_file=6)
+    assert len(files_of(at.history)) == 9
+    assert_rows(read_history(spark, at.history), fragmented)
+
+
+def test_a_row_that_lands_during_a_compaction_stays_and_a_rival_compaction_is_refused(spark, at, fragmented, monkeypatch):
+    def rewrite_amid(other_work):
+        def rewrite_and_yield(*arguments):
+            monkeypatch.undo()
+            archive._rewrite(*arguments)
+            other_work()
+
+        monkeypatch.setattr(archive, "_rewrite", rewrite_and_yield)
+        archive.compact_history(spark, at)
+
     with pytest.raises(FileExistsError):
-        archive.compact_history(spark, at, target)
+        rewrite_amid(lambda: rewrite_amid(lambda: write_history(history(spark, [txn(2)]), at.history, mode="append")))
+    assert_rows(read_history(spark, at.history), [*fragmented, txn(2).values()])
 
 
 def test_a_compaction_that_loses_rows_is_not_published(spark, at, fragmented, monkeypatch):
-    join = archive.lookup_join
+    join, files = archive.lookup_join, files_of(at.history)
     monkeypatch.setattr(archive, "lookup_join", lambda *arguments: join(*arguments).where("step <> 2"))
     with pytest.raises(archive.CompactionError, match="2 steps"):
-        archive.compact_history(spark, at, at.path("compacted"))
-    assert not Path(at.path("compacted")).exists()
+        archive.compact_history(spark, at)
+    assert files_of(at.history) == files
     assert_rows(archive.read_history_table(spark, at), fragmented)
 
 
