@@ -8,7 +8,7 @@ from ledgerloom.jobs.archive import read_history_table
 from ledgerloom.locations import HISTORY_TABLE, Locations
 from ledgerloom.operators.compliance import compliance_summary, customer_fraud_summary
 from ledgerloom.operators.dormancy import dormancy_report, longest_idle_first
-from ledgerloom.operators.periods import latest_step, require_latest_step
+from ledgerloom.operators.periods import require_latest_step
 from ledgerloom.rules import WEEK_STEPS, DormancyRule
 from ledgerloom.session import listing_settings, using_settings
 from ledgerloom.sources.catalog import largest_partition
@@ -29,12 +29,11 @@ def run_report(
         txn = read_history_table(spark, at)
         if mode == "customer_fraud":
             return replace_result(customer_fraud_summary(txn), at.path("customer_fraud_summary"))
-        newest_folder = largest_partition(spark, at.table(HISTORY_TABLE))
+        latest = require_latest_step(txn, largest_partition(spark, at.table(HISTORY_TABLE)))
         if mode == "compliance":
-            latest = require_latest_step(txn, newest_folder)
             log.info("Reporting compliance for steps %d to %d.", latest - WEEK_STEPS + 1, latest)
             return replace_result(compliance_summary(txn, as_of=latest), at.path("compliance_summary"))
-        dormant = dormancy_report(txn, rule, latest_step(txn, newest_folder)).orderBy(*longest_idle_first())
+        dormant = dormancy_report(txn, rule, latest).orderBy(*longest_idle_first())
         report = replace_result(dormant, at.path("dormancy_report"))
         export_csv(report, at.path("dormancy_csv"), longest_idle_first(), single_csv)
         return report

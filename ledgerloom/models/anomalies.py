@@ -27,7 +27,7 @@ def anomaly_scores(txn: DataFrame) -> DataFrame:
     Leaving the transaction itself out keeps an outlier from making itself look normal.
     """
     # Keys are structs, under which the sender without a name is an account like any other.
-    keyed = txn.withColumns({"sender": F.struct("nameOrig"), "pair": F.struct("nameOrig", "nameDest")})
+    keyed = txn.withColumn("pair", F.struct("nameOrig", "nameDest"))
     regulars = save(keyed.groupBy("pair").agg(F.count("*").alias("payments")).where(F.col("payments") > 1))
     habits = {
         "moves_money_out": F.col("type").isin(*FraudRule.types),
@@ -43,7 +43,8 @@ def anomaly_scores(txn: DataFrame) -> DataFrame:
         "square": F.coalesce(size * size, F.lit(0.0)),
         **{name: holds(condition).cast("int") for name, condition in habits.items()},
     }
-    rows = lookup_join(keyed, regulars, ["pair"], "left").withColumns(measures)
+    joined = save(lookup_join(keyed, regulars, ["pair"], "left", F.col("payments")).drop("pair"))
+    rows = joined.rows.withColumns({"sender": F.struct("nameOrig"), **measures})
     by_sender = rows.groupBy("sender").agg(F.struct(*sums(*measures)).alias("own"))
     senders = save(by_sender, **{name: F.sum(F.col("own")[name]) for name in measures})
 
@@ -62,7 +63,7 @@ def anomaly_scores(txn: DataFrame) -> DataFrame:
     }
     reasons = [F.struct(F.col(name).alias("surprise"), F.lit(name.upper()).alias("reason")) for name in surprises]
     return (
-        lookup_join(rows, senders, ["sender"])
+        lookup_join(rows, senders, ["sender"], fact_counts=F.col("own.rows"))
         .withColumns(surprises)
         .select(
             *txn.columns,

@@ -1,5 +1,7 @@
 """Finding "now" in a history, and the period that ends there."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,13 @@ def require_steps(txn: DataFrame) -> None:
 
 
 def latest_step(txn: DataFrame, likely: int | None = None) -> int | None:
-    """The largest step. If there are rows at or after the `likely` one, earlier folders are not opened."""
-    recent = txn if likely is None else txn.where(F.col("step") >= likely)
-    latest = recent.agg(F.max("step")).first()[0]
-    return latest_step(txn) if latest is None and likely is not None else latest
+    """The largest step. If there are rows at or after the `likely` one, earlier folders are not opened.
+
+    By default, the newest step folder that `txn` reads tells which one is likely.
+    """
+    likely = _newest_folder(txn) if likely is None else likely
+    latest = None if likely is None else txn.where(F.col("step") >= likely).agg(F.max("step")).first()[0]
+    return txn.agg(F.max("step")).first()[0] if latest is None else latest
 
 
 def require_latest_step(txn: DataFrame, likely: int | None = None) -> int:
@@ -40,6 +45,8 @@ def trailing_window(txn: DataFrame, steps: int, as_of: int | None = None) -> Dat
 
     Either bound reaches the scan, where it skips step folders and row groups.
     """
+    if as_of is None and (likely := _newest_folder(txn)) is not None:
+        as_of = latest_step(txn, likely)
     if as_of is not None:
         return txn.where(F.col("step").between(max(as_of - steps + 1, SMALLEST_STEP), as_of))
     first = F.greatest(F.max(wide_step()) - (steps - 1), F.lit(SMALLEST_STEP)).cast("int")
@@ -52,3 +59,9 @@ def in_steps_of(txn: DataFrame) -> Column:
     if len(steps) > MAX_LISTED_STEPS:
         return F.col("step").between(*txn.agg(F.min("step"), F.max("step")).first())
     return F.expr(f"step IN ({', '.join(steps)})") if steps else F.lit(False)
+
+
+def _newest_folder(txn: DataFrame) -> int | None:
+    """Spark has listed the files already. Their names come over as one text, since `inputFiles` asks for each."""
+    files = txn.sparkSession._jvm.scala.runtime.ScalaRunTime.stringOf(txn._jdf.inputFiles())
+    return max(map(int, re.findall(r"/step=(-?[0-9]+)/", files)), default=None)

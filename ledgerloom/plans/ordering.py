@@ -1,11 +1,17 @@
 """Whole-table maxima, ranks and running totals that never gather a table in one task."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.plans.scratch import Saved, save
+
 BLOCK_WIDTH = 2**16
+# `monotonically_increasing_id` counts a task's rows in so many low bits, and has the task's number above them.
+ROW_BITS = 33
 
 
 def with_maxima(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -23,6 +29,21 @@ def top_rows(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return rows.orderBy(*order).limit(k).select(rank.alias("rank_no"), *rows.columns)
 
 
+def numbered(rows: DataFrame, *order: Column | str) -> Saved:
+    """The rows with a gapless `row_no` from 0 in the given order.
+
+    Each task sorts and counts one range, and only the number of rows per task is collected. Rows that tie are
+    ordered by their input split, so that even a mass of identical rows falls into many ranges.
+    """
+    in_order = rows.withColumn("row_no", F.spark_partition_id()).orderBy(*order, "row_no")
+    ranged = save(in_order.withColumn("row_no", F.monotonically_increasing_id()))
+    task, within = F.shiftright("row_no", ROW_BITS).cast("int"), F.col("row_no") % 2**ROW_BITS
+    counts = dict(ranged.rows.groupBy(task).count().collect())
+    before = accumulate((counts.get(number, 0) for number in range(max(counts, default=0))), initial=0)
+    starts = F.expr("array({})".format(", ".join(f"{start}L" for start in before)))
+    return replace(ranged, rows=ranged.rows.withColumn("row_no", starts[task] + within))
+
+
 def with_running_sum(
     rows: DataFrame, name: str, value: str, position: str, by: Sequence[str] = (), width: float = BLOCK_WIDTH
 ) -> DataFrame:

@@ -8,9 +8,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.models.anomalies import anomaly_scores
 from ledgerloom.operators.customers import customer_360
 from ledgerloom.operators.fraud import flag_fraud
-from ledgerloom.operators.periods import trailing_window
+from ledgerloom.operators.periods import latest_step, trailing_window
+from ledgerloom.operators.risk import risk_scores
 from ledgerloom.plans.ordering import with_running_max, with_running_sum
 from ledgerloom.plans.scratch import CHECKPOINT_SETTING, discarding_saved, save, shared_root
 from ledgerloom.plans.skew import LANE, HotKeys, lookup_join
@@ -64,6 +66,30 @@ def test_a_period_skips_the_other_step_folders(spark, at, final_plan):
     assert re.search(r"PartitionFilters: \[[^\]]*step#\d+ >= ", final_plan(recent))
 
 
+def test_a_seven_day_score_opens_no_older_file(spark, at):
+    write_history(history(spark, [txn(1), txn(499), txn(500, sender="C2")]), at.history)
+    [old_file] = Path(at.history).glob("step=1/*.parquet")
+    old_file.write_text("corrupted on purpose for the test")
+    rows = read_history(spark, at.history)
+    assert risk_scores(rows).count() == 2 and latest_step(rows) == 500
+
+
+def test_the_history_is_joined_once_for_anomalies_and_the_corners_once_for_cycles(spark, crowded, unruly, monkeypatch):
+    def count_rows(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    def find_in_stored_rows(rows, *arguments):
+        assert "Join" not in rows._jdf.queryExecution().analyzed().toString()
+        return find(rows, *arguments)
+
+    seen, find, rows = spark.sparkContext.accumulator(0), HotKeys.find, dataset.history(spark, unruly)
+    monkeypatch.setattr(HotKeys, "find", find_in_stored_rows)
+    scored = anomaly_scores(rows.mapInArrow(count_rows, rows.schema)).collect()
+    assert seen.value == 2 * len(scored) and network.transfer_cycles(spark, unruly).collect()
+
+
 def test_a_hot_step_is_written_by_several_tasks(spark, at, bank):
     rows = dataset.history(spark, bank).repartition(8).withColumn("step", F.greatest("step", F.lit(730)))
     with using_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
