@@ -1,6 +1,5 @@
 """Topics: on Kafka, or as a folder of message files where there is no broker. Both give `MESSAGE` rows."""
 
-import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -13,11 +12,12 @@ from ledgerloom.plans.splits import spread_if_small
 from ledgerloom.schema import MESSAGE, MESSAGE_ID
 from ledgerloom.storage import Folder, OwnFolder
 
-log = logging.getLogger(__name__)
-
 EARLIEST = "earliest"
 LATEST = "latest"
 
+# Messages per batch for a subscriber that asks for a cap without naming one.
+USUAL_CAP = 500
+
 # Producer settings: wait for all replicas, retry, and send compressed batches.
 PRODUCER_OPTIONS = {
     "kafka.acks": "all",
@@ -98,7 +98,7 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A tree of Parquet message files. A batch takes whole files, so a cap is as fine as `messages_per_file`.
+    """A tree of Parquet message files. A batch takes whole files, so streams with a cap cut them into portions.
 
     Spark shares files out by their bytes. Small files keep a storm of copies, which compresses to almost nothing,
     from being parsed by a single task.
@@ -119,8 +119,6 @@ class FolderTopic:
         Folder(spark, self.path).create()
         reader = spark.readStream.schema(MESSAGE).option("recursiveFileLookup", True)
         if subscription.max_messages:
-            if subscription.max_messages < self.messages_per_file:
-                log.warning("Despite the cap, a batch takes a whole file of up to %d messages.", self.messages_per_file)
             reader = reader.option("maxFilesPerTrigger", max(1, subscription.max_messages // self.messages_per_file))
         messages = reader.parquet(self.path)
         skipped = self._last_skipped_arrival(spark, subscription)

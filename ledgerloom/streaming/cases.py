@@ -1,46 +1,74 @@
 """Live fraud alerts bundled into cases, so that a burst from one sender is investigated once."""
 
-from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.clock import STREAM_LEAD_STEPS, step_to_time, wide_step
-from ledgerloom.functions.measures import fraud_totals, present
-from ledgerloom.operators.fraud import flag_fraud
-from ledgerloom.streaming.job import StreamJob
-from ledgerloom.streaming.settings import PROMPT_CLOSING
+from ledgerloom.functions.clock import step_to_time, wide_step
+from ledgerloom.functions.measures import fraud_totals, holds, present, sums
+from ledgerloom.operators.fraud import is_suspicious
+from ledgerloom.plans.scratch import save
+from ledgerloom.sources.batch_log import BatchLog
+from ledgerloom.streaming.job import BatchwiseJob
 
-CASE_SCHEMA = (
-    "customerId string, first_step int, last_step int, alert_count long, total_amount double, fraud_count long"
-)
+TOTALS = "alert_count long, total_amount double, fraud_count long"
+TOTAL_COLUMNS = ("alert_count", "total_amount", "fraud_count")
 
 
-class FraudCaseStream(StreamJob):
+class FraudCaseStream(BatchwiseJob):
     """Logs a sender's case once, when the triage policy says that it is over.
 
-    The clock is the latest step of any alert. While a case is open, a late alert can extend it or join it to
-    another. Alerts of one hour are added up before the shuffle, so a storm makes no key hot.
+    Ordinary traffic moves the clock: it is the latest step of any message in the batch, leaving out wild ones
+    that lie further beyond the batch's median step than the policy allows. The clock is not remembered, so even a
+    batch of nothing but wild steps can do no more than close the open cases early.
+
+    No alert is ever dropped. A late one extends an open case or joins two; otherwise it is a case of its own.
     """
 
     name = "closed_fraud_cases"
-    stateful = True
-    settings = PROMPT_CLOSING
 
-    def watched_types(self) -> Sequence[str]:
-        return self.policies.fraud.types
+    @cached_property
+    def closed(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.path}/closed", f"customerId string, first_step int, last_step int, {TOTALS}")
+
+    @cached_property
+    def open_hours(self) -> BatchLog:
+        """After each batch, the alerts of the open cases, added up per sender and hour."""
+        return BatchLog(self.spark, f"{self.path}/open", f"customerId string, step int, {TOTALS}")
 
     def transform(self, txn: DataFrame) -> DataFrame:
+        alert = holds(is_suspicious(self.policies.fraud))
+        sender = F.when(alert, F.col("nameOrig")).alias("customerId")
+        return txn.where(present("step")).select(alert.alias("alert"), sender, "step", "amount", "isFraud")
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
         triage = self.policies.triage
-        return (
-            flag_fraud(txn.where(present("step")), self.policies.fraud)
-            .withColumn("event_time", step_to_time(wide_step() + STREAM_LEAD_STEPS))
-            .withWatermark("event_time", f"{triage.case_lateness_steps} hours")
-            .groupBy("nameOrig", F.session_window("event_time", f"{triage.case_quiet_steps} hours"))
-            .agg(F.min("step").alias("first_step"), F.max("step").alias("last_step"), *fraud_totals("alert_count"))
-            .withColumnRenamed("nameOrig", "customerId")
-            .drop("session_window")
+        hours = save(
+            batch.groupBy("alert", "customerId", "step").agg(*fraud_totals("alert_count")),
+            median_step=F.percentile("step", 0.5, F.col("alert_count")),
+        )
+        is_plausible = F.col("step") <= F.lit(hours.metrics["median_step"]) + triage.max_lead_steps
+        clock = hours.rows.where(is_plausible).agg(F.max("step")).first()[0]
+        is_over = holds(wide_step("last_step") + triage.case_quiet_steps + triage.case_lateness_steps <= clock)
+
+        carried = self.open_hours.read_batches([batch_id - 1] if batch_id else [])
+        cases = (
+            carried.unionByName(hours.rows.where("alert").drop("alert"))
+            .groupBy("customerId", "step")
+            .agg(*sums(*TOTAL_COLUMNS))
+            .groupBy("customerId", F.session_window(step_to_time(F.col("step")), f"{triage.case_quiet_steps} hours"))
+            .agg(
+                F.min("step").alias("first_step"),
+                F.max("step").alias("last_step"),
+                *sums(*TOTAL_COLUMNS),
+                F.collect_list(F.struct("step", *TOTAL_COLUMNS)).alias("hours"),
+            )
         )
+        self.closed.write_if_any(batch_id, cases.where(is_over))
+        self.open_hours.write(batch_id, cases.where(~is_over).select("customerId", F.inline("hours")), temporary=True)
+        self.open_hours.expire(before=batch_id - 1)
+        hours.discard()
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(CASE_SCHEMA).parquet(self.path)
+        return self.closed.read().drop("batch_id")

@@ -14,6 +14,7 @@ from ledgerloom.session import using_settings
 from ledgerloom.sources.messages import decode_transactions
 from ledgerloom.sources.topics import EARLIEST, Subscription, has_position
 from ledgerloom.storage import Folder
+from ledgerloom.streaming.portions import Portions
 from ledgerloom.streaming.progress import watch
 from ledgerloom.streaming.settings import MOUNTED_CHECKPOINT, STATE_ON_DISK
 
@@ -98,10 +99,16 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         self._refuse_foreign_output()
         self.prepare()
-        writer = self._plan(subscription).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        portions = Portions.if_needed(self.spark, self.at.topic(RAW_TOPIC), subscription)
+        if portions:
+            portions.cut_waiting()
+        writer = self._plan(subscription, portions).writeStream.outputMode(self.output_mode).trigger(**trigger)
         settings = {**self._storage_settings(state_partitions), **settings, **self.settings}
         with _STARTING, using_settings(self.spark, settings):
-            return self.sink(writer.option("checkpointLocation", self.checkpoint)).start()
+            query = self.sink(writer.option("checkpointLocation", self.checkpoint)).start()
+        if portions and "processingTime" in trigger:
+            portions.keep_cutting(query)
+        return query
 
     def _storage_settings(self, state_partitions: int | None) -> dict[str, str]:
         settings = dict(STATE_ON_DISK) if self.stateful else {}
@@ -111,10 +118,11 @@ class StreamJob(ABC):
             settings |= MOUNTED_CHECKPOINT
         return settings
 
-    def _plan(self, subscription: Subscription) -> DataFrame:
+    def _plan(self, subscription: Subscription, portions: Portions | None) -> DataFrame:
         """The streaming plan, which is built once however often this job is resumed."""
         if subscription not in self._plans:
-            messages = self.at.topic(RAW_TOPIC).subscribe(self.spark, subscription)
+            topic = self.at.topic(RAW_TOPIC)
+            messages = portions.subscribe() if portions else topic.subscribe(self.spark, subscription)
             txn = decode_transactions(messages, [*MESSAGE_ID, "msg_time"], self.watched_types())
             self._plans[subscription] = self.transform(txn)
         return self._plans[subscription]

@@ -3,21 +3,18 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerloom.functions.clock import day_of, wide_step
 from ledgerloom.functions.measures import is_type, present
-from ledgerloom.locations import RAW_TOPIC, Locations
+from ledgerloom.plans.scratch import save
 from ledgerloom.plans.skew import HotKeys
-from ledgerloom.rules import DAY_STEPS, Policies
+from ledgerloom.rules import DAY_STEPS
 from ledgerloom.schema import CASH_OUT, MESSAGE_ID, TRANSFER
 from ledgerloom.sources.batch_log import BatchLog
-from ledgerloom.sources.messages import decode_transactions
-from ledgerloom.sources.results import single_row
-from ledgerloom.streaming.job import StreamJob
-from ledgerloom.streaming.settings import NO_EMPTY_BATCHES
+from ledgerloom.sources.results import read_partitions, write_partitions
+from ledgerloom.streaming.job import BatchwiseJob
 
 PAIR_SCHEMA = (
     "transfer_partition long, transfer_offset long, cash_out_partition long, cash_out_offset long, "
@@ -26,87 +23,63 @@ PAIR_SCHEMA = (
 PAIR_KEY = ("via_account", "amount")
 
 
-class MuleStream(StreamJob):
+class MuleStream(BatchwiseJob):
     """Logs each pair of a transfer and a matching cash-out 0 to 24 steps later, whichever arrives first.
 
-    A message waits for partners for `memory` after its arrival, or for good if that is None. The join key is
-    account, amount and day, so a busy account spreads over its amounts. Keys that are hot even so are split over
-    a grid of lanes in which each pair meets once. They are found in `traffic`, a table of typical messages, which
-    by default is what the topic holds at the first start.
+    Both kinds of leg are stored by the day of their step, and a batch is joined with the days that it touches. So
+    a partner is found however late it comes, and there is no state. A pair is logged by the batch of its later leg.
+
+    The join key is account, amount and day, so a busy account spreads over its amounts. Keys that are hot even so
+    are split over a grid of lanes in which each pair meets once.
     """
 
     name = "mule_pairs"
-    stateful = True
-    settings = NO_EMPTY_BATCHES
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        at: Locations,
-        policies: Policies = Policies(),
-        memory: str | None = "7 days",
-        traffic: DataFrame | None = None,
-    ):
-        super().__init__(spark, at, policies)
-        self.memory = memory
-        self.traffic = traffic
+    interval = "5 minutes"
 
     @cached_property
-    def hot_keys(self) -> HotKeys:
-        """Lanes per type and key. They shape the state, so they are stored with the checkpoint."""
-        keys = ("type", *PAIR_KEY)
-        stored = BatchLog(self.spark, f"{self.checkpoint}/lanes", "hashes array<long>, lanes array<int>")
-        if stored.batch_ids():
-            hashes, lanes = stored.read_batches([0]).first()
-            return HotKeys(keys, dict(zip(hashes, lanes)))
-        traffic = self.at.topic(RAW_TOPIC).read(self.spark) if self.traffic is None else self.traffic
-        hot = HotKeys.find(traffic, keys, derive=lambda messages: _legs(decode_transactions(messages)))
-        hashes, lanes = F.lit(list(hot.lanes)), F.lit(list(hot.lanes.values()))
-        stored.write(0, single_row(self.spark, hashes=hashes.cast("array<long>"), lanes=lanes.cast("array<int>")))
-        return hot
+    def pairs(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.path}/pairs", PAIR_SCHEMA)
 
     def watched_types(self) -> Sequence[str]:
         return TRANSFER, CASH_OUT
 
     def transform(self, txn: DataFrame) -> DataFrame:
-        day = day_of(F.col("step"))
-        transfers = self._side(txn, TRANSFER, days=F.array(day, day + 1)).withColumnRenamed("sender", "source_account")
-        cash_outs = self._side(txn, CASH_OUT, days=F.array(day)).drop("sender")
-        matches = (wide_step("cash_out_step") - F.col("transfer_step")).between(0, DAY_STEPS)
-        if self.memory is not None:
-            wait = F.lit(self.memory).cast("interval")
-            transfers = transfers.withWatermark("transfer_time", self.memory)
-            cash_outs = cash_outs.withWatermark("cash_out_time", self.memory)
-            matches &= F.col("cash_out_time").between(F.col("transfer_time") - wait, F.col("transfer_time") + wait)
-        pairs = transfers.join(cash_outs, [*PAIR_KEY, "day", "transfer_lane", "cash_out_lane"]).where(matches)
-        return pairs.select(*StructType.fromDDL(PAIR_SCHEMA).fieldNames())
+        via = F.when(is_type(TRANSFER), F.col("nameDest")).when(is_type(CASH_OUT), F.col("nameOrig"))
+        legs = txn.withColumns({"via_account": via, "day": day_of(F.col("step"))}).where(present(*PAIR_KEY, "step"))
+        return legs.select(*MESSAGE_ID, "type", "step", "nameOrig", *PAIR_KEY, "day")
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        path, day = f"{self.path}/legs", F.col("day")
+        new = save(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        write_partitions(new.rows, path, "day", "batch_id")
+        days = new.rows.select(F.explode(F.array(day, F.when(is_type(TRANSFER), day + 1).otherwise(day - 1))))
+        nearby = read_partitions(path, new.rows.schema, days.toDF("day"))
+        earlier, hot = nearby.where(F.col("batch_id") < batch_id), HotKeys.find(nearby, ["type", *PAIR_KEY])
+        self.pairs.write(batch_id, _pairs(new.rows, nearby, hot).unionByName(_pairs(earlier, new.rows, hot)))
+        new.discard()
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(PAIR_SCHEMA).parquet(self.path)
-
-    def _side(self, txn: DataFrame, kind: str, days: Column) -> DataFrame:
-        """The legs of one type, on each day of a possible cash-out and in all lanes of the other type."""
-        other = CASH_OUT if kind == TRANSFER else TRANSFER
-        own_lanes, other_lanes = (self.hot_keys.lane_count([F.lit(name), *PAIR_KEY]) for name in (kind, other))
-        side = kind.lower()
-        return (
-            _legs(txn.where(is_type(kind)))
-            .withColumn("day", F.explode(days))
-            .select(
-                *PAIR_KEY,
-                "day",
-                F.pmod(F.hash(*MESSAGE_ID), own_lanes).alias(f"{side}_lane"),
-                F.explode(F.sequence(F.lit(0), other_lanes - 1)).alias(f"{other.lower()}_lane"),
-                F.col("msg_partition").alias(f"{side}_partition"),
-                F.col("msg_offset").alias(f"{side}_offset"),
-                F.col("msg_time").alias(f"{side}_time"),
-                F.col("step").alias(f"{side}_step"),
-                F.col("nameOrig").alias("sender"),
-            )
-        )
-
-
-def _legs(txn: DataFrame) -> DataFrame:
-    """Transfers and cash-outs that can be paired, with the account that the money would pass through."""
-    via = F.when(is_type(TRANSFER), F.col("nameDest")).when(is_type(CASH_OUT), F.col("nameOrig"))
-    return txn.withColumn("via_account", via).where(present(*PAIR_KEY, "step"))
+        return self.pairs.read().drop("batch_id")
+
+
+def _pairs(with_transfers: DataFrame, with_cash_outs: DataFrame, hot: HotKeys) -> DataFrame:
+    transfers = _side(with_transfers, TRANSFER, hot).withColumn("day", F.explode(F.array("day", F.col("day") + 1)))
+    cash_outs = _side(with_cash_outs, CASH_OUT, hot).drop("source_account")
+    pairs = transfers.join(cash_outs, [*PAIR_KEY, "day", "transfer_lane", "cash_out_lane"])
+    return pairs.where((wide_step("cash_out_step") - F.col("transfer_step")).between(0, DAY_STEPS))
+
+
+def _side(legs: DataFrame, kind: str, hot: HotKeys) -> DataFrame:
+    """The legs of one type, each in one lane of its own type and in all lanes of the other."""
+    other, side = CASH_OUT if kind == TRANSFER else TRANSFER, kind.lower()
+    own_lanes, other_lanes = (hot.lane_count([F.lit(name), *PAIR_KEY]) for name in (kind, other))
+    return legs.where(is_type(kind)).select(
+        *PAIR_KEY,
+        "day",
+        F.pmod(F.hash(*MESSAGE_ID), own_lanes).alias(f"{side}_lane"),
+        F.explode(F.sequence(F.lit(0), other_lanes - 1)).alias(f"{other.lower()}_lane"),
+        F.col("msg_partition").alias(f"{side}_partition"),
+        F.col("msg_offset").alias(f"{side}_offset"),
+        F.col("step").alias(f"{side}_step"),
+        F.col("nameOrig").alias("source_account"),
+    )

@@ -1,6 +1,7 @@
 """Running a streaming job over a captured topic, to rebuild its output or to try a changed rule."""
 
 import math
+import time
 import uuid
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from ledgerloom.functions.clock import utc_day
 from ledgerloom.locations import RAW_TOPIC
 from ledgerloom.plans.scratch import measure
 from ledgerloom.session import shuffle_partitions, side_by_side
-from ledgerloom.sources.topics import FolderTopic
+from ledgerloom.sources.topics import EARLIEST, FolderTopic
 from ledgerloom.storage import Folder, OwnFolder
 from ledgerloom.streaming.job import StreamJob
 from ledgerloom.streaming.settings import NO_EMPTY_BATCHES, SHARED_CODE, STATE_IN_MEMORY
@@ -27,9 +28,7 @@ def replay(capture: DataFrame, job: StreamJob, batches: int | None = None) -> No
     Each date is one batch, unless the dates are to be shared out over at most `batches`. The job is resumed from
     its checkpoint for every batch and stopped after it, as a scheduler would do.
     """
-    spark, topic = job.spark, job.at.topic(RAW_TOPIC)
-    if not isinstance(topic, FolderTopic):
-        raise ValueError("A replay needs locations without brokers, so that it cannot feed live consumers.")
+    spark, topic = job.spark, _private_topic(job)
     delivery = f"replay-{uuid.uuid4().hex}"
     waiting = OwnFolder(spark, f"{topic.path}.{delivery}")
     message_count, _ = side_by_side(spark, lambda: _store_by_day(capture, waiting, topic), job.prepare)
@@ -47,6 +46,27 @@ def replay(capture: DataFrame, job: StreamJob, batches: int | None = None) -> No
     waiting.remove()
 
 
+def replay_capped(capture: DataFrame, job: StreamJob, max_messages: int) -> None:
+    """Deliver captured messages as one backlog, which the job works off in batches of at most `max_messages`.
+
+    The job is stopped after its first batch, in the middle of a file of the topic, and resumed for the rest.
+    """
+    topic = _private_topic(job)
+    capture.write.options(**topic.file_options()).parquet(f"{topic.path}/replay-{uuid.uuid4().hex}")
+    first_run = job.start(interval="1 day", starting=EARLIEST, max_messages=max_messages)
+    while first_run.isActive and first_run.lastProgress is None:
+        time.sleep(0.05)
+    first_run.stop()
+    job.start_backlog(max_messages=max_messages, settings=SHARED_CODE).awaitTermination()
+
+
+def _private_topic(job: StreamJob) -> FolderTopic:
+    topic = job.at.topic(RAW_TOPIC)
+    if not isinstance(topic, FolderTopic):
+        raise ValueError("A replay needs locations without brokers, so that it cannot feed live consumers.")
+    return topic
+
+
 def _store_by_day(capture: DataFrame, folder: Folder, topic: FolderTopic) -> int:
     """Write the topic's message files to a `day=N` folder per date, and return the number of messages."""
     dated, measured = measure(capture.withColumn("day", utc_day(F.col("msg_time"))))

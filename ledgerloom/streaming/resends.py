@@ -1,57 +1,34 @@
 """Passing each transaction on once, although retries put it on the topic several times."""
 
-from collections.abc import Iterator
+from pyspark.sql import DataFrame
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from ledgerloom.functions.measures import present
+from ledgerloom.operators.quality import missing_from_history
+from ledgerloom.plans.scratch import save
+from ledgerloom.schema import FIELDS, TRANSACTION
+from ledgerloom.sources.history import read_history, write_history
+from ledgerloom.sources.results import read_partitions
+from ledgerloom.streaming.job import BatchwiseJob
 
-from ledgerloom.locations import Locations
-from ledgerloom.rules import Policies
-from ledgerloom.schema import FIELDS, MONEY_FIELDS, TRANSACTION
-from ledgerloom.streaming.job import StreamJob
-from ledgerloom.streaming.settings import NO_EMPTY_BATCHES
 
-
-class UniqueTransactionStream(StreamJob):
+class UniqueTransactionStream(BatchwiseJob):
     """Stores each transaction that has a step when it is first seen, and drops its resent copies.
 
-    A transaction is remembered for `memory` after its arrival, or for good if that is None. Going by arrival
-    rather than by step means that neither a late row nor a wild step can make the stream lose transactions.
+    The output is its own memory. It has one folder per step, and a batch is compared with the folders of its own
+    steps only. So a copy is recognised however late it comes, a replayed batch adds nothing, and there is no state.
     """
 
     name = "unique_transactions"
-    stateful = True
-    settings = NO_EMPTY_BATCHES
-
-    def __init__(
-        self, spark: SparkSession, at: Locations, policies: Policies = Policies(), memory: str | None = "14 days"
-    ):
-        super().__init__(spark, at, policies)
-        self.memory = memory
+    interval = "5 minutes"
 
     def transform(self, txn: DataFrame) -> DataFrame:
-        # State compares bytes, in which 0.0 and -0.0 differ; adding zero makes them one.
-        rows = txn.where(F.col("step").isNotNull()).withColumns({name: F.col(name) + 0.0 for name in MONEY_FIELDS})
-        rows = _drop_nearby_copies(rows)
-        if self.memory is None:
-            return rows.select(*FIELDS).dropDuplicates()
-        return rows.withWatermark("msg_time", self.memory).dropDuplicatesWithinWatermark(FIELDS).select(*FIELDS)
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(TRANSACTION).parquet(self.path)
-
+        return txn.where(present("step")).select(*FIELDS)
 
-def _drop_nearby_copies(txn: DataFrame) -> DataFrame:
-    """Collapse copies within each Arrow batch.
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        incoming = save(batch)
+        stored = read_partitions(self.path, TRANSACTION, incoming.rows.select("step"))
+        write_history(missing_from_history(incoming.rows, stored), self.path, mode="append")
+        incoming.discard()
 
-    Streaming deduplication has no partial step of its own, so a retry storm would all go to one task.
-    """
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(FIELDS, use_threads=False).aggregate([("msg_time", "max")])
-            yield from distinct.rename_columns({"msg_time_max": "msg_time"}).select(batch.schema.names).to_batches()
-
-    rows = txn.select(*FIELDS, "msg_time")
-    return rows.mapInArrow(collapse, rows.schema)
+    def result(self) -> DataFrame:
+        return read_history(self.spark, self.path)

@@ -2,8 +2,10 @@
 
 import json
 import logging
+import time
 from dataclasses import replace
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,12 +16,14 @@ from pyspark.sql import functions as F
 from ledgerloom.jobs.archive import merge_messages
 from ledgerloom.locations import CHURN_TOPIC, FRAUD_TOPIC, RAW_TOPIC
 from ledgerloom.operators.compliance import daily_summary, merge_summaries
+from ledgerloom.queries import intake
 from ledgerloom.sources.batch_log import RunningTotals
 from ledgerloom.sources.history import write_history
 from ledgerloom.sources.messages import encode_transactions
 from ledgerloom.sources.topics import has_position
 from ledgerloom.streaming.cases import FraudCaseStream
 from ledgerloom.streaming.churn import ChurnStream, ChurnVerdictStream
+from ledgerloom.streaming.deliveries import DeliveryStream
 from ledgerloom.streaming.dormancy import DormancyStream
 from ledgerloom.streaming.fraud import EnrichedFraudStream, FraudStream
 from ledgerloom.streaming.landing import LandingStream
@@ -28,7 +32,7 @@ from ledgerloom.streaming.replay import replay
 from ledgerloom.streaming.resends import UniqueTransactionStream
 from ledgerloom.streaming.totals import EdgeStream, RiskStream, SummaryStream
 from tests.building import history, messages, suspicious, transfer, txn
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, fetch
 
 
 def publish(spark, at, rows):
@@ -54,12 +58,14 @@ def crash_in(job, crashing_batch, done=lambda batch: batch):
 
 
 @pytest.mark.parametrize(
-    "kind", [LandingStream, EnrichedFraudStream, ChurnStream, SummaryStream, EdgeStream, RiskStream, DormancyStream]
+    "kind",
+    [LandingStream, EnrichedFraudStream, ChurnStream, SummaryStream, EdgeStream, RiskStream, DormancyStream]
+    + [UniqueTransactionStream, MuleStream, FraudCaseStream],
 )
 def test_a_batch_replayed_after_a_crash_changes_nothing(spark, at, kind):
     days = [
         [suspicious(step=80), txn(80, "CASH_OUT", sender="C3")],
-        [suspicious(step=130), txn(130, "CASH_OUT", 5.0, "C2")],
+        [suspicious(step=130), txn(130, "CASH_OUT", 5.0, "C2"), txn(99, "CASH_OUT", 250_000.0, "M1")],
     ]
     unbroken, broken = (replace(at, root=at.path(name)) for name in ("unbroken", "broken"))
     for site in (unbroken, broken):
@@ -133,12 +139,43 @@ def test_a_batch_without_messages_or_without_alerts_leaves_nothing_behind(spark,
     assert sorted(path.name for path in Path(at.path("topics")).iterdir()) == [FRAUD_TOPIC, RAW_TOPIC]
 
 
-def test_a_cap_splits_the_backlog_into_batches(spark, at):
-    for _ in range(2):
-        publish(spark, at, [txn()])
+def test_a_cap_splits_a_file_into_batches_and_holds_for_its_checkpoint(spark, at):
+    publish(spark, at, [txn()] * 5)
     job = FraudStream(spark, at)
-    job.start_backlog(max_messages=1).awaitTermination()
-    assert_rows(job.metrics.read().select("total_count"), [(1,), (1,)])
+    job.start_backlog(max_messages=2).awaitTermination()
+    publish(spark, at, [txn()] * 3)
+    job.start_backlog().awaitTermination()
+    assert_rows(job.metrics.read().select("batch_id", "total_count"), enumerate([2, 2, 1, 3]))
+    LandingStream(spark, at).catch_up()
+    with pytest.raises(ValueError, match="without a cap"):
+        LandingStream(spark, at).start_backlog(max_messages=2)
+
+
+def test_a_running_stream_keeps_the_cap_on_files_that_arrive_later(spark, at):
+    job = DeliveryStream(spark, at)
+    query, deadline = job.start(interval="50 milliseconds", max_messages=2), time.monotonic() + 120
+    try:
+        publish(spark, at, [txn()] * 3)
+        while len(job.batches.batch_ids()) < 2 and query.isActive and time.monotonic() < deadline:
+            time.sleep(0.1)
+    finally:
+        query.stop()
+    assert_rows(job.result().select("batch_id"), [(0,), (0,), (1,)])
+
+
+def test_a_capped_backlog_is_whole_and_in_the_order_of_its_offsets(spark, bank):
+    rows = sorted(intake.capped_topic_stream(spark, bank).collect())
+    decoded = f"SELECT msg_partition, msg_offset, step, type, amount, nameOrig FROM ({intake.DECODE_TRANSACTIONS_SQL})"
+    assert_rows([row[:2] + row[3:] for row in rows], fetch(bank, decoded))
+    assert sorted(row.batch_id for row in rows) == [place // 500 for place in range(len(rows))]
+    assert all(a.batch_id <= b.batch_id for a, b in pairwise(rows) if a.msg_partition == b.msg_partition)
+
+
+@pytest.mark.parametrize(("kind", "milliseconds"), [(FraudStream, 10_000), (ChurnStream, 30_000)])
+def test_the_default_triggers(spark, at, kind, milliseconds):
+    query = kind(spark, at).start()
+    query.stop()
+    assert query._jsq.streamingQuery().trigger().intervalMs() == milliseconds
 
 
 def test_a_log_is_not_continued_from_another_checkpoint(spark, at):
@@ -184,11 +221,10 @@ def test_a_provisional_alert_stays_in_the_log_but_is_no_verdict(spark, at):
 
 
 def test_a_window_closes_one_hour_after_its_end_and_is_forgotten(spark, at):
-    days = [[txn(24)], [txn(25), txn(13, "CASH_OUT", sender="C-in-time")], [txn(13, "CASH_OUT", sender="C-late")]]
-    for rows in days:
-        at.topic(RAW_TOPIC).publish(encode_transactions(history(spark, rows).coalesce(1)))
+    in_time, late = (txn(13, "CASH_OUT", sender=name) for name in ("C-in-time", "C-late"))
+    publish(spark, at, [txn(24), txn(None), txn(25), in_time, late])
     job = ChurnStream(spark, at)
-    query = job.start_backlog(max_messages=1, state_partitions=1)
+    query = job.start_backlog(max_messages=2, state_partitions=1)
     query.awaitTermination()
     alerts = start_hours(job.result()).select("customerId", "hour")
     assert_rows(alerts, [("C-in-time", 0), ("C-in-time", 12), ("C-late", 12)])
@@ -214,28 +250,38 @@ def test_a_late_alert_joins_two_open_cases_and_a_case_is_logged_once(spark, at):
     ]
     job = FraudCaseStream(spark, at)
     replay(messages(spark, *days), job)
-    assert_rows(job.result().drop("total_amount"), [("C1", -20, 10, 3, 1), (None, 10, 10, 1, 0), ("C1", 35, 35, 1, 0)])
+    expected = [("C1", -20, 10, 3, 1), (None, 10, 10, 1, 0), ("C1", 35, 35, 1, 0), ("C1", 5, 5, 1, 0)]
+    assert_rows(job.result().drop("total_amount"), expected)
+
+
+def test_ordinary_traffic_closes_a_case_and_a_wild_step_has_no_lasting_effect(spark, at):
+    job = FraudCaseStream(spark, at)
+    replay(messages(spark, [txn(10**9)], [suspicious(step=9)], [None], [suspicious(step=10), txn(57)]), job)
+    assert job.result().isEmpty()
+    replay(messages(spark, [txn(58)], first_day=4), job)
+    assert_rows(job.result(), [("C1", 9, 10, 2, 500_000.0, 0)])
 
 
-def test_copies_are_dropped_within_the_memory_however_old_their_step(spark, at):
-    job = UniqueTransactionStream(spark, at, memory="3 days")
+def test_copies_are_dropped_however_late_they_come(spark, at):
+    job = UniqueTransactionStream(spark, at)
     first, wild, late = txn(amount=0.0, sender=None), txn(10**6), txn(-5)
-    replay(messages(spark, [first, first, wild], [first | {"amount": -0.0}, late, txn(None)]), job)
-    assert_rows(job.result(), [row.values() for row in (first, wild, late)])
-    replay(messages(spark, [txn(1)], [txn(2)], [first], first_day=30), job)
-    assert job.result().where("nameOrig IS NULL").count() == 2
+    replay(messages(spark, [first, first, wild], [first | {"amount": -0.0}, late], [txn(None)]), job)
+    replay(messages(spark, [txn(1), first], first_day=30), job)
+    assert_rows(job.result(), [row.values() for row in (first, wild, late, txn(1))])
+    assert not Path(job.checkpoint, "state").exists()
 
 
-def test_mule_legs_pair_in_either_order_within_the_memory(spark, at):
+def test_mule_legs_pair_in_either_order_however_late_they_come(spark, at):
     def cash_out(step):
         return txn(step, "CASH_OUT", sender="C-mule")
 
-    job = MuleStream(spark, at, memory="3 days")
-    days = [cash_out(47), cash_out(48)], [transfer(None, "C-mule", 23), cash_out(22), cash_out(23)]
+    job = MuleStream(spark, at)
+    days = [txn()], [cash_out(47), cash_out(48)], [transfer(None, "C-mule", 23), cash_out(22), cash_out(23)]
     replay(messages(spark, *days), job)
     replay(messages(spark, [cash_out(30)], first_day=30), job)
     pairs = job.result().select("source_account", "transfer_step", "cash_out_step")
-    assert_rows(pairs, [(None, 23, 23), (None, 23, 47)])
+    assert_rows(pairs, [(None, 23, 23), (None, 23, 30), (None, 23, 47)])
+    assert not Path(job.checkpoint, "state").exists()
 
 
 def test_refreshed_context_reaches_later_alerts_only(spark, at):
