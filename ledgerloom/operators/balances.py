@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import wide_step
-from ledgerloom.functions.measures import is_customer, present
+from ledgerloom.functions.measures import holds, is_customer, present
 from ledgerloom.operators.periods import latest_step
 from ledgerloom.rules import WEEK_STEPS, ChurnRule
 
@@ -31,20 +31,24 @@ def balance_chain_breaks(txn: DataFrame) -> DataFrame:
     """Accounts whose entries do not form one chain, which means that transactions were lost or stored twice.
 
     An entry is a change of the account's balance, as sender or as receiver. In a complete history every entry
-    but the first starts from the balance at which another one ended. `break_count` counts the further entries that
-    do not. Matching balances by value needs no order, which rows within an hour do not have.
+    but the first starts from the balance at which another one ended. A transaction whose balances are unreported
+    leaves a gap in that chain without anything being lost, so `break_count` counts only the gaps beyond those.
+    Matching balances by value needs no order, which rows within an hour do not have.
     """
-    sender, receiver = ("nameOrig", "oldbalanceOrg", "newbalanceOrig"), ("nameDest", "oldbalanceDest", "newbalanceDest")
+    is_reported = holds(F.col("opening") != F.col("closing"))
+    ends = F.when(is_reported, F.array("closing", "opening"))
+    gaps = F.sum(F.greatest(F.col("opened") - F.col("closed"), F.lit(0))) - 1
     return (
-        txn.select(F.stack(F.lit(2), *sender, *receiver).alias("account", "opening", "closing"))
-        .where(present("account") & (F.col("opening") != F.col("closing")))
-        .select("account", F.posexplode(F.array("closing", "opening")).alias("opens", "balance"))
+        _entries(txn)
+        .where(is_reported | ~F.col("amount").eqNullSafe(0))
+        .select("account", F.posexplode_outer(ends).alias("opens", "balance"))
         .groupBy("account", "balance")
-        .agg(F.sum("opens").alias("opened"), F.sum(1 - F.col("opens")).alias("closed"))
+        .agg(*_openings_and_closings(), F.count_if(F.isnull("opens")).alias("unreported"))
         .groupBy("account")
         .agg(
             F.sum("opened").alias("entry_count"),
-            (F.sum(F.greatest(F.col("opened") - F.col("closed"), F.lit(0))) - 1).alias("break_count"),
+            F.sum("unreported").alias("unreported_count"),
+            (gaps - F.sum("unreported")).alias("break_count"),
         )
         .where(F.col("break_count") > 0)
     )
@@ -53,16 +57,22 @@ def balance_chain_breaks(txn: DataFrame) -> DataFrame:
 def average_balances(txn: DataFrame, rule: ChurnRule = ChurnRule(), steps: int = WEEK_STEPS) -> DataFrame:
     """Each customer's mean balance over the hours of the latest period, and for how many of them it was low.
 
-    A balance holds from the hour in which the customer sent until the next such hour, also from before the period.
-    Of several in one hour the lowest counts. The window runs over one row per account and hour.
+    A balance holds from the hour in which it was reported, after sending or receiving, until the next such hour,
+    also from before the period. Of several in one hour, the one that no other entry started from counts, or else
+    the lowest. The window runs over one row per account and hour.
     """
     end = (latest_step(txn) or 0) + 1
     held_until = F.lead(wide_step(), default=end).over(Window.partitionBy("customerId").orderBy("step"))
     hours, balance = F.col("hours"), F.col("balance")
     return (
-        txn.where(is_customer() & present("step", "newbalanceOrig"))
-        .groupBy(F.col("nameOrig").alias("customerId"), "step")
-        .agg(F.min("newbalanceOrig").alias("balance"))
+        _entries(txn)
+        .where(is_customer("account") & present("step", "closing"))
+        .select("account", "step", F.posexplode(F.array("closing", "opening")).alias("opens", "balance"))
+        .groupBy(F.col("account").alias("customerId"), "step", "balance")
+        .agg(*_openings_and_closings())
+        .where(F.col("closed") > 0)
+        .groupBy("customerId", "step")
+        .agg(F.coalesce(F.min(F.when(F.col("closed") > F.col("opened"), balance)), F.min(balance)).alias("balance"))
         .withColumn("hours", held_until - F.greatest(wide_step(), F.lit(end - steps)))
         .where(hours > 0)
         .groupBy("customerId")
@@ -75,5 +85,17 @@ def average_balances(txn: DataFrame, rule: ChurnRule = ChurnRule(), steps: int =
     )
 
 
+def _entries(txn: DataFrame) -> DataFrame:
+    """Each transaction as its two accounts see it. For a receiver, a `closing` balance of 0 means unreported."""
+    sender = ("nameOrig", "oldbalanceOrg", "newbalanceOrig")
+    receiver = ("nameDest", "oldbalanceDest", F.nullif("newbalanceDest", F.lit(0.0)))
+    sides = F.stack(F.lit(2), *sender, *receiver).alias("account", "opening", "closing")
+    return txn.select("step", "amount", sides).where(present("account"))
+
+
+def _openings_and_closings() -> list[Column]:
+    return [F.count_if(F.col("opens") == 1).alias("opened"), F.count_if(F.col("opens") == 0).alias("closed")]
+
+
 def _difference() -> Column:
     return F.abs(F.col("newbalanceOrig") - F.col("oldbalanceOrg")) - F.abs("amount")

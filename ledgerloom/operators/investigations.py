@@ -68,11 +68,12 @@ def fraud_cases(txn: DataFrame, rule: FraudRule = FraudRule(), triage: TriagePol
     )
 
 
-def compromised_merchants(txn: DataFrame, steps: int = WEEK_STEPS) -> DataFrame:
-    """Merchants that fraud victims paid in the `steps` before their first labelled fraud: places of a leak.
+def compromised_merchants(txn: DataFrame, steps: int = WEEK_STEPS, significance: float = 0.05) -> DataFrame:
+    """Merchants that more fraud victims paid than chance explains, in the `steps` before their first labelled fraud.
 
     A merchant is any receiver of a payment or a debit. `expected_victims` is what its number of payers would give
-    at the rate of all merchants, and `excess_score` is the excess over that in Poisson standard deviations.
+    at the rate of all merchants. `p_value` bounds the chance that any of all merchants does so badly by luck, from
+    Chernoff's bound on the binomial tail. Only those within `significance` are listed, the clearest first.
     """
     victims = save(txn.where(is_fraud()).groupBy("nameOrig").agg(F.min("step").alias("first_fraud")))
     purchases = txn.where(F.col("type").isin(PAYMENT, DEBIT)).select("nameOrig", "nameDest", "step").dropna()
@@ -85,7 +86,13 @@ def compromised_merchants(txn: DataFrame, steps: int = WEEK_STEPS) -> DataFrame:
         .agg(F.count("*").alias("payer_count"), F.count_if("victim").alias("victim_count")),
         victim_share=F.try_divide(F.sum("victim_count"), F.sum("payer_count")),
     )
-    expected = F.col("payer_count") * (merchants.metrics["victim_share"] or 0.0)
-    return merchants.rows.where(F.col("victim_count") > 0).withColumns(
-        {"expected_victims": expected, "excess_score": (F.col("victim_count") - expected) / F.sqrt(expected)}
+    payers, hit = F.col("payer_count"), F.col("victim_count")
+    expected = payers * (merchants.metrics["victim_share"] or 0.0)
+    spared = F.when(payers > hit, (payers - hit) * F.log(F.try_divide(payers - hit, payers - expected))).otherwise(0.0)
+    surprise = hit * F.log(F.try_divide(hit, expected)) + spared
+    return (
+        merchants.rows.where(hit > expected)
+        .withColumns({"expected_victims": expected, "p_value": merchants.count * F.exp(-surprise)})
+        .where(F.col("p_value") <= significance)
+        .orderBy(surprise.desc(), "merchant")
     )

@@ -4,7 +4,13 @@ Both checks slide a window over hourly totals, so even the busiest account has n
 has hours.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+import sys
+from collections import Counter
+from functools import partial
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import wide_step
@@ -12,36 +18,39 @@ from ledgerloom.functions.measures import is_customer, is_type, present
 from ledgerloom.rules import LaunderingRule
 from ledgerloom.schema import CASH_OUT, TRANSFER
 
+# `_match_outflow` travels with its tasks, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MATCHES = "array<struct<step: int, received_amount: double, forwarded_amount: double, forwarded_count: long>>"
+
 
 def pass_through_alerts(txn: DataFrame, rule: LaunderingRule = LaunderingRule()) -> DataFrame:
-    """Hours in which an account received a large sum by transfer and then moved about the same sum out.
+    """Hours in which an account received a large sum by transfer, and then moved all or nearly all of it out.
 
-    Money moves out by transfer or cash-out, in any number of pieces, from that hour until `rule.within_steps`
-    later. So this also finds the mule who keeps a cut or splits the sum. Transfers to oneself move nothing.
+    Money moves out by transfer or cash-out, from that hour until `rule.within_steps` later, and no outflow counts
+    for two receipts. So this also finds the mule who keeps a cut, splits a sum or pools several. `forwarded_count`
+    is the number of transactions in the hours that the sum left in. Transfers to oneself move nothing.
     """
     moves = (is_type(TRANSFER) & ~F.col("nameOrig").eqNullSafe(F.col("nameDest"))) | is_type(CASH_OUT)
     ends = F.array("nameOrig", F.when(is_type(TRANSFER), F.col("nameDest")))
-    outgoing = F.col("end") == 0
-    afterwards = Window.partitionBy("account").orderBy(wide_step()).rangeBetween(0, rule.within_steps)
-    received, forwarded = F.col("received_amount"), F.col("forwarded_amount")
+    outgoing, is_large = F.col("end") == 0, F.col("received") >= rule.min_amount
+    before = Window.partitionBy("account").orderBy(wide_step()).rangeBetween(-rule.within_steps, 0)
+    match = F.udf(partial(_match_outflow, rule.within_steps, rule.tolerance), MATCHES, useArrow=True)
     return (
-        txn.where(moves & (F.col("amount") > 0) & present("step"))
+        txn.where(moves & (F.col("amount") > 0) & (F.col("amount") < math.inf) & present("step"))
         .select("step", "amount", F.posexplode(ends).alias("end", "account"))
         .where(present("account"))
         .groupBy("account", "step")
         .agg(
-            F.sum(F.when(~outgoing, F.col("amount"))).alias("received"),
-            F.sum(F.when(outgoing, F.col("amount"))).alias("sent"),
+            F.round(F.sum(F.when(~outgoing, F.col("amount"))), 2).alias("received"),
+            F.sum(F.when(outgoing, F.col("amount")).otherwise(0.0)).alias("sent"),
             F.count_if(outgoing).alias("pieces"),
         )
-        .select(
-            "account",
-            "step",
-            F.round("received", 2).alias("received_amount"),
-            F.round(F.sum("sent").over(afterwards), 2).alias("forwarded_amount"),
-            F.sum("pieces").over(afterwards).alias("forwarded_count"),
-        )
-        .where((received >= rule.min_amount) & (F.abs(forwarded - received) <= received * rule.tolerance))
+        .withColumn("follows_large", F.max(is_large).over(before))
+        .where("follows_large")
+        .groupBy("account")
+        .agg(F.collect_list(F.struct("step", F.when(is_large, F.col("received")), "sent", "pieces")).alias("hours"))
+        .select("account", F.inline(match(F.sort_array("hours"))))
     )
 
 
@@ -68,3 +77,28 @@ def funnel_alerts(txn: DataFrame, rule: LaunderingRule = LaunderingRule()) -> Da
         )
         .where(F.col("new_senders") >= rule.min_new_senders)
     )
+
+
+def _match_outflow(within_steps: int, tolerance: float, hours: list[Row]) -> list[tuple]:
+    """Share one account's outflow, in cents, among its large receipts, first in and first out.
+
+    Each receipt first claims the least that makes it an alert, if that much is left, and only then the rest. So one
+    that stayed in the account hides no later one, and a cut is spread over all receipts of a pool.
+    """
+    receipts = {step: round(100 * received) for step, received, _, _ in hours if received}
+    left, pieces = {step: round(100 * sent) for step, _, sent, _ in hours}, {hour[0]: hour[-1] for hour in hours}
+    claims: dict[int, Counter] = {}
+
+    def claim(step: int, total: int) -> None:
+        own = claims.setdefault(step, Counter())
+        for hour in filter(left.get, range(step, step + within_steps + 1)):
+            if taken := min(total - own.total(), left[hour]):
+                own[hour], left[hour] = own[hour] + taken, left[hour] - taken
+
+    for step, received in receipts.items():
+        least = round(received * (1 - tolerance))
+        if sum(left.get(hour, 0) for hour in range(step, step + within_steps + 1)) >= least:
+            claim(step, least)
+    for step in claims:
+        claim(step, receipts[step])
+    return [(step, receipts[step] / 100, own.total() / 100, sum(map(pieces.get, own))) for step, own in claims.items()]

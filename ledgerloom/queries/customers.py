@@ -132,9 +132,14 @@ def average_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AVERAGE_BALANCES_SQL = """
-WITH reported AS (
-    SELECT nameOrig AS customerId, step, min(newbalanceOrig) AS balance FROM txn_history
-    WHERE nameOrig LIKE 'C%' AND step IS NOT NULL AND newbalanceOrig IS NOT NULL GROUP BY ALL
+WITH entries AS (
+    SELECT nameOrig AS customerId, step, oldbalanceOrg AS opening, newbalanceOrig AS closing FROM txn_history
+    UNION ALL SELECT nameDest, step, oldbalanceDest, newbalanceDest FROM txn_history WHERE newbalanceDest <> 0
+), known AS (SELECT * FROM entries WHERE customerId LIKE 'C%' AND step IS NOT NULL AND closing IS NOT NULL),
+ends AS (SELECT customerId, step, closing FROM known EXCEPT ALL SELECT customerId, step, opening FROM known),
+reported AS (
+    SELECT customerId, step, coalesce(min(closing) FILTER (is_end), min(closing)) AS balance
+    FROM (SELECT *, true AS is_end FROM ends UNION ALL SELECT customerId, step, closing, false FROM known) GROUP BY ALL
 ), hours AS (
     SELECT customerId, (SELECT max(step) FROM txn_history) - unnest(range(168)) AS step
     FROM (SELECT DISTINCT customerId FROM reported)

@@ -63,10 +63,9 @@ FROM alerts LEFT JOIN customer_profiles USING (customerId) LEFT JOIN ({RISK_SCOR
 
 
 def transfer_cash_out_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transfers cashed out in full within a day, across a restart. A capture is finite, so nothing expires."""
-    capture = messages(spark, data_dir)
-    job = MuleStream(spark, locations(spark, data_dir), memory=None, traffic=capture)
-    replay(capture, job, batches=2)
+    """Transfers cashed out in full within a day, across a restart."""
+    job = MuleStream(spark, locations(spark, data_dir))
+    replay(messages(spark, data_dir), job, batches=2)
     return job.result()
 
 
@@ -142,12 +141,13 @@ def fraud_case_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FRAUD_CASE_STREAM_SQL = f"""
 WITH txn_history AS ({DATED_MESSAGES_SQL})
-SELECT * EXCLUDE (case_no) FROM ({FRAUD_CASES_SQL}) QUALIFY last_step + 48 <= max(last_step) OVER ()
+SELECT * EXCLUDE (case_no) FROM ({FRAUD_CASES_SQL})
+WHERE last_step + 48 <= (SELECT max(step) FROM txn_history WHERE step <= (SELECT median(step) + 720 FROM txn_history))
 """
 
 
 def compromised_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merchants that fraud victims paid in the week before the fraud, and whether chance explains their number."""
+    """Merchants that fraud victims paid in the week before the fraud more often than chance explains."""
     return investigations.compromised_merchants(history(spark, data_dir))
 
 
@@ -162,30 +162,17 @@ WITH purchases AS (
     FROM purchases GROUP BY nameDest
 )
 SELECT *, payer_count * sum(victim_count) OVER () / sum(payer_count) OVER () AS expected_victims,
-       (victim_count - expected_victims) / sqrt(expected_victims) AS excess_score
-FROM merchants QUALIFY victim_count > 0
+       count(*) OVER () * (expected_victims / victim_count) ** victim_count
+           * ((payer_count - expected_victims) / (payer_count - victim_count)) ** (payer_count - victim_count) AS p_value
+FROM merchants QUALIFY victim_count > expected_victims AND p_value <= 0.05
 """
 
 
 def pass_through_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that received a large sum and moved about the same sum out within a day, in any number of pieces."""
+    """Accounts that received a large sum and passed it on within a day, also in pieces, pooled or less a cut."""
     return laundering.pass_through_alerts(history(spark, data_dir))
 
 
-PASS_THROUGH_ALERTS_SQL = """
-WITH moves AS (
-    SELECT * FROM txn_history
-    WHERE amount > 0 AND (type = 'CASH_OUT' OR type = 'TRANSFER' AND nameOrig IS DISTINCT FROM nameDest)
-), arrivals AS (
-    SELECT nameDest AS account, step, round(sum(amount), 2) AS received_amount
-    FROM moves WHERE type = 'TRANSFER' GROUP BY ALL HAVING received_amount >= 10000
-)
-SELECT account, arrivals.step, received_amount, round(sum(amount), 2) AS forwarded_amount, count(*) AS forwarded_count
-FROM arrivals JOIN moves ON nameOrig = account AND moves.step BETWEEN arrivals.step AND arrivals.step + 24
-GROUP BY ALL HAVING abs(forwarded_amount - received_amount) <= received_amount * 0.1
-"""
-
-
 def funnel_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who got first-time transfers from five or more senders within a day."""
     return laundering.funnel_alerts(history(spark, data_dir))

@@ -57,13 +57,15 @@ def balance_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BALANCE_CHAIN_BREAKS_SQL = """
 WITH entries AS (
-    SELECT nameOrig AS account, oldbalanceOrg AS opening, newbalanceOrig AS closing FROM txn_history
-    UNION ALL SELECT nameDest, oldbalanceDest, newbalanceDest FROM txn_history
+    SELECT nameOrig AS account, oldbalanceOrg AS opening, newbalanceOrig AS closing, amount FROM txn_history
+    UNION ALL SELECT nameDest, oldbalanceDest, nullif(newbalanceDest, 0), amount FROM txn_history
 ), changes AS (SELECT * FROM entries WHERE account IS NOT NULL AND opening <> closing),
-unexplained AS (SELECT account, opening FROM changes EXCEPT ALL SELECT account, closing FROM changes)
-SELECT account, (SELECT count(*) FROM changes WHERE account = unexplained.account) AS entry_count,
-       count(*) - 1 AS break_count
-FROM unexplained GROUP BY account HAVING break_count > 0
+unreported AS (SELECT * FROM entries WHERE amount IS DISTINCT FROM 0 EXCEPT ALL SELECT * FROM changes),
+starts AS (SELECT account, opening FROM changes EXCEPT ALL SELECT account, closing FROM changes)
+SELECT account, (SELECT count(*) FROM changes WHERE account = starts.account) AS entry_count,
+       (SELECT count(*) FROM unreported WHERE account = starts.account) AS unreported_count,
+       count(*) - 1 - (SELECT count(*) FROM unreported WHERE account = starts.account) AS break_count
+FROM starts GROUP BY account HAVING break_count > 0
 """
 
 

@@ -1,6 +1,10 @@
 """Investigation, balance and monitoring analyses, against values worked out by hand."""
 
 import math
+from collections import Counter
+from itertools import combinations_with_replacement
+
+import pytest
 
 from ledgerloom.operators.balances import average_balances, balance_chain_breaks
 from ledgerloom.operators.customers import peer_group_deviation
@@ -9,7 +13,7 @@ from ledgerloom.operators.investigations import compromised_merchants, fraud_cas
 from ledgerloom.operators.laundering import funnel_alerts, pass_through_alerts
 from ledgerloom.operators.quality import amount_drift
 from ledgerloom.operators.risk import risk_score_backtest, risk_tier_spells
-from tests.building import history, suspicious, transfer, txn
+from tests.building import history, read_rows, suspicious, transfer, txn
 from tests.comparing import assert_rows
 
 
@@ -26,18 +30,59 @@ def test_money_passes_through_if_nine_tenths_leave_within_a_day(spark):
     assert_rows(pass_through_alerts(history(spark, rows)), [("C-mule", 10, 10_000.0, 9000.0, 2)])
 
 
+def test_pooled_receipts_alert_and_no_outflow_counts_twice(spark):
+    outflows = {"C-all": 40_000.0, "C-half": 20_000.0, "C-cut": 36_000.0}
+    rows = [transfer("C-source", name, step, 20_000.0) for name in outflows for step in (10, 11)]
+    rows += [txn(12, "CASH_OUT", amount, name) for name, amount in outflows.items()]
+    found = pass_through_alerts(history(spark, [*rows, transfer("C-source", "C-half", 9, 900_000.0)]))
+    expected = [("C-all", 10, 2e4), ("C-all", 11, 2e4), ("C-half", 10, 2e4), ("C-cut", 10, 18e3), ("C-cut", 11, 18e3)]
+    assert_rows(found.select("account", "step", "forwarded_amount"), expected)
+
+
+@pytest.mark.parametrize("folder", ["bank", "unruly"])
+def test_alerts_never_forward_more_than_left_and_miss_no_receipt_that_clearly_did(spark, request, folder):
+    rows = read_rows(request.getfixturevalue(folder))
+    sent, received, forwarded = Counter(), Counter(), Counter()
+    for row in rows:
+        is_transfer = row["type"] == "TRANSFER" and row["nameOrig"] != row["nameDest"]
+        if (is_transfer or row["type"] == "CASH_OUT") and (row["amount"] or 0) > 0 and row["step"] is not None:
+            sent[row["nameOrig"], row["step"]] += row["amount"]
+            received[row["nameDest"], row["step"]] += row["amount"] * is_transfer
+    for alert in pass_through_alerts(history(spark, rows)).collect():
+        forwarded[alert[:2]] = alert.forwarded_amount
+        assert 0.9 * received[alert[:2]] - 0.01 <= alert.forwarded_amount <= received[alert[:2]] + 0.01
+
+    def total(amounts, account, first, last):
+        return sum(amounts[account, step] for step in range(first, last + 1))
+
+    assert forwarded
+    for (account, first), (other, last) in combinations_with_replacement(sorted(forwarded), 2):
+        assert account != other or total(forwarded, account, first, last) <= total(sent, account, first, last + 24) + 1
+    for (account, step), amount in received.items():
+        spare = total(sent, account, step, step + 24) - total(forwarded, account, step - 24, step + 24)
+        assert account is None or amount < 10_000 or spare < 0.9 * amount or (account, step) in forwarded
+
+
 def test_a_funnel_needs_five_senders_who_are_new_within_a_day(spark):
     first_steps = {"C1": 1, "C2": 30, "C3": 40, "C4": 40, "C5": 50, "C6": 54}
     rows = [transfer(name, hub, step) for name, step in first_steps.items() for hub in ("C-funnel", "M-shop")]
     assert_rows(funnel_alerts(history(spark, [*rows, transfer("C1", "C-funnel", 45)])), [("C-funnel", 54, 5, 6)])
 
 
-def test_only_purchases_in_the_week_before_a_first_fraud_point_to_a_merchant(spark):
-    purchases = {"M-leak": 32, "M-too-early": 31, "M-too-late": 200}
-    rows = [txn(step, sender=name, receiver=shop) for shop, step in purchases.items() for name in ("C-hit", "C-safe")]
-    rows += [transfer("C-hit", "C-thief", step, isFraud=1) for step in (200, 210)]
-    expected = ("M-leak", 2, 1, 1 / 3, (2 / 3) / math.sqrt(1 / 3))
-    assert_rows(compromised_merchants(history(spark, rows * 2)), [expected])
+def test_only_merchants_with_more_recent_victims_than_chance_explains_are_listed(spark):
+    def purchases(shop, payers, step=32):
+        return [txn(step, sender=f"C{payer}", receiver=shop) for payer in payers]
+
+    victims = range(0, 1000, 20)
+    rows = [transfer(f"C{victim}", "C-thief", step, isFraud=1) for victim in victims for step in (200, 210)]
+    rows += purchases("M-leak", victims[:12]) + purchases("M-smaller-leak", [*victims[:8], 1, 2])
+    rows += purchases("M-everybody's", range(1000)) + purchases("M-one-payer", [0]) + purchases("M-unlucky", range(21))
+    rows += purchases("M-too-early", victims[:14], 31) + purchases("M-too-late", victims[:14], 200)
+    rate = (12 + 8 + 50 + 1 + 2) / (12 + 10 + 1000 + 1 + 21 + 28)
+    leak, smaller = compromised_merchants(history(spark, rows * 2)).collect()
+    assert leak[:3] == ("M-leak", 12, 12) and leak[3:] == pytest.approx((12 * rate, 7 * rate**12), abs=0, rel=1e-9)
+    exact_tail = sum(math.comb(10, hit) * rate**hit * (1 - rate) ** (10 - hit) for hit in (8, 9, 10))
+    assert smaller.merchant == "M-smaller-leak" and 7 * exact_tail <= smaller.p_value <= 7 * 4 * exact_tail
 
 
 def test_a_lost_or_doubled_transaction_breaks_the_balance_chain(spark):
@@ -47,7 +92,10 @@ def test_a_lost_or_doubled_transaction_breaks_the_balance_chain(spark):
     rows = payments("C-whole", (90.0, 80.0), (95.0, 5.0)) + payments("C-lost", (90.0, 80.0), (95.0, 5.0))
     rows += payments("C-doubled", (90.0, 80.0), (80.0, 5.0), (80.0, 5.0))
     rows += [txn(receiver="C-whole", oldbalanceDest=80.0, newbalanceDest=95.0)]
-    assert_rows(balance_chain_breaks(history(spark, rows)), [("C-lost", 2, 1), ("C-doubled", 3, 1)])
+    assert_rows(balance_chain_breaks(history(spark, rows)), [("C-lost", 2, 0, 1), ("C-doubled", 3, 0, 1)])
+    rows += [txn(receiver="C-lost", oldbalanceDest=0.0, newbalanceDest=0.0), *payments("C-doubled", (80.0, 5.0))]
+    rows += payments("C-doubled", (None, None))
+    assert_rows(balance_chain_breaks(history(spark, rows)), [("C-doubled", 4, 1, 1)])
 
 
 def test_a_balance_counts_for_the_hours_until_the_next_one(spark):
@@ -57,6 +105,14 @@ def test_a_balance_counts_for_the_hours_until_the_next_one(spark):
     assert_rows(average_balances(history(spark, rows), steps=10), expected)
 
 
+def test_a_receipt_raises_the_average_unless_its_balance_is_unreported(spark):
+    def receipt(step, before, after):
+        return transfer("M1", "C1", step, oldbalanceDest=before, newbalanceDest=after)
+
+    rows = [txn(1, newbalanceOrig=100.0), receipt(2, 100.0, 600.0), receipt(2, 600.0, 50_100.0), receipt(168, 0.0, 0.0)]
+    assert_rows(average_balances(history(spark, rows)), [("C1", (100 + 167 * 50_100) / 168, 100.0, 168, 1)])
+
+
 def test_customers_are_compared_with_their_own_peers_only(spark):
     sent = {"C1": (None, 10.0), "C2": (None, 100.0), "C3": (None, 1000.0), "C4": (None, -1.0), "C5": ("Premium", 5.0)}
     profiles = spark.createDataFrame(
