@@ -31,7 +31,7 @@ from ledgerloom.operators.periods import require_latest_step
 from ledgerloom.rules import Policies
 from ledgerloom.schema import MESSAGE_ID
 from ledgerloom.sources.history import read_history
-from ledgerloom.sources.messages import decode_transactions
+from ledgerloom.sources.messages import decode_transactions, payload_members
 from ledgerloom.sources.profiles import read_profiles
 from ledgerloom.sources.results import replace_result
 
@@ -52,10 +52,14 @@ class Inputs:
     def profiles(self) -> DataFrame:
         return read_profiles(self.spark, self.at.profiles)
 
+    @cached_property
+    def messages(self) -> DataFrame:
+        return self.at.topic(RAW_TOPIC).read(self.spark)
+
     @cached_property
     def live(self) -> DataFrame:
         """The transactions that are on the raw topic now."""
-        return decode_transactions(self.at.topic(RAW_TOPIC).read(self.spark), keep=MESSAGE_ID)
+        return decode_transactions(self.messages, keep=MESSAGE_ID)
 
 
 ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
@@ -68,7 +72,7 @@ ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
     "average_balances": lambda on: balances.average_balances(on.txn, on.policies.churn),
     "balance_chain_breaks": lambda on: balances.balance_chain_breaks(on.txn),
     "balance_mismatches": lambda on: balances.balance_mismatches(on.txn),
-    "broker_accounts": lambda on: brokers.broker_accounts(on.txn),
+    "broker_accounts": lambda on: brokers.broker_accounts(on.txn, on.policies.brokers),
     "churn_alert_backtest": lambda on: churn.churn_alert_backtest(on.txn, on.policies.churn),
     "churn_alerts_backfill": lambda on: churn.churn_alerts(on.txn, on.policies.churn),
     "churn_features": lambda on: churn.churn_features(on.txn, on.policies.churn),
@@ -91,6 +95,7 @@ ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
     "funnel_alerts": lambda on: laundering.funnel_alerts(on.txn, on.policies.laundering),
     "history_quality_report": lambda on: quality.history_quality_report(on.txn),
     "message_lateness": lambda on: quality.message_lateness(on.live),
+    "message_schema_drift": lambda on: quality.message_schema_drift(payload_members(on.messages, ["msg_time"])),
     "money_trail": lambda on: paths.money_trail(on.txn),
     "pass_through_alerts": lambda on: laundering.pass_through_alerts(on.txn, on.policies.laundering),
     "peer_group_deviation": lambda on: customers.peer_group_deviation(on.profiles, on.txn),

@@ -1,15 +1,18 @@
 """Checks for the faults that would otherwise distort scores and reports in silence."""
 
 import operator
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.clock import wide_step
+from ledgerloom.functions.clock import utc_date, wide_step
 from ledgerloom.functions.measures import percent, sums
 from ledgerloom.operators.periods import in_steps_of, latest_step, trailing_window
 from ledgerloom.plans.ordering import with_running_max, with_running_sum
 from ledgerloom.plans.scratch import save
+from ledgerloom.plans.skew import lookup_join
 from ledgerloom.rules import WEEK_STEPS
 from ledgerloom.schema import FIELDS, MESSAGE_ID
 
@@ -125,6 +128,37 @@ def message_lateness(decoded: DataFrame) -> DataFrame:
     )
 
 
+def message_schema_drift(payloads: DataFrame) -> DataFrame:
+    """Per UTC date of `msg_time`, how many payloads have each of their `members` with each kind of value.
+
+    A field of the transaction record that a payload lacks has the kind MISSING. Most payloads have one of a few
+    shapes, so equal shapes are counted before their members are.
+    """
+    names, fields = F.map_keys("members"), F.lit(list(FIELDS))
+    missing = F.transform(F.array_except(fields, names), lambda name: F.struct(name, F.lit("MISSING")))
+    shape = F.concat(F.map_entries("members"), missing.cast("array<struct<key: string, value: string>>"))
+    counts = save(
+        payloads.groupBy(utc_date(F.col("msg_time")).alias("arrival_date"), shape.alias("shape"))
+        .count()
+        .select("arrival_date", "count", F.inline("shape").alias("member_name", "value_kind"))
+        .groupBy("arrival_date", "member_name", "value_kind")
+        .agg(F.col("member_name").isin(*FIELDS).alias("known_field"), F.sum("count").alias("message_count"))
+    ).rows
+    # Every payload counts exactly once for each known field.
+    totals = counts.where(F.col("member_name") == FIELDS[0]).groupBy("arrival_date").agg(F.sum("message_count"))
+    with_totals = lookup_join(counts, save(totals.toDF("arrival_date", "total")), ["arrival_date"])
+    return with_totals.select(*counts.columns, percent("message_count", "total").alias("message_percent"))
+
+
+def control_totals(outputs: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """For each named table, its `row_count` and the sum of one column, to reconcile one run against another."""
+    totals = [
+        rows.agg(F.lit(name), F.count("*"), F.coalesce(F.sum(column).cast("double"), F.lit(0.0)))
+        for name, (rows, column) in outputs.items()
+    ]
+    return reduce(DataFrame.union, totals).toDF("output_name", "row_count", "control_total")
+
+
 def _row_checks() -> dict[str, Column]:
     """Conditions under which a single row fails, by name of the check."""
 

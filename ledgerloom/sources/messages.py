@@ -5,6 +5,7 @@ import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,11 @@ ENVELOPE = StructType().add("payload", TRANSACTION)
 COMPACT_OPENING = f'{{"schema":{json.dumps(WIRE_SCHEMA, separators=(",", ":"))},"payload":'
 SPACED_OPENING = f'{{"schema": {json.dumps(WIRE_SCHEMA)}, "payload":'
 
-# Spark would read a quoted "NaN" or "Infinity" as a number. Here it is text, like any other quoted value.
-QUOTED_NON_NUMBER = r'\s*:\s*"(?:NaN|[+-]?INF|[+-]?Infinity)"'
+# A JSON string, with the colon after it if it is a member's name; and the numbers that JSON has no spelling for.
+JSON_STRING = r'("(?:[^"\\]++|\\.)*+"\s*:)|(")(?:[^"\\]++|\\.)*+(")'
+NON_FINITE = r"[+-]?(?:NaN|Infinity|INF)"
+# The kind of a value by its first character, once strings have been emptied. Anything else is a number.
+KINDS_BY_OPENING = {"": "TEXT", "t": "BOOLEAN", "f": "BOOLEAN", "[": "LIST", "{": "OBJECT"}
 
 
 def encode_transactions(txn: DataFrame) -> DataFrame:
@@ -76,6 +80,30 @@ def diagnose_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def payload_members(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """For each message whose payload is an object, the `keep` columns and a map `members` from name to kind.
+
+    A kind is NUMBER, TEXT, BOOLEAN, LIST, OBJECT or JSON_NULL. Of a repeated name, the last value counts.
+    """
+
+    def kind(value: Column) -> Column:
+        by_opening = F.create_map(*map(F.lit, chain(*KINDS_BY_OPENING.items())))[F.substring(value, 1, 1)]
+        return F.when(value.isNull(), "JSON_NULL").otherwise(F.coalesce(by_opening, F.lit("NUMBER")))
+
+    outline = _with_empty_strings(F.col("text"))
+    payload = F.from_json(outline, "payload map<string, string>")["payload"]
+    names, values = (F.reverse(part("payload")) for part in (F.map_keys, F.map_values))
+    distinct = F.array_distinct("names")
+    kinds = F.transform(distinct, lambda name: kind(F.col("values")[F.array_position("names", name) - 1]))
+    return (
+        _parse(messages)
+        .where(F.col("envelope.payload").isNotNull())
+        .select(*keep, F.explode(F.array(payload)).alias("payload"))
+        .select(*keep, names.alias("names"), values.alias("values"))
+        .select(*keep, F.map_from_arrays(distinct, kinds).alias("members"))
+    )
+
+
 def _parse(messages: DataFrame, types: Sequence[str] = ()) -> DataFrame:
     """Add the eleven fields and the `envelope`, which is null unless the value is one well-formed JSON object.
 
@@ -98,9 +126,15 @@ def _parse(messages: DataFrame, types: Sequence[str] = ()) -> DataFrame:
 
 
 def _unless_quoted(name: str) -> Column:
-    """A parsed sum of money, or null if it is not finite and the `text` has it in quotes."""
-    quoted = F.col("text").rlike(f'"{name}"{QUOTED_NON_NUMBER}')
-    return F.when((F.abs(name) < math.inf) | F.isnull(name) | ~quoted, F.col(name))
+    """A parsed sum of money. Spark reads a quoted "NaN" or "Infinity" as a number, but here it is text, so null."""
+    outline = F.regexp_replace(_with_empty_strings(F.col("text")), NON_FINITE, "0")
+    quoted = F.get_json_object(outline, f"$.payload.{name}").eqNullSafe("")
+    return F.when((F.abs(name) < math.inf) | F.isnull(name), F.col(name)).when(~quoted, F.col(name))
+
+
+def _with_empty_strings(text: Column) -> Column:
+    """The same JSON with every string value emptied, so that no text can be taken for anything else."""
+    return F.regexp_replace(text, JSON_STRING, "$1$2$3")
 
 
 def _without_usual_schema(value: Column) -> Column:

@@ -14,6 +14,7 @@ from ledgerloom.sources.messages import (
     diagnose_messages,
     encode_rows,
     encode_transactions,
+    payload_members,
 )
 from ledgerloom.sources.topics import LATEST, KafkaTopic, Subscription
 from tests.building import envelope, history, messages, txn
@@ -63,6 +64,21 @@ def test_a_bad_field_spoils_only_itself(spark):
     assert_rows(decoded, [(txn() | {name: None}).values() for name, _ in faults])
 
 
+def test_only_the_payload_decides_whether_its_not_a_number_is_text(spark):
+    nan = float("nan")
+    bare = json.dumps({"memo": {"amount": "NaN"}, "payload": txn(amount=nan) | {"memo": {"amount": "NaN"}}}).encode()
+    quoted = json.dumps({"memo": {"amount": nan}, "payload": txn(amount="NaN")}).encode()
+    decoded = decode_transactions(messages(spark, [bare, quoted, quoted.replace(b'"NaN"', rb'"NaN"')]))
+    assert_rows(decoded.select("amount"), [(nan,), (None,), (None,)])
+
+
+def test_every_direct_member_of_a_payload_has_the_kind_of_its_last_value(spark):
+    payload = rb"""{"a": 1, "a": "[1]", "b": -Infinity, "B ": true, "c": [{"d": "\"e\": 1"}], "": {}, "f": null}"""
+    found = payload_members(messages(spark, [b'{"payload": %s}' % payload, envelope({}), *UNREADABLE])).collect()
+    kinds = {"a": "TEXT", "b": "NUMBER", "B ": "BOOLEAN", "c": "LIST", "": "OBJECT", "f": "JSON_NULL"}
+    assert [row.members for row in found] == [kinds, {}]
+
+
 def test_fields_are_found_by_exact_name_in_any_order(spark):
     reordered = {"memo": "x" * 50_000, **dict(reversed(txn(amount=7).items()))}
     misspelt = {name.replace("nameOrig", "nameorig"): value for name, value in txn(amount=float("nan")).items()}
