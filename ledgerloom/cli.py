@@ -6,7 +6,8 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.jobs import analyses, archive, end_to_end, intake, marts, reports, scoring, training
+from ledgerloom.jobs import analyses, archive, dashboards, end_to_end, intake, marts, reports, scoring, training
+from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.locations import RAW_TOPIC, Locations
 from ledgerloom.operators.compliance import summary_head
 from ledgerloom.operators.dormancy import most_dormant
@@ -16,9 +17,13 @@ from ledgerloom.plans.scratch import discarding_saved
 from ledgerloom.queries.catalog import QUERIES
 from ledgerloom.rules import Policies
 from ledgerloom.session import build_session
-from ledgerloom.sources.topics import EARLIEST, LATEST, read_capture
+from ledgerloom.sources.history import read_history
+from ledgerloom.sources.messages import decode_transactions
+from ledgerloom.sources.profiles import read_profiles
+from ledgerloom.sources.topics import EARLIEST, LATEST, USUAL_CAP, read_capture
 from ledgerloom.streaming.cases import FraudCaseStream
 from ledgerloom.streaming.churn import ChurnStream, ChurnVerdictStream
+from ledgerloom.streaming.deliveries import DeliveryStream
 from ledgerloom.streaming.dormancy import DormancyStream
 from ledgerloom.streaming.fraud import EnrichedFraudStream, FraudModelStream, FraudStream
 from ledgerloom.streaming.landing import LandingStream
@@ -28,6 +33,8 @@ from ledgerloom.streaming.replay import replay
 from ledgerloom.streaming.resends import UniqueTransactionStream
 from ledgerloom.streaming.totals import EdgeStream, RiskStream, SummaryStream
 
+log = logging.getLogger(__name__)
+
 STREAMS = {
     "landing": LandingStream,
     "fraud": FraudStream,
@@ -38,6 +45,7 @@ STREAMS = {
     "churn-verdicts": ChurnVerdictStream,
     "mules": MuleStream,
     "unique": UniqueTransactionStream,
+    "deliveries": DeliveryStream,
     "summary": SummaryStream,
     "edges": EdgeStream,
     "risk": RiskStream,
@@ -48,7 +56,6 @@ MODELS = {
     "churn": training.train_churn_model,
     "clusters": training.cluster_customers,
 }
-DEFAULT_MESSAGE_CAP = 500
 
 
 class Commands:
@@ -102,19 +109,20 @@ class Commands:
         """Insert the raw topic's transactions that the history lacks."""
         return archive.merge_messages(self.spark, self.at, self._raw_messages())
 
-    def compact(self) -> DataFrame:
-        """Rewrite the history to a new folder with few, large files."""
-        return archive.compact_history(self.spark, self.at, self.options.target)
+    def compact(self) -> None:
+        """Merge the small files of the history's steps, in place."""
+        archive.compact_history(self.spark, self.at)
 
     def register(self) -> None:
         """Expose the history as a catalog table."""
+        self._warn_of_passing_catalog()
         archive.register_history(self.spark, self.at)
 
     def report(self) -> DataFrame:
         """Replace a regulatory report."""
         mode = self.options.mode
         if not archive.has_history_table(self.spark, self.at):
-            self.register()
+            archive.register_history(self.spark, self.at)
         report = reports.run_report(self.spark, self.at, mode, self.policies.dormancy, not self.options.csv_parts)
         return most_dormant(report) if mode == "dormancy" else report
 
@@ -130,10 +138,12 @@ class Commands:
 
     def value(self) -> DataFrame:
         """Replace the lifetime value scores and their catalog table."""
+        self._warn_of_passing_catalog()
         return top_clv(scoring.score_value(self.spark, self.at, self.policies.value))
 
     def value_refresh(self) -> DataFrame:
         """Rescore lifetime value from stored totals and the raw topic's new messages."""
+        self._warn_of_passing_catalog()
         return top_clv(scoring.refresh_value(self.spark, self.at, self._raw_messages(), self.policies.value))
 
     def customers(self) -> DataFrame:
@@ -144,6 +154,17 @@ class Commands:
         """Replace the edge and account tables of the graph."""
         return marts.build_account_table(self.spark, self.at, marts.build_edge_table(self.spark, self.at))
 
+    def dashboards(self) -> DataFrame:
+        """Catch the history up from the raw topic, and publish all dashboard and graph tables as one version."""
+        return dashboards.topic_to_dashboards(self.spark, self.at, self._raw_messages(), self.policies)
+
+    def warehouse(self) -> DataFrame:
+        """Load the history, or captured messages, into the warehouse's fact and account tables."""
+        spark, capture, warehouse = self.spark, self.options.capture, Warehouse(self.spark, self.at)
+        txn = decode_transactions(read_capture(spark, capture)) if capture else read_history(spark, self.at.history)
+        warehouse.load(self.options.load_no, txn, read_profiles(spark, self.at.profiles))
+        return warehouse.accounts()
+
     def analyze(self) -> DataFrame:
         """Store one analysis under its name."""
         return analyses.run_analysis(self.spark, self.at, self.options.name, self.policies)
@@ -156,6 +177,10 @@ class Commands:
         """Score all customers with the stored churn model."""
         return training.apply_churn_model(self.spark, self.at, self.policies)
 
+    def _warn_of_passing_catalog(self) -> None:
+        if self.spark.conf.get("spark.sql.catalogImplementation") != "hive":
+            log.warning("Without --hive, the catalog table ends with this command. Its files stay.")
+
     def _raw_messages(self) -> DataFrame:
         return self.at.topic(RAW_TOPIC).read(self.spark)
 
@@ -188,7 +213,7 @@ def build_parser() -> argparse.ArgumentParser:
     pace.add_argument("--interval", help='time between batches, such as "10 seconds"')
     pace.add_argument("--backlog", action="store_true", help="process the waiting messages and stop")
     stream.add_argument("--starting", choices=(EARLIEST, LATEST), help="where a new checkpoint begins")
-    stream.add_argument("--max-messages", type=int, nargs="?", const=DEFAULT_MESSAGE_CAP, help="cap per batch")
+    stream.add_argument("--max-messages", type=int, nargs="?", const=USUAL_CAP, help="cap per batch")
     for command in (run_all, stream):
         command.add_argument("--state-partitions", type=int, help="partitions of a new checkpoint's state")
 
@@ -200,13 +225,17 @@ def build_parser() -> argparse.ArgumentParser:
     report.add_argument("--mode", required=True, choices=reports.MODES)
     report.add_argument("--csv-parts", action="store_true", help="export in parallel, as several sorted files")
 
-    add(Commands.compact).add_argument("target", help="new folder for the compacted history")
+    load = add(Commands.warehouse)
+    load.add_argument("load_no", type=int, help="number of the load, from 1; a complete load is not repeated")
+    load.add_argument("--capture", help="Parquet table of messages to load instead of the history")
+
     _with_choice(add(Commands.analyze), {name: QUERIES[name] for name in analyses.ANALYSES})
     _with_choice(add(Commands.train), MODELS)
     for method in (
         Commands.alert_context,
         Commands.quarantine,
         Commands.merge,
+        Commands.compact,
         Commands.register,
         Commands.risk,
         Commands.risk_backfill,
@@ -214,6 +243,7 @@ def build_parser() -> argparse.ArgumentParser:
         Commands.value_refresh,
         Commands.customers,
         Commands.graph,
+        Commands.dashboards,
         Commands.predict_churn,
     ):
         add(method)

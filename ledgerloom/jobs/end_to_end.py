@@ -1,9 +1,6 @@
 """The whole platform in one run, from CSV exports to every score and report."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom.jobs.archive import register_history
 from ledgerloom.jobs.intake import publish_csv
@@ -11,6 +8,7 @@ from ledgerloom.jobs.reports import run_report
 from ledgerloom.jobs.scoring import score_risk, score_value
 from ledgerloom.locations import Locations
 from ledgerloom.operators.periods import require_steps
+from ledgerloom.operators.quality import control_totals
 from ledgerloom.rules import Policies
 from ledgerloom.session import side_by_side
 from ledgerloom.streaming.churn import ChurnStream
@@ -28,7 +26,8 @@ def csv_to_reports(
     """Publish the exports, land and watch the topic, then score and report on the landed history.
 
     Returns a row count and a control total for each stored output, for reconciling one run against another.
-    If nothing with a step has landed, the run stops before it replaces any score or report.
+    If nothing with a step has landed, the run stops before it replaces any score or report. A run that is
+    repeated publishes and lands only what the earlier one did not.
     """
     publish_csv(spark, at, exports)
     landed, fraud_alerts, churn_alerts = side_by_side(
@@ -59,13 +58,4 @@ def csv_to_reports(
         "customer_fraud_summary": (customer_fraud, "fraud_rate"),
         "dormancy_report": (dormancy, "inactivity_steps"),
     }
-    totals = [_control_total(name, rows, column) for name, (rows, column) in outputs.items()]
-    return reduce(DataFrame.unionByName, totals)
-
-
-def _control_total(name: str, rows: DataFrame, column: str) -> DataFrame:
-    return rows.agg(
-        F.lit(name).alias("output_name"),
-        F.count("*").alias("row_count"),
-        F.coalesce(F.sum(column).cast("double"), F.lit(0.0)).alias("control_total"),
-    )
+    return control_totals(outputs)

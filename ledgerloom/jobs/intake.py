@@ -1,6 +1,7 @@
 """Bringing transactions in: from CSV exports to the history or the raw topic, with faults set aside."""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from ledgerloom.sources.csv_exports import CheckedExports, check_export_files
 from ledgerloom.sources.history import read_history, write_history
 from ledgerloom.sources.messages import diagnose_messages, encode_transactions
 from ledgerloom.sources.results import replace_result
-from ledgerloom.storage import Folder
+from ledgerloom.storage import Folder, OwnFolder
 
 log = logging.getLogger(__name__)
 
@@ -38,13 +39,30 @@ def ingest_csv(spark: SparkSession, at: Locations, exports: str) -> DataFrame:
 
 
 def publish_csv(spark: SparkSession, at: Locations, exports: str) -> int:
-    """Send the rows of every faultless CSV file to the raw topic, and return the number of messages."""
+    """Send the rows of every faultless CSV file to the raw topic, and return the number of messages.
+
+    A line that was sent before, from the same place in the same file, is skipped. The record of a run counts from
+    the moment that all its messages are out, so only a run that dies while sending can send a line twice.
+    """
     checked = check_export_files(spark, exports)
-    sent, _ = side_by_side(
-        spark,
-        lambda: at.topic(RAW_TOPIC).publish(encode_transactions(checked.transactions())),
-        lambda: quarantine_exports(at, checked),
-    )
+    ledger, lines = at.path("published_lines"), checked.accepted_lines()
+    lines = lines.select(*FIELDS, F.xxhash64(*lines.columns).alias("line_hash"))
+    if Folder(spark, ledger).exists():
+        published = spark.read.parquet(ledger, recursiveFileLookup=True).where(in_steps_of(lines))
+        lines = lines.join(published, "line_hash", "anti")
+    run = uuid.uuid4().hex
+    record = OwnFolder(spark, f"{ledger}.pending-{run}")
+
+    def publish() -> int:
+        count, _ = side_by_side(
+            spark,
+            lambda: at.topic(RAW_TOPIC).publish(encode_transactions(lines)),
+            lambda: lines.select("step", "line_hash").write.parquet(record.uri()),
+        )
+        record.rename(f"{ledger}/{run}")
+        return count
+
+    sent, _ = side_by_side(spark, publish, lambda: quarantine_exports(at, checked))
     log.info("Sent %d messages to %s.", sent, at.topic(RAW_TOPIC))
     return sent
 

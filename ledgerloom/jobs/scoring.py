@@ -57,24 +57,21 @@ def score_value(spark: SparkSession, at: Locations, policy: ValuePolicy = ValueP
     """Replace the lifetime value scores, publish them as a catalog table and return that table."""
     txn = read_history(spark, at.history)
     require_steps(txn)
-    scores = replace_result(lifetime_value.clv_scores(txn, policy), at.path("clv_scores"))
-    name = at.table(VALUE_TABLE)
-    register_table(spark, name, at.path("clv_scores"), scores.schema, database_path=at.path("database"))
-    table = read_table(spark, name)
-    log.info("Read %d rows back from %s.", len(table.take(VERIFIED_ROWS)), name)
-    return table
+    return _publish_value(lifetime_value.clv_scores(txn, policy), at)
 
 
 def refresh_value(
     spark: SparkSession, at: Locations, messages: DataFrame, policy: ValuePolicy = ValuePolicy()
 ) -> DataFrame:
-    """Add new `messages` to the stored account totals, then rescore every account from those totals.
+    """Add new `messages` to the stored account totals, then replace the scores and their catalog table from those.
+
+    Returns each account's raw metrics beside its score.
 
     The history is read by the first run only. A ledger with one bit per applied message makes it harmless to
     offer a message again. It is written before the totals, and counts only as far as they do.
     """
     path = at.path("clv_totals")
-    totals = RunningTotals(spark, path, PRODUCT_TOTALS, lifetime_value.merge_product_totals, fold_every=1)
+    totals = RunningTotals(spark, path, PRODUCT_TOTALS, lifetime_value.merge_product_totals)
     ledger = BatchLog(spark, f"{path}/applied", "msg_partition long, word long, bits long")
     if totals.last_batch_id() is None:
         totals.seed(lifetime_value.product_totals(read_history(spark, at.history)))
@@ -89,8 +86,18 @@ def refresh_value(
     log.info("Applied %d new messages to the account totals.", new.count)
 
     scores = lifetime_value.with_value_scores(lifetime_value.account_metrics(totals.read()), policy)
-    scores = scores.select("customerId", *lifetime_value.METRICS, "clv_score", "clv_tier")
-    return replace_result(scores, at.path("clv_refreshed_scores"))
+    scores = replace_result(scores, at.path("clv_metrics"))
+    _publish_value(scores.select(*lifetime_value.SCORE_COLUMNS), at)
+    return scores.select("customerId", *lifetime_value.METRICS, "clv_score", "clv_tier")
+
+
+def _publish_value(scores: DataFrame, at: Locations) -> DataFrame:
+    spark, name = scores.sparkSession, at.table(VALUE_TABLE)
+    stored = replace_result(scores, at.path("clv_scores"))
+    register_table(spark, name, at.path("clv_scores"), stored.schema, database_path=at.path("database"))
+    table = read_table(spark, name)
+    log.info("Read %d rows back from %s.", len(table.take(VERIFIED_ROWS)), name)
+    return table
 
 
 def _replace_summary(txn: DataFrame, at: Locations) -> DataFrame:

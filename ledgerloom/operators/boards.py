@@ -35,19 +35,20 @@ def fraud_alert_board(txn: DataFrame, rule: FraudRule = FraudRule()) -> DataFram
 
 def customer_segment_board(profiles: DataFrame, txn: DataFrame, policies: Policies = Policies()) -> DataFrame:
     """Size, balances, mean scores, dormancy, churn and fraud per segment and region."""
-    return (
-        customer_360(profiles, txn, policies, attributes=("segment", "address.region", "balance"))
-        .groupBy("segment", "region")
-        .agg(
-            F.count("*").alias("customer_count"),
-            F.count_if(F.col("transaction_count") > 0).alias("active_count"),
-            F.count("severity").alias("dormant_count"),
-            F.count_if(F.col("churn_alert_windows") > 0).alias("churn_alerted_count"),
-            F.count_if(F.col("fraud_count") > 0).alias("fraud_customer_count"),
-            F.sum("balance").alias("total_balance"),
-            F.avg("risk_score").alias("avg_risk_score"),
-            F.avg("clv_score").alias("avg_clv_score"),
-        )
+    return segment_totals(customer_360(profiles, txn, policies, attributes=("segment", "address.region", "balance")))
+
+
+def segment_totals(customers: DataFrame) -> DataFrame:
+    """The `customer_segment_board` of a customer table that has a `region`."""
+    return customers.groupBy("segment", "region").agg(
+        F.count("*").alias("customer_count"),
+        F.count_if(F.col("transaction_count") > 0).alias("active_count"),
+        F.count("severity").alias("dormant_count"),
+        F.count_if(F.col("churn_alert_windows") > 0).alias("churn_alerted_count"),
+        F.count_if(F.col("fraud_count") > 0).alias("fraud_customer_count"),
+        F.sum("balance").alias("total_balance"),
+        F.avg("risk_score").alias("avg_risk_score"),
+        F.avg("clv_score").alias("avg_clv_score"),
     )
 
 

@@ -11,8 +11,10 @@ from ledgerloom.jobs import scoring
 from ledgerloom.jobs.analyses import ANALYSES, run_analysis
 from ledgerloom.jobs.archive import register_history
 from ledgerloom.jobs.end_to_end import csv_to_reports
+from ledgerloom.jobs.intake import publish_csv
 from ledgerloom.jobs.reports import run_report
 from ledgerloom.locations import VALUE_TABLE
+from ledgerloom.operators.lifetime_value import clv_scores
 from ledgerloom.operators.periods import EmptyHistoryError
 from ledgerloom.sources.batch_log import RunningTotals
 from ledgerloom.sources.history import write_history
@@ -45,6 +47,7 @@ def test_a_history_without_steps_replaces_nothing(spark, at):
         "daily_summary": lambda: scoring.summarize_history(spark, at),
         "clv_scores": lambda: scoring.score_value(spark, at),
         "compliance_summary": lambda: run_report(spark, at, "compliance"),
+        "dormancy_report": lambda: run_report(spark, at, "dormancy"),
     }
     load(spark, at, [txn(None)])
     for name, job in jobs.items():
@@ -61,6 +64,23 @@ def test_the_whole_run_stops_if_every_file_is_aborted(spark, at, tmp_path):
         csv_to_reports(spark, at, str(tmp_path / "export.csv"))
 
 
+def test_a_whole_run_that_is_repeated_publishes_and_lands_only_new_lines(spark, at, tmp_path):
+    export = tmp_path / "export.csv"
+    export.write_text(csv_text([txn(), txn()]))
+    assert publish_csv(spark, at, str(export)) == 2
+    export.write_text(csv_text([txn(), txn(), suspicious()]))
+    totals = dict(csv_to_reports(spark, at, str(export), state_partitions=1).drop("control_total").collect())
+    assert (totals["land_transactions"], totals["fraud_stream"]) == (3, 1)
+    assert publish_csv(spark, at, str(export)) == 0
+
+
+@pytest.mark.parametrize("command", ["register", "value"])
+def test_a_catalog_that_ends_with_the_command_is_warned_of(spark, at, caplog, command):
+    load(spark, at, [txn()])
+    cli.main(["--root", at.root, "--database", at.database, command])
+    assert "Without --hive" in caplog.text
+
+
 @pytest.mark.parametrize("mode", [None, "", "Compliance"])
 def test_a_missing_or_unknown_report_mode_is_refused(spark, at, mode):
     with pytest.raises(ValueError, match="mode"):
@@ -106,6 +126,8 @@ def test_a_value_refresh_applies_each_message_once_without_the_history(spark, at
         counts(messages(spark, monday, tuesday))
     for _ in range(2):
         assert_rows(counts(messages(spark, monday, tuesday)), [("C1", 142, 2), ("C2", 1, 1)])
+    assert_rows(spark.table(at.table(VALUE_TABLE)), clv_scores(history(spark, [txn(), *monday, *tuesday])))
+    assert len(list(Path(at.path("clv_totals"), "snapshots").iterdir())) == 1
 
 
 @pytest.mark.parametrize("name", ANALYSES)
