@@ -9,6 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.support.arrays import from_lists, to_lists
@@ -17,7 +18,7 @@ from ledgerloom.llm.support.words import Words, to_list
 ID_LISTS = pa.list_(pa.int32())
 
 # A cache that holds more words or ids than this starts afresh.
-CACHED_WORDS = 750_000
+CACHED_WORDS = 1_200_000
 CACHED_IDS = 8_000_000
 
 # New words are encoded as one text, with a rare word between them to tell their ids apart.
@@ -84,17 +85,21 @@ class WordCache:
 
     def encode(self, words: Words) -> list[pa.ListArray]:
         """Per encoder, the ids of each text: those of its words, end to end."""
-        if len(self._places) > CACHED_WORDS or len(self._ids[0].values) > CACHED_IDS:
+        if len(self._words) > CACHED_WORDS or len(self._ids[0].values) > CACHED_IDS:
             self._clear()
-        places, known = self._places, len(self._places)
-        found = np.array([places.setdefault(word, len(places)) for word in to_list(words.distinct)])
-        if new := to_list(words.distinct.filter(found >= known)):
-            self._ids = [pa.concat_arrays([ids, encode(new)]) for ids, encode in zip(self._ids, self._encoders)]
+        # The cache is streamed past the few words at hand, so it needs no hash table of its own.
+        distinct, found = words.distinct.cast(pa.string()), np.full(len(words.distinct), -1)
+        met = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        found[met[met >= 0]] = np.flatnonzero(met >= 0)
+        if len(new := distinct.filter(found < 0)):
+            found[found < 0] = len(self._words) + np.arange(len(new))
+            self._words, spelled = pa.concat_arrays([self._words, new]), to_list(new)
+            self._ids = [pa.concat_arrays([ids, encode(spelled)]) for ids, encode in zip(self._ids, self._encoders)]
         by_word = (ids.take(found).take(words.codes) for ids in self._ids)
         return [to_lists(ids.values, ids.offsets.to_numpy()[words.offsets]) for ids in by_word]
 
     def _clear(self) -> None:
-        self._places: dict[str, int] = {}
+        self._words = pa.array([], pa.string())
         self._ids = [pa.array([], ID_LISTS) for _ in self._encoders]
 
 
