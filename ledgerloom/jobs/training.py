@@ -12,7 +12,7 @@ from ledgerloom.functions.measures import holds, is_fraud
 from ledgerloom.locations import Locations
 from ledgerloom.models.clusters import cluster_profiles, customer_clusters
 from ledgerloom.models.customers import behaviour, fit_churn_model, with_churn_probability, with_profile
-from ledgerloom.models.fraud import fit_fraud_model, with_fraud_probability
+from ledgerloom.models.fraud import alert_threshold, fit_fraud_model, with_fraud_probability
 from ledgerloom.models.linear import area_under_roc
 from ledgerloom.operators.fraud import is_suspicious
 from ledgerloom.operators.lifetime_value import clv_scores
@@ -28,24 +28,28 @@ log = logging.getLogger(__name__)
 
 
 def train_fraud_model(spark: SparkSession, at: Locations, policies: Policies = Policies()) -> DataFrame:
-    """Learn from all but the latest week, and store that week's transactions with their `fraud_probability`."""
+    """Learn from all but the latest week, and store that week's transactions with their `fraud_probability`.
+
+    That week also decides from which probability the model's stream alerts.
+    """
     txn = read_history(spark, at.history)
     cutoff = (latest_step(txn) or 0) - WEEK_STEPS
-    model = store_fraud_model(at, txn.where(F.col("step") <= cutoff))
+    model = fit_fraud_model(txn.where(F.col("step") <= cutoff))
+    model.write().overwrite().save(at.path("fraud_model"))
 
     columns = ("step", "type", "amount", "nameOrig", "nameDest", "isFraud", "fraud_probability")
     week = with_fraud_probability(txn.where(F.col("step") > cutoff), model)
     flagged = holds(is_suspicious(policies.fraud)).alias("flagged")
     scored = replace_result(week.select(*columns, flagged), at.path("fraud_model_scores"))
     _report_quality(at, "fraud_model", scored, is_fraud(), {"model": "fraud_probability", "rule": "flagged"})
+    threshold = F.lit(alert_threshold(scored, policies.triage))
+    replace_result(single_row(spark, min_probability=threshold), at.path("fraud_model_threshold"))
     return scored.select(*columns)
 
 
-def store_fraud_model(at: Locations, labelled: DataFrame) -> LogisticRegressionModel:
-    """Replace the stored fraud model by one that is learned from the `labelled` transactions."""
-    model = fit_fraud_model(labelled)
-    model.write().overwrite().save(at.path("fraud_model"))
-    return model
+def stored_alert_threshold(spark: SparkSession, at: Locations) -> float:
+    """The probability from which the stored fraud model alerts."""
+    return spark.read.parquet(at.path("fraud_model_threshold")).first().min_probability
 
 
 def apply_fraud_model(at: Locations, txn: DataFrame) -> DataFrame:

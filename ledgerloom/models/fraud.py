@@ -11,7 +11,7 @@ from ledgerloom.functions.measures import is_customer, is_fraud, is_type, log_si
 from ledgerloom.models.linear import fit_classifier, with_probability
 from ledgerloom.operators.balances import balances_disagree
 from ledgerloom.operators.fraud import fits_pattern, is_suspicious
-from ledgerloom.rules import FraudRule
+from ledgerloom.rules import FraudRule, TriagePolicy
 from ledgerloom.schema import CASH_OUT, DEBIT, PAYMENT, TRANSFER
 
 # All sums beyond some forty billion share one band.
@@ -27,6 +27,23 @@ def with_fraud_probability(txn: DataFrame, model: LogisticRegressionModel) -> Da
     return with_probability(txn, model, _inputs(), "fraud_probability")
 
 
+def alert_threshold(held_out: DataFrame, triage: TriagePolicy) -> float:
+    """The lowest probability, in hundredths, from which the alerts among scored rows meet the policy's precision.
+
+    The precision is taken one standard error low, so that luck on a few alerts does not decide. If no threshold
+    reaches it, the most precise one is chosen.
+    """
+    hundredth = F.floor(F.col("fraud_probability") * 100).alias("hundredth")
+    likely = held_out.where(F.col("fraud_probability") >= triage.min_probability)
+    counts = likely.groupBy(hundredth).agg(F.count("*"), F.count_if(is_fraud())).collect()
+    alerts, frauds, options = 0, 0, [(0.0, -triage.min_probability)]
+    for lowest, more_alerts, more_frauds in sorted(counts, reverse=True):
+        alerts, frauds = alerts + more_alerts, frauds + more_frauds
+        wilson_bound = (frauds + 0.5 - math.sqrt(frauds * (alerts - frauds) / alerts + 0.25)) / (alerts + 1)
+        options.append((min(wilson_bound, triage.min_precision), -max(lowest / 100, triage.min_probability)))
+    return -max(options)[1]
+
+
 def _inputs() -> list[Column]:
     """Each input comes from the transaction itself, never from its two labels, so scoring needs no join.
 

@@ -1,88 +1,80 @@
 """The expected number of transactions per type and hour, to monitor the hourly summary against."""
 
-from typing import NamedTuple
+from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.clock import day_of, hour_of
+from ledgerloom.functions.clock import day_of, hour_of, wide_step
 from ledgerloom.plans.scratch import save
 from ledgerloom.rules import DAY_STEPS, WEEK_STEPS
 
-# How many transactions a type or a weekday needs before its own pattern counts as much as the common one.
-TYPE_PRIOR = 2000
-WEEKDAY_PRIOR = 30
-
-# An hour is a burst if it exceeds twice the volume that one hour in `BUSY_ONE_IN` reaches by more than `BURST_SLACK`.
-BUSY_ONE_IN = 48
-BURST_SLACK = 3
-
-
-class Rhythm(NamedTuple):
-    """The pattern of all types together, by hour of the day and by day of the week."""
-
-    times_seen: list[int]
-    hour_shares: list[float]
-    weekday_factors: list[float]
+# An hour counts half as much as one that is so many steps younger.
+HALF_LIFE_STEPS = 10 * DAY_STEPS
 
 
 def forecast_volume(txn: DataFrame, cutoff: int, horizon: int = DAY_STEPS) -> DataFrame:
     """`predicted_volume` of each known type in each of the `horizon` steps after `cutoff`, beside the actual one.
 
-    The forecast is the type's mean volume at that hour of the day, times a factor for the day of the week. A
-    rare type borrows the daily rhythm of all types together. Only rows up to the cutoff are learned from, and an
-    hour of the day that they do not cover gets the type's plain mean.
+    The forecast is the type's median volume at that hour of the day, times the median ratio of volume to such a
+    median on that day of the week. Both medians take in every hour, empty ones too, and weigh recent ones most. So
+    a new daily peak is expected within days, while a storm of resent rows moves nothing, however large. Only rows
+    up to the cutoff are learned from, and an hour of the day that they do not cover gets the type's plain mean.
     """
-    step = F.col("step")
+    step, level = F.col("step"), F.col("level")
     hourly = save(txn.where(step <= cutoff + horizon).groupBy("type", "step").count(), first=F.min("step"))
     first = cutoff if hourly.metrics["first"] is None else min(hourly.metrics["first"], cutoff)
-    past = _without_bursts(hourly.rows.where(step <= cutoff), hours=cutoff - first + 1)
-    rhythm = _common_rhythm(past, first, cutoff)
-    types = (
-        past.where(F.col("type").isNotNull())
-        .groupBy("type", hour_of(step).alias("hour"))
-        .agg(F.sum("count").alias("volume"))
-        .groupBy("type")
-        .agg(
-            F.sum("volume").alias("total"),
-            F.map_from_entries(F.array_agg(F.struct("hour", "volume"))).alias("by_hour"),
-        )
+    calendar = {"hour": hour_of(step), "weekday": day_of(F.pmod(step, F.lit(WEEK_STEPS)))}
+    past = hourly.rows.where((step <= cutoff) & F.isnotnull("type")).withColumns(calendar)
+    recency, hour_weight = _decay(cutoff - wide_step()), _total_weight(F.col("hour"), DAY_STEPS, first, cutoff)
+
+    levels = _medians(past.withColumn("level", F.col("count")), ["type", "hour"], "level", recency / hour_weight)
+    levels = save(levels).rows
+    slot_weight = _total_weight(F.col("weekday") * DAY_STEPS + F.col("hour"), WEEK_STEPS, first, cutoff)
+    weekdays = (
+        levels.withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(WEEK_STEPS // DAY_STEPS - 1))))
+        .groupBy("weekday")
+        .agg(F.sum(level * slot_weight).alias("weekday_weight"))
+        .where(F.col("weekday_weight") > 0)
+    )
+    ratios = (
+        past.join(levels, ["type", "hour"])
+        .groupBy("weekday", F.round(F.col("count") / level, 3).alias("factor"))
+        .agg(F.sum(level * recency).alias("weight"))
+        .join(weekdays, "weekday")
     )
+    factors = _medians(ratios, ["weekday"], "factor", F.col("weight") / F.col("weekday_weight"))
 
-    total, hour, weekday = F.col("total"), hour_of(step), day_of(F.pmod(step, F.lit(WEEK_STEPS)))
-    own = F.coalesce(F.col("by_hour")[hour], F.lit(0))
-    share = (own + TYPE_PRIOR * F.lit(rhythm.hour_shares)[hour]) / (total + TYPE_PRIOR)
-    seasonal = F.try_divide(total * share * F.lit(rhythm.weekday_factors)[weekday], F.lit(rhythm.times_seen)[hour])
+    seasonal = F.zeroifnull(level) * F.coalesce("factor", F.lit(1.0))
     return (
-        types.withColumn("step", F.explode(F.sequence(F.lit(cutoff + 1), F.lit(cutoff + horizon))))
+        past.groupBy("type")
+        .agg((F.sum("count") / (cutoff - first + 1)).alias("mean"))
+        .withColumn("step", F.explode(F.sequence(F.lit(cutoff + 1), F.lit(cutoff + horizon))))
+        .withColumns(calendar)
+        .join(levels, ["type", "hour"], "left")
+        .join(weekdays.join(factors, "weekday", "left").fillna(0.0, "factor"), "weekday", "left")
         .join(hourly.rows.where(step > cutoff), ["type", "step"], "left")
         .select(
             "type",
             "step",
-            F.coalesce("count", F.lit(0)).alias("actual_volume"),
-            F.coalesce(seasonal, total / (cutoff - first + 1)).alias("predicted_volume"),
+            F.zeroifnull("count").alias("actual_volume"),
+            F.when(hour_weight > 0, seasonal).otherwise(F.col("mean")).alias("predicted_volume"),
         )
     )
 
 
-def _without_bursts(past: DataFrame, hours: int) -> DataFrame:
-    """Level off one-time bursts, such as a storm of resent rows, which would otherwise be expected every day."""
-    busiest_first = Window.partitionBy("type").orderBy(F.desc("count"))
-    all_hours = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    busy = F.coalesce(F.nth_value("count", 1 + hours // BUSY_ONE_IN).over(all_hours), F.lit(0))
-    return past.withColumn("count", F.least("count", 2 * busy + BURST_SLACK))
+def _decay(age: Column) -> Column:
+    return F.pow(0.5, age / HALF_LIFE_STEPS)
+
+
+def _total_weight(slot: Column, period: int, first: int, last: int) -> Column:
+    """The weights of all steps from `first` to `last` that fall on one slot of a period, as a geometric series."""
+    youngest = F.pmod(last - slot.cast("long"), F.lit(period))
+    count = F.floor((last - first - youngest) / period) + 1
+    return _decay(youngest) * (1 - _decay(count * period)) / (1 - _decay(F.lit(period)))
 
 
-def _common_rhythm(past: DataFrame, first: int, last: int) -> Rhythm:
-    """Derive the rhythm from 168 totals, one for each hour of the week."""
-    slots = np.arange(WEEK_STEPS)
-    seen = ((last - slots) // WEEK_STEPS - (first - 1 - slots) // WEEK_STEPS).reshape(-1, DAY_STEPS)
-    volumes = np.zeros(WEEK_STEPS)
-    for slot, volume in past.groupBy(F.pmod("step", F.lit(WEEK_STEPS))).sum("count").take(WEEK_STEPS):
-        volumes[slot] = volume
-    volumes = volumes.reshape(-1, DAY_STEPS)
-    by_hour = volumes.sum(axis=0)
-    usual = seen @ (by_hour / np.maximum(seen.sum(axis=0), 1))
-    factors = (volumes.sum(axis=1) + WEEKDAY_PRIOR) / (usual + WEEKDAY_PRIOR)
-    return Rhythm(seen.sum(axis=0).tolist(), (by_hour / max(by_hour.sum(), 1)).tolist(), factors.tolist())
+def _medians(rows: DataFrame, keys: Sequence[str], value: str, share: Column) -> DataFrame:
+    """The weighted median of each group, if it is above zero. What the shares lack of 1 belongs to zeros."""
+    reached = F.sum(share).over(Window.partitionBy(*keys).orderBy(F.desc(value)))
+    return rows.withColumn("reached", reached).where("reached >= 0.5").groupBy(*keys).agg(F.max(value).alias(value))

@@ -20,9 +20,9 @@ def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_model_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn fraud from the whole history, and log the topic's likely frauds as they arrive, across a restart."""
+    """Learn fraud and an alert threshold from the history, and log the topic's likely frauds, across a restart."""
     at = locations(spark, data_dir)
-    training.store_fraud_model(at, history(spark, data_dir))
+    training.train_fraud_model(spark, at)
     job = FraudModelStream(spark, at)
     replay(messages(spark, data_dir), job, batches=2)
     return job.result()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.measures import holds, is_fraud, percent
-from ledgerloom.jobs.training import apply_fraud_model
+from ledgerloom.jobs.training import apply_fraud_model, stored_alert_threshold
 from ledgerloom.locations import FRAUD_TOPIC
 from ledgerloom.operators.fraud import flag_fraud, is_suspicious
 from ledgerloom.operators.risk import risk_scores
@@ -132,7 +132,7 @@ class FraudModelStream(StreamJob):
     interval = "10 seconds"
 
     def transform(self, txn: DataFrame) -> DataFrame:
-        likely = F.col("fraud_probability") >= self.policies.triage.min_probability
+        likely = F.col("fraud_probability") >= stored_alert_threshold(self.spark, self.at)
         scored = apply_fraud_model(self.at, txn).where(likely)
         flagged = holds(is_suspicious(self.policies.fraud))
         return scored.select(*MESSAGE_ID, *FIELDS, "fraud_probability", flagged.alias("flagged_by_rule"))

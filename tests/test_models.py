@@ -7,9 +7,10 @@ import pytest
 from ledgerloom.jobs import training
 from ledgerloom.models.anomalies import anomaly_scores
 from ledgerloom.models.clusters import customer_clusters
-from ledgerloom.models.fraud import fit_fraud_model, with_fraud_probability
+from ledgerloom.models.fraud import alert_threshold
 from ledgerloom.models.risk_weights import TERMS
 from ledgerloom.models.volume import forecast_volume
+from ledgerloom.operators.fraud import flag_fraud
 from ledgerloom.operators.lifetime_value import COMPONENTS, clv_scores
 from ledgerloom.queries import dataset, intake, predictions
 from ledgerloom.queries.fraud import FRAUD_STREAM_SQL
@@ -46,10 +47,23 @@ def test_the_fraud_model_beats_the_rule_and_can_be_applied_later(spark, bank):
 @pytest.mark.parametrize("folder", ["bank", "unruly"])
 def test_the_model_stream_logs_what_the_same_model_finds_in_a_table(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    model = fit_fraud_model(dataset.history(spark, data_dir))
-    scored = with_fraud_probability(intake.decode_transactions(spark, data_dir), model).collect()
-    logged = predictions.fraud_model_stream(spark, data_dir).drop("fraud_probability", "flagged_by_rule")
-    assert_rows(logged, [row[:-1] for row in scored if row.fraud_probability >= TriagePolicy().min_probability])
+    at = dataset.locations(spark, data_dir)
+    training.train_fraud_model(spark, at)
+    scored = training.apply_fraud_model(at, intake.decode_transactions(spark, data_dir)).collect()
+    likely = [row for row in scored if row.fraud_probability >= TriagePolicy().min_probability]
+    flagged = {row[:2] for row in flag_fraud(intake.decode_transactions(spark, data_dir)).collect()}
+    threshold = training.stored_alert_threshold(spark, at)
+    expected = [(*row, row[:2] in flagged) for row in likely if row.fraud_probability >= threshold]
+    assert_rows(predictions.fraud_model_stream(spark, data_dir), expected)
+
+
+def test_the_alert_threshold_is_the_lowest_that_is_safely_precise(spark):
+    outcomes = {0.95: (3, 0), 0.8: (40, 5), 0.6: (30, 20), 0.55: (5, 40), 0.2: (500, 0)}
+    rows = [(chance, label) for chance, (frauds, others) in outcomes.items() for label in [1] * frauds + [0] * others]
+    held_out = spark.createDataFrame(rows, "fraud_probability double, isFraud int")
+    goals = {0.5: 0.55, 0.65: 0.6, 0.73: 0.8, 0.99: 0.8}
+    assert {goal: alert_threshold(held_out, TriagePolicy(min_precision=goal)) for goal in goals} == goals
+    assert alert_threshold(held_out.limit(0), TriagePolicy()) == 0.5
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +77,7 @@ def test_the_model_stream_is_more_precise_than_the_rule(bank, stream_precision):
     assert stream_precision > rule_precision
 
 
-@pytest.mark.xfail(strict=True, reason="Not reached: 19 of the 29 alerts are labelled fraud.")
+@pytest.mark.xfail(strict=True, reason="Not reached: 12 of the 20 alerts are labelled fraud.")
 def test_over_seven_in_ten_alerts_of_the_model_stream_are_fraud(stream_precision):
     assert stream_precision > 0.7
 
@@ -102,6 +116,19 @@ def test_a_storm_of_copies_in_one_hour_hardly_moves_the_volume_forecast(spark, k
         assert hour.predicted_volume == pytest.approx(5 * (hour.type == "PAYMENT" and hour.step % 24 >= 12), abs=0.5)
 
 
+@pytest.mark.parametrize("days", [30, 900])
+def test_a_daily_peak_of_the_last_two_weeks_is_expected_however_long_the_history(spark, days):
+    rows = [txn(step) for step in range(days * 24)] + [txn(day * 24 + 9, "PAYROLL") for day in range(days)[-14:]] * 1000
+    for hour in forecast_volume(history(spark, rows), cutoff=days * 24 - 1).where("type = 'PAYROLL'").collect():
+        assert hour.predicted_volume == pytest.approx(1000 * (hour.step % 24 == 9), rel=0.25)
+
+
+def test_a_day_of_the_week_on_which_nothing_happens_is_expected_to_stay_empty(spark):
+    rows = [txn(step) for step in range(28 * 24) if step % 168 >= 24] * 3
+    forecast = forecast_volume(history(spark, rows), cutoff=28 * 24 - 1, horizon=48).orderBy("step").collect()
+    assert [hour.predicted_volume for hour in forecast] == [0] * 24 + [3] * 24
+
+
 LATEST = "(SELECT max(step) FROM txn_history)"
 PREDICTIONS = {
     "fraud_classifier": f"""
