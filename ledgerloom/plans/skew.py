@@ -86,7 +86,8 @@ class HotKeys:
         """
         if not self.lanes:
             return rows
-        return rows.withColumn(LANE, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self.lane_count()))
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        return rows.withColumn(LANE, F.pmod(F.hash(*hashable, F.spark_partition_id()), self.lane_count()))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row into every lane of its key."""

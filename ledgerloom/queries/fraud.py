@@ -163,7 +163,8 @@ WITH purchases AS (
 )
 SELECT *, payer_count * sum(victim_count) OVER () / sum(payer_count) OVER () AS expected_victims,
        count(*) OVER () * (expected_victims / victim_count) ** victim_count
-           * ((payer_count - expected_victims) / (payer_count - victim_count)) ** (payer_count - victim_count) AS p_value
+           * ((payer_count - expected_victims) / (payer_count - victim_count)) ** (payer_count - victim_count)
+           AS p_value
 FROM merchants QUALIFY victim_count > expected_victims AND p_value <= 0.05
 """
 

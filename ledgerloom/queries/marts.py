@@ -41,7 +41,8 @@ TOPIC_TO_DASHBOARDS_SQL = f"""
 WITH merged AS (FROM txn_history UNION ALL (({DROP_RESENT_MESSAGES_STREAM_SQL}) EXCEPT FROM txn_history))
 FROM (
     WITH txn_history AS (FROM merged)
-    SELECT *, (SELECT max(step) FROM merged) AS as_of_step FROM ({_TOTALS}) totals(output_name, row_count, control_total)
+    SELECT *, (SELECT max(step) FROM merged) AS as_of_step
+    FROM ({_TOTALS}) totals(output_name, row_count, control_total)
 )
 """
 

@@ -13,6 +13,7 @@ from ledgerloom.sources.batch_log import BatchLog
 from ledgerloom.streaming.job import BatchwiseJob
 
 TOTALS = "alert_count long, total_amount double, fraud_count long"
+CASE_SCHEMA = f"customerId string, first_step int, last_step int, {TOTALS}"
 TOTAL_COLUMNS = ("alert_count", "total_amount", "fraud_count")
 
 
@@ -30,7 +31,7 @@ class FraudCaseStream(BatchwiseJob):
 
     @cached_property
     def closed(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/closed", f"customerId string, first_step int, last_step int, {TOTALS}")
+        return BatchLog(self.spark, f"{self.path}/closed", CASE_SCHEMA)
 
     @cached_property
     def open_hours(self) -> BatchLog:

@@ -1,6 +1,7 @@
 """A true cap on the batches of a folder topic, whose files Spark can only hand over whole."""
 
 import logging
+import threading
 import time
 import uuid
 
@@ -20,6 +21,9 @@ log = logging.getLogger(__name__)
 
 POLL_SECONDS = 2
 
+# The background cutting of a stream that has just stopped must not overlap with that of its next start.
+_CUTTING = threading.Lock()
+
 
 class Portions:
     """One subscriber's copy of a folder topic, cut into files of at most its cap, each of which is one batch.
@@ -51,7 +55,8 @@ class Portions:
     def cut_waiting(self) -> None:
         """Cut the files that the topic has gained since the last call."""
         writer = self._source.subscribe(self._spark, self._cutting).writeStream.foreachBatch(self._cut)
-        writer.trigger(availableNow=True).start(checkpointLocation=self._cutting.checkpoint).awaitTermination()
+        with _CUTTING:
+            writer.trigger(availableNow=True).start(checkpointLocation=self._cutting.checkpoint).awaitTermination()
 
     def keep_cutting(self, reader: StreamingQuery) -> None:
         """Go on in the background for as long as `reader` runs. A failure stops it, rather than starving it."""

@@ -152,7 +152,7 @@ def test_a_compaction_that_stops_midway_loses_and_doubles_nothing(spark, at, fra
     assert_rows(read_history(spark, at.history), fragmented)
 
 
-def test_a_row_that_lands_during_a_compaction_stays_and_a_rival_compaction_is_refused(spark, at, fragmented, monkeypatch):
+def test_a_compaction_keeps_what_lands_meanwhile_and_refuses_a_rival(spark, at, fragmented, monkeypatch):
     def rewrite_amid(other_work):
         def rewrite_and_yield(*arguments):
             monkeypatch.undo()

@@ -70,12 +70,15 @@ def test_a_load_that_is_stopped_or_repeated_changes_no_key_and_doubles_no_fact(s
     def load_messages():
         warehouse.load(2, decode_transactions(dataset.messages(spark, unruly)), dataset.profiles(spark, unruly))
 
+    def write_facts_only(log, *batch):
+        return write(log, *batch) if log.path.endswith("facts") else crash()
+
     inputs = [f"--at={name}={path}" for name, path in dataset.locations(spark, unruly).overrides.items()]
     cli.main(["--root", at.root, *inputs, "warehouse", "1"])
     warehouse, write = Warehouse(spark, at), BatchLog.write
     first_keys = dict(warehouse.accounts().select("account_key", "account").collect())
     with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
-        patch.setattr(BatchLog, "write", lambda log, *batch: (write if log.path.endswith("facts") else crash)(log, *batch))
+        patch.setattr(BatchLog, "write", write_facts_only)
         load_messages()
     assert warehouse.facts().count() == len(read_rows(unruly))
 

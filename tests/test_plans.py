@@ -99,7 +99,8 @@ def test_a_hot_step_is_written_by_several_tasks(spark, at, bank):
 
 def test_a_hot_key_is_spread_even_if_its_rows_are_identical(spark, crowded):
     rows = spark.range(300, numPartitions=16).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
-    lanes = HotKeys.find(rows, ["key"]).scatter(rows).groupBy("key", LANE).count().collect()
+    scattered = HotKeys.find(rows, ["key"]).scatter(rows.withColumn("unhashable", F.create_map()))
+    lanes = scattered.groupBy("key", LANE).count().collect()
     assert max(row["count"] for row in lanes) <= 35
     assert {row[LANE] for row in lanes if row.key is not None} == {0}
 
