@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.support.frames import Carried, numbered, row_hash, stage
+from ledgerloom.llm.support.frames import Carried, row_hash, stage
 from ledgerloom.llm.support.words import word_count
+from ledgerloom.plans.ordering import numbered
 from ledgerloom.plans.skew import lookup_join
 
 
@@ -78,7 +79,7 @@ def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequ
     if isinstance(weights, Mapping):
         named = [F.when(F.col("source").eqNullSafe(source), float(weight)) for source, weight in weights.items()]
         return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
-    in_order, _ = numbered(sources, F.asc_nulls_last("source"))
+    in_order = numbered(sources, F.asc_nulls_last("source")).rows
     cycle = F.lit([float(weight) for weight in weights])
     return in_order.withColumn("weight", cycle[(F.col("row_no") % len(weights)).cast("int")])
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.support.arrays import mix
-from ledgerloom.llm.support.frames import Carried, numbered, row_hash
+from ledgerloom.llm.support.frames import Carried, row_hash
+from ledgerloom.plans.ordering import numbered
 
 FEISTEL_STEPS = 8
 
@@ -66,14 +67,14 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         raise ValueError("there must be at least one shard")
     carried = Carried.of(docs, "doc_id")
     hashed = carried.rows.withColumn("hash", row_hash(carried.rows))
-    rows, count = numbered(hashed, F.asc_nulls_last("doc_id"), F.asc("hash"))
-    permutation = Permutation(count, seed)
+    in_order = numbered(hashed, F.asc_nulls_last("doc_id"), F.asc("hash"))
+    permutation = Permutation(in_order.count, seed)
 
     @F.arrow_udf("long")
     def position(row_numbers: pa.Array) -> pa.Array:
         return pa.array(permutation.positions(row_numbers.to_numpy()))
 
-    placed = rows.withColumn("position", position("row_no")).withColumns(
+    placed = in_order.rows.withColumn("position", position("row_no")).withColumns(
         {"shard": (F.col("position") % shards).cast("int"), "slot": F.expr(f"position div {shards}")}
     )
     return carried.restore(placed, "row_no", "shard", "slot")
