@@ -8,6 +8,7 @@ from ledgerloom.llm.pii.examples import planted_examples
 from ledgerloom.llm.tokens.encoding import Encoding, vocabulary_path
 
 SHARDS = 40
+SEQUENCE_TOKENS = 2048
 MIX = Mix(weights=(5, 2, 1), budget=1.5, max_repeats=2)
 MODEL_VOCABULARY = "word_bpe_49k.json"
 QUALITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")

@@ -32,7 +32,7 @@ def test_the_generated_vectors_match_brute_force(spark, corpus_dir):
     rows = spark.read.parquet(f"{corpus_dir}/embeddings.parquet").orderBy("vec_id").collect()
     links = plain_links(np.array([row.embedding for row in rows]))
     firsts = [rows[label].vec_id for label in components(len(rows), np.argwhere(links))]
-    expected = [(row.vec_id, count, first, row.vec_id == first) for row, count, first in zip(rows, links.sum(1), firsts)]
+    expected = [(row.vec_id, own.sum(), first, row.vec_id == first) for row, own, first in zip(rows, links, firsts)]
     assert_rows(queries.embedding_duplicates(spark, corpus_dir).drop("audited_recall"), expected)
 
 

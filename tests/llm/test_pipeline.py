@@ -28,7 +28,8 @@ def test_each_decision_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path, m
     filtered, cut, unique, mixed = tables = [spark.read.parquet(str(work / name)) for name in NAMES[:4]]
     assert all(table.dtypes == docs.dtypes for table in tables)
     assert_rows(filtered, docs.where("doc_id NOT IN (20, 21)"))
-    assert_rows(unique.select("doc_id", "text", "n_chars"), [(n, t, len(t)) for n, t in enumerate([rows[0][1], *bodies[1:]])])
+    remaining = [(number, text, len(text)) for number, text in enumerate([rows[0][1], *bodies[1:]])]
+    assert_rows(unique.select("doc_id", "text", "n_chars"), remaining)
     assert cut.count() == 14 and mixed.where("source = 'a'").count() == 8 and mixed.subtract(unique).isEmpty()
     assert_rows([row[:5] for row in pieces.collect()], plain_pieces(mixed.collect()))
 

@@ -2,7 +2,6 @@ import math
 import random
 from collections import Counter
 
-import pytest
 import sentencepiece
 
 from ledgerloom.llm import queries

@@ -73,7 +73,8 @@ def test_one_of_repeated_rows_and_of_wordless_texts_stays_with_all_its_columns(o
     docs = with_clashes(odd, "rank", "node", "smallest")
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert_rows(kept.select("doc_id", "rank"), [(doc_id, "mine") for doc_id in (1, 4, 5, 6, 7, 7, None, None, -8, 2**62)])
+    survivors = (1, 4, 5, 6, 7, 7, None, None, -8, 2**62)
+    assert_rows(kept.select("doc_id", "rank"), [(doc_id, "mine") for doc_id in survivors])
 
 
 def test_an_empty_table(empty):

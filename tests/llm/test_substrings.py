@@ -78,7 +78,7 @@ def test_tuned_bands_reach_their_recall_at_the_threshold():
 def test_a_crowded_bucket_loses_no_link(spark, crowded, block_size):
     draw = random.Random(0)
     near = [set(draw.sample(range(40), 37)) for _ in range(40)]
-    chains = [set(range(1000 * chain + 4 * step, 1000 * chain + 4 * step + 36)) for chain in (1, 2) for step in range(15)]
+    chains = [set(range(start, start + 36)) for first in (1000, 2000) for start in range(first, first + 60, 4)]
     forms = [{*range(30), *range(-10 * number - 9, -10 * number)} for number in range(20)]
     sets = near + chains + forms
     rows = [(node, sorted(shingles), 0) for node, shingles in enumerate(sets)]
