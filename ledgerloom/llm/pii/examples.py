@@ -70,7 +70,7 @@ LAYOUTS = {
     ),
     "ip": Layouts(
         certain=("2001:db8:~~~~:~~~~:~~~:~~~~:~~:~~~~", "2001:0db8" + ":~~~~" * 6, "2001:db8::~~~~:~", "fe80::~~~~"),
-        decoy=("1#:3#:4#", "#:##:##", "WORD ::add", "0#:1#:2#:0#"),
+        decoy=("1#:3#:4#", "#:##:##", "WORD ::add", "0#:1#:2#:0#", "~~:~~:~~:~~:~~:~~"),
     ),
     "card": Layouts(
         clear=("#" * 16, "#### #### #### ####", "####-####-####-####", "####.####.####.####", "3### ###### #####"),
@@ -126,7 +126,9 @@ LAYOUTS = {
             "key: WORDWORD",
         ),
     ),
-    "birthdate": Layouts(vague=("19##-0%-1#", "1#.0%.19##", "0%/2#/200#", "% March 19##", "Oct. 1#, 19##")),
+    "birthdate": Layouts(
+        vague=("19##-0%-1#", "1#.0%.19##", "0%/2#/200#", "% May 19##", "2# September 19##", "Oct. 1#, 19##")
+    ),
     "address": Layouts(
         certain=("%# NAME Street", "%### NAME NAME Ave", "NAMEstraße %#", "%# rue de la NAME", "Calle NAME %#")
     ),
