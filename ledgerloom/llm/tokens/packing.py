@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.support.arrays import from_lists, offsets_of, owners, ranges, runs, to_lists
 from ledgerloom.llm.support.words import readable, small_batches
 from ledgerloom.llm.tokens.encoding import Encoding, checksums
+from ledgerloom.plans.skew import HotKeys
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
 POOL_DOCUMENTS = 20_000
@@ -75,17 +76,20 @@ def pack_documents(
     checksum `ids_crc32` and, unless only the layout is wanted, the `ids`. All pieces of a document but the last
     fill a sequence. A null or empty text is one piece with the end id alone. Rows with null or repeated ids are
     packed like any other, and other columns are ignored. Equal lengths are placed in the order of their ids, so
-    the result does not depend on the partitioning. An empty table gives no pieces.
+    the result does not depend on the partitioning, except that a mass of rows with one id is dealt out by its
+    input splits. An empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    pools = max(1, math.ceil(docs.count() / pool_documents))
-    texts = docs.select(F.col("doc_id").cast("long"), readable("text"))
+    texts, count = docs.select(F.col("doc_id").cast("long"), readable("text")), docs.count()
+    pools = max(1, math.ceil(count / pool_documents))
+    split = F.when(HotKeys.find(texts, ["doc_id"], count).lane_count() > 1, F.spark_partition_id())
+    pool = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", split), F.lit(pools)).cast("int")
     pieces = texts.mapInArrow(partial(_cut, encoding, capacity), PIECES)
     pieces = pieces if with_ids else pieces.drop("ids")
     placed = pieces.withColumns({name: F.lit(0).cast("long") for name in ("sequence_id", "offset")}).schema
     return (
-        pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(pools)).cast("int"))
+        pieces.withColumn("pool", pool)
         .repartitionById(pools, "pool")
         .sortWithinPartitions("pool", F.desc("length"), "doc_id", "piece", "ids_crc32")
         .mapInArrow(partial(_place, capacity, pools), placed)

@@ -19,7 +19,8 @@ from ledgerloom.llm.tokens.store import TokenReader, TokenStore, write_token_sto
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_ROWS, frame, of_texts, prose, with_clashes
 
-AWKWARD = st.text(st.sampled_from(" \n\t\x0b\x1c\x85\xa0^'sΣİé.1") | st.characters(codec="utf-8"), max_size=40)
+PIECES = [*" \n\t\x0b\x1c\x85\xa0^'sΣİé.,1J̌́", "word", "Word", "<|endoftext|>"]
+AWKWARD = st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8"), max_size=30).map("".join)
 
 
 def plain_encoder(settings: Encoding):
@@ -95,6 +96,12 @@ def test_odd_rows_are_packed_like_any_other(odd):
     assert max(sequence_fills(pieces)) == 2048 and all(crc(row.ids) == row.ids_crc32 for row in pieces)
 
 
+def test_a_mass_of_identical_rows_is_dealt_over_the_pools(spark, crowded):
+    docs = spark.range(400, numPartitions=16).selectExpr("bigint(NULL) AS doc_id", "string(NULL) AS text")
+    fills = sequence_fills(pack_documents(docs, packing_encoding(), pool_documents=100).collect())
+    assert sum(fills) == 400 and max(fills) <= 200
+
+
 def test_sequences_hold_their_pieces_in_order(spark):
     texts = ["a a a a a", "b b b", "c", "d d d"]
     ids = list(map(plain_encoder(packing_encoding()), texts))
