@@ -9,6 +9,7 @@ import pyarrow as pa
 import sentencepiece
 import tiktoken
 
+from ledgerloom.llm.support.words import to_list
 from ledgerloom.llm.tokens.encoding import ID_LISTS, EncodeEach
 
 # The usual split of byte-level vocabularies, without its rule for runs of white space, which words do not have.
@@ -35,7 +36,7 @@ class Vocabulary:
     def _of_pieces(cls, path: str) -> "Vocabulary":
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         fallback = [model.is_byte(token) or model.is_unknown(token) for token in range(len(model))]
-        return cls(lambda words: pa.array(model.encode(words, num_threads=1), ID_LISTS), np.array(fallback))
+        return cls(lambda words: pa.array(model.encode(to_list(words), num_threads=1), ID_LISTS), np.array(fallback))
 
     @classmethod
     def _of_ranks(cls, path: str) -> "Vocabulary":
@@ -44,4 +45,8 @@ class Vocabulary:
         model = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         fallback = np.zeros(max(ranks.values()) + 1, bool)
         fallback[[rank for token, rank in ranks.items() if token.decode(errors="ignore").encode() != token]] = True
-        return cls(lambda words: pa.array([model.encode_ordinary(" " + word) for word in words], ID_LISTS), fallback)
+
+        def encode(words: pa.Array) -> pa.ListArray:
+            return pa.array([model.encode_ordinary(" " + word) for word in to_list(words)], ID_LISTS)
+
+        return cls(encode, fallback)

@@ -1,17 +1,16 @@
-"""DataFrame helpers: saved stages, the caller's own columns, identities for odd rows, and global row numbers."""
+"""DataFrame helpers: saved stages, the caller's own columns, and identities for odd rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.scratch import Saved, save
 from ledgerloom.session import using_settings
 
-# `monotonically_increasing_id` counts a task's rows in so many low bits, and has the task's number above them.
-ROW_BITS = 33
+Loaded = TypeVar("Loaded")
 
 
 def stage(rows: DataFrame, /, **metrics: Column) -> Saved:
@@ -20,6 +19,18 @@ def stage(rows: DataFrame, /, **metrics: Column) -> Saved:
         return save(rows, **metrics)
 
 
+def once_per_worker(spark: SparkSession, load: Callable[[], Loaded]) -> Callable[[], Loaded]:
+    """Share what `load` makes among the tasks of one Python worker, which keeps a broadcast value between them."""
+    loaded = spark.sparkContext.broadcast([])
+
+    def get() -> Loaded:
+        if not loaded.value:
+            loaded.value.append(load())
+        return loaded.value[0]
+
+    return get
+
+
 @dataclass(frozen=True)
 class Carried:
     """A table in which the columns that an operator only hands on have names that cannot clash with its own."""
@@ -51,18 +62,3 @@ def row_hash(rows: DataFrame) -> Column:
 def document_rank() -> Column:
     """`doc_id`, or for a row without one a number from 2**62 on that its text decides."""
     return F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64("text"), 2) + 2**62)
-
-
-def numbered(rows: DataFrame, *order: Column) -> tuple[DataFrame, int]:
-    """The rows with a gapless `row_no` from 0 in the given order, and how many they are.
-
-    Each task sorts and counts one range, and only the number of rows per task is collected. Rows that tie are
-    ordered by their input split, so that even a mass of identical rows falls into many ranges.
-    """
-    in_order = rows.withColumn("row_no", F.spark_partition_id()).orderBy(*order, "row_no")
-    ranged = stage(in_order.withColumn("row_no", F.monotonically_increasing_id()))
-    task, within = F.shiftright("row_no", ROW_BITS).cast("int"), F.col("row_no") % 2**ROW_BITS
-    counts = dict(ranged.rows.groupBy(task).count().collect())
-    before = accumulate((counts.get(number, 0) for number in range(max(counts, default=0))), initial=0)
-    starts = F.expr("array({})".format(", ".join(f"{start}L" for start in before)))
-    return ranged.rows.withColumn("row_no", starts[task] + within), ranged.count

@@ -1,4 +1,4 @@
-"""Token ids of whole texts, for which the tokenizer is asked about each distinct word only once per task."""
+"""Token ids of whole texts, for which the tokenizer is asked about each distinct word only once."""
 
 import os
 import zlib
@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from ledgerloom.llm.support.arrays import from_lists, to_lists
 from ledgerloom.llm.support.words import Words, to_list
@@ -25,10 +26,13 @@ CACHED_IDS = 8_000_000
 WORDS_PER_CALL = 256
 DIVIDER = "^"
 
-# Shows whether a tokenizer sees white space, or looks beyond the ends of a word.
-PROBE = " It's  New York,\n\n12 34\tÉTÉ\x0b(a)\x0c.\r\n. ́e ΟΔΟΣ it "
+# Words that a word-level tokenizer hands to its model as they are.
+PLAIN_WORD = r"^[a-z]+$"
 
-EncodeEach = Callable[[list[str]], pa.ListArray]
+# Shows whether a tokenizer sees white space or case, or looks beyond the ends of a word.
+PROBE = " It's  New York,\n\n12 34\tÉTÉ\x0b(a)\x0c.\r\n. ́e ΟΔΟΣ. etc., The quick brown fox jumps over a lazy dog. "
+
+EncodeEach = Callable[[pa.Array], pa.ListArray]
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -53,15 +57,14 @@ class Encoding:
         """The narrowest little-endian NumPy type that holds every id."""
         return "<u2" if max(self.end_id, *self._tokenizer().get_vocab().values()) < 2**16 else "<u4"
 
-    def load(self) -> Callable[[pa.Array], pa.ListArray]:
-        """A function from texts to their ids, for one task. The ids are those of encoding each text whole."""
-        tokenizer = self._tokenizer()
-        by_word = _encode_each(tokenizer, PROBE.split()).flatten() == _encode_each(tokenizer, [PROBE]).flatten()
-        cache = WordCache(partial(_encode_words, tokenizer))
+    def load(self) -> EncodeEach:
+        """A function from texts to their ids, with its own cache. The ids are those of encoding each text whole."""
+        tokenizer, probe = self._tokenizer(), pa.array([PROBE])
+        by_word, whole = _WordEncoder(tokenizer), partial(_encode_each, tokenizer)
+        chosen = by_word if by_word(probe) == whole(probe) else whole
 
         def encode(texts: pa.Array) -> pa.ListArray:
-            lists = cache.encode(Words.of(texts))[0] if by_word else _encode_each(tokenizer, to_list(texts))
-            ids, offsets = from_lists(lists)
+            ids, offsets = from_lists(chosen(texts))
             return to_lists(np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets)))
 
         return encode
@@ -93,10 +96,9 @@ class WordCache:
         found[met[met >= 0]] = np.flatnonzero(met >= 0)
         if len(new := distinct.filter(found < 0)):
             found[found < 0] = len(self._words) + np.arange(len(new))
-            self._words, spelled = pa.concat_arrays([self._words, new]), to_list(new)
-            self._ids = [pa.concat_arrays([ids, encode(spelled)]) for ids, encode in zip(self._ids, self._encoders)]
-        by_word = (ids.take(found).take(words.codes) for ids in self._ids)
-        return [to_lists(ids.values, ids.offsets.to_numpy()[words.offsets]) for ids in by_word]
+            self._words = pa.concat_arrays([self._words, new])
+            self._ids = [pa.concat_arrays([ids, encode(new)]) for ids, encode in zip(self._ids, self._encoders)]
+        return [_by_text(words, ids.take(found)) for ids in self._ids]
 
     def _clear(self) -> None:
         self._words = pa.array([], pa.string())
@@ -109,19 +111,52 @@ def checksums(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.array([zlib.crc32(wide[start:stop]) for start, stop in pairwise(offsets.tolist())], np.int64)
 
 
-def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
-    return pa.array([found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], ID_LISTS)
+class _WordEncoder:
+    """Encodes texts word by word, for a tokenizer that ignores white space and case and splits off punctuation."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._full, self._model_only = tokenizer, Tokenizer(tokenizer.model)
+        self._model_only.pre_tokenizer = WhitespaceSplit()
+        self._cache = WordCache(self._encode_new)
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        words = Words.of(texts)
+        return _by_text(words, self._cache.encode(Words.of(_simplified(words.distinct)))[0])
+
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        """Normalising and splitting cost more than the model itself, and plain words need neither."""
+        is_plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        parts = _encode_words(self._full, words.filter(~is_plain))
+        parts += _encode_words(self._model_only, words.filter(is_plain))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Words in lower case if they are ASCII, and with a space between a last letter and a final stop or comma."""
+    lowered = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words)
+    spaced = pc.utf8_replace_slice(lowered, -1, -1, " ")
+    return pc.if_else(pc.match_substring_regex(lowered, r"[a-z][.,]$"), spaced, lowered)
+
+
+def _by_text(words: Words, of_distinct: pa.ListArray) -> pa.ListArray:
+    ids = of_distinct.take(words.codes)
+    return to_lists(ids.values, ids.offsets.to_numpy()[words.offsets])
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    encodings = tokenizer.encode_batch_fast(to_list(texts), add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
-    """What `_encode_each` returns, in far fewer calls."""
-    divider, parts = _encode_each(tokenizer, [DIVIDER]).values.to_numpy(), []
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> list[pa.ListArray]:
+    """What `_encode_each` returns, in parts and in far fewer calls."""
+    divider, parts = _encode_each(tokenizer, pa.array([DIVIDER])).values.to_numpy(), []
     for begin in range(0, len(words), WORDS_PER_CALL):
         some = words[begin : begin + WORDS_PER_CALL]
-        ids = _encode_each(tokenizer, [f" {DIVIDER} ".join(["", *some, ""])]).values.to_numpy()
+        ids = _encode_each(tokenizer, pa.array([f" {DIVIDER} ".join(["", *to_list(some), ""])])).values.to_numpy()
         marks = np.flatnonzero(ids == divider) if len(divider) == 1 else ()
         if len(marks) == len(some) + 1:
             parts.append(to_lists(np.delete(ids, marks), marks - np.arange(len(marks))))
         else:
             parts.append(_encode_each(tokenizer, some))
-    return pa.concat_arrays(parts)
+    return parts

@@ -6,7 +6,7 @@ and each task places one pool, longest piece first, each in the tightest sequenc
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.support.arrays import from_lists, offsets_of, owners, ranges, runs, to_lists
+from ledgerloom.llm.support.frames import once_per_worker
 from ledgerloom.llm.support.words import readable, small_batches
-from ledgerloom.llm.tokens.encoding import Encoding, checksums
+from ledgerloom.llm.tokens.encoding import EncodeEach, Encoding, checksums
 from ledgerloom.plans.skew import HotKeys
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
@@ -85,7 +86,7 @@ def pack_documents(
     pools = max(1, math.ceil(count / pool_documents))
     split = F.when(HotKeys.find(texts, ["doc_id"], count).lane_count() > 1, F.spark_partition_id())
     pool = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", split), F.lit(pools)).cast("int")
-    pieces = texts.mapInArrow(partial(_cut, encoding, capacity), PIECES)
+    pieces = texts.mapInArrow(partial(_cut, once_per_worker(docs.sparkSession, encoding.load), capacity), PIECES)
     pieces = pieces if with_ids else pieces.drop("ids")
     placed = pieces.withColumns({name: F.lit(0).cast("long") for name in ("sequence_id", "offset")}).schema
     return (
@@ -111,8 +112,8 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _cut(encoding: Encoding, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encode = encoding.load()
+def _cut(load: Callable[[], EncodeEach], capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encode = load()
     for batch in small_batches(batches):
         ids, offsets = from_lists(encode(batch["text"]))
         sizes = np.diff(offsets)

@@ -65,6 +65,13 @@ def test_cached_words_give_the_ids_of_whole_texts(name, monkeypatch):
     compare()
 
 
+def test_a_word_level_tokenizer_is_not_asked_about_a_word_twice(monkeypatch):
+    encode = packing_encoding().load()
+    encode(pa.array(["Some words, and more."]))
+    monkeypatch.setattr(encoding, "to_list", None)
+    assert encode(pa.array(["More, words."])).to_pylist() == [plain_encoder(packing_encoding())("More, words.")]
+
+
 @pytest.mark.parametrize("capacity", [1, 63, 64, 100])
 def test_the_segment_tree_finds_the_tightest_sequence(capacity):
     draw, sequences, rooms = random.Random(capacity), OpenSequences(capacity), {}
