@@ -42,7 +42,7 @@ class Swap:
 def complete_swaps(spark: SparkSession, history: str) -> None:
     """Carry out, step by step, what is left of committed swaps. Any number of callers may do so at once."""
     swaps = Folder(spark, f"{history}/{SWAPS}")
-    if not swaps.exists() or swaps.count("[0-9]*") == swaps.count("[0-9]*/done"):
+    if Folder(spark, history).is_file() or swaps.count("[0-9]*") == swaps.count("[0-9]*/done"):
         return
     for folder in swaps.glob("[0-9]*"):
         if not Folder(spark, f"{folder}/done").exists():
