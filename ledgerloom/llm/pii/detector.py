@@ -21,6 +21,7 @@ FOUND = "array<struct<kind: string, start: long, end: long, by_rule: boolean, pr
 FOUND_TYPE = pa.list_(pa.struct(SPAN_FIELDS | {"by_rule": pa.bool_(), "probability": pa.float64()}))
 THRESHOLDS = np.linspace(0.05, 0.95, 19)
 CANDIDATES_PER_STEP = 10_000
+TRAINING_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -49,9 +50,9 @@ class Detector:
     def fit(cls, labelled: DataFrame, training: Training = Training()) -> "Detector":
         """Learn from rows with a `text` and all its true `spans`, as structs of `kind`, `start` and `end`."""
         drawn = labelled.select(readable("text"), "spans", F.xxhash64("text").alias("draw"))
-        sample = drawn.orderBy("draw").limit(training.max_examples)
+        sample = drawn.orderBy("draw").limit(training.max_examples).repartition(TRAINING_TASKS, "draw")
         candidates = sample.mapInArrow(_labelled_candidates, "draw long, kind string, label boolean, row array<double>")
-        table = candidates.limit(training.max_candidates).toArrow()
+        table = candidates.orderBy("draw", "row").limit(training.max_candidates).toArrow()
         kinds, labels = table["kind"].to_numpy(), table["label"].to_numpy()
         held_out = table["draw"].to_numpy() % 3 == 0
         if len(set(zip(labels, held_out))) < 4:
