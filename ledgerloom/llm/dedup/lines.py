@@ -22,12 +22,15 @@ from ledgerloom.llm.support.frames import Carried, document_rank, stage
 from ledgerloom.llm.support.words import WORD, Words, edited, readable, small_batches, split_lines
 from ledgerloom.plans.scratch import Saved
 from ledgerloom.plans.skew import lookup_join
+from ledgerloom.session import shuffle_partitions
 
 # Tokens that are variables wherever they stand: anything with a digit, mail and web addresses, and paths.
 VARIABLE = r"[0-9@]|://|^www\.|^/\pL"
 WILDCARD = "<*>"
 MASKED = 0
 TALLY_BITS = 40
+# A leaf of so few tokens takes a task milliseconds, whatever its share of the corpus.
+TRIFLING_TOKENS = 50_000
 
 PLACE = "digest binary, doc long, line_no int"
 PLACE_COLUMNS = ["digest", "doc", "line_no"]
@@ -39,7 +42,8 @@ class LinePolicy:
     """A template recurs if `min_documents` different texts have it; `keep_first` leaves it to the first of them.
 
     It keeps at least `fixed_share` of a line's unmasked tokens, and at least `min_fixed` tokens counting masks,
-    so that short sentences must match exactly. A leaf of over `leaf_tokens` is tallied by joins, not in one task.
+    so that short sentences must match exactly. A leaf of over `leaf_tokens`, or of more than a task's even share,
+    is tallied by joins and not in one task.
     """
 
     min_documents: int = 5
@@ -97,9 +101,12 @@ def _recurring(lines: DataFrame, policy: LinePolicy) -> DataFrame:
 def _templated_lines(docs: DataFrame, policy: LinePolicy) -> Saved:
     """The `PLACE` and `TEMPLATE` of every line whose template may recur."""
     texts = docs.select(_digest(), document_rank().alias("doc"), readable("text"))
-    parsed = stage(texts.mapInArrow(partial(_parse, policy), f"{PLACE}, leaf long, size int, tokens array<int>"))
+    lines = texts.mapInArrow(partial(_parse, policy), f"{PLACE}, leaf long, size int, tokens array<int>")
+    parsed = stage(lines, tokens=F.sum("size"))
+    task_share = (parsed.metrics["tokens"] or 0) / shuffle_partitions(docs.sparkSession)
+    limit = min(policy.leaf_tokens, max(task_share, TRIFLING_TOKENS))
     leaves = parsed.rows.groupBy("leaf").agg(F.sum("size").alias("tokens"), F.count("*").alias("lines"))
-    is_crowded = (F.col("tokens") > policy.leaf_tokens) & (F.col("lines") >= policy.min_documents)
+    is_crowded = (F.col("tokens") > limit) & (F.col("lines") >= policy.min_documents)
     crowded = stage(leaves.where(is_crowded).select("leaf"))
     templated = (
         lookup_join(parsed.rows, crowded, ["leaf"], "anti")
@@ -134,12 +141,12 @@ def _templates_by_joins(crowd: DataFrame, policy: LinePolicy) -> DataFrame:
         .select("variant", F.col("cells.token").alias("tokens"), F.col("cells.count").alias("tallies"))
         .mapInArrow(generalise, f"variant long, {TEMPLATE}")
     )
-    return lines.select("variant", *PLACE_COLUMNS).join(stage(templates).rows, "variant").drop("variant")
+    return lookup_join(lines.select("variant", *PLACE_COLUMNS), stage(templates), ["variant"]).drop("variant")
 
 
 def _parse(policy: LinePolicy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each line that has a letter, with its leaf and its tokens as 32-bit hashes."""
-    for batch in small_batches(batches):
+    for batch in map(_first_copies, small_batches(batches)):
         lines, text_offsets = split_lines(batch["text"])
         words = Words.of(lines)
         lettered = words.each(pc.match_substring_regex(words.distinct, r"\pL"))
@@ -161,6 +168,13 @@ def _parse(policy: LinePolicy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.record_batch(parsed).filter(arrays.sums(lettered, words.offsets) > 0)
 
 
+def _first_copies(texts: pa.RecordBatch) -> pa.RecordBatch:
+    """Copies count once, so of those that meet in a batch only the first need be parsed and shuffled."""
+    in_order = np.argsort(texts["doc"].to_numpy())
+    digests = texts["digest"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+    return texts.take(in_order[arrays.is_first(digests[in_order])])
+
+
 def _templates_in_task(policy: LinePolicy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for leaves in arrays.whole_groups(batches, "leaf"):
         lines = _with_enough_lines(leaves, "leaf", policy)
