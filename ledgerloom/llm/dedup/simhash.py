@@ -23,7 +23,7 @@ from ledgerloom.llm.support.components import link_buckets, over_components
 from ledgerloom.llm.support.frames import Carried, row_hash, stage
 from ledgerloom.llm.support.words import map_texts, to_list
 from ledgerloom.plans.scratch import Saved
-from ledgerloom.plans.skew import salted_join
+from ledgerloom.plans.skew import lookup_join, salted_join
 
 SEGMENT_BITS = 32
 SHINGLE_SEED = 42
@@ -79,9 +79,17 @@ def drop_near_duplicates(docs: DataFrame, policy: SimHashPolicy = SimHashPolicy(
     carried = Carried.of(docs, "doc_id", "text")
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", row_hash(carried.rows).alias("hash"))
     ranked = carried.rows.withColumn("rank", rank)
-    printed = ranked.select("rank", fingerprint("text", policy.shingle_words).alias("node"))
-    winners = _smallest_reachable(printed, F.col("rank"), policy).select(F.col("smallest").alias("rank")).distinct()
-    return carried.restore(ranked.dropDuplicates(["rank"]).join(winners, "rank", "semi"))
+    printed = stage(ranked.groupBy("rank", fingerprint("text", policy.shingle_words).alias("node")).count())
+    labels = _smallest_reachable(printed.rows, F.col("rank"), policy)
+    judged = salted_join(printed.rows, labels, ["node"], fact_count=printed.count)
+    wins = (F.col("rank") == F.col("smallest")).alias("wins")
+    # Most rows win their group and have no twin, so only the others are looked up.
+    others = stage(judged.where(~wins | (F.col("count") > 1)).select("rank", wins), twins=F.count_if("wins"))
+    kept = lookup_join(ranked, others, ["rank"], "anti")
+    if others.metrics["twins"]:
+        twins = lookup_join(ranked, stage(others.rows.where("wins")), ["rank"], "semi")
+        kept = kept.unionByName(twins.dropDuplicates(["rank"]))
+    return carried.restore(kept)
 
 
 def close_links(fingerprints: DataFrame, policy: SimHashPolicy = SimHashPolicy()) -> Saved:
