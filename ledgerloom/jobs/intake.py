@@ -27,14 +27,18 @@ def ingest_csv(spark: SparkSession, at: Locations, exports: str) -> DataFrame:
     """Append the rows of every faultless CSV file under `exports` to the history, and return the history.
 
     A line that was loaded before, from the same place in the same file, is skipped. So a run that failed can be
-    repeated, and a folder can be loaded again after files were added to it or repaired.
+    repeated, and a folder can be loaded again after files were added to it or repaired. The history keeps a list
+    of the files that it has taken in whole, and these are not opened again unless their size or time has changed.
     """
-    checked = check_export_files(spark, exports)
+    manifest = f"{at.history}/_loaded_exports"
+    loaded = spark.read.schema("version long").parquet(*Folder(spark, manifest).glob("*"))
+    checked = check_export_files(spark, exports, {row.version for row in loaded.collect()})
     lines = checked.accepted_lines()
     if Folder(spark, at.history).exists():
         stored = read_history(spark, at.history, ARCHIVED).where(in_steps_of(lines))
         lines = lines.join(stored, lines.columns, "anti")
     side_by_side(spark, lambda: write_history(lines, at.history, "append"), lambda: quarantine_exports(at, checked))
+    checked.accepted_versions().write.parquet(f"{manifest}/{uuid.uuid4().hex}")
     return read_history(spark, at.history)
 
 

@@ -5,6 +5,7 @@ offers neither, so files are read as text and cut into cells with built-in expre
 lines, which lets many tasks share one large file.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,6 +32,7 @@ OPEN_COST_BYTES = 2**16
 class CheckedExports:
     """The outcome of checking a set of files. A file with any faulty line is aborted as a whole."""
 
+    files: Saved
     lines: Saved
     aborted: Saved
 
@@ -44,23 +46,31 @@ class CheckedExports:
         accepted = lookup_join(sound, self.aborted, ["file_id"], "anti")
         return accepted.select(*FIELDS, F.xxhash64("file_id", "line_no").alias(CSV_LINE_ID))
 
+    def accepted_versions(self) -> DataFrame:
+        """The `version` of each accepted file in storage: a hash of its path, size and time of change."""
+        return lookup_join(self.files.rows.where("split = 0"), self.aborted, ["file_id"], "anti").select("version")
+
     def rejected_lines(self) -> DataFrame:
         """Every faulty line with its text, the `reason` and the first missing or bad field."""
         faulty = self.lines.rows.where(F.col("reason").isNotNull())
         return faulty.select("file_id", "line_no", "reason", "field_name", "line")
 
 
-def check_export_files(spark: SparkSession, path: str) -> CheckedExports:
-    """Check the CSV files at or below `path`. A file's path is its `file_id`.
+def check_export_files(spark: SparkSession, path: str, skipped_versions: Collection[int] = ()) -> CheckedExports:
+    """Check the CSV files at or below `path`, without opening the skipped ones. A file's path is its `file_id`.
 
     A first scan takes the headers and counts the lines of each file split, from which the second one knows
     every line's number. The split size is pinned so that both scans cut the files in the same places.
     """
     with using_settings(spark, listing_settings(spark)):
         files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    version = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    if skipped_versions:
+        files = files.where(~version.isin(*skipped_versions))
     line = F.col("value")
     text = files.select(
         F.col("_metadata.file_path").alias("file_id"),
+        version.alias("version"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
         F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line).alias("line"),
@@ -71,11 +81,13 @@ def check_export_files(spark: SparkSession, path: str) -> CheckedExports:
         .agg(
             F.count("*").alias("lines"),
             F.max("serial").alias("last_serial"),
+            F.first("version").alias("version"),
             F.min_by(F.when(F.col("split") == 0, F.col("line")), "serial").alias("header"),
         )
         .select(
             "file_id",
             "split",
+            "version",
             (F.sum("lines").over(in_file_order) - F.col("last_serial")).alias("shift"),
             F.first("header").over(in_file_order).alias("header"),
         )
@@ -85,8 +97,9 @@ def check_export_files(spark: SparkSession, path: str) -> CheckedExports:
         "spark.sql.files.openCostInBytes": OPEN_COST_BYTES,
     }
     with using_settings(spark, same_splits):
-        lines = lookup_join(text, save(_with_layout(splits)), ["file_id", "split"])
-        return _check(lines.withColumns({"line_no": F.col("serial") + F.col("shift"), "header_no": F.lit(1)}))
+        layouts = save(_with_layout(splits))
+        lines = lookup_join(text.drop("version"), layouts, ["file_id", "split"])
+        return _check(layouts, lines.withColumns({"line_no": F.col("serial") + F.col("shift"), "header_no": F.lit(1)}))
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -100,7 +113,8 @@ def check_export_lines(lines: DataFrame) -> CheckedExports:
     headers = lines.groupBy("file_id").agg(
         F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header")
     )
-    return _check(lookup_join(lines, save(_with_layout(headers)), ["file_id"]))
+    layouts = save(_with_layout(headers))
+    return _check(layouts, lookup_join(lines, layouts, ["file_id"]))
 
 
 def _with_layout(headers: DataFrame) -> DataFrame:
@@ -113,7 +127,7 @@ def _with_layout(headers: DataFrame) -> DataFrame:
     )
 
 
-def _check(lines: DataFrame) -> CheckedExports:
+def _check(files: Saved, lines: DataFrame) -> CheckedExports:
     """Type and judge lines that carry the layout of their file."""
     is_header = F.col("line_no") == F.col("header_no")
     lacks_field = F.array_contains("positions", 0)
@@ -150,7 +164,7 @@ def _check(lines: DataFrame) -> CheckedExports:
         .agg(F.count("*").alias("faulty_lines"), F.min(F.struct("line_no", "reason", "field_name")).alias("first"))
         .select("file_id", "faulty_lines", "first.*")
     )
-    return CheckedExports(checked, save(aborted))
+    return CheckedExports(files, checked, save(aborted))
 
 
 def _cells(line: Column) -> Column:

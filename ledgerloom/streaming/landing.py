@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.periods import in_steps_of
+from ledgerloom.plans.scratch import save
 from ledgerloom.schema import ARCHIVED, FIELDS, MESSAGE_ID
 from ledgerloom.sources.history import read_history, write_history
 from ledgerloom.storage import Folder, OwnFolder
@@ -27,10 +28,14 @@ class LandingStream(BatchwiseJob):
         return txn.select(*FIELDS, *MESSAGE_ID)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._is_first_attempt(batch_id):
-            nearby = read_history(self.spark, self.path, ARCHIVED).where(in_steps_of(batch) | F.isnull("step"))
-            batch = batch.join(nearby, list(MESSAGE_ID), "anti").select(*batch.columns)
-        write_history(batch, self.path, mode="append", rows_per_file=self.rows_per_file)
+        if self._is_first_attempt(batch_id):
+            write_history(batch, self.path, mode="append", rows_per_file=self.rows_per_file)
+            return
+        decoded = save(batch)
+        nearby = read_history(self.spark, self.path, ARCHIVED).where(in_steps_of(decoded.rows) | F.isnull("step"))
+        missing = decoded.rows.join(nearby, list(MESSAGE_ID), "anti").select(*batch.columns)
+        write_history(missing, self.path, mode="append", rows_per_file=self.rows_per_file)
+        decoded.discard()
 
     def result(self) -> DataFrame:
         return read_history(self.spark, self.path)

@@ -1,7 +1,7 @@
 """Checking and loading CSV files."""
 
 import csv
-from dataclasses import replace
+import os
 from pathlib import Path
 
 import pytest
@@ -84,12 +84,21 @@ def test_ingest_writes_step_folders_and_reports_aborted_files(spark, at, exports
 def test_ingest_loads_each_line_once_even_across_a_compaction(spark, at, exports):
     folder = Path(exports(first=csv_text([txn(1), txn(1)]), second=csv_text([txn(1), txn(2, amount="?")])))
     ingest_csv(spark, at, str(folder))
-    compact_history(spark, at, at.path("compacted"))
+    compact_history(spark, at, rows_per_file=1)
     (folder / "first").write_text(csv_text([txn(1), txn(1), txn(3)]))
     (folder / "second").write_text(csv_text([txn(1), txn(2)]))
-    moved = replace(at, overrides={"history": at.path("compacted")})
     for _ in range(2):
-        assert_rows(ingest_csv(spark, moved, str(folder)).groupBy("step").count(), [(1, 3), (2, 1), (3, 1)])
+        assert_rows(ingest_csv(spark, at, str(folder)).groupBy("step").count(), [(1, 3), (2, 1), (3, 1)])
+
+
+def test_a_loaded_file_is_not_read_again_while_its_size_and_time_stay(spark, at, exports):
+    folder = Path(exports(loaded=csv_text([txn(1)]), faulty="step\n1\n"))
+    ingest_csv(spark, at, str(folder))
+    before = (folder / "loaded").stat()
+    (folder / "loaded").write_text(csv_text([txn(2)]))
+    os.utime(folder / "loaded", ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert_rows(ingest_csv(spark, at, str(folder)).select("step"), [(1,)])
+    assert spark.read.parquet(at.path("aborted_files")).count() == 1
 
 
 def test_publish_reports_how_many_messages_it_sent(spark, at, exports):
