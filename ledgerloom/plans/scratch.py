@@ -70,7 +70,7 @@ def save(rows: DataFrame, /, **metrics: Column) -> Saved:
     if _open_blocks:
         _open_blocks[-1].add(folder)
     rows, observation = measure(rows, **metrics)
-    rows.write.parquet(path)
+    rows.write.options(**folder.parquet_options()).parquet(path)
     measured = dict(observation.get)
     return Saved(spark.read.schema(rows.schema).parquet(path), measured.pop("count"), measured, folder)
 

@@ -13,9 +13,6 @@ from ledgerloom.storage import Folder, OwnFolder
 
 ROWS_PER_FILE = 1_000_000
 
-# On a mounted disk Hadoop would double the number of files with checksum files. Parquet pages carry checksums.
-NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
 
 def read_history(spark: SparkSession, path: str, schema: StructType = TRANSACTION) -> DataFrame:
     """The fields of an archive, in declared order and types, whatever its folder layout."""
@@ -64,8 +61,7 @@ def write_history(txn: DataFrame, path: str, mode: str = "errorifexists", rows_p
 
 def file_options(spark: SparkSession, path: str, rows_per_file: int) -> dict[str, object]:
     """Writer options for the step folders at `path`."""
-    options = {"maxRecordsPerFile": rows_per_file}
-    return options | NO_CHECKSUM_FILES if Folder(spark, path).is_mounted() else options
+    return {"maxRecordsPerFile": rows_per_file, **Folder(spark, path).parquet_options()}
 
 
 def _read_step_folders(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,6 +1,7 @@
 """The few folder operations that jobs need, on whichever file system Spark itself uses for a path."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import SparkSession
 # Moving a file is mostly waiting for the file system.
 PARALLEL_MOVES = 8
 
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk."""
@@ -25,6 +28,10 @@ class Folder:
         """Whether the folder is reached through the operating system, as a local or network disk is."""
         return self.uri().startswith("file:")
 
+    def parquet_options(self) -> dict[str, str]:
+        """On a mounted disk Hadoop would add a checksum file, and start a process, per file. Parquet has its own."""
+        return NO_CHECKSUM_FILES if self.is_mounted() else {}
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -75,6 +82,13 @@ class Folder:
 
         Files move one by one, since of two callers that move a whole folder to one place, the second would nest it.
         """
+        if self.is_mounted():
+            # Hadoop would start a process for every new folder.
+            source, into = (Path(path.toUri().getPath()) for path in (self._path, self._path_class(target)))
+            for file in source.glob("[!_.]*/*.parquet"):
+                (into / file.parent.name).mkdir(exist_ok=True)
+                file.rename(into / file.relative_to(source))
+            return
 
         def move(name: str) -> None:
             destination = self._path_class(target, name)

@@ -42,11 +42,13 @@ def test_an_append_does_not_publish_what_a_killed_run_left_behind(spark, at):
     assert_rows(read_history(spark, at.history).select("step"), [(1,), (2,)])
 
 
-def test_appends_that_overlap_store_every_row(spark, at, bank):
+@pytest.mark.parametrize("mounted", [True, False])
+def test_appends_that_overlap_store_every_row(spark, at, bank, monkeypatch, mounted):
     def append(pause):
         time.sleep(pause)
         write_history(rows, at.history, mode="append")
 
+    monkeypatch.setattr(Folder, "is_mounted", lambda _: mounted)
     rows = read_history(spark, f"{bank}/txn_history.parquet").where("step < 300")
     side_by_side(spark, lambda: append(0), lambda: append(0), lambda: append(0.5))
     assert_rows(read_history(spark, at.history), rows.collect() * 3)
