@@ -103,6 +103,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(arguments)
     spark = build_session("ledgerloom-corpus")
+    recipe.tune_for_text(spark)
     if Folder(spark, options.output).exists():
         parser.error(f"{options.output} exists already")
     with discarding_saved():

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import recipe
 from ledgerloom.llm.dedup.embeddings import embedding_groups
 from ledgerloom.llm.dedup.lines import drop_template_lines
 from ledgerloom.llm.dedup.simhash import near_duplicate_groups
@@ -11,7 +12,6 @@ from ledgerloom.llm.mixing import plan_mix
 from ledgerloom.llm.pii.candidates import RULES
 from ledgerloom.llm.pii.detector import find_personal_data
 from ledgerloom.llm.quality.fertility import assess_quality
-from ledgerloom.llm.recipe import MIX, SHARDS, detector_for, packing_encoding, quality_vocabularies, store_encoding
 from ledgerloom.llm.sharding import assign_shards
 from ledgerloom.llm.support.frames import stage
 from ledgerloom.llm.support.words import word_count
@@ -34,14 +34,15 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.col("text").cast("binary")
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + RECORD_OVERHEAD_BYTES
     records = _documents(spark, data_dir).select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"))
-    return assign_shards(records.fillna(0, "text_crc32"), SHARDS).select(
+    return assign_shards(records.fillna(0, "text_crc32"), recipe.SHARDS).select(
         *records.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return pack_documents(_documents(spark, data_dir), packing_encoding(), with_ids=False)
+    docs = _documents(spark, data_dir)
+    return pack_documents(docs, recipe.packing_encoding(), recipe.SEQUENCE_TOKENS, with_ids=False)
 
 
 def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,18 +54,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, beside its source's size and target."""
     sized = stage(_documents(spark, data_dir).select("doc_id", "source", word_count("text").alias("size")))
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return plan_mix(sized.rows, MIX).select("doc_id", "size", "source_size", "target", taken, "copies", "source")
+    planned = plan_mix(sized.rows, recipe.MIX)
+    return planned.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a new token store, and fetch each of them back through its index."""
-    store = write_token_store(_documents(spark, data_dir), store_encoding(), scratch_path(spark, "tokens"))
+    store = write_token_store(_documents(spark, data_dir), recipe.store_encoding(), scratch_path(spark, "tokens"))
     return store.fetch(store.keys(spark)).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and verdict, and then the token measures behind it."""
-    assessed = assess_quality(_documents(spark, data_dir), quality_vocabularies())
+    assessed = assess_quality(_documents(spark, data_dir), recipe.quality_vocabularies())
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return assessed.select(*first, *assessed.drop(*first).columns)
 
@@ -77,7 +79,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a digest of what the fixed rules find, and all spans with the learned ones."""
     docs = _documents(spark, data_dir)
-    found = find_personal_data(docs, detector_for(docs))
+    found = find_personal_data(docs, recipe.detector_for(docs))
     by_rule = F.filter("pii", lambda span: span["by_rule"])
     counts = [(F.size(by_rule) - F.size(F.array_remove(by_rule["kind"], kind))).cast("long") for kind in RULES]
     return found.select(
@@ -99,4 +101,5 @@ def _spelled_out(spans: Column) -> Column:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    recipe.tune_for_text(spark)
     return spark.read.parquet(f"{data_dir}/documents.parquet")

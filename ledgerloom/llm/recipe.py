@@ -1,6 +1,6 @@
 """The production settings that the queries, the command line and the pipeline share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.llm.mixing import Mix
 from ledgerloom.llm.pii.detector import Detector, Training
@@ -12,6 +12,16 @@ SEQUENCE_TOKENS = 2048
 MIX = Mix(weights=(5, 2, 1), budget=1.5, max_repeats=2)
 MODEL_VOCABULARY = "word_bpe_49k.json"
 QUALITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
+
+def tune_for_text(spark: SparkSession) -> None:
+    """Hand Python small batches, unless the session has a size of its own. Results do not depend on it.
+
+    Documents fill Spark's default of 64 MB, and both the JVM and Python hold a few batches per task.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
 def quality_vocabularies(folder: str | None = None) -> list[str]:

@@ -73,6 +73,7 @@ def word_count(text: Column | str = "text") -> Column:
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches down to `SLICE_BYTES` of their column `text`."""
+    _release_idle_memory()
     return (batch[part] for batch in batches for part in _text_slices(batch["text"]))
 
 
@@ -82,6 +83,7 @@ def map_texts(
     """A column that `function` computes. It gets a task's `readable` texts slice by slice, and answers each."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_idle_memory()
         return function(texts[part] for texts in batches for part in _text_slices(texts))
 
     return F.arrow_udf(over_slices, returns)(readable(text))
@@ -99,5 +101,11 @@ def edited(edit: Callable[[str, list], str], changes: str, text: str = "text") -
     return F.arrow_udf(apply, "string")(text, changes)
 
 
+def _release_idle_memory() -> None:
+    """A reused worker's two allocators each keep what earlier tasks freed, and neither can use the other's."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _text_slices(texts: pa.Array) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
