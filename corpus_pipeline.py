@@ -25,11 +25,13 @@ from ledgerloom.storage import Folder
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the quality rules keep. Null, empty and short texts go; repeated rows fare alike."""
+    recipe.tune_for_text(spark)
     return drop_low_quality(docs, recipe.quality_vocabularies())
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document without its boilerplate, and with a new `n_chars` if it had any. Null texts stay null."""
+    recipe.tune_for_text(spark)
     carried = Carried.of(docs, "doc_id", "text", "n_chars")
     cut = drop_template_lines(carried.rows)
     if "n_chars" in docs.columns:
@@ -40,6 +42,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of each group of near duplicates. Repeated rows are one group, as are all empty texts."""
+    recipe.tune_for_text(spark)
     return drop_near_duplicates(docs)
 
 
@@ -50,7 +53,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every row, repeats too, as pieces with their places in sequences. A null text is empty."""
-    return pack_documents(docs, recipe.packing_encoding())
+    recipe.tune_for_text(spark)
+    return pack_documents(docs, recipe.packing_encoding(), recipe.SEQUENCE_TOKENS)
 
 
 STAGES = [
