@@ -99,27 +99,29 @@ def _recurring(lines: DataFrame, policy: LinePolicy) -> DataFrame:
 
 
 def _templated_lines(docs: DataFrame, policy: LinePolicy) -> Saved:
-    """The `PLACE` and `TEMPLATE` of every line whose template may recur."""
+    """The `PLACE` and `TEMPLATE` of every line whose template may recur.
+
+    A first pass only sizes the leaves. Parsing again costs less than storing all tokens and reading them back.
+    """
     texts = docs.select(_digest(), document_rank().alias("doc"), readable("text"))
     lines = texts.mapInArrow(partial(_parse, policy), f"{PLACE}, leaf long, size int, tokens array<int>")
-    parsed = stage(lines, tokens=F.sum("size"))
-    task_share = (parsed.metrics["tokens"] or 0) / shuffle_partitions(docs.sparkSession)
+    sizes = lines.groupBy("leaf").agg(F.sum("size").alias("tokens"), F.count("*").alias("lines"))
+    leaves = stage(sizes, tokens=F.sum("tokens"))
+    task_share = (leaves.metrics["tokens"] or 0) / shuffle_partitions(docs.sparkSession)
     limit = min(policy.leaf_tokens, max(task_share, TRIFLING_TOKENS))
-    leaves = parsed.rows.groupBy("leaf").agg(F.sum("size").alias("tokens"), F.count("*").alias("lines"))
     is_crowded = (F.col("tokens") > limit) & (F.col("lines") >= policy.min_documents)
-    crowded = stage(leaves.where(is_crowded).select("leaf"))
+    crowded = stage(leaves.rows.where(is_crowded).select("leaf"))
+    leaves.discard()
     templated = (
-        lookup_join(parsed.rows, crowded, ["leaf"], "anti")
+        lookup_join(lines, crowded, ["leaf"], "anti")
         .repartition("leaf")
         .sortWithinPartitions("leaf")
         .mapInArrow(partial(_templates_in_task, policy), f"{PLACE}, {TEMPLATE}")
     )
     if crowded.count:
-        crowd = lookup_join(parsed.rows, crowded, ["leaf"], "semi")
+        crowd = stage(lookup_join(lines, crowded, ["leaf"], "semi")).rows
         templated = templated.unionByName(_templates_by_joins(crowd, policy))
-    stored = stage(templated)
-    parsed.discard()
-    return stored
+    return stage(templated)
 
 
 def _templates_by_joins(crowd: DataFrame, policy: LinePolicy) -> DataFrame:
