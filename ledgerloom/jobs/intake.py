@@ -37,8 +37,15 @@ def ingest_csv(spark: SparkSession, at: Locations, exports: str) -> DataFrame:
     if Folder(spark, at.history).exists():
         stored = read_history(spark, at.history, ARCHIVED).where(in_steps_of(lines))
         lines = lines.join(stored, lines.columns, "anti")
-    side_by_side(spark, lambda: write_history(lines, at.history, "append"), lambda: quarantine_exports(at, checked))
-    checked.accepted_versions().write.parquet(f"{manifest}/{uuid.uuid4().hex}")
+    run = uuid.uuid4().hex
+    record = OwnFolder(spark, f"{manifest}.pending-{run}")
+    side_by_side(
+        spark,
+        lambda: write_history(lines, at.history, "append"),
+        lambda: quarantine_exports(at, checked),
+        lambda: checked.accepted_versions().write.parquet(record.uri()),
+    )
+    record.rename(f"{manifest}/{run}")
     return read_history(spark, at.history)
 
 
