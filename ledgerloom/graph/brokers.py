@@ -103,16 +103,18 @@ def _arrivals(onward: Links, found: DataFrame, hops: int, size: int) -> DataFram
 def _betweenness(links: DataFrame, found: Saved) -> DataFrame:
     """Walk back from the farthest arrivals, and add up for each `id` the shares of routes that depend on it.
 
-    An account that happens to lie next to a far-reaching search carries all of its routes, and would pass for a
-    leading broker if these stood for many others. So the search that its weights inflate most counts unweighted.
+    Each route is found from both its ends, and an end counts by its part of the distance (Geisberger, Sanders and
+    Schultes, 2008): far ends are many, so the drawn ones stand for them well. An account next to a far-reaching search
+    could still pass for a leading broker, so the search that its weights inflate most counts unweighted.
     """
-    shares = {"weighted": F.col("weight"), "plain": F.signum("weight")}
+    shares = {"weighted": F.col("weight") / F.col("hops"), "plain": F.signum("weight") / F.col("hops")}
     per_route = [((own + F.col(name)) / F.col("routes")).alias(name) for name, own in shares.items()]
     totals = [F.coalesce(F.max("routes") * F.sum(name), F.lit(0.0)).alias(name) for name in shares]
-    own_values = [F.max(name).alias(name) for name in ("routes", "weight")]
+    own_values = [F.max(name).alias(name) for name in ("hops", "routes", "weight")]
+    weighted, plain = (F.col("hops") * F.col(name) for name in shares)
 
     def level(hops: int) -> DataFrame:
-        return found.rows.where(F.col("hops") == hops).drop("hops")
+        return found.rows.where(F.col("hops") == hops)
 
     done = [level(found.metrics["farthest"]).withColumns(dict.fromkeys(shares, F.lit(0.0)))]
     with laid_out(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) as backward:
@@ -123,7 +125,7 @@ def _betweenness(links: DataFrame, found: Saved) -> DataFrame:
     return (
         reduce(DataFrame.unionByName, done)
         .groupBy("id")
-        .agg((F.sum("weighted") - F.max(F.col("weighted") - F.col("plain"))).alias("one_way"))
+        .agg((F.sum(weighted) - F.max(weighted - plain)).alias("one_way"))
         .groupBy(F.greatest("id", mirror("id")).alias("id"))
-        .agg((F.sum("one_way") / 2).alias("betweenness"))
+        .agg(F.sum("one_way").alias("betweenness"))
     )

@@ -97,7 +97,7 @@ def test_every_broker_is_listed_and_the_ranking_agrees_with_brute_force(spark, b
     truth = pd.Series(brute_force.betweenness(read_rows(bank)))
     found = network.broker_accounts(spark, bank).toPandas().set_index("account").betweenness
     assert sorted(found.index) == sorted(truth.index)
-    assert found.rank().corr(truth.rank()) >= 0.95
+    assert found.rank().corr(truth.rank()) >= 0.95 and 0.75 <= (found / truth).median() <= 1.25
     for leaders, agreed in ((10, 7), (50, 40)):
         assert len(found.nlargest(leaders).index.intersection(truth.nlargest(leaders).index)) >= agreed
 
