@@ -1,6 +1,7 @@
 """Training runs. Each stores what it learned, and a classifier also how it did on a period it had not seen."""
 
 import logging
+import uuid
 from collections.abc import Mapping
 from functools import partial
 
@@ -12,7 +13,7 @@ from ledgerloom.functions.measures import holds, is_fraud
 from ledgerloom.locations import Locations
 from ledgerloom.models.clusters import cluster_profiles, customer_clusters
 from ledgerloom.models.customers import behaviour, fit_churn_model, with_churn_probability, with_profile
-from ledgerloom.models.fraud import alert_threshold, fit_fraud_model, with_fraud_probability
+from ledgerloom.models.fraud import FraudModel, alert_threshold
 from ledgerloom.models.linear import area_under_roc
 from ledgerloom.operators.fraud import is_suspicious
 from ledgerloom.operators.lifetime_value import clv_scores
@@ -20,6 +21,7 @@ from ledgerloom.operators.periods import latest_step
 from ledgerloom.plans.scratch import save
 from ledgerloom.rules import WEEK_STEPS, Policies
 from ledgerloom.session import side_by_side
+from ledgerloom.sources.batch_log import BatchLog
 from ledgerloom.sources.history import read_history
 from ledgerloom.sources.profiles import read_profiles
 from ledgerloom.sources.results import replace_result, single_row
@@ -30,31 +32,39 @@ log = logging.getLogger(__name__)
 def train_fraud_model(spark: SparkSession, at: Locations, policies: Policies = Policies()) -> DataFrame:
     """Learn from all but the latest week, and store that week's transactions with their `fraud_probability`.
 
-    That week also decides from which probability the model's stream alerts.
+    That week also decides from which probability the model's stream alerts. Classifier, track records and threshold
+    are published together as a new version, so neither a stopped training nor a running stream ever mixes two.
     """
     txn = read_history(spark, at.history)
-    cutoff = (latest_step(txn) or 0) - WEEK_STEPS
-    model = fit_fraud_model(txn.where(F.col("step") <= cutoff))
-    model.write().overwrite().save(at.path("fraud_model"))
+    model, name = FraudModel.fit(txn, latest_step(txn) or 0), f"trained/{uuid.uuid4().hex}"
+    model.store(f"{at.path('fraud_model')}/{name}")
 
     columns = ("step", "type", "amount", "nameOrig", "nameDest", "isFraud", "fraud_probability")
-    week = with_fraud_probability(txn.where(F.col("step") > cutoff), model)
+    week = model.score(txn.where(F.col("step") > model.latest_step - WEEK_STEPS))
     flagged = holds(is_suspicious(policies.fraud)).alias("flagged")
     scored = replace_result(week.select(*columns, flagged), at.path("fraud_model_scores"))
     _report_quality(at, "fraud_model", scored, is_fraud(), {"model": "fraud_probability", "rule": "flagged"})
-    threshold = F.lit(alert_threshold(scored, policies.triage))
-    replace_result(single_row(spark, min_probability=threshold), at.path("fraud_model_threshold"))
+
+    entry = {"name": name, "latest_step": model.latest_step, "threshold": alert_threshold(scored, policies.triage)}
+    versions = _fraud_model_versions(spark, at)
+    version = max(versions.batch_ids(), default=0) + 1
+    versions.write(version, single_row(spark, **{column: F.lit(value) for column, value in entry.items()}))
     return scored.select(*columns)
 
 
-def stored_alert_threshold(spark: SparkSession, at: Locations) -> float:
-    """The probability from which the stored fraud model alerts."""
-    return spark.read.parquet(at.path("fraud_model_threshold")).first().min_probability
+def latest_fraud_model(spark: SparkSession, at: Locations) -> tuple[FraudModel, float]:
+    """The model of the last finished training, and the probability from which it alerts."""
+    versions = _fraud_model_versions(spark, at)
+    if not (published := versions.batch_ids()):
+        raise FileNotFoundError(f"No fraud model has been trained in {at.path('fraud_model')} yet.")
+    name, step, threshold = versions.read_batches(published[-1:]).first()
+    return FraudModel.load(spark, f"{at.path('fraud_model')}/{name}", step), threshold
 
 
 def apply_fraud_model(at: Locations, txn: DataFrame) -> DataFrame:
-    """Score a table or a stream of transactions with the stored model."""
-    return with_fraud_probability(txn, LogisticRegressionModel.load(at.path("fraud_model")))
+    """Score a table of transactions with the latest stored model."""
+    model, _ = latest_fraud_model(txn.sparkSession, at)
+    return model.score(txn)
 
 
 def train_churn_model(spark: SparkSession, at: Locations, policies: Policies = Policies()) -> DataFrame:
@@ -94,6 +104,10 @@ def cluster_customers(spark: SparkSession, at: Locations, policies: Policies = P
     return clusters
 
 
+def _fraud_model_versions(spark: SparkSession, at: Locations) -> BatchLog:
+    return BatchLog(spark, f"{at.path('fraud_model')}/versions", "name string, latest_step int, threshold double")
+
+
 def _report_quality(at: Locations, model: str, scored: DataFrame, label: Column, scores: Mapping[str, str]) -> None:
     """Log and store the area under the ROC curve of each named score column."""
     measures = [partial(area_under_roc, scored, F.col(column), label) for column in scores.values()]

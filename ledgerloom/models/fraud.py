@@ -1,30 +1,52 @@
 """A fraud classifier learned from the investigators' labels."""
 
 import math
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import is_night
 from ledgerloom.functions.measures import is_customer, is_fraud, is_type, log_size
 from ledgerloom.models.linear import fit_classifier, with_probability
+from ledgerloom.models.records import LAST_WEEK, band, week_of, weekly_records, with_records
 from ledgerloom.operators.balances import balances_disagree
 from ledgerloom.operators.fraud import fits_pattern, is_suspicious
-from ledgerloom.rules import FraudRule, TriagePolicy
+from ledgerloom.plans.scratch import save
+from ledgerloom.rules import WEEK_STEPS, FraudRule, TriagePolicy
 from ledgerloom.schema import CASH_OUT, DEBIT, PAYMENT, TRANSFER
 
-# All sums beyond some forty billion share one band.
-TOP_BAND = 25.0
 
+@dataclass(frozen=True)
+class FraudModel:
+    """A classifier, and the accounts' track records for the week up to `latest_step` and for all that follows."""
 
-def fit_fraud_model(txn: DataFrame, penalty: float = 1e-3) -> LogisticRegressionModel:
-    return fit_classifier(txn, _inputs(), is_fraud(), penalty)
+    classifier: LogisticRegressionModel
+    records: DataFrame
+    latest_step: int
 
+    @classmethod
+    def fit(cls, txn: DataFrame, latest_step: int, penalty: float = 1e-3) -> "FraudModel":
+        """Learn from all but the last week, whose labels count only for the scores of transactions after it."""
+        records = save(weekly_records(txn, latest_step)).rows
+        examples = with_records(txn.where(F.col("step") <= latest_step - WEEK_STEPS), records, week_of(latest_step))
+        classifier = fit_classifier(examples, _inputs(), is_fraud(), penalty)
+        return cls(classifier, records.where(F.col("week") >= LAST_WEEK), latest_step)
 
-def with_fraud_probability(txn: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Add `fraud_probability` to a table or a stream."""
-    return with_probability(txn, model, _inputs(), "fraud_probability")
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, latest_step: int) -> "FraudModel":
+        classifier = LogisticRegressionModel.load(f"{folder}/classifier")
+        return cls(classifier, spark.read.parquet(f"{folder}/records"), latest_step)
+
+    def store(self, folder: str) -> None:
+        self.classifier.save(f"{folder}/classifier")
+        self.records.write.parquet(f"{folder}/records")
+
+    def score(self, txn: DataFrame, row_count: int | None = None) -> DataFrame:
+        """Add `fraud_probability`. Rows from before the last week are judged by that week's records."""
+        known = with_records(txn, self.records, F.greatest(week_of(self.latest_step), F.lit(LAST_WEEK)), row_count)
+        return with_probability(known, self.classifier, _inputs(), "fraud_probability").drop("sender", "receiver")
 
 
 def alert_threshold(held_out: DataFrame, triage: TriagePolicy) -> float:
@@ -45,13 +67,14 @@ def alert_threshold(held_out: DataFrame, triage: TriagePolicy) -> float:
 
 
 def _inputs() -> list[Column]:
-    """Each input comes from the transaction itself, never from its two labels, so scoring needs no join.
+    """Sums and counts are banded and shares rounded to tenths, so any history has boundedly many distinct examples."""
+    return [*_transaction_inputs(), *_record_inputs()]
 
-    Sums of money count by their band and shares by the tenth. However long the history, its transactions
-    therefore collapse into a bounded number of distinct examples.
-    """
+
+def _transaction_inputs() -> list[Column]:
+    """What the transaction shows by itself, never by its two labels."""
     rule = FraudRule()
-    amount, before, after = (_band(name) for name in ("amount", "oldbalanceOrg", "newbalanceOrig"))
+    amount, before, after = (band(F.col(name)) for name in ("amount", "oldbalanceOrg", "newbalanceOrig"))
     moves_out = F.col("type").isin(*rule.types)
     empties_account = (F.col("oldbalanceOrg") > 0) & (F.col("newbalanceOrig") == 0)
     to_empty_account = (F.col("oldbalanceDest") == 0) & (F.col("newbalanceDest") > 0)
@@ -63,7 +86,7 @@ def _inputs() -> list[Column]:
         amount,
         before,
         after,
-        _band("oldbalanceDest"),
+        band(F.col("oldbalanceDest")),
         share_of_balance,
         F.when(moves_out, amount),
         F.when(moves_out, (amount - math.log(rule.min_amount)) ** 2),
@@ -80,6 +103,22 @@ def _inputs() -> list[Column]:
     ]
 
 
-def _band(money: str) -> Column:
-    """The natural logarithm of a sum, to the nearest whole number. As in the rule, NaN is above every sum."""
-    return F.least(F.rint(log_size(F.col(money))), F.lit(TOP_BAND))
+def _record_inputs() -> list[Column]:
+    """For money that moves out: how usual the sum is for its sender, and how established and clean both ends are."""
+    sender, receiver, amount = F.col("sender"), F.col("receiver"), band(F.col("amount"))
+    fraud_shares = [
+        F.rint(10 * record[f"{way}_frauds"] / (record[way] + 1))
+        for record in (sender, receiver)
+        for way in ("sent", "received")
+    ]
+    of_sender = [
+        band(sender.sent),
+        band(sender.sent) == 0,
+        F.rint(amount - F.try_divide(sender.band_total, sender.amounts)),
+        F.greatest(amount - sender.top_band, F.lit(0.0)),
+    ]
+    of_receiver = [band(receiver.received), band(receiver.received) == 0, band(receiver.sent)]
+    return [
+        *[F.when(F.col("type").isin(*FraudRule().types), value) for value in (*of_sender, *fraud_shares)],
+        *[F.when(is_type(TRANSFER), value) for value in of_receiver],
+    ]

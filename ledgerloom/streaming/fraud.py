@@ -2,14 +2,16 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.measures import holds, is_fraud, percent
-from ledgerloom.jobs.training import apply_fraud_model, stored_alert_threshold
+from ledgerloom.jobs.training import latest_fraud_model
 from ledgerloom.locations import FRAUD_TOPIC
+from ledgerloom.models.fraud import FraudModel
 from ledgerloom.operators.fraud import flag_fraud, is_suspicious
 from ledgerloom.operators.risk import risk_scores
 from ledgerloom.plans.scratch import Saved, measure, save
@@ -20,7 +22,7 @@ from ledgerloom.sources.history import read_history
 from ledgerloom.sources.messages import decode_rows, encode_rows
 from ledgerloom.sources.profiles import read_profiles
 from ledgerloom.sources.results import single_row
-from ledgerloom.streaming.job import BatchwiseJob, StreamJob
+from ledgerloom.streaming.job import BatchwiseJob
 
 log = logging.getLogger(__name__)
 
@@ -122,7 +124,7 @@ class EnrichedFraudStream(BatchwiseJob):
         return self.alerts.read().drop("batch_id")
 
 
-class FraudModelStream(StreamJob):
+class FraudModelStream(BatchwiseJob):
     """Logs each transaction that the stored fraud model finds likely enough, and whether the rule flags it too.
 
     The model is read once per job object, so a newly trained one takes effect when the application restarts.
@@ -131,15 +133,34 @@ class FraudModelStream(StreamJob):
     name = "fraud_model_alerts"
     interval = "10 seconds"
 
+    @cached_property
+    def alerts(self) -> BatchLog:
+        schema = f"msg_partition long, msg_offset long, {TRANSACTION.toDDL()}, fraud_probability double"
+        return BatchLog(self.spark, self.path, f"{schema}, flagged_by_rule boolean")
+
+    @cached_property
+    def trained(self) -> tuple[FraudModel, float]:
+        return latest_fraud_model(self.spark, self.at)
+
+    def prepare(self) -> None:
+        model, threshold = self.trained
+        log.info("The fraud model knows the history up to step %d, and alerts from %.2f.", model.latest_step, threshold)
+
     def transform(self, txn: DataFrame) -> DataFrame:
-        likely = F.col("fraud_probability") >= stored_alert_threshold(self.spark, self.at)
-        scored = apply_fraud_model(self.at, txn).where(likely)
-        flagged = holds(is_suspicious(self.policies.fraud))
-        return scored.select(*MESSAGE_ID, *FIELDS, "fraud_probability", flagged.alias("flagged_by_rule"))
+        return txn.select(*MESSAGE_ID, *FIELDS, holds(is_suspicious(self.policies.fraud)).alias("flagged_by_rule"))
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        txn, (model, threshold) = save(batch), self.trained
+        if txn.count:
+            if fits_broadcast(txn):
+                # An ordinary batch picks out its few accounts, so the records are scanned but not shuffled.
+                accounts = txn.rows.select(F.explode(F.array("nameOrig", "nameDest")).alias("account"))
+                model = replace(model, records=model.records.join(F.broadcast(accounts), "account", "semi"))
+            self.alerts.write(batch_id, model.score(txn.rows, txn.count).where(F.col("fraud_probability") >= threshold))
+        txn.discard()
 
     def result(self) -> DataFrame:
-        schema = f"msg_partition long, msg_offset long, {TRANSACTION.toDDL()}, fraud_probability double"
-        return self.spark.read.schema(f"{schema}, flagged_by_rule boolean").parquet(self.path)
+        return self.alerts.read().drop("batch_id")
 
 
 def _enrich(alerts: Saved, context: DataFrame) -> DataFrame:

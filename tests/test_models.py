@@ -7,7 +7,8 @@ import pytest
 from ledgerloom.jobs import training
 from ledgerloom.models.anomalies import anomaly_scores
 from ledgerloom.models.clusters import customer_clusters
-from ledgerloom.models.fraud import alert_threshold
+from ledgerloom.models.fraud import FraudModel, alert_threshold
+from ledgerloom.models.records import week_of, weekly_records, with_records
 from ledgerloom.models.risk_weights import TERMS
 from ledgerloom.models.volume import forecast_volume
 from ledgerloom.operators.fraud import flag_fraud
@@ -52,11 +53,40 @@ def test_the_model_stream_logs_what_the_same_model_finds_in_a_table(spark, reque
     scored = training.apply_fraud_model(at, intake.decode_transactions(spark, data_dir)).collect()
     likely = [row for row in scored if row.fraud_probability >= TriagePolicy().min_probability]
     flagged = {row[:2] for row in flag_fraud(intake.decode_transactions(spark, data_dir)).collect()}
-    threshold = training.stored_alert_threshold(spark, at)
+    _, threshold = training.latest_fraud_model(spark, at)
     expected = [(*row, row[:2] in flagged) for row in likely if row.fraud_probability >= threshold]
     assert_rows(predictions.fraud_model_stream(spark, data_dir), expected)
 
 
+def test_a_transaction_meets_the_records_of_earlier_weeks_only(spark, any_size):
+    def paid(step, sender, receiver, amount=100.0, label=0):
+        return txn(step, "TRANSFER", amount, sender) | {"nameDest": receiver, "isFraud": label}
+
+    # The weeks end at steps 168, 336 and 504.
+    rows = [*[paid(1, "A", "B")] * 30, paid(168, "A", "B", 9e4, 1), paid(169, "B", "A"), paid(504, "A", "C", None, 1)]
+    rows += [paid(None, "A", "B", label=1), paid(400, None, None)]
+    asked = [paid(168, "A", "B"), paid(169, "B", "A"), *[paid(504, "A", "C")] * 30, paid(505, "A", "C")]
+    asked += [paid(None, "C", "new"), paid(9000, None, "B")]
+    known = with_records(history(spark, asked), weekly_records(history(spark, rows), 504), week_of(504))
+    expected = [(168, None, None, None, None), (169, 0, 0, None, 0), *[(504, 31, 1, 11, None)] * 30]
+    expected += [(505, 32, 2, 11, 1), (None, 0, 0, None, None), (9000, None, None, None, 1)]
+    columns = ("step", "sender.sent", "sender.sent_frauds", "sender.top_band", "receiver.received_frauds")
+    assert_rows(known.select(*columns), expected)
+
+
+def test_a_training_that_stops_midway_leaves_the_model_in_use_alone(spark, unruly, monkeypatch):
+    at = dataset.locations(spark, unruly)
+    with pytest.raises(FileNotFoundError, match="No fraud model"):
+        training.latest_fraud_model(spark, at)
+    training.train_fraud_model(spark, at)
+    in_use, _ = training.latest_fraud_model(spark, at)
+    monkeypatch.setattr(FraudModel, "score", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        training.train_fraud_model(spark, at)
+    latest, _ = training.latest_fraud_model(spark, at)
+    assert in_use.records.count() and set(latest.records.inputFiles()) == set(in_use.records.inputFiles())
+
+
 def test_the_alert_threshold_is_the_lowest_that_is_safely_precise(spark):
     outcomes = {0.95: (3, 0), 0.8: (40, 5), 0.6: (30, 20), 0.55: (5, 40), 0.2: (500, 0)}
     rows = [(chance, label) for chance, (frauds, others) in outcomes.items() for label in [1] * frauds + [0] * others]
@@ -77,7 +107,6 @@ def test_the_model_stream_is_more_precise_than_the_rule(bank, stream_precision):
     assert stream_precision > rule_precision
 
 
-@pytest.mark.xfail(strict=True, reason="Not reached: 12 of the 20 alerts are labelled fraud.")
 def test_over_seven_in_ten_alerts_of_the_model_stream_are_fraud(stream_precision):
     assert stream_precision > 0.7
 
