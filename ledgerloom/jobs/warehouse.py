@@ -60,7 +60,7 @@ class Warehouse:
         facts, new = txn, F.col("new")
         for name, (key, count) in ROLES.items():
             keys = accounts.where(new[count] > 0).select("account", "account_key", new[count]).toDF(name, key, count)
-            facts = lookup_join(facts, save(keys), [name], "left")
+            facts = lookup_join(facts, save(keys), [name], "left", fact_counts=F.col(count))
         self._facts.write(load_no, facts)
 
         has_profile = F.coalesce(new["has_profile"], F.lit(False))

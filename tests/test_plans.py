@@ -16,7 +16,7 @@ from ledgerloom.operators.risk import risk_scores
 from ledgerloom.plans.ordering import with_running_max, with_running_sum
 from ledgerloom.plans.scratch import CHECKPOINT_SETTING, discarding_saved, save, shared_root
 from ledgerloom.plans.skew import LANE, HotKeys, lookup_join
-from ledgerloom.queries import dataset, fraud, intake, network, scores
+from ledgerloom.queries import dataset, fraud, intake, marts, network, predictions, scores
 from ledgerloom.session import using_settings
 from ledgerloom.sources.history import read_history, write_history
 from tests.building import history, txn
@@ -90,6 +90,17 @@ def test_the_history_is_joined_once_for_anomalies_and_the_corners_once_for_cycle
     assert seen.value == 2 * len(scored) and network.transfer_cycles(spark, unruly).collect()
 
 
+@pytest.mark.parametrize("query", [marts.warehouse_load, predictions.fraud_classifier])
+def test_no_join_is_run_only_to_find_the_hot_keys_of_the_next(spark, crowded, unruly, monkeypatch, query):
+    def find_in_stored_rows(rows, *arguments):
+        assert "Join" not in rows._jdf.queryExecution().analyzed().toString()
+        return find(rows, *arguments)
+
+    find = HotKeys.find
+    monkeypatch.setattr(HotKeys, "find", find_in_stored_rows)
+    assert query(spark, unruly).collect()
+
+
 def test_a_hot_step_is_written_by_several_tasks(spark, at, bank):
     rows = dataset.history(spark, bank).repartition(8).withColumn("step", F.greatest("step", F.lit(730)))
     with using_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
