@@ -19,8 +19,6 @@ from ledgerloom.llm.support.words import readable
 
 LABELLED = "text string, spans array<struct<kind: string, start: long, end: long>>"
 SPANS = pa.list_(pa.struct(SPAN_FIELDS))
-BACKGROUND_DOCUMENTS = 500
-BACKGROUND_CHARACTERS = 600
 VALUES_PER_EXAMPLE = 6
 EXAMPLES_PER_TASK = 500
 
@@ -139,17 +137,20 @@ LAYOUTS = {
 }
 
 
-def planted_examples(docs: DataFrame, count: int, seed: int = 0) -> DataFrame:
+def planted_examples(
+    docs: DataFrame, count: int, seed: int = 0, background_documents: int = 500, background_characters: int = 600
+) -> DataFrame:
     """`count` rows of `text` and true `spans`, the same for the same texts and seed.
 
-    The surrounding words come from the middle `BACKGROUND_CHARACTERS` of up to `BACKGROUND_DOCUMENTS` texts.
+    The surrounding words come from the middle `background_characters` of up to `background_documents` texts.
+    These bound only what is learned from; the detector then reads every text whole.
     """
-    middle = F.greatest((F.length("text") - BACKGROUND_CHARACTERS) / 2, F.lit(0)).cast("int") + 1
-    share = min(1.0, 2 * BACKGROUND_DOCUMENTS / max(docs.count(), 1))
+    middle = F.greatest((F.length("text") - background_characters) / 2, F.lit(0)).cast("int") + 1
+    share = min(1.0, 2 * background_documents / max(docs.count(), 1))
     draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 11) / 2.0**53
     drawn = docs.select(readable("text")).where(draw < share)
-    sample = drawn.select(draw.alias("draw"), F.substring("text", middle, BACKGROUND_CHARACTERS)).orderBy("draw")
-    backgrounds = [words for _, text in sample.take(BACKGROUND_DOCUMENTS) if (words := _harmless_words(text))]
+    sample = drawn.select(draw.alias("draw"), F.substring("text", middle, background_characters)).orderBy("draw")
+    backgrounds = [words for _, text in sample.take(background_documents) if (words := _harmless_words(text))]
     numbers = docs.sparkSession.range(count, numPartitions=1 + count // EXAMPLES_PER_TASK)
     return numbers.mapInArrow(partial(_plant, backgrounds or [["lorem", "ipsum"]], seed), LABELLED)
 
