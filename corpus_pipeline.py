@@ -7,6 +7,7 @@ DATA_DIR holds `documents.parquet`. Run again with the same WORK_DIR, it goes on
 
 import argparse
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from ledgerloom.llm.support.frames import Carried
 from ledgerloom.llm.tokens.packing import pack_documents
 from ledgerloom.plans.scratch import discarding_saved, scratch_path
 from ledgerloom.session import build_session
+from ledgerloom.sources.results import single_row
 from ledgerloom.storage import Folder
 
 
@@ -70,10 +72,13 @@ def run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> Data
     """Apply the stages to `documents`, and return the packed pieces.
 
     Each stage's result is kept in a folder of `work_dir`, by default a new one in shared storage. A stage whose
-    folder is there is not run again, so a `work_dir` must not be used for another input.
+    folder is there is not run again, so a `work_dir` that was begun for another input is refused.
     """
+    source = f"{data_dir}/documents.parquet"
+    docs = spark.read.parquet(source)
+    if work_dir:
+        _claim(spark, work_dir, Folder(spark, source))
     work_dir = work_dir or scratch_path(spark, "corpus")
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, apply in STAGES:
         if not Folder(spark, f"{work_dir}/{name}").exists():
             with discarding_saved():
@@ -82,6 +87,30 @@ def run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> Data
     return docs
 
 
+def attrition(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """Per `source`, the `documents` and `characters` in the input and after each `stage` of a run that leaves texts."""
+    tables = {"input": f"{data_dir}/documents.parquet"} | {name: f"{work_dir}/{name}" for name, _ in STAGES[:-1]}
+    sizes = [
+        spark.read.parquet(path).select("source", F.lit(number), F.lit(name), F.zeroifnull(F.length("text")))
+        for number, (name, path) in enumerate(tables.items())
+    ]
+    return (
+        reduce(DataFrame.union, sizes)
+        .toDF("source", "stage_no", "stage", "characters")
+        .groupBy("source", "stage_no", "stage")
+        .agg(F.count("*").alias("documents"), F.sum("characters").alias("characters"))
+    )
+
+
+def _claim(spark: SparkSession, work_dir: str, source: Folder) -> None:
+    """Note the input's place and size in a new `work_dir`, and compare them with the note in a used one."""
+    note, current = f"{work_dir}/input", f"{source.uri()} ({source.size()} bytes)"
+    if not Folder(spark, note).exists():
+        _write_whole(single_row(spark, input=F.lit(current)), note)
+    elif (earlier := spark.read.parquet(note).first().input) != current:
+        raise ValueError(f"{work_dir} holds the stages of {earlier}, not of {current}. Use a new folder.")
+
+
 def _write_whole(rows: DataFrame, path: str) -> None:
     """Write beside `path` and then rename, so that a stopped run leaves no half stage under its name."""
     draft = f"{path}.{uuid.uuid4().hex}"
@@ -96,3 +125,4 @@ if __name__ == "__main__":
     arguments = parser.parse_args()
     pieces = run(build_session("corpus-pipeline"), arguments.data_dir, arguments.work_dir)
     pieces.agg(F.count_distinct("sequence_id").alias("sequences"), F.sum("length").alias("tokens")).show()
+    attrition(pieces.sparkSession, arguments.data_dir, arguments.work_dir).orderBy("source", "stage_no").show(200)

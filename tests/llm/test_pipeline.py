@@ -33,6 +33,23 @@ def test_each_decision_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path, m
     assert cut.count() == 14 and mixed.where("source = 'a'").count() == 8 and mixed.subtract(unique).isEmpty()
     assert_rows([row[:5] for row in pieces.collect()], plain_pieces(mixed.collect()))
 
+    report = corpus_pipeline.attrition(spark, str(tmp_path), str(work)).where("source = 'b'")
+    before, after = (sum(map(len, texts)) for texts in ([row[1] for row in rows[1:12:3]], bodies[1::3]))
+    expected = [("input", 4, before), (NAMES[0], 4, before), (NAMES[1], 4, after), (NAMES[2], 4, after)]
+    assert_rows(report.where("stage_no < 4").select("stage", "documents", "characters"), expected)
+
+
+def test_the_stages_of_one_input_are_not_taken_for_those_of_another(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, data_dir: docs)])
+    first, second, work = (str(tmp_path / name) for name in ("first", "second", "work"))
+    for data_dir in (first, second):
+        frame(spark, [(1, "some words")]).write.parquet(f"{data_dir}/documents.parquet")
+    assert corpus_pipeline.run(spark, first, work).count() == 1
+    frame(spark, [(2, "more words")]).write.parquet(f"{first}/documents.parquet", mode="append")
+    for data_dir in (first, second):
+        with pytest.raises(ValueError, match="Use a new folder"):
+            corpus_pipeline.run(spark, data_dir, work)
+
 
 @pytest.mark.parametrize("name", NAMES)
 def test_every_stage_takes_odd_rows_clashing_columns_and_empty_tables(spark, odd, empty, name):
