@@ -3,7 +3,7 @@
 Public vocabularies were fitted to clean text. Junk falls apart into more tokens or raw bytes, or uses a few
 tokens over and over. How much is normal depends on the language, the script and, for the entropy, the length.
 So each document is held against a band around the median of its peers, and against fixed limits for its script,
-which still hold where most peers are junk.
+which still hold where most peers are junk. Copies of a text are one peer, so they cannot vouch for each other.
 """
 
 from collections.abc import Sequence
@@ -32,7 +32,8 @@ class QualityPolicy:
     """A band reaches `deviations` robust standard deviations from the median, and at least its margin.
 
     The margins keep a small or very uniform group from rejecting ordinary texts. That of the characters per token
-    is a share of the median, and that of the entropy is in bits.
+    is a share of the median, and that of the entropy is in bits. No band reaches further than `max_margins` times
+    its margin: junk that fills a quarter of a group, as near copies can, would otherwise widen it until it fits.
     """
 
     min_words: int = 50
@@ -41,6 +42,7 @@ class QualityPolicy:
     chars_margin: float = 0.25
     fallback_margin: float = 0.1
     entropy_margin: float = 0.4
+    max_margins: float = 1.25
 
 
 def assess_quality(
@@ -49,10 +51,11 @@ def assess_quality(
     """Per row: `doc_id`, the `MEASURES`, `base_failed`, the measures `outside` their bands, and `kept`.
 
     A text fails the base rules if it is too short, as a null or empty one is, or too repetitive. It is kept if it
-    passes them and no measure is outside. A null `lang` is a language of its own. Repeated rows each count and
-    get the same verdict, ids play no part, and other columns are ignored. An empty table stays empty.
+    passes them and no measure is outside. A null `lang` is a language of its own. Copies of a text in a language
+    count once towards the bands and get the same verdict, ids play no part, and other columns are ignored. An empty
+    table stays empty.
     """
-    judged = _judged(docs.select("doc_id", "lang", measures("text", vocabulary_paths).alias("measures")), policy)
+    judged = _judged(_measured(docs.select("doc_id", "lang", "text"), vocabulary_paths).drop("text"), policy)
     return judged.select("doc_id", *MEASURES, "base_failed", "outside", "kept")
 
 
@@ -61,10 +64,14 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that `assess_quality` keeps, with all their columns. No text is shuffled."""
     carried = Carried.of(docs, "text", "lang")
-    judged = _judged(carried.rows.withColumn("measures", measures("text", vocabulary_paths)), policy)
+    judged = _judged(_measured(carried.rows, vocabulary_paths), policy)
     return carried.restore(judged.where("kept"))
 
 
+def _measured(docs: DataFrame, vocabulary_paths: Sequence[str]) -> DataFrame:
+    return docs.withColumns({"text_hash": F.xxhash64("text"), "measures": measures("text", vocabulary_paths)})
+
+
 def _judged(measured: DataFrame, policy: QualityPolicy) -> DataFrame:
     too_repetitive = 100 * F.col("n_repeat_words") > policy.max_repeat_percent * F.col("n_words")
     half_octave = F.floor(2 * F.log2(F.col("n_tokens") + 1)).alias("length")
@@ -80,9 +87,10 @@ def _judged(measured: DataFrame, policy: QualityPolicy) -> DataFrame:
 
 
 def _quartiles(rows: DataFrame) -> DataFrame:
-    """Exact over all rows. Rounding leaves the aggregate a few hundred values to count per group."""
+    """Exact over all distinct texts. Rounding leaves the aggregate a few hundred values to count per group."""
     quartiles = [F.percentile(F.round(name, 2), [0.25, 0.5, 0.75]).alias(name) for name in BANDED]
-    return rows.groupBy("peers").agg(F.struct(*quartiles).alias("quartiles"))
+    texts = rows.select("peers", "text_hash", *BANDED).dropDuplicates(["peers", "text_hash"])
+    return texts.groupBy("peers").agg(F.struct(*quartiles).alias("quartiles"))
 
 
 def _outside_tests(policy: QualityPolicy) -> dict[str, Column]:
@@ -93,7 +101,7 @@ def _outside_tests(policy: QualityPolicy) -> dict[str, Column]:
 
     def reach(name: str, margin: Column | float) -> Column:
         deviation = (F.col("quartiles")[name][2] - F.col("quartiles")[name][0]) / QUARTILE_SPAN
-        return F.greatest(policy.deviations * deviation, F.lit(margin))
+        return F.least(F.greatest(policy.deviations * deviation, F.lit(margin)), policy.max_margins * F.lit(margin))
 
     known = [F.when(F.col("script") == script, F.lit(list(pair))) for script, pair in SCRIPT_LIMITS.items()]
     limits, (chars, fallback, entropy) = F.coalesce(*known, F.lit(list(OTHER_SCRIPT_LIMITS))), BANDED

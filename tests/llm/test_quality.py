@@ -2,13 +2,14 @@ import math
 import random
 from collections import Counter
 
+import pytest
 import sentencepiece
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.quality.fertility import assess_quality, drop_low_quality
 from ledgerloom.llm.recipe import quality_vocabularies
 from tests.comparing import assert_rows
-from tests.llm.corpus import ODD_ROWS, frame, of_texts, prose, with_clashes, words_of
+from tests.llm.corpus import ODD_ROWS, altered, frame, of_texts, prose, with_clashes, words_of
 
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -87,5 +88,18 @@ def test_bands_follow_the_language_and_limits_the_script(spark):
     )
 
 
+@pytest.mark.parametrize(("copies", "near"), [(22, False), (200, False), (22, True)])
+def test_a_mass_of_junk_copies_does_not_open_the_bands(spark, copies, near):
+    # Deliberately corrupted for the test: table debris, one text of which holds a third of the rows or more.
+    clean = [prose(number, 200 + number) for number in range(40)]
+    junk = [" | ".join(dict.fromkeys(prose(seed, 190).split())) for seed in range(4)]
+    mass = [altered(junk[0], 2 * number) if near else junk[0] for number in range(copies)]
+    docs = of_texts(spark, clean + junk + mass)
+    assessed = assess_quality(docs, quality_vocabularies()).orderBy("doc_id").collect()
+    assert len({(row.base_failed, int(2 * math.log2(row.n_tokens + 1))) for row in assessed}) == 1
+    assert [row.kept for row in assessed] == [True] * len(clean) + [False] * len(junk + mass)
+    assert_rows(drop_low_quality(docs, quality_vocabularies()).select("doc_id", "text"), list(enumerate(clean)))
+
+
 def test_an_empty_table(empty):
     assert drop_low_quality(empty, quality_vocabularies()).collect() == []
