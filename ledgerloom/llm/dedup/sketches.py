@@ -34,19 +34,29 @@ class HashedTexts:
         words = Words.of(lines)
         return cls(words.hashes(), words.offsets, words.offsets[offsets])
 
-    def paragraphs(self, min_words: int) -> Stretches:
-        """The lines of at least so many words."""
-        lines = np.flatnonzero(np.diff(self.line_offsets) >= min_words)
-        first, keys = self.line_offsets[lines], arrays.list_hashes(self.hashes, self.line_offsets)
+    def paragraphs(self, min_words: int, min_text_words: int) -> Stretches:
+        """The lines and runs of shorter lines that have `min_words`, or `min_text_words` if they are a whole text.
+
+        Short lines are joined up to the next blank line, and what is still short is joined across blank lines too.
+        """
+        blanks = self.line_offsets[:-1][np.diff(self.line_offsets) == 0]
+        blocks = _join_short(self.line_offsets, min_words, np.concatenate([self.text_offsets, blanks]))
+        offsets = _join_short(blocks, min_words, self.text_offsets)
+        first, size, keys = offsets[:-1], np.diff(offsets), arrays.list_hashes(self.hashes, offsets)
         text = np.searchsorted(self.text_offsets, first, "right") - 1
-        return Stretches(text, first, np.diff(self.line_offsets)[lines], keys[lines].view(np.int64))
+        chosen = size >= np.where(size == np.diff(self.text_offsets)[text], min_text_words, min_words)
+        return Stretches(text[chosen], first[chosen], size[chosen], keys[chosen].view(np.int64))
 
     def windows(self, width: int) -> Stretches:
-        """Every run of `width` words within a text, across line ends too."""
-        counts = np.maximum(np.diff(self.text_offsets) - width + 1, 0)
-        first = arrays.ranges(self.text_offsets[:-1], counts)
-        keys = arrays.window_hashes(self.hashes, width)[first].view(np.int64)
-        return Stretches(np.repeat(np.arange(len(counts)), counts), first, np.full(len(first), width), keys)
+        """Every run of `width` words within a text, across line ends too. A shorter text with a word is one window."""
+        words = np.diff(self.text_offsets)
+        counts = np.maximum(words - width + 1, words > 0)
+        first, size = arrays.ranges(self.text_offsets[:-1], counts), np.repeat(np.minimum(words, width), counts)
+        keys, short = np.empty(len(first), np.uint64), size < width
+        keys[~short] = arrays.window_hashes(self.hashes, width)[first[~short]]
+        short_words = self.hashes[arrays.ranges(first[short], size[short])]
+        keys[short] = arrays.list_hashes(short_words, arrays.offsets_of(size[short]))
+        return Stretches(np.repeat(np.arange(len(counts)), counts), first, size, keys.view(np.int64))
 
     def shingles(self, stretches: Stretches, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of each stretch's runs of `width` words, and their offsets."""
@@ -55,12 +65,17 @@ class HashedTexts:
         return hashes.view(np.int64), arrays.offsets_of(counts)
 
     def anchors(self, windows: Stretches, width: int, shingle_width: int) -> np.ndarray:
-        """The MinHash of each window's shingles. Equal windows have equal anchors, and so do most neighbours."""
+        """The MinHash of each window's shingles. Equal windows have equal anchors, and so do most neighbours.
+
+        A window of fewer than `width` words has no neighbours, and its key is its anchor.
+        """
         least, covered, wanted = arrays.window_hashes(self.hashes, shingle_width), 1, width - shingle_width + 1
         while covered < wanted:
             step = min(covered, wanted - covered)
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        return least[windows.first].view(np.int64)
+        anchors, full = windows.key.copy(), windows.size == width
+        anchors[full] = least[windows.first[full]].view(np.int64)
+        return anchors
 
     def anchored_windows(self, width: int, shingle_width: int, anchors: pa.ListArray) -> Stretches:
         """The windows whose anchor is among those listed for their text."""
@@ -88,3 +103,9 @@ def is_listed(values: np.ndarray, owners: np.ndarray, lists: pa.ListArray) -> np
     listed, offsets = arrays.from_lists(lists)
     found = pc.is_in(arrays.mix(values, owners), pa.array(arrays.mix(listed, arrays.owners(offsets))))
     return found.to_numpy(zero_copy_only=False)
+
+
+def _join_short(offsets: np.ndarray, min_words: int, breaks: np.ndarray) -> np.ndarray:
+    """The offsets that are left when neighbours of fewer than `min_words` are joined, except across `breaks`."""
+    long = np.flatnonzero(np.diff(offsets) >= min_words)
+    return np.unique(np.concatenate([breaks, offsets[long], offsets[long + 1]]))

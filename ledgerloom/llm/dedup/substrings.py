@@ -6,7 +6,7 @@ connected component stays only in its first document.
 Whole paragraphs miss a passage that is quoted in the middle of a longer one, or that spans several short ones.
 So one more band slides over the text: the MinHash of every window of `passage_words` (Schleimer, Wilkerson and
 Aiken, SIGMOD 2003). It changes only every eighteenth word or so, and no shared window can escape it. Windows
-whose band collides are then compared in full.
+whose band collides are then compared in full. A shorter text is one window, so its copies are found too.
 
 The first pass reduces the corpus to hashes. Only documents with a collision are looked at again.
 """
@@ -36,7 +36,10 @@ COUNTS = ("n_repeated_words", "n_removed_words", "n_removed_paragraphs")
 
 @dataclass(frozen=True)
 class SubstringPolicy:
-    """A paragraph is a line of at least `paragraph_words`; shorter ones that recur are line deduplication's work.
+    """A paragraph is a line, or a run of shorter lines, of at least `paragraph_words`, or a whole shorter text.
+
+    Fewer words beside a paragraph, such as a heading, go only with a passage or with a copy of the whole text; where
+    they recur on their own, they are line deduplication's work.
 
     The bands are tuned to find a pair of just `min_similarity` with the probability `min_recall`. `block_size` is
     the number of paragraphs that a task compares at once; it never changes the result.
@@ -146,7 +149,8 @@ def _window_verdicts(suspects: DataFrame, policy: SubstringPolicy) -> DataFrame:
 def _sketch(policy: SubstringPolicy, banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         texts = HashedTexts.of(batch["text"])
-        paragraphs, windows = texts.paragraphs(policy.paragraph_words), texts.windows(policy.passage_words)
+        paragraphs = texts.paragraphs(policy.paragraph_words, policy.shingle_words)
+        windows = texts.windows(policy.passage_words)
         keys = banding.keys(*texts.shingles(paragraphs, policy.shingle_words))
         bands = to_lists(keys.ravel(), np.arange(len(keys) + 1) * banding.bands)
         banded = pa.StructArray.from_arrays([paragraphs.key, bands], ["node", "bands"])
@@ -163,7 +167,7 @@ def _sketch(policy: SubstringPolicy, banding: Banding, batches: Iterator[pa.Reco
 def _shingle_sets(policy: SubstringPolicy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         texts = HashedTexts.of(batch["text"])
-        paragraphs = texts.paragraphs(policy.paragraph_words)
+        paragraphs = texts.paragraphs(policy.paragraph_words, policy.shingle_words)
         shingles, offsets = texts.shingles(paragraphs, policy.shingle_words)
         sets = distinct_lists(shingles, owners(offsets), len(paragraphs.key))
         yield pa.record_batch({"node": paragraphs.key, "shingles": sets})
@@ -179,7 +183,7 @@ def _colliding_windows(policy: SubstringPolicy, batches: Iterator[pa.RecordBatch
 def _cut(policy: SubstringPolicy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         texts = HashedTexts.of(batch["text"])
-        paragraphs = texts.paragraphs(policy.paragraph_words)
+        paragraphs = texts.paragraphs(policy.paragraph_words, policy.shingle_words)
         windows = texts.anchored_windows(policy.passage_words, policy.anchor_words, batch["anchors"])
         shared_windows = ~is_listed(windows.key, windows.text, batch["sole_windows"])
         lost_windows = shared_windows & ~is_listed(windows.key, windows.text, batch["lent_windows"])

@@ -1,6 +1,6 @@
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pytest
@@ -25,15 +25,26 @@ def plain_components(sets):
     return components(len(sets), [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])])
 
 
+def plain_parts(text):
+    """All words of a text, in paragraphs and in what lies between them."""
+    parts = [tuple(words_of(line)) for line in text.split("\n")]
+    for _ in ("between blank lines", "across them"):
+        runs = groupby(parts, lambda part: 0 < len(part) < 20)
+        parts = [part for short, run in runs for part in ([sum(run, ())] if short else run) if part]
+    return parts
+
+
 def plain_remainders(rows):
     """Each id, in ascending order, with the words that no earlier document has a claim to."""
-    lines_of = lambda text: [tuple(words_of(line)) for line in text.split("\n")]
-    paragraphs = list({line for row in rows for line in lines_of(row[1]) if len(line) >= 20})
+    is_paragraph = lambda part, text: len(part) >= 20 or 5 <= len(part) == len(words_of(text))
+    paragraphs = list({part for row in rows for part in plain_parts(row[1]) if is_paragraph(part, row[1])})
     component = dict(zip(paragraphs, plain_components([set(runs_of(line, 5)) for line in paragraphs])))
     owners = {}
     for doc_id, text, *_ in rows:
-        is_lost = lambda key: key is not None and owners.setdefault(key, doc_id) < doc_id
-        lost = [is_lost(component.get(line)) for line in lines_of(text) for _ in line]
+        is_lost = lambda key: owners.setdefault(key, doc_id) < doc_id
+        lost = [is_paragraph(part, text) and is_lost(component[part]) for part in plain_parts(text) for _ in part]
+        if is_lost(tuple(words_of(text))):
+            lost = [True] * len(lost)
         for start, window in enumerate(runs_of(words_of(text), 50)):
             if is_lost(window):
                 lost[start : start + 50] = [True] * 50
@@ -64,6 +75,26 @@ def test_a_passage_of_fifty_words_is_cut_wherever_it_lies(spark):
     assert cut[1].removed_spans == [(len(b) + 3, len(b) + len(passage) + 4)]
 
 
+def test_short_lines_are_compared_as_the_paragraph_that_they_form(spark):
+    wrapped = lambda text, width, end: end.join(map(" ".join, runs_of(text.split(), width)[::width]))
+    shared, own = prose(1, 40), wrapped(prose(2, 30), 6, "\n")
+    texts = [
+        wrapped(shared, 8, "\n"),
+        own + "\n\n" + wrapped(altered(shared, 0), 5, "\n"),
+        prose(3, 25) + "\n" + wrapped(shared, 10, "\n\n"),
+        shared,
+    ]
+    cut = drop_repeated_substrings(of_texts(spark, texts))
+    assert_rows(cut.select("doc_id", "text"), list(enumerate([texts[0], own, prose(3, 25), ""])))
+
+
+def test_a_later_copy_of_a_whole_text_becomes_empty_however_short(spark):
+    texts = ["One", prose(1, 4), prose(2, 15), f"{prose(3, 12)}\n{prose(4, 12)}", f"Title\n{prose(5, 30)}\nOne"]
+    later = [*texts, altered(texts[2], 14)]
+    cut = drop_repeated_substrings(of_texts(spark, texts + later))
+    assert_rows(cut.select("doc_id", "text"), list(enumerate(texts + [""] * len(later))))
+
+
 def test_tuned_bands_reach_their_recall_at_the_threshold():
     banding, pairs = Banding.tuned(0.8, 0.999, 64), 20_000
     shingles, offsets = np.random.default_rng(0).integers(2**63, size=(pairs, 50)), np.arange(pairs + 1) * 45
