@@ -1,13 +1,16 @@
 """Go-between accounts, which transferred money has to pass through."""
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.graph.components import connected_groups
 from ledgerloom.graph.edges import account_edges, transfers, without_loops
 from ledgerloom.graph.traversal import Links, Network, laid_out, mirror, with_end_values, with_mirror_image
 from ledgerloom.plans.scratch import Saved, save
+from ledgerloom.plans.skew import lookup_join
 from ledgerloom.rules import BrokerPolicy
 
 DRAW_RANGE = 2.0**63
@@ -23,22 +26,44 @@ def broker_accounts(txn: DataFrame, policy: BrokerPolicy = BrokerPolicy()) -> Da
     Brandes's algorithm walks the routes back. Wherever more searches meet than the policy's `sketch_size`, those
     with the lowest draws go on and stand for the others. Below that size the figure is exact. Above it, it is an
     estimate from both directions that ranks accounts well and errs on the low side.
+
+    Routes of any length count, at one pass per link of the longest. Only a ring that no other link touches needs no
+    search: its figures follow exactly from its size.
     """
     network = Network.of(account_edges(without_loops(transfers(txn))))
     links = save(network.links.select("src", "dst"))
     both_ways = with_mirror_image(links.rows)
-    ends = network.accounts.rows.select("account", F.posexplode(F.array("id", mirror("id"))).alias("side", "id"))
+    degrees = _degrees(links.rows)
+    rings = _lone_rings(links.rows, degrees)
+    searching = network.accounts.rows.join(rings, "id", "anti")
+    ends = searching.select("account", F.posexplode(F.array("id", mirror("id"))).alias("side", "id"))
     origins = ends.select("id", F.shiftrightunsigned(F.xxhash64("account", "side"), 1).alias("draw"))
-    estimates = _betweenness(both_ways, _shortest_routes(both_ways, origins, policy))
-    brokers = network.named(_bridged_pairs(links).join(estimates, "id", "left"))
+    estimates = _betweenness(both_ways, _shortest_routes(both_ways, origins, policy)).unionByName(rings)
+    brokers = network.named(_bridged_pairs(links, degrees).join(estimates, "id", "left"))
     betweenness = F.when(F.col("betweenness") > 0, F.col("betweenness")).otherwise(F.col("bridged_pairs"))
     return brokers.select("account", betweenness.alias("betweenness"), "bridged_pairs")
 
 
-def _bridged_pairs(links: Saved) -> DataFrame:
+def _degrees(links: DataFrame) -> DataFrame:
+    """Each `id` with its `degree`, and how many of those links come from `senders`."""
+    ends = links.select(F.posexplode(F.array("src", "dst")).alias("receives", "id"))
+    return save(ends.groupBy("id").agg(F.count("*").alias("degree"), F.sum("receives").alias("senders"))).rows
+
+
+def _lone_rings(links: DataFrame, degrees: DataFrame) -> DataFrame:
+    """`id` and `betweenness` in the components whose accounts all have one sender and one receiver.
+
+    Of the two routes between any two other accounts of such a ring, exactly one passes through an account.
+    """
+    members = save(connected_groups(links).toDF("id", "group").join(degrees, "id")).rows
+    is_ring = F.every((F.col("degree") == 2) & (F.col("senders") == 1)).alias("is_ring")
+    pairs = ((F.count("*") - 1) / 2 * (F.count("*") - 2)).alias("betweenness")
+    rings = save(members.groupBy("group").agg(is_ring, pairs).where("is_ring"))
+    return lookup_join(members, rings, ["group"]).select("id", "betweenness")
+
+
+def _bridged_pairs(links: Saved, degrees: DataFrame) -> DataFrame:
     """Senders times receivers, less the pairs that are one account and those that a triangle short-circuits."""
-    ends = links.rows.select(F.posexplode(F.array("src", "dst")).alias("receives", "id"))
-    degrees = save(ends.groupBy("id").agg(F.count("*").alias("degree"), F.sum("receives").alias("senders"))).rows
     graded = with_end_values(links, ("src", "dst"), degrees.select("id", "degree"))
     upward = F.struct("src_value", "src") < F.struct("dst_value", "dst")
     low, high = (F.when(upward, F.col(one)).otherwise(F.col(other)) for one, other in (("src", "dst"), ("dst", "src")))
@@ -68,7 +93,7 @@ def _shortest_routes(links: DataFrame, origins: DataFrame, policy: BrokerPolicy)
     start = origins.withColumns({"hops": F.lit(0), "routes": F.lit(1.0), "weight": F.lit(1.0)})
     found = save(start, farthest=F.coalesce(F.max("hops"), F.lit(0)))
     with laid_out(links) as onward:
-        for hops in range(1, policy.max_route_links + 1):
+        for hops in count(1):
             earlier, arrivals = found, _arrivals(onward, found.rows, hops, policy.sketch_size)
             found = save(earlier.rows.unionByName(arrivals), farthest=F.coalesce(F.max("hops"), F.lit(0)))
             earlier.discard()

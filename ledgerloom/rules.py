@@ -46,12 +46,11 @@ class LaunderingRule:
 
 @dataclass(frozen=True)
 class BrokerPolicy:
-    """Go-betweens are ranked by shortest routes of up to `max_route_links`, more exactly with a larger `sketch_size`.
+    """Go-betweens are ranked by shortest routes of any length, more exactly with a larger `sketch_size`.
 
-    Neither changes which accounts are listed.
+    It does not change which accounts are listed.
     """
 
-    max_route_links: int = 30
     sketch_size: int = 32
 
 

@@ -93,6 +93,14 @@ def test_betweenness_is_exact_while_the_sketches_hold_every_search(spark, any_si
     assert_rows(broker_accounts(history(spark, rows), BrokerPolicy(sketch_size=64)), expected)
 
 
+def test_routes_of_any_length_count_towards_betweenness(spark):
+    lone_ring = [transfer(f"R{n}", f"R{(n + 1) % 70}") for n in range(70)]
+    ring_with_exit = [transfer(*pair) for pair in ("ab", "bc", "cd", "da", "ce")]
+    rows = chain(36) + lone_ring + ring_with_exit
+    found = broker_accounts(history(spark, rows), BrokerPolicy(sketch_size=64))
+    assert_rows(found.select("account", "betweenness"), list(brute_force.betweenness(rows).items()))
+
+
 def test_every_broker_is_listed_and_the_ranking_agrees_with_brute_force(spark, bank):
     truth = pd.Series(brute_force.betweenness(read_rows(bank)))
     found = network.broker_accounts(spark, bank).toPandas().set_index("account").betweenness
