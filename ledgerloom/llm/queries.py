@@ -1,5 +1,6 @@
 """Each operator with its production settings, as one call over a folder of `<table>.parquet`."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +13,15 @@ from ledgerloom.llm.mixing import plan_mix
 from ledgerloom.llm.pii.candidates import RULES
 from ledgerloom.llm.pii.detector import find_personal_data
 from ledgerloom.llm.quality.fertility import assess_quality
-from ledgerloom.llm.sharding import assign_shards
-from ledgerloom.llm.support.frames import stage
+from ledgerloom.llm.sharding import assign_shards, write_shards
+from ledgerloom.llm.support.arrays import from_lists
+from ledgerloom.llm.support.frames import PROMPT_SHUFFLE_CLEANUP, stage
 from ledgerloom.llm.support.words import word_count
+from ledgerloom.llm.tokens.encoding import checksums
 from ledgerloom.llm.tokens.packing import pack_documents
 from ledgerloom.llm.tokens.store import write_token_store
-from ledgerloom.plans.scratch import scratch_path
+from ledgerloom.plans.scratch import discarding_saved, scratch_path
+from ledgerloom.session import using_settings
 
 # What a record takes in a shard besides its text: an id and a length.
 RECORD_OVERHEAD_BYTES = 16
@@ -30,19 +34,29 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's size, checksum and place in shards of equally many rows."""
+    """Write all documents to new shards of equally many rows, and read back each one's size, checksum and place."""
+    path = scratch_path(spark, "shards")
+    with discarding_saved(), using_settings(spark, PROMPT_SHUFFLE_CLEANUP):
+        assigned = assign_shards(_documents(spark, data_dir), recipe.SHARDS)
+        write_shards(assigned, path)
+    stored = spark.read.schema(assigned.schema).parquet(path)
     text = F.col("text").cast("binary")
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + RECORD_OVERHEAD_BYTES
-    records = _documents(spark, data_dir).select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"))
-    return assign_shards(records.fillna(0, "text_crc32"), recipe.SHARDS).select(
-        *records.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    digests = [size.alias("size"), F.coalesce(F.crc32(text), F.lit(0)).alias("text_crc32")]
+    return stored.select(
+        "doc_id", *digests, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    docs = _documents(spark, data_dir)
-    return pack_documents(docs, recipe.packing_encoding(), recipe.SEQUENCE_TOKENS, with_ids=False)
+    """Where each piece of each document lies in the training sequences, and a checksum of the ids that lie there."""
+
+    @F.arrow_udf("long")
+    def checksum(ids: pa.Array) -> pa.Array:
+        return pa.array(checksums(*from_lists(ids)))
+
+    pieces = pack_documents(_documents(spark, data_dir), recipe.packing_encoding(), recipe.SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", checksum("ids")).drop("ids")
 
 
 def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

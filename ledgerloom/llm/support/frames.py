@@ -12,10 +12,12 @@ from ledgerloom.session import using_settings
 
 Loaded = TypeVar("Loaded")
 
+PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def stage(rows: DataFrame, /, **metrics: Column) -> Saved:
     """Save a table to shared storage, and free the shuffle files behind it at once instead of some time later."""
-    with using_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with using_settings(rows.sparkSession, PROMPT_SHUFFLE_CLEANUP):
         return save(rows, **metrics)
 
 

@@ -46,6 +46,14 @@ def test_the_corpus_lies_where_the_permutation_says(spark, corpus_dir, corpus_ro
         assert_rows(queries.shuffled_shards(spark, corpus_dir), expected)
 
 
+def test_the_reported_places_are_those_of_stored_texts(spark, corpus_dir, corpus_rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "scratch_path", lambda _, label: str(tmp_path / label))
+    reported = queries.shuffled_shards(spark, corpus_dir).select("doc_id", "text_crc32", "shard", "slot")
+    stored = spark.read.parquet(str(tmp_path / "shards")).collect()
+    assert_rows([row[:4] for row in stored], corpus_rows)
+    assert_rows(reported, [(row.doc_id, zlib.crc32(row.text.encode()), row.shard, row.slot) for row in stored])
+
+
 def test_odd_rows_get_gapless_slots_whatever_the_partitioning(odd):
     docs = with_clashes(odd, "SLOT", "row_no", "position", "hash")
     assigned = assign_shards(docs, 4)

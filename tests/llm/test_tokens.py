@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerloom.llm import queries
@@ -89,6 +90,15 @@ def test_the_corpus_is_packed_whole_and_tightly(spark, corpus_dir, corpus_rows):
     assert max(fills) <= 2048 and len(fills) <= 1.005 * math.ceil(sum(fills) / 2048)
 
 
+def test_the_reported_checksums_are_those_of_the_packed_ids(spark, corpus_dir, monkeypatch):
+    def damaged(*args, **settings):
+        # Deliberately corrupted for the test: every piece leaves the packing with the same made-up ids.
+        return pack_documents(*args, **settings).withColumn("ids", F.lit([1, 2]))
+
+    monkeypatch.setattr(queries, "pack_documents", damaged)
+    assert {row.ids_crc32 for row in queries.packed_pieces(spark, corpus_dir).collect()} == {crc([1, 2])}
+
+
 def test_pools_waste_little_and_ignore_the_partitioning(spark, corpus_rows):
     docs = frame(spark, corpus_rows)
     pack = lambda rows: pack_documents(rows, packing_encoding(), with_ids=False, pool_documents=300).collect()
