@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import is_night
-from ledgerloom.functions.measures import is_customer, is_fraud, is_type, log_size
+from ledgerloom.functions.measures import holds, is_customer, is_fraud, is_type, log_size
 from ledgerloom.models.linear import fit_classifier, with_probability
 from ledgerloom.models.records import LAST_WEEK, band, week_of, weekly_records, with_records
 from ledgerloom.operators.balances import balances_disagree
@@ -30,7 +30,8 @@ class FraudModel:
     def fit(cls, txn: DataFrame, latest_step: int, penalty: float = 1e-3) -> "FraudModel":
         """Learn from all but the last week, whose labels count only for the scores of transactions after it."""
         records = save(weekly_records(txn, latest_step)).rows
-        examples = with_records(txn.where(F.col("step") <= latest_step - WEEK_STEPS), records, week_of(latest_step))
+        earlier = txn.where(F.col("step") <= latest_step - WEEK_STEPS)
+        examples = _with_needed_records(earlier, records, week_of(latest_step))
         classifier = fit_classifier(examples, _inputs(), is_fraud(), penalty)
         return cls(classifier, records.where(F.col("week") >= LAST_WEEK), latest_step)
 
@@ -45,7 +46,8 @@ class FraudModel:
 
     def score(self, txn: DataFrame, row_count: int | None = None) -> DataFrame:
         """Add `fraud_probability`. Rows from before the last week are judged by that week's records."""
-        known = with_records(txn, self.records, F.greatest(week_of(self.latest_step), F.lit(LAST_WEEK)), row_count)
+        week = F.greatest(week_of(self.latest_step), F.lit(LAST_WEEK))
+        known = _with_needed_records(txn, self.records, week, row_count)
         return with_probability(known, self.classifier, _inputs(), "fraud_probability").drop("sender", "receiver")
 
 
@@ -66,6 +68,16 @@ def alert_threshold(held_out: DataFrame, triage: TriagePolicy) -> float:
     return -max(options)[1]
 
 
+def _with_needed_records(txn: DataFrame, records: DataFrame, week: Column, row_count: int | None = None) -> DataFrame:
+    """All rows. Only money that moves out is judged by records, so the rest need not go through the two joins."""
+    judged = with_records(txn.where(_moves_out()), records, week, row_count)
+    return judged.unionByName(txn.where(~holds(_moves_out())), allowMissingColumns=True)
+
+
+def _moves_out() -> Column:
+    return F.col("type").isin(*FraudRule().types)
+
+
 def _inputs() -> list[Column]:
     """Sums and counts are banded and shares rounded to tenths, so any history has boundedly many distinct examples."""
     return [*_transaction_inputs(), *_record_inputs()]
@@ -75,7 +87,7 @@ def _transaction_inputs() -> list[Column]:
     """What the transaction shows by itself, never by its two labels."""
     rule = FraudRule()
     amount, before, after = (band(F.col(name)) for name in ("amount", "oldbalanceOrg", "newbalanceOrig"))
-    moves_out = F.col("type").isin(*rule.types)
+    moves_out = _moves_out()
     empties_account = (F.col("oldbalanceOrg") > 0) & (F.col("newbalanceOrig") == 0)
     to_empty_account = (F.col("oldbalanceDest") == 0) & (F.col("newbalanceDest") > 0)
     is_round_sum = F.col("amount") % 10 == 0
@@ -119,6 +131,6 @@ def _record_inputs() -> list[Column]:
     ]
     of_receiver = [band(receiver.received), band(receiver.received) == 0, band(receiver.sent)]
     return [
-        *[F.when(F.col("type").isin(*FraudRule().types), value) for value in (*of_sender, *fraud_shares)],
+        *[F.when(_moves_out(), value) for value in (*of_sender, *fraud_shares)],
         *[F.when(is_type(TRANSFER), value) for value in of_receiver],
     ]

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from ledgerloom.jobs import training
+from ledgerloom.models import fraud
 from ledgerloom.models.anomalies import anomaly_scores
 from ledgerloom.models.clusters import customer_clusters
 from ledgerloom.models.fraud import FraudModel, alert_threshold
@@ -74,6 +75,22 @@ def test_a_transaction_meets_the_records_of_earlier_weeks_only(spark, any_size):
     assert_rows(known.select(*columns), expected)
 
 
+def test_every_row_is_scored_but_only_money_that_moves_out_is_joined_to_records(spark, monkeypatch):
+    def watching(rows, *arguments):
+        joined.update(row.type for row in rows.collect())
+        return with_records(rows, *arguments)
+
+    joined, types = set(), ("TRANSFER", "CASH_OUT", "PAYMENT", "CASH_IN", "transfer", None)
+    rows = [txn(step, kind, isFraud=int(kind == "TRANSFER")) for step in (1, 200, 200, 400, None) for kind in types]
+    table = history(spark, rows)
+    monkeypatch.setattr(fraud, "with_records", watching)
+    model = FraudModel.fit(table, 400)
+    scored = model.score(table).collect()
+    assert joined == {"TRANSFER", "CASH_OUT"} and len(scored) == len(rows)
+    monkeypatch.setattr(fraud, "_with_needed_records", with_records)
+    assert_rows(model.score(table), scored)
+
+
 def test_a_training_that_stops_midway_leaves_the_model_in_use_alone(spark, unruly, monkeypatch):
     at = dataset.locations(spark, unruly)
     with pytest.raises(FileNotFoundError, match="No fraud model"):
