@@ -5,6 +5,7 @@ is slot `p // shards` of shard `p % shards`. Both directions are arithmetic, so
 row lies, or which row comes next, from the seed and the row count alone.
 """
 
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,10 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.support.arrays import mix
-from ledgerloom.llm.support.frames import Carried, row_hash
+from ledgerloom.llm.support.frames import PROMPT_SHUFFLE_CLEANUP, Carried, row_hash
 from ledgerloom.plans.ordering import numbered
+from ledgerloom.session import using_settings
+from ledgerloom.storage import Folder, OwnFolder
 
 FEISTEL_STEPS = 8
+WRITE_PASSES = 3
 
 
 @dataclass(frozen=True)
@@ -85,5 +89,20 @@ def write_shards(assigned: DataFrame, path: str) -> None:
 
     A shard is written by as many tasks as its size calls for. Its files, in the order of their names, hold its
     slots in ascending order.
+
+    The shards are sorted in a few passes, each of which frees its shuffle files, so the disks never hold a third
+    whole copy beside the numbered rows and the shards. The folder appears only once all passes are done.
     """
-    assigned.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+    spark = assigned.sparkSession
+    target = Folder(spark, path)
+    if target.exists():
+        raise FileExistsError(path)
+    pending = OwnFolder(spark, f"{target.uri()}.pending-{uuid.uuid4().hex}")
+    try:
+        with using_settings(spark, PROMPT_SHUFFLE_CLEANUP):
+            for turn in range(WRITE_PASSES):
+                in_order = assigned.where(F.col("shard") % WRITE_PASSES == turn).orderBy("shard", "slot")
+                in_order.write.parquet(pending.uri(), mode="append", partitionBy="shard")
+        pending.rename(path)
+    finally:
+        pending.remove()

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.sharding import Permutation, assign_shards, write_shards
@@ -75,5 +76,21 @@ def test_shard_files_hold_their_slots_in_order(spark, tmp_path):
         assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(100))
 
 
+def test_shards_are_sorted_a_part_at_a_time_and_appear_together(spark, tmp_path, monkeypatch):
+    def watching(writer, path, **options):
+        write(writer, path, **options)
+        progress.append((spark.read.parquet(path).count(), target.exists()))
+
+    assigned, target = assign_shards(of_texts(spark, ["text"] * 60), 6), tmp_path / "shards"
+    progress, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", watching)
+    write_shards(assigned, f"{target}/")
+    assert progress == [(20, False), (40, False), (60, False)]
+    with pytest.raises(FileExistsError):
+        write_shards(assigned, str(target))
+    assert list(tmp_path.iterdir()) == [target]
+    assert_rows(spark.read.parquet(str(target)).select(*assigned.columns), assigned)
+
+
 def test_an_empty_table(empty):
     assert assign_shards(empty, 4).collect() == []
