@@ -1,19 +1,22 @@
 """Go-between accounts, which transferred money has to pass through."""
 
-from functools import reduce
-from itertools import count
+from collections.abc import Callable
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ledgerloom.graph import bundles
 from ledgerloom.graph.components import connected_groups
 from ledgerloom.graph.edges import account_edges, transfers, without_loops
 from ledgerloom.graph.traversal import Links, Network, laid_out, mirror, with_end_values, with_mirror_image
 from ledgerloom.plans.scratch import Saved, save
-from ledgerloom.plans.skew import lookup_join
+from ledgerloom.plans.skew import LANE, HotKeys, fits_broadcast, lane_rows, lookup_join
 from ledgerloom.rules import BrokerPolicy
 
-DRAW_RANGE = 2.0**63
+# A hop in which at most this share of the accounts pass searches on first finds out which accounts it touches.
+QUIET_SHARE = 0.25
 
 
 def broker_accounts(txn: DataFrame, policy: BrokerPolicy = BrokerPolicy()) -> DataFrame:
@@ -37,8 +40,11 @@ def broker_accounts(txn: DataFrame, policy: BrokerPolicy = BrokerPolicy()) -> Da
     rings = _lone_rings(links.rows, degrees)
     searching = network.accounts.rows.join(rings, "id", "anti")
     ends = searching.select("account", F.posexplode(F.array("id", mirror("id"))).alias("side", "id"))
-    origins = ends.select("id", F.shiftrightunsigned(F.xxhash64("account", "side"), 1).alias("draw"))
-    estimates = _betweenness(both_ways, _shortest_routes(both_ways, origins, policy)).unionByName(rings)
+    origins = save(ends.select("id", F.shiftrightunsigned(F.xxhash64("account", "side"), 1).alias("draw")))
+    hubs = HotKeys.find(both_ways.select(F.col("dst").alias("id")), ["id"], links.count)
+    with laid_out(both_ways) as onward:
+        levels = _shortest_routes(onward, hubs, origins, policy.sketch_size)
+        estimates = _betweenness(onward, hubs, levels).unionByName(rings)
     brokers = network.named(_bridged_pairs(links, degrees).join(estimates, "id", "left"))
     betweenness = F.when(F.col("betweenness") > 0, F.col("betweenness")).otherwise(F.col("bridged_pairs"))
     return brokers.select("account", betweenness.alias("betweenness"), "bridged_pairs")
@@ -88,69 +94,84 @@ def _bridged_pairs(links: Saved, degrees: DataFrame) -> DataFrame:
     )
 
 
-def _shortest_routes(links: DataFrame, origins: DataFrame, policy: BrokerPolicy) -> Saved:
-    """Which `id` each `draw` reaches, in how many `hops` and by how many `routes`, and its `weight` there."""
-    start = origins.withColumns({"hops": F.lit(0), "routes": F.lit(1.0), "weight": F.lit(1.0)})
-    found = save(start, farthest=F.coalesce(F.max("hops"), F.lit(0)))
-    with laid_out(links) as onward:
-        for hops in count(1):
-            earlier, arrivals = found, _arrivals(onward, found.rows, hops, policy.sketch_size)
-            found = save(earlier.rows.unionByName(arrivals), farthest=F.coalesce(F.max("hops"), F.lit(0)))
-            earlier.discard()
-            if found.metrics["farthest"] < hops:
-                break
-    return found
+def _shortest_routes(links: Links, hubs: HotKeys, origins: Saved, size: int) -> list[Saved]:
+    """For each number of hops from 1, a table of the searches that are new to an `id` and among its lowest draws.
 
-
-def _arrivals(onward: Links, found: DataFrame, hops: int, size: int) -> DataFrame:
-    """The searches that are new to an account and among its lowest draws so far.
-
-    The next draw after those tells what share of all searches they are, and the weight makes up for the rest.
-    Spark applies the rank limit before the window's shuffle, so a hub gets a bounded number of rows per task.
+    An account remembers only those lowest draws. Any other is turned away again if it comes back, so a hop never
+    has to look at the arrivals of the hops before. The many late hops of a large network touch few accounts, and
+    leave the others `resting` in the last table that had them all.
     """
-    followed = onward.follow(found.where(F.col("hops") == hops - 1))
-    offers = followed.select(F.col("dst").alias("id"), "draw", (F.col("hops") + 1).alias("hops"), "routes")
-    by_draw = Window.partitionBy("id").orderBy("draw")
-    cut = F.nth_value("draw", size + 1).over(by_draw.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    weight = F.when(F.col("place") > size, 0.0).otherwise(DRAW_RANGE / F.coalesce(cut, F.lit(DRAW_RANGE)))
-    return (
-        offers.unionByName(found.drop("weight"))
-        .groupBy("id", "draw")
-        .agg(F.min("hops").alias("hops"), F.sum("routes").alias("routes"))
-        .withColumn("place", F.row_number().over(by_draw))
-        .where(F.col("place") <= size + 1)
-        .withColumn("weight", weight)
-        .where(F.col("hops") == hops)
-        .drop("place")
-    )
-
-
-def _betweenness(links: DataFrame, found: Saved) -> DataFrame:
+    merge, finish = partial(bundles.lowest_draws, size), partial(bundles.as_arrivals, size)
+    levels, state = [], origins.rows.mapInArrow(partial(map, bundles.as_origins), bundles.ARRIVALS)
+    resting, reached, large = None, origins.count, origins.count > lane_rows(state.sparkSession)
+    while True:
+        offers = _passed_on(links, state.where(_has_arrivals()), "draws", "routes")
+        counted = save(offers) if large and reached <= QUIET_SHARE * origins.count else None
+        offers = counted.rows if counted else offers
+        if counted and fits_broadcast(counted):
+            if resting is None:
+                resting, state = state, state.limit(0)
+            state = state.unionByName(resting.join(F.broadcast(offers.select("id")), "id", "semi"))
+        elif resting is not None:
+            resting, state = None, state.unionByName(resting)
+        held = state.select("id", F.col("held").alias("draws"))
+        arrivals = _meet(held, offers, reached, hubs, merge, finish, bundles.ARRIVALS)
+        level = save(arrivals, reached=F.count_if(_has_arrivals()))
+        if counted:
+            counted.discard()
+        if not (reached := level.metrics["reached"]):
+            level.discard()
+            return levels
+        levels.append(level)
+        state = level.rows
+
+
+def _betweenness(links: Links, hubs: HotKeys, levels: list[Saved]) -> DataFrame:
     """Walk back from the farthest arrivals, and add up for each `id` the shares of routes that depend on it.
 
     Each route is found from both its ends, and an end counts by its part of the distance (Geisberger, Sanders and
     Schultes, 2008): far ends are many, so the drawn ones stand for them well. An account next to a far-reaching search
     could still pass for a leading broker, so the search that its weights inflate most counts unweighted.
     """
-    shares = {"weighted": F.col("weight") / F.col("hops"), "plain": F.signum("weight") / F.col("hops")}
-    per_route = [((own + F.col(name)) / F.col("routes")).alias(name) for name, own in shares.items()]
-    totals = [F.coalesce(F.max("routes") * F.sum(name), F.lit(0.0)).alias(name) for name in shares]
-    own_values = [F.max(name).alias(name) for name in ("hops", "routes", "weight")]
-    weighted, plain = (F.col("hops") * F.col(name) for name in shares)
-
-    def level(hops: int) -> DataFrame:
-        return found.rows.where(F.col("hops") == hops)
-
-    done = [level(found.metrics["farthest"]).withColumns(dict.fromkeys(shares, F.lit(0.0)))]
-    with laid_out(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) as backward:
-        for hops in range(found.metrics["farthest"] - 1, 0, -1):
-            offers = backward.follow(done[-1]).select(F.col("dst").alias("id"), "draw", *per_route)
-            merged = offers.unionByName(level(hops), allowMissingColumns=True).groupBy("id", "draw")
-            done.append(save(merged.agg(*own_values, *totals).where(F.isnotnull("routes"))).rows)
+    done, senders = [links.rows.sparkSession.createDataFrame([], bundles.DEPENDENCIES).limit(0)], 0
+    for hops, level in reversed(list(enumerate(levels, 1))):
+        # Going back along a link is going forward along its mirror image.
+        arrived = level.rows.where(_has_arrivals()).select(mirror("id").alias("id"), "draws", "routes", "weights")
+        offers = _passed_on(links, done[-1], "draws", "weighted", "plain")
+        finish = partial(bundles.as_dependencies, hops)
+        done.append(save(_meet(arrived, offers, senders, hubs, bundles.own_draws, finish, bundles.DEPENDENCIES)).rows)
+        senders = level.metrics["reached"]
+        level.discard()
     return (
         reduce(DataFrame.unionByName, done)
         .groupBy("id")
-        .agg((F.sum(weighted) - F.max(weighted - plain)).alias("one_way"))
+        .agg((F.sum("total") - F.max("inflation")).alias("one_way"))
         .groupBy(F.greatest("id", mirror("id")).alias("id"))
         .agg(F.sum("one_way").alias("betweenness"))
     )
+
+
+def _has_arrivals() -> Column:
+    return F.length("draws") > 0
+
+
+def _passed_on(links: Links, searches: DataFrame, *columns: str) -> DataFrame:
+    """Each bundle at the far end of its account's links. Its stored size says too little to broadcast it by."""
+    return links.follow(searches.hint("merge")).select(F.col("dst").alias("id"), *columns)
+
+
+def _meet(
+    own: DataFrame, offers: DataFrame, senders: int, hubs: HotKeys, merge: Callable, finish: Callable, schema: str
+) -> DataFrame:
+    """Merge each account's `own` bundle with its `offers`. With many `senders`, a hub merges by lane first."""
+
+    def merged(rows: DataFrame, keys: list[str], pack: Callable, columns: StructType | str) -> DataFrame:
+        together = rows.repartition(*keys).drop(LANE).sortWithinPartitions("id", F.isnull("routes"))
+        return together.mapInArrow(partial(bundles.merge_bundles, merge, pack), columns)
+
+    rows = own.unionByName(offers, allowMissingColumns=True)
+    if hubs.lanes and senders > lane_rows(own.sparkSession):
+        is_hub = hubs.lane_count() > 1
+        lanes = hubs.replicate(own).unionByName(hubs.scatter(offers), allowMissingColumns=True).where(is_hub)
+        rows = rows.where(~is_hub).unionByName(merged(lanes, hubs.join_keys, bundles.as_bundles, rows.schema))
+    return merged(rows, ["id"], finish, schema)

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.graph import brokers
 from ledgerloom.graph.brokers import broker_accounts
 from ledgerloom.graph.components import connected_groups
 from ledgerloom.graph.cycles import circular_flow_groups
@@ -101,6 +102,27 @@ def test_routes_of_any_length_count_towards_betweenness(spark):
     assert_rows(found.select("account", "betweenness"), list(brute_force.betweenness(rows).items()))
 
 
+def test_a_hop_stores_one_row_per_account_and_direction(spark, monkeypatch):
+    def counting(rows, **metrics):
+        saved.append(save(rows, **metrics))
+        return saved[-1]
+
+    saved = []
+    monkeypatch.setattr(brokers, "save", counting)
+    rows = [transfer(*pair) for n in range(10) for pair in (("hub", f"C{n}"), (f"C{n}", "hub"))]
+    assert_rows(broker_accounts(history(spark, rows)), [("hub", 90.0, 90)])
+    assert max(table.count for table in saved) == 2 * 11
+
+
+def test_estimated_betweenness_does_not_depend_on_lanes_or_batches(spark):
+    pairs = [(("hub", f"C{n}"), (f"C{n}", "hub"), (f"C{n}", f"agent{n % 3}")) for n in range(30)]
+    rows = [transfer(*pair) for three in pairs for pair in three] + [transfer(f"agent{n}", "exit") for n in range(3)]
+    rows += [transfer(*pair) for pair in (("exit", "a"), "ab", "ba", "bc")]
+    expected = broker_accounts(history(spark, rows), BrokerPolicy(sketch_size=4)).collect()
+    with using_settings(spark, {LANE_ROWS_SETTING: 10, "spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        assert_rows(broker_accounts(history(spark, rows), BrokerPolicy(sketch_size=4)), expected)
+
+
 def test_every_broker_is_listed_and_the_ranking_agrees_with_brute_force(spark, bank):
     truth = pd.Series(brute_force.betweenness(read_rows(bank)))
     found = network.broker_accounts(spark, bank).toPandas().set_index("account").betweenness
