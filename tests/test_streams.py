@@ -151,6 +151,17 @@ def test_a_cap_splits_a_file_into_batches_and_holds_for_its_checkpoint(spark, at
         LandingStream(spark, at).start_backlog(max_messages=2)
 
 
+def test_the_bookkeeping_of_a_capped_stream_does_not_pile_up(spark, at):
+    forgetful = {"spark.sql.streaming.minBatchesToRetain": 2, "spark.sql.streaming.fileSource.log.compactInterval": 2}
+    job = DeliveryStream(spark, at)
+    for _ in range(2):
+        publish(spark, at, [txn()] * 5)
+        job.start_backlog(max_messages=1, settings=forgetful).awaitTermination()
+    assert_rows(job.result().select("batch_id"), [(number,) for number in range(10)])
+    assert job.result().select("msg_partition", "msg_offset").distinct().count() == 10
+    assert len(list(Path(job.checkpoint).glob("sources/0/[0-9]*"))) <= 4
+
+
 def test_a_running_stream_keeps_the_cap_on_files_that_arrive_later(spark, at):
     job = DeliveryStream(spark, at)
     query, deadline = job.start(interval="50 milliseconds", max_messages=2), time.monotonic() + 120
